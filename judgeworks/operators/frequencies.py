@@ -1,0 +1,24 @@
+"""Ranking counted labels."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from judgeworks.operators.ordering import place
+
+
+def rank_by_frequency(counts: DataFrame, by: Sequence[str], label: str) -> DataFrame:
+    """Rank rows of ``(label, n)`` in each group by falling count, ties in code point order.
+
+    Adds ``place``, ``n_total`` and ``n_labelled``. A null label adds to ``n_total`` only, and gets
+    no row.
+    """
+    group = Window.partitionBy(*by)
+    labelled = F.col(label).isNotNull()
+    return (
+        counts.withColumn("n_total", F.sum("n").over(group))
+        .where(labelled)
+        .withColumn("n_labelled", F.sum("n").over(group))
+        .withColumn("place", place(by, F.desc("n"), label))
+    )
