@@ -15,7 +15,7 @@ class CallPolicy:
     """How hard a job may press a model service.
 
     Attributes:
-        max_workers: The most calls in flight across the cluster. ``None`` is one per task slot.
+        max_workers: The most calls in flight across the cluster. ``None`` is one per running task.
         batch_size: The records that a worker takes at a time.
         records_per_save: With ``max_workers``, replies are saved after about this many records per
             worker, which is all that a lost executor can cost.

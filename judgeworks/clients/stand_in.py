@@ -8,7 +8,7 @@ import json
 from hashlib import md5
 
 from judgeworks.clients.protocol import ChatRequest, TransientError
-from judgeworks.vocabulary import CANDIDATES, REASONING_COLUMNS, SCORE_COLUMNS
+from judgeworks.vocabulary import CANDIDATES, PAIRWISE_SIDES, REASONING_COLUMNS, SCORE_COLUMNS
 
 _FAULTY_REPLIES = {1: None, 2: "not json", 3: "{} x", 4: "[]"}
 _TRANSIENT_FAULTS = {0: "rate_limit", 1: "rate_limit", 2: "timeout"}
@@ -22,8 +22,28 @@ def _draw(message_hash, tag: str) -> int:
     return int.from_bytes(tagged.digest()[:4], "big")
 
 
+def _mark(message_hash, tag: str) -> float:
+    return _draw(message_hash, tag) % 101 / 100
+
+
+def _verdict(message_hash) -> dict:
+    scores = {name: _mark(message_hash, name) for name in CANDIDATES}
+    fields = {SCORE_COLUMNS[name]: value for name, value in scores.items()}
+    return {"best_answer": max(scores, key=scores.get), **fields, **_REASONING}
+
+
+def _pairwise_verdict(message_hash) -> dict:
+    """Like a careless judge, it combines its two marks with equal weights."""
+    fields, totals = {}, {}
+    for side in PAIRWISE_SIDES:
+        marks = [_mark(message_hash, f"{side}_{name}") for name in ("coverage", "readability")]
+        totals[side] = (marks[0] + marks[1]) / 2
+        fields[f"{side}_scores"] = [*marks, totals[side]]
+    return {"best_answer": max(totals, key=totals.get), **fields}
+
+
 class StandInModels:
-    """Judges when asked as the model ``judge``, and answers under any other name."""
+    """Judges when asked as ``judge`` or ``pairwise_judge``, and answers under any other name."""
 
     def complete(self, request: ChatRequest) -> str | None:
         message_hash = md5(request.user.encode(), usedforsecurity=False)
@@ -32,12 +52,12 @@ class StandInModels:
             raise RuntimeError("model unavailable")
         if fault in _FAULTY_REPLIES:
             return _FAULTY_REPLIES[fault]
-        if request.model != "judge":
-            answer = json.dumps(f"{request.model}:{message_hash.hexdigest()}")
-            return f'{{"answer":{answer}}}'
-        scores = {name: _draw(message_hash, name) % 101 / 100 for name in CANDIDATES}
-        fields = {SCORE_COLUMNS[name]: value for name, value in scores.items()}
-        return json.dumps({"best_answer": max(scores, key=scores.get), **fields, **_REASONING})
+        if request.model == "judge":
+            return json.dumps(_verdict(message_hash))
+        if request.model == "pairwise_judge":
+            return json.dumps(_pairwise_verdict(message_hash))
+        answer = json.dumps(f"{request.model}:{message_hash.hexdigest()}")
+        return f'{{"answer":{answer}}}'
 
 
 class FlakyStandIn:

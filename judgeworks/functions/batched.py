@@ -11,6 +11,13 @@ from pyspark.sql.types import DataType
 from judgeworks.runtime.shipping import ship_package
 
 
+def python_values(array: pa.Array) -> list:
+    """An Arrow array as a list. For text the way through NumPy is several times faster."""
+    if array.type in (pa.string(), pa.bool_()):
+        return array.to_numpy(zero_copy_only=False).tolist()
+    return array.to_pylist()
+
+
 def map_values(convert: Callable, result_type: str, *columns: Column | str) -> Column:
     """Apply ``convert`` to each row's values of ``columns``; only those cross into Python.
 
@@ -22,6 +29,6 @@ def map_values(convert: Callable, result_type: str, *columns: Column | str) -> C
     arrow_type = to_arrow_type(spark_type)
 
     def convert_batch(*arrays: pa.Array) -> pa.Array:
-        return pa.array(list(map(convert, *(array.to_pylist() for array in arrays))), arrow_type)
+        return pa.array(list(map(convert, *map(python_values, arrays))), arrow_type)
 
     return F.arrow_udf(convert_batch, spark_type).asNondeterministic()(*columns)

@@ -45,6 +45,13 @@ def parse_object(text: str | None) -> tuple[str, str | None, dict]:
     return ("ok", None, value) if isinstance(value, dict) else ("bad_shape", None, {})
 
 
+def other_fields(fields: dict, known: frozenset[str]) -> str | None:
+    """The entries whose keys are not ``known`` as a JSON object, or null without any."""
+    if known.issuperset(fields):
+        return None
+    return json.dumps({key: value for key, value in fields.items() if key not in known})
+
+
 def as_text(value: object) -> str | None:
     """A string value. Escaped halves of surrogate pairs have no UTF-8 form and become U+FFFD."""
     if not isinstance(value, str):

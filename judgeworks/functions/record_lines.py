@@ -1,14 +1,12 @@
 """Strict decoding of one line of a JSON Lines record file."""
 
-import json
-
 from pyspark.sql import Column
 
 from judgeworks import schemas
 from judgeworks.functions.batched import map_values
-from judgeworks.functions.json_values import as_text, parse_object
+from judgeworks.functions.json_values import as_text, other_fields, parse_object
 
-_KNOWN_KEYS = ("messages", "reference_answer", "topic")
+_KNOWN_KEYS = frozenset({"messages", "reference_answer", "topic"})
 
 
 def is_blank(line: Column) -> Column:
@@ -39,8 +37,7 @@ def _record(line: str) -> dict:
         }
     except TypeError:
         return {"status": "bad_schema"}
-    extra = {key: value for key, value in fields.items() if key not in _KNOWN_KEYS}
-    return {"status": "ok", **known, "extra": json.dumps(extra) if extra else None}
+    return {"status": "ok", **known, "extra": other_fields(fields, _KNOWN_KEYS)}
 
 
 def _strings(value: object, *names: str) -> dict | None:

@@ -9,12 +9,17 @@ from pyspark.sql import functions as F
 
 from judgeworks import schemas
 from judgeworks.functions.batched import map_values
-from judgeworks.functions.json_values import as_number, as_score, as_text, parse_object
+from judgeworks.functions.json_values import (
+    as_number,
+    as_score,
+    as_text,
+    other_fields,
+    parse_object,
+)
 from judgeworks.functions.text import starting_at
-from judgeworks.vocabulary import REASONING_COLUMNS, SCORE_COLUMNS
-
-PAIRWISE_SIDES = ("generated_answer", "reference_answer")
+from judgeworks.vocabulary import PAIRWISE_SIDES, REASONING_COLUMNS, SCORE_COLUMNS, VERDICT_COLUMNS
 
+_VERDICT_KEYS = frozenset(VERDICT_COLUMNS)
 _JSON_KINDS = {int: "number", float: "number", str: "string", type(None): "null"}
 
 
@@ -50,14 +55,15 @@ def decode_answer(success: Column, content: Column) -> Column:
         answer = None if value is None else as_text(str(value))
         return status, fault, answer, isinstance(value, str)
 
-    fields = "status string, error string, answer string, is_text boolean"
-    return map_values(convert, fields, success, content)
+    result = "status string, error string, answer string, is_text boolean"
+    return map_values(convert, result, success, content)
 
 
 def decode_verdict(success: Column, content: Column) -> Column:
     """Decode a judge's reply into ``(status, error)`` and the verdict fields; null without a call.
 
-    Any object is ``ok``, even one without scores.
+    Any object is ``ok``, even one without scores. Keys that the judge added of its own accord are
+    kept as JSON in ``other_fields``.
     """
 
     def convert(succeeded, text):
@@ -70,9 +76,11 @@ def decode_verdict(success: Column, content: Column) -> Column:
             as_text(fields.get("best_answer")),
             *[as_score(fields.get(name)) for name in SCORE_COLUMNS.values()],
             *[as_text(fields.get(name)) for name in REASONING_COLUMNS.values()],
+            other_fields(fields, _VERDICT_KEYS),
         )
 
-    return map_values(convert, f"status string, error string, {schemas.VERDICT}", success, content)
+    result = f"status string, error string, {schemas.VERDICT}, other_fields string"
+    return map_values(convert, result, success, content)
 
 
 def decode_pairwise(content: Column) -> Column:

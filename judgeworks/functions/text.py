@@ -38,6 +38,7 @@ def _from_marker(text: Column, marker: str, skipped_bytes: int) -> Column:
     return F.substr(text.cast("binary"), start).cast("string")
 
 
-def words(text: Column) -> Column:
-    """The lower-case runs of letters and digits, in order. Null has none."""
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)
+def distinct_words(text: Column) -> Column:
+    """The distinct lower-case runs of letters and digits. Null has none."""
+    pieces = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+")
+    return F.array_except(pieces, F.array(F.lit("")))

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from judgeworks import schemas
 from judgeworks.clients.prompts import JSON_SUFFIX
 from judgeworks.clients.setup import EvaluationSetup
 from judgeworks.functions.scores import score, short_name
@@ -15,6 +16,8 @@ from judgeworks.operators.charts import evaluation_charts
 from judgeworks.operators.evaluation import evaluate_records, with_shared_prompt
 from judgeworks.operators.records import index_records, limit_records, prepare_records
 from judgeworks.operators.saved_runs import with_summary_rates
+from judgeworks.runtime.scratch import materialize
+from judgeworks.sources.keyed_table import KeyedTable
 from judgeworks.sources.record_files import read_record_files
 from judgeworks.sources.result_folders import write_result_folders
 from judgeworks.vocabulary import ANSWERS_FILE, CANDIDATES, SCORES_FILE
@@ -23,6 +26,8 @@ log = logging.getLogger(__name__)
 
 CHARTS_FILE = "chart_data.csv"
 
+_KEPT = f"dataset string, record_index bigint, fingerprint bigint, {schemas.OUTCOME}"
+
 
 class Evaluation(NamedTuple):
     """A row per record in ``outcomes``, and per dataset in ``summary``. Reading calls no model."""
@@ -38,13 +43,19 @@ def evaluate_files(
     setup: EvaluationSetup,
     max_records: int | None = None,
     shared_prompt_suffix: str | None = None,
+    resume: bool = False,
 ) -> Evaluation:
     """Evaluate JSON Lines records, saving a result folder per dataset under ``output_dir``.
 
     The input is checked first, so that a bad line stops the job before any call is paid for.
-    ``max_records`` applies to each dataset. With ``shared_prompt_suffix``, the instruction of a
-    dataset's first record and that suffix replace the setup's system message. Worker count and
-    batch size are part of ``setup.policy``.
+
+    Args:
+        setup: The models and prompts. Worker count and batch size are part of its ``policy``.
+        max_records: A limit per dataset, as in ``limit_records``.
+        shared_prompt_suffix: If given, the instruction of a dataset's first record and this suffix
+            replace the setup's system message.
+        resume: Keep the ``ok`` outcomes that ``output_dir`` holds for unchanged records, models and
+            prompts, and evaluate only the other records.
     """
     lines = read_record_files(spark, input_path, strict=True)
     records = lines.drop("status", "raw_line").withColumnRenamed("file_name", "dataset")
@@ -56,7 +67,7 @@ def evaluate_files(
         system = F.col("system_prompt")
 
     started = time.monotonic()
-    outcomes = evaluate_records(selected, setup, system)
+    outcomes = _evaluate_and_keep(selected, f"{output_dir}/_outcomes", setup, system, resume)
     summary = _summarise(outcomes, time.monotonic() - started)
 
     files = result_files(outcomes, "dataset", records.columns, setup.markers)
@@ -66,6 +77,28 @@ def evaluate_files(
     return Evaluation(outcomes, summary)
 
 
+def _evaluate_and_keep(
+    records: DataFrame, table_dir: str, setup: EvaluationSetup, system: Column | None, resume: bool
+) -> DataFrame:
+    """Evaluate records, and commit what was paid for before any report can fail."""
+    table = KeyedTable(records.sparkSession, table_dir, _KEPT, ("dataset", "record_index"))
+    prompt = setup.answer_prompt if system is None else system
+    asked = (setup.ft_model, setup.base_model, setup.judge, prompt, setup.judge_prompt)
+    content = F.to_json(F.struct("messages", "reference_answer"))
+    fingerprint = F.xxhash64(content, *map(F.lit, (*asked, repr(setup.markers))))
+    records = records.withColumn("fingerprint", fingerprint)
+
+    same_work = [*table.key, "fingerprint"]
+    done = table.read().where(F.col("status") == "ok")
+    pending = records.join(done, same_work, "left_anti") if resume else records
+    fresh = evaluate_records(pending, setup, system)
+    table.upsert(fresh)
+    if not resume:
+        return fresh
+    merged = fresh.unionByName(records.join(done, same_work), allowMissingColumns=True)
+    return materialize(merged.fillna(0, ["n_calls", "n_failed_calls"]), "outcomes")
+
+
 def _summarise(outcomes: DataFrame, elapsed_seconds: float) -> DataFrame:
     """Datasets are evaluated together, so each is charged its records' share of the time."""
     counts = outcomes.groupBy("dataset").agg(
@@ -74,7 +107,9 @@ def _summarise(outcomes: DataFrame, elapsed_seconds: float) -> DataFrame:
         F.sum("n_failed_calls").alias("n_failed_calls"),
         F.min("call_error").alias("example_call_error"),
     )
-    seconds_per_record = elapsed_seconds / max(outcomes.count(), 1)
+    totals = outcomes.agg(*outcome_counts()).first()
+    seconds_per_record = elapsed_seconds / max(totals.n_records, 1)
+    log.info("%d records: %d ok, %d dead letters, %.3f s each", *totals, seconds_per_record)
     return with_summary_rates(counts, F.col("n_records") * seconds_per_record)
 
 

@@ -23,7 +23,8 @@ def load_records(
     position = ("file_name", "record_index")
     good = F.col("status") == "ok"
     lines.where(good).drop("status", "raw_line").write.parquet(f"{output_dir}/records")
-    lines.where(~good).select(*position, "status", "raw_line").write.json(f"{output_dir}/quarantine")
+    bad = lines.where(~good).select(*position, "status", "raw_line")
+    bad.write.json(f"{output_dir}/quarantine")
     return lines.select(
         *position,
         "status",

@@ -54,12 +54,13 @@ def bootstrap_mean_gain(
         low, high = np.quantile(sums / total, [0.025, 0.975], method="inverted_cdf")
         return counts @ means / total, low, high
 
+    cell_figures = F.array("centre", "n", "offsets", "squares")
     interval = map_values(resample, "mean_gain double, ci_low double, ci_high double", "cells")
     return (
         cells.groupBy("ft_deployment")
         .agg(
             F.sum("n").alias("n_pairs"),
-            F.sort_array(F.collect_list(F.array("centre", "n", "offsets", "squares"))).alias("cells"),
+            F.sort_array(F.collect_list(cell_figures)).alias("cells"),
         )
         .withColumn("interval", interval)
         .select("ft_deployment", "n_pairs", "interval.*")

@@ -54,7 +54,7 @@ def fit_difficulty(verdicts: DataFrame, runs: DataFrame) -> DifficultyFit:
 
     residual = (F.col("total") - F.col("n") * F.col("ability")) * F.col("shrinkage")
     eases = (
-        join_lookup(cells, abilities.select("deployment", "ability"), ["deployment"], "record_index")
+        join_lookup(cells, abilities.drop("n"), ["deployment"], "record_index")
         .groupBy(*_QUESTION)
         .agg(F.sum("n").alias("n"), F.sum(residual).alias("ease"))
     )

@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from judgeworks.functions.scores import stacked, valid_score
-from judgeworks.functions.text import has_text, words
+from judgeworks.functions.text import distinct_words, has_text
 from judgeworks.operators.comparisons import SAVED_KEY, latest_per_record
 from judgeworks.runtime.scratch import materialize
 from judgeworks.vocabulary import BASE, FINE_TUNED, TEXT_COLUMNS
 
 _GENERATED = (BASE, FINE_TUNED)
+_SOURCES = {"question": "extracted_question", "reference": "ckp_answer", "context": "full_message"}
 _RIDGE = 0.001
 # The estimate when there was nothing to learn from.
 _UNINFORMED = 0.5
@@ -35,30 +36,28 @@ class Validation(NamedTuple):
 
 def answer_features(answers: DataFrame) -> DataFrame:
     """A row of ``features`` for each generated answer that is not empty, from its whole texts."""
-    sources = {"question": "extracted_question", "reference": "ckp_answer", "context": "full_message"}
     texts = {candidate: F.col(TEXT_COLUMNS[candidate]) for candidate in _GENERATED}
 
-    def vocabulary(column: str) -> Column:
-        return F.array_distinct(words(F.col(column)))
-
     def figures(column: str) -> Column:
         text = F.coalesce(column, F.lit(""))
         return F.array_distinct(F.regexp_extract_all(text, F.lit("[0-9]+"), 0))
 
     def share(part: str, whole: str) -> Column:
-        return F.size(F.array_intersect(part, whole)) / F.greatest(F.size(part), F.lit(1))
+        # With its arguments in a fixed order, Spark computes each intersection only once.
+        shared = F.array_intersect(*sorted([part, whole]))
+        return F.size(shared) / F.greatest(F.size(part), F.lit(1))
 
     tokenised = (
         answers.select(
             *SAVED_KEY,
             *TEXT_COLUMNS.values(),
-            *[vocabulary(column).alias(name) for name, column in sources.items()],
+            *[distinct_words(F.col(column)).alias(name) for name, column in _SOURCES.items()],
             figures("ckp_answer").alias("reference_figures"),
             figures("full_message").alias("context_figures"),
         )
         .select("*", stacked(texts, "candidate", "text"))
         .where(has_text("text"))
-        .withColumns({"answer": vocabulary("text"), "answer_figures": figures("text")})
+        .withColumns({"answer": distinct_words(F.col("text")), "answer_figures": figures("text")})
     )
     features = F.array(
         share("reference", "answer"),

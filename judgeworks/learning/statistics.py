@@ -1,7 +1,5 @@
 """Fetching per-deployment statistics for a solver, behind a check of their size."""
 
-from collections.abc import Iterable
-
 import pandas as pd
 from pyspark.sql import DataFrame
 
@@ -12,7 +10,7 @@ MAX_DEPLOYMENTS = 5000
 def deployment_index(runs: DataFrame) -> pd.Index:
     """The deployments named by any run, in name order. Fails if there are too many to solve for."""
     names = runs.select("ft_deployment").union(runs.select("pv_deployment")).distinct()
-    found: Iterable[str] = names.limit(MAX_DEPLOYMENTS + 1).toArrow().column(0).to_pylist()
+    found = names.limit(MAX_DEPLOYMENTS + 1).toArrow().column(0).to_pylist()
     index = pd.Index(sorted(found), dtype=object, name="deployment")
     if len(index) > MAX_DEPLOYMENTS:
         raise ValueError(f"Cannot fit more than {MAX_DEPLOYMENTS} deployments on one scale.")

@@ -1,18 +1,23 @@
 """Themes in the judge's reasons for low fine-tuned scores, to show why answers lose."""
 
-from pyspark.ml.clustering import BisectingKMeans
-from pyspark.ml.feature import HashingTF, StopWordsRemover
+from functools import cache
+from itertools import combinations
+
+import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import HashingTF, Normalizer, StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from judgeworks.functions.scores import percent, valid_score
-from judgeworks.functions.text import words
+from judgeworks.functions.text import distinct_words
 from judgeworks.operators.ordering import place
 from judgeworks.operators.rubric import CRITERIA
 from judgeworks.runtime.scratch import materialize
 from judgeworks.vocabulary import FINE_TUNED, REASONING_COLUMNS
 
-_HASHED_FEATURES = 2**14
+_HASHED_FEATURES = 2**13
+_CLUSTERS_PER_THEME = 8
 _NO_WORDS = -1
 
 
@@ -59,7 +64,7 @@ def _wordings(verdicts: DataFrame, max_score: float) -> DataFrame:
     """The distinct sets of content words, counted. Judges repeat themselves, so these are few."""
     reason = F.col(REASONING_COLUMNS[FINE_TUNED])
     stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
-    terms = F.array_sort(F.array_except(words(F.col("reason")), stop_words))
+    terms = F.array_sort(F.array_except(distinct_words(F.col("reason")), stop_words))
     return (
         verdicts.where(valid_score(FINE_TUNED) <= max_score)
         .groupBy(reason.alias("reason"))
@@ -75,13 +80,43 @@ def _wordings(verdicts: DataFrame, max_score: float) -> DataFrame:
 
 
 def _with_cluster(wordings: DataFrame, n_themes: int, seed: int) -> DataFrame:
+    """Cluster finely with k-means, then merge the clusters down to the themes.
+
+    Asked for a few clusters outright, k-means often settles on a mixture of two themes.
+    """
     has_words = F.size("terms") > 0
     wordless = wordings.where(~has_words).withColumn("cluster", F.lit(_NO_WORDS))
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_FEATURES)
-    vectors = hashing.transform(wordings.where(has_words))
+    hashing = HashingTF(inputCol="terms", outputCol="counts", numFeatures=_HASHED_FEATURES)
+    scaling = Normalizer(inputCol="counts", outputCol="features")
+    vectors = scaling.transform(hashing.transform(wordings.where(has_words)))
     if vectors.isEmpty():
         return wordless
-    model = BisectingKMeans(
-        k=n_themes, distanceMeasure="cosine", weightCol="n", predictionCol="cluster", seed=seed
-    ).fit(vectors)
-    return model.transform(vectors).drop("features").unionByName(wordless)
+    # The block solver fails when there are fewer distinct wordings than clusters.
+    k_means = KMeans(k=n_themes * _CLUSTERS_PER_THEME, weightCol="n", solver="row", seed=seed)
+    model = k_means.fit(vectors)
+    assigned = model.transform(vectors)
+    centres = model.clusterCenters()
+    sizes = assigned.groupBy("prediction").sum("n").collect()
+    theme_of = _merge_clusters({i: n * centres[i] for i, n in sorted(sizes)}, n_themes)
+    themes = F.lit([theme_of.get(i, _NO_WORDS) for i in range(len(centres))])
+    themed = assigned.withColumn("cluster", F.get(themes, "prediction"))
+    return themed.select(wordless.columns).union(wordless)
+
+
+def _merge_clusters(sums: dict[int, np.ndarray], n_themes: int) -> dict[int, int]:
+    """Map clusters, given as summed unit vectors, to themes.
+
+    The length of such a sum is the members' total cosine with their centre. Each step merges the
+    two groups that lose the least of it.
+    """
+    groups = {(cluster,): total for cluster, total in sums.items()}
+
+    @cache
+    def loss(pair: tuple) -> float:
+        a, b = (groups[members] for members in pair)
+        return np.linalg.norm(a) + np.linalg.norm(b) - np.linalg.norm(a + b)
+
+    while len(groups) > n_themes:
+        first, second = min(combinations(groups, 2), key=loss)
+        groups[first + second] = groups.pop(first) + groups.pop(second)
+    return {cluster: theme for theme, members in enumerate(groups) for cluster in members}

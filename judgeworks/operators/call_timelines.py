@@ -93,7 +93,8 @@ def peak_call_load(calls: DataFrame) -> DataFrame:
         change(start, 1, 1), change(F.col("end"), -1, 0), change(start + MICROS_PER_MINUTE, 0, -1)
     )
     net_changes = [F.sum(name).alias(name) for name in ("in_flight", "per_minute")]
-    in_slice = Window.partitionBy("deployment", "slice").orderBy("at")
+    by_time = Window.partitionBy("deployment", "slice").orderBy("at")
+    in_slice = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     slices = (
         spans.select("deployment", F.inline(changes))
         .groupBy("deployment", "at")
@@ -104,9 +105,12 @@ def peak_call_load(calls: DataFrame) -> DataFrame:
         .groupBy("deployment", "slice")
         .agg(*net_changes, *_peaks())
     )
+    carried_over = {
+        "level": F.col("level") + sum_before("in_flight", ["deployment"], "slice"),
+        "rate": F.col("rate") + sum_before("per_minute", ["deployment"], "slice"),
+    }
     return (
-        slices.withColumn("level", F.col("level") + sum_before("in_flight", ["deployment"], "slice"))
-        .withColumn("rate", F.col("rate") + sum_before("per_minute", ["deployment"], "slice"))
+        slices.withColumns(carried_over)
         .groupBy("deployment")
         .agg(*_peaks())
         .select(

@@ -18,7 +18,7 @@ from judgeworks.operators.inference import Question, call_models
 from judgeworks.operators.joins import join_lookup
 from judgeworks.operators.records import prepare_records
 from judgeworks.operators.replies import score_pairwise
-from judgeworks.vocabulary import ANSWER_STAGES, SECTION_COLUMNS, STAGES, VERDICT_COLUMNS
+from judgeworks.vocabulary import ANSWER_STAGES, SECTION_COLUMNS, STAGES
 
 
 def model_input(markers: Markers = DEFAULT_MARKERS) -> Column:
@@ -29,7 +29,7 @@ def model_input(markers: Markers = DEFAULT_MARKERS) -> Column:
 def _answer_question(setup: EvaluationSetup, system: Column | None = None) -> Question:
     return Question(
         {"ft": setup.ft_model, "base": setup.base_model},
-        F.lit(setup.answer_prompt) if system is None else system,
+        setup.answer_prompt if system is None else system,
         model_input(setup.markers),
     )
 
@@ -81,7 +81,7 @@ def evaluate_records(
     )
     judge_question = Question(
         {"judge": setup.judge},
-        F.lit(setup.judge_prompt),
+        setup.judge_prompt,
         F.when(outcomes.answers_usable(), outcomes.decoded_judge_input()),
     )
 
@@ -132,14 +132,14 @@ def judge_answers(
         return judged.withColumn("verdict", decode_verdict(F.col("judge.success"), content)).select(
             *keys,
             verdict_status(F.col("verdict.status")).alias("status"),
-            *[f"verdict.{name}" for name in VERDICT_COLUMNS],
+            *[f"verdict.{name}" for name in outcomes.SAVED_VERDICT_COLUMNS],
             F.concat(F.lit(outcomes.JUDGE_ERROR_PREFIX), fault).alias("error"),
             F.lit(None).cast("string").alias("ft_response"),
             F.lit(None).cast("string").alias("pv_response"),
             F.when(fault.isNotNull(), content).alias("evaluation_response"),
         )
 
-    question = Question({"judge": setup.judge}, F.lit(setup.judge_prompt), F.col("judge_input"))
+    question = Question({"judge": setup.judge}, setup.judge_prompt, F.col("judge_input"))
     inputs = complete.select(*keys, text.alias("judge_input"))
     return call_models(inputs, question, setup.client, setup.policy, finish=conclude)
 
@@ -161,6 +161,6 @@ def judge_pairwise(
         status = F.when(F.col("success"), F.col("status")).otherwise("failed")
         return scored.withColumn("status", status).drop("success")
 
-    question = Question({"judge": setup.judge}, F.lit(prompt), F.col("judge_input"))
+    question = Question({"judge": setup.judge}, prompt, F.col("judge_input"))
     inputs = answers.where(has_text("o4_ft_answer")).select(*keys, text.alias("judge_input"))
     return call_models(inputs, question, setup.client, setup.policy, finish=conclude)

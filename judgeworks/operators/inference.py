@@ -18,15 +18,19 @@ from pyspark.sql.types import DataType
 
 from judgeworks.clients.calling import REPLY_TYPE, Caller, CallPolicy, rest
 from judgeworks.clients.protocol import ChatClient
+from judgeworks.functions.batched import python_values
 from judgeworks.runtime.scratch import materialize, temporary_folder
 from judgeworks.runtime.shipping import ship_package
 
 
 class Question(NamedTuple):
-    """What to ask for each row. ``models`` maps each reply column to the model that fills it."""
+    """What to ask for each row. ``models`` maps each reply column to the model that fills it.
+
+    ``system`` is one message for all rows, or a column with each row's own.
+    """
 
     models: Mapping[str, str]
-    system: Column
+    system: str | Column
     user: Column
 
 
@@ -44,7 +48,7 @@ def call_models(
     """
     slots = rows.sparkSession.sparkContext.defaultParallelism
     if policy.max_workers is None:
-        replies = _with_replies(rows.hint("rebalance"), question, client, policy, slots, 1)
+        replies = _with_replies(rows, question, client, policy, slots, 1)
         return materialize(finish(replies), "replies")
 
     n_threads = math.ceil(policy.max_workers / slots)
@@ -85,6 +89,9 @@ def _with_replies(
 ) -> DataFrame:
     ship_package(rows.sparkSession)
     models = list(question.models.values())
+    # A message for all rows travels with the task, and not once more with every row.
+    shared = question.system if isinstance(question.system, str) else ""
+    own_system = F.lit("") if isinstance(question.system, str) else question.system
     spark_type = DataType.fromDDL(", ".join(f"`{name}` {REPLY_TYPE}" for name in question.models))
     arrow_type = to_arrow_type(spark_type)
 
@@ -94,7 +101,7 @@ def _with_replies(
         def ask_one(system: str, user: str | None) -> tuple | None:
             if user is None:
                 return None
-            replies = tuple([caller.call(model, system, user) for model in models])
+            replies = tuple([caller.call(model, system or shared, user) for model in models])
             rest(policy.pause_seconds)
             return replies
 
@@ -104,10 +111,10 @@ def _with_replies(
         with ThreadPoolExecutor(n_threads) as workers:
             run = workers.map if n_threads > 1 else map
             for systems, users in batches:
-                messages = list(zip(systems.to_pylist(), users.to_pylist()))
+                messages = list(zip(python_values(systems), python_values(users)))
                 starts = range(0, len(messages), policy.batch_size)
                 done = run(ask_several, [messages[i : i + policy.batch_size] for i in starts])
                 yield pa.array(list(chain.from_iterable(done)), arrow_type)
 
-    replies = F.arrow_udf(ask, spark_type).asNondeterministic()(question.system, question.user)
+    replies = F.arrow_udf(ask, spark_type).asNondeterministic()(own_system, question.user)
     return rows.withColumn("_replies", replies).select("*", "_replies.*").drop("_replies")

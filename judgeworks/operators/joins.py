@@ -49,9 +49,10 @@ def join_lookup(
 
     The lookup is broadcast if it is small enough. Otherwise each key is split into salted parts by
     ``spread_by``, a column of ``rows`` that varies within a key. ``how`` is an inner or left join.
+    Without key columns, all rows form one group.
     """
     lookup = measured(lookup)
-    if fits_broadcast(lookup):
+    if on and fits_broadcast(lookup):
         return join_groups(rows, F.broadcast(lookup), on, how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))

@@ -1,9 +1,11 @@
 """Can the scores be trusted? Checks on the judge and on the reference answers."""
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from judgeworks.functions.scores import percent, valid_score
+from judgeworks.functions.scores import percent, score, valid_score
 from judgeworks.operators.comparisons import SAVED_KEY, latest_per_record
 from judgeworks.operators.joins import attach_details, with_run_columns
 from judgeworks.operators.ordering import place
@@ -119,6 +121,38 @@ def length_bias(verdicts: DataFrame, answers: DataFrame, runs: DataFrame) -> Dat
     )
 
 
+def tie_break_bias(verdicts: DataFrame, runs: DataFrame) -> DataFrame:
+    """Whom each judge names best when two candidates share the top score.
+
+    A fair judge names either one half of the time. ``first_pct`` is the share that went to the one
+    shown first, and ``z`` is its distance from a half in standard errors.
+    """
+    label = F.col("best_answer")
+    ties = []
+    for first, second in combinations(CANDIDATES, 2):
+        (third,) = set(CANDIDATES) - {first, second}
+        tied = (score(first) == score(second)) & (score(first) > score(third))
+        pair = F.struct(F.lit(first).alias("first_shown"), F.lit(second).alias("second_shown"))
+        ties.append(F.when(tied & label.isin(first, second), pair))
+    n_ties, n_first = F.sum("n_ties"), F.sum("n_first")
+    return (
+        verdicts.withColumn("tie", F.coalesce(*ties))
+        .where(F.col("tie").isNotNull())
+        .groupBy("run_id", "tie")
+        .agg(
+            F.count("*").alias("n_ties"),
+            F.count_if(label == F.col("tie.first_shown")).alias("n_first"),
+        )
+        .join(runs, "run_id")
+        .groupBy(F.col("pv_deployment").alias("judge"), "tie.first_shown", "tie.second_shown")
+        .agg(
+            n_ties.alias("n_ties"),
+            percent(n_first, n_ties).alias("first_pct"),
+            ((2 * n_first - n_ties) / F.sqrt(n_ties)).alias("z"),
+        )
+    )
+
+
 def review_sample(verdicts: DataFrame, size: int = 5, seed: int = 0) -> DataFrame:
     """Draw ``size`` verdicts per run and winner for people to check, with sampling weights.
 

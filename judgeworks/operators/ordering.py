@@ -1,11 +1,12 @@
-"""Positions and latest versions, without sorting a whole group in one task."""
+"""Positions, running totals and latest versions, without sorting a large group in one task."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from judgeworks.operators.joins import join_groups
+from judgeworks.operators.joins import fits_broadcast, join_groups, join_lookup, measured
+from judgeworks.runtime.scratch import materialize
 
 # A 64-bit key is cut into its low 14 bits, the next 25 and the top 25.
 _BLOCK_BITS = (14, 25)
@@ -18,17 +19,23 @@ def sum_before(value: Column | str, partition: Sequence[str], *order: Column | s
     return F.coalesce(total, F.lit(0))
 
 
+def place(partition: Sequence[str], *order: Column | str) -> Column:
+    """Places 1, 2, 3 and so on, in a partition that is bounded or about to be cut to its top."""
+    return F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
+
+
 def with_position(rows: DataFrame, group: Sequence[str], key: str, name: str) -> DataFrame:
     """Add each row's 0-based position in its group by ``key``, an integer unique in the group.
 
     Rows are numbered inside blocks of adjacent keys, and each block starts at the row count of the
     blocks before it. Those offsets are found the same way one level up. Since keys are unique, a
-    window sees at most 2^14 rows or 2^25 counts, however the keys are spread.
+    window sees at most 2^14 rows or 2^25 counts, however the keys are spread. The rows are shuffled
+    once. A row whose group is null has no position.
     """
-    return _with_total_before(rows, group, key, F.lit(1), name, _BLOCK_BITS)
+    return _sum_in_blocks(rows, group, key, F.lit(1), name, _BLOCK_BITS)
 
 
-def _with_total_before(
+def _sum_in_blocks(
     rows: DataFrame,
     group: Sequence[str],
     key: str,
@@ -42,13 +49,53 @@ def _with_total_before(
     partition = [*group, block]
     blocked = rows.withColumn(block, F.shiftright(key, block_bits[0]))
     totals = blocked.groupBy(partition).agg(F.sum(weight).alias("_total"))
-    offsets = _with_total_before(totals, group, block, F.col("_total"), offset, block_bits[1:])
-    local = blocked.withColumn(name, sum_before(weight, partition, key))
+    offsets = _sum_in_blocks(totals, group, block, F.col("_total"), offset, block_bits[1:])
     return (
-        join_groups(local, offsets.drop("_total"), partition)
-        .withColumn(name, F.col(offset) + F.col(name))
-        .drop(block, offset)
+        blocked.withColumn(name, sum_before(weight, partition, key))
+        .join(offsets.drop("_total"), partition, "left")
+        .select(*rows.columns, (F.col(offset) + F.col(name)).alias(name))
+    )
+
+
+def with_total_before(
+    counts: DataFrame, group: Sequence[str], order: Sequence[Column], weight: Column, name: str
+) -> DataFrame:
+    """Add the total ``weight`` of the earlier rows in each group, for any order without ties.
+
+    This is meant for counted values. They are usually few, and then one window does it. If they
+    turn out to be many, they are sorted by ranges, and each range starts at the total of those
+    before it.
+    """
+    counts = measured(counts)
+    if fits_broadcast(counts):
+        return counts.withColumn(name, sum_before(weight, group, *order))
+    # The ranges come from a sample, so they are stored: a recomputation might draw other ones.
+    by_range = counts.repartitionByRange(*group, *order)
+    ranged = materialize(by_range.withColumn("_range", F.spark_partition_id()), "ranges")
+    partition = [*group, "_range"]
+    offsets = (
+        ranged.groupBy(partition)
+        .agg(F.sum(weight).alias("_total"))
+        .select(*partition, sum_before("_total", group, "_range").alias("_offset"))
     )
+    total = (F.col("_offset") + sum_before(weight, partition, *order)).alias(name)
+    return join_groups(ranged, measured(offsets), partition).select(*counts.columns, total)
+
+
+def rank_by_frequency(counts: DataFrame, by: Sequence[str], label: str) -> DataFrame:
+    """Rank rows of ``(label, n)`` in each group by falling count, ties in code point order.
+
+    Adds ``place``, ``n_total`` and ``n_labelled``. A null label adds to ``n_total`` only, and gets
+    no row.
+    """
+    counts, labelled = measured(counts), F.col(label).isNotNull()
+    totals = counts.groupBy(*by).agg(
+        F.sum("n").alias("n_total"), F.sum(F.when(labelled, F.col("n"))).alias("n_labelled")
+    )
+    order = [F.desc("n"), F.asc(label)]
+    ranked = with_total_before(counts.where(labelled), by, order, F.lit(1), "place")
+    from_one = ranked.withColumn("place", F.col("place").cast("int") + 1)
+    return join_lookup(from_one, totals, by, label)
 
 
 def keep_latest(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
@@ -59,8 +106,3 @@ def keep_latest(rows: DataFrame, key: Sequence[str], precedence: Sequence[str])
     values = [name for name in rows.columns if name not in key]
     latest = F.max_by(F.struct(*values), F.struct(*precedence))
     return rows.groupBy(*key).agg(latest.alias("_latest")).select(*key, "_latest.*")
-
-
-def place(partition: Sequence[str], *order: Column | str) -> Column:
-    """Places 1, 2, 3 and so on, for rows that are already aggregated or about to be cut to top-k."""
-    return F.row_number().over(Window.partitionBy(*partition).orderBy(*order))

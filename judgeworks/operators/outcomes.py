@@ -14,10 +14,10 @@ from judgeworks.functions.replies import decode_answer, decode_verdict, record_s
 from judgeworks.functions.sections import DEFAULT_MARKERS, Markers, judge_input
 from judgeworks.operators.joins import join_lookup
 from judgeworks.operators.records import index_records, prepare_records, select_run_records
-from judgeworks.vocabulary import ANSWER_STAGES, STAGES, VERDICT_COLUMNS
+from judgeworks.vocabulary import ANSWER_STAGES, DEAD_LETTER_COLUMNS, STAGES, VERDICT_COLUMNS
 
 RECORD_KEY = ("run_id", "record_id")
-DEAD_LETTER_COLUMNS = ("error", "ft_response", "pv_response", "evaluation_response")
+SAVED_VERDICT_COLUMNS = (*VERDICT_COLUMNS, "other_fields")
 
 # Tells a judge's syntax fault from an answering model's in saved dead letters.
 JUDGE_ERROR_PREFIX = "Evaluation JSON error: "
@@ -34,9 +34,9 @@ def deciding_calls(fields: Sequence[str], stages: Sequence[str] = STAGES) -> lis
 
 
 def with_reply_status(calls: DataFrame) -> DataFrame:
-    """Reduce each call to its keys and status, so that no reply text has to be shuffled."""
+    """Add each call's ``status`` ahead of any shuffle, which then need not carry the reply."""
     status = reply_status(F.col("stage"), F.col("success"), F.col("content"))
-    return calls.select(*RECORD_KEY, "stage", "attempt", "call_id", status.alias("status"))
+    return calls.withColumn("status", status)
 
 
 def status_of_deciding_calls() -> Column:
@@ -113,7 +113,7 @@ def settle(replies: DataFrame) -> DataFrame:
         {
             "o4_ft_answer": F.coalesce(F.when(ok, ft["answer"]), F.lit("")),
             "o4_pv_answer": F.coalesce(F.when(ok, base["answer"]), F.lit("")),
-            **{name: F.when(ok, verdict[name]) for name in VERDICT_COLUMNS},
+            **{name: F.when(ok, verdict[name]) for name in SAVED_VERDICT_COLUMNS},
             "error": error,
             "ft_response": F.when(bad_answer, F.col("ft.content")),
             "pv_response": F.when(bad_answer, F.col("base.content")),
@@ -122,13 +122,17 @@ def settle(replies: DataFrame) -> DataFrame:
     ).drop(*STAGES, "ft_decoded", "base_decoded", "verdict")
 
 
+def calls_of_runs(calls: DataFrame, runs: DataFrame) -> DataFrame:
+    """The part of the log that belongs to ``runs``."""
+    return join_lookup(calls, runs.select("run_id"), ["run_id"], "call_id", "left_semi")
+
+
 def logged_outcomes(runs: DataFrame, records: DataFrame, calls: DataFrame) -> DataFrame:
     """Every record that each run selects, with its outcome according to the log.
 
     A record without any logged call is ``not_started``.
     """
-    own_calls = join_lookup(calls, runs.select("run_id"), ["run_id"], "call_id", "left_semi")
-    replies = logged_replies(own_calls).withColumn("started", F.lit(True))
+    replies = logged_replies(calls_of_runs(calls, runs)).withColumn("started", F.lit(True))
     settled = settle(select_run_records(runs, records).join(replies, list(RECORD_KEY), "left"))
     status = F.when(F.col("started"), F.col("status")).otherwise("not_started")
     return settled.withColumn("status", status).drop("started")
@@ -136,7 +140,8 @@ def logged_outcomes(runs: DataFrame, records: DataFrame, calls: DataFrame) -> Da
 
 def verdicts(outcomes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The verdicts of the ``ok`` records, with ``keys`` and ``record_index``."""
-    return outcomes.where(F.col("status") == "ok").select(*keys, *VERDICT_COLUMNS, "record_index")
+    succeeded = outcomes.where(F.col("status") == "ok")
+    return succeeded.select(*keys, *SAVED_VERDICT_COLUMNS, "record_index")
 
 
 def dead_letters(outcomes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -148,6 +153,14 @@ def dead_letters(outcomes: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def logged_dead_letters(calls: DataFrame, records: DataFrame) -> DataFrame:
     """The dead letters of a call log. ``line`` is null for a record that ``records`` lacks."""
-    failed = settle(logged_replies(calls)).where(F.col("error").isNotNull())
+    # A judge's reply, the longest of the three, is only shuffled if it is itself malformed.
+    needed = (F.col("stage") != "judge") | (F.col("status") == "bad_json")
+    failed = settle(
+        with_reply_status(calls)
+        .withColumn("content", F.when(needed, F.col("content")))
+        .groupBy(*RECORD_KEY)
+        .agg(*deciding_calls(["status", "success", "content"]))
+        .where(status_of_deciding_calls().endswith("bad_json"))
+    )
     positions = index_records(records.select("dataset_id", "record_id"))
     return dead_letters(failed.join(positions, "record_id", "left"), RECORD_KEY)

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from judgeworks.functions.replies import (
-    PAIRWISE_SIDES,
     decode_answer,
     decode_pairwise,
     decode_verdict,
@@ -17,7 +16,7 @@ from judgeworks.functions.replies import (
 from judgeworks.functions.scores import short_name
 from judgeworks.operators.joins import join_lookup
 from judgeworks.runtime.scratch import materialize
-from judgeworks.vocabulary import ANSWER_STAGES, VERDICT_COLUMNS
+from judgeworks.vocabulary import ANSWER_STAGES, PAIRWISE_SIDES, VERDICT_COLUMNS
 
 # The weights of a two-way verdict's first two marks.
 COVERAGE_WEIGHT = 0.7
@@ -101,7 +100,9 @@ def score_pairwise(replies: DataFrame) -> DataFrame:
     generated, reference = PAIRWISE_SIDES
     lead = weighted[generated] - weighted[reference]
     winner = (
-        F.when(F.abs(lead) <= _TIE_MARGIN, "tie").when(lead > 0, generated).when(lead < 0, reference)
+        F.when(F.abs(lead) <= _TIE_MARGIN, "tie")
+        .when(lead > 0, generated)
+        .when(lead < 0, reference)
     )
     return replies.withColumn("reply", decode_pairwise(F.col("content"))).select(
         *kept,

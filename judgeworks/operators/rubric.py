@@ -67,8 +67,8 @@ def marks_with_scores(marks: DataFrame, verdicts: DataFrame) -> DataFrame:
     # One aggregate both drops the copies and leaves the rows partitioned for the join.
     per_verdict = usable.groupBy("verdict_id").agg(
         *[
-            F.max(F.when(F.col("candidate") == candidate, F.col(field))).alias(f"{candidate}_{field}")
-            for candidate in CANDIDATES
+            F.max(F.when(F.col("candidate") == name, F.col(field))).alias(f"{name}_{field}")
+            for name in CANDIDATES
             for field in fields
         ]
     )

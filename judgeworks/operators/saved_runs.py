@@ -1,6 +1,8 @@
 """Bookkeeping across the three tables that a run saves: answers, verdicts and dead letters."""
 
+from collections.abc import Mapping
 from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from judgeworks.functions.text import has_text
 
 
 def _saved_rows(answers: DataFrame, verdicts: DataFrame, letters: DataFrame) -> DataFrame:
-    """The keys of all three tables, tagged by origin, so that one aggregate replaces outer joins."""
+    """The keys of all three tables, tagged by origin, so that an aggregate replaces joins."""
     tables = {
         "answer": answers,
         "verdict": verdicts,
@@ -95,3 +97,17 @@ def unanswered_records(answers: DataFrame, letters: DataFrame) -> DataFrame:
         .join(explained, ["run_id", "record_index"], "left")
         .fillna(False, "has_dead_letter")
     )
+
+
+def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each run's rows in each table, and the columns in which it has any value at all."""
+
+    def shape(name: str, table: DataFrame) -> DataFrame:
+        filled = [(F.count(column) > 0).cast("int") for column in table.drop("run_id").columns]
+        return table.groupBy("run_id").agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("n_rows"),
+            reduce(add, filled).alias("n_columns"),
+        )
+
+    return reduce(DataFrame.unionByName, [shape(name, table) for name, table in tables.items()])

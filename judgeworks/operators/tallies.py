@@ -14,7 +14,8 @@ SUM_COLUMNS = tuple(f"sum_{name}" for name in _NAMES)
 def tally() -> list[Column]:
     """Aggregates that total verdicts."""
     scores = [score(candidate) for candidate in CANDIDATES]
-    totals = [F.count("*"), F.count_if(fine_tuned_wins()), *map(F.count, scores), *map(F.sum, scores)]
+    counts = [F.count("*"), F.count_if(fine_tuned_wins()), *map(F.count, scores)]
+    totals = [*counts, *map(F.sum, scores)]
     return [total.alias(name) for name, total in zip(COUNT_COLUMNS + SUM_COLUMNS, totals)]
 
 

@@ -1,6 +1,10 @@
-"""Metadata operations on any file system that Spark can read, with the session's credentials."""
+"""Finding files on any file system that Spark can read, with the session's credentials."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from judgeworks.runtime.session import session_settings
+
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def resolve(spark: SparkSession, path: str):
@@ -23,6 +27,17 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or [])
 
 
+def scan_tree(spark: SparkSession, root: str, file_format: str, **options: str) -> DataFrame:
+    """Scan all files below ``root``.
+
+    By default Spark lists each folder in a task of its own, which for thousands of small folders
+    takes far longer than reading them.
+    """
+    tasks = spark.conf.get(_LISTING_TASKS, None) or 2 * spark.sparkContext.defaultParallelism
+    with session_settings(spark, {_LISTING_TASKS: tasks}):
+        return spark.read.load(root, file_format, recursiveFileLookup=True, **options)
+
+
 def write_new_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
     """Write a small file. Fails if the file exists."""
     filesystem, location = resolve(spark, path)

@@ -3,7 +3,6 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
@@ -17,7 +16,7 @@ _DEFAULTS = {
 def build_session(app_name: str = "judgeworks") -> SparkSession:
     """Return a session with the library's defaults wherever ``spark-submit`` set nothing."""
     spark = SparkSession.builder.appName(app_name).getOrCreate()
-    submitted: SparkConf = spark.sparkContext.getConf()
+    submitted = spark.sparkContext.getConf()
     for key, value in _DEFAULTS.items():
         if not submitted.contains(key):
             spark.conf.set(key, value)

@@ -14,7 +14,10 @@ VERDICT = """
 
 DEAD_LETTER = "error string, ft_response string, pv_response string, evaluation_response string"
 
-OUTCOME = f"status string, o4_ft_answer string, o4_pv_answer string, {VERDICT}, {DEAD_LETTER}"
+OUTCOME = f"""
+    status string, o4_ft_answer string, o4_pv_answer string, {VERDICT}, other_fields string,
+    {DEAD_LETTER}
+"""
 
 TABLES = {
     "eval_runs": """

@@ -4,31 +4,42 @@ Each export has one ``<key>=<value>`` folder per run or dataset. Writing replace
 keys that it is given and keeps all others; a key without rows gets no folder.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructField, StructType
 
 from judgeworks.functions.scores import scores_without_nan
 from judgeworks.runtime.filesystem import matching_paths
+from judgeworks.runtime.session import session_settings
 
 # Quotes are doubled and backslashes mean nothing, as spreadsheets and pandas expect. A fixed line
 # separator stops the reader from normalising the carriage returns inside cells.
 _CSV = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
 _CSV_WRITE = {**_CSV, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_CSV_READ = {**_CSV, "multiLine": True, "mode": "FAILFAST"}
+# By default the reader takes NUL for the character that escapes an escape, and drops it.
+_CSV_READ = {**_CSV, "multiLine": True, "mode": "FAILFAST", "charToEscapeQuoteEscaping": '"'}
 
 # CSV with line breaks inside cells cannot be split on reading, so no file may grow too large.
 _MAX_ROWS_PER_FILE = 100_000
 
+# People read these files too, so each is sorted by those of these columns that it has.
+_ROW_ORDER = ("record_index", "line", "record_id")
+
+_MIN_TASK_BYTES = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+
 
-def _folder_writer(rows: DataFrame, *keys: str) -> DataFrameWriter:
+def _write_folders(
+    rows: DataFrame, path: str, keys: Sequence[str], file_format: str, **options: object
+) -> None:
     # Rebalancing gives a small run one file, and spreads a large run over many tasks.
-    return (
-        rows.hint("rebalance", *keys)
-        .write.partitionBy(*keys)
-        .mode("overwrite")
-        .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=_MAX_ROWS_PER_FILE)
-    )
+    order = [name for name in _ROW_ORDER if name in rows.columns]
+    balanced = rows.hint("rebalance", *keys).sortWithinPartitions(*keys, *order)
+    writer = balanced.write.partitionBy(*keys).options(partitionOverwriteMode="dynamic", **options)
+    # Creating a file takes time whatever its size, so even tiny runs are shared among the tasks.
+    with session_settings(rows.sparkSession, {_MIN_TASK_BYTES: 1}):
+        writer.save(path, file_format, mode="overwrite")
 
 
 def _nested_fields(schema: StructType) -> list[StructField]:
@@ -38,7 +49,7 @@ def _nested_fields(schema: StructType) -> list[StructField]:
 def write_csv(rows: DataFrame, path: str, *keys: str) -> None:
     """Write CSV with a header in a folder per key. Nested cells become JSON text."""
     flat = rows.withColumns({f.name: F.to_json(f.name) for f in _nested_fields(rows.schema)})
-    _folder_writer(flat, *keys).options(**_CSV_WRITE).csv(path)
+    _write_folders(flat, path, keys, "csv", maxRecordsPerFile=_MAX_ROWS_PER_FILE, **_CSV_WRITE)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -63,17 +74,17 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def write_json(rows: DataFrame, path: str, *keys: str) -> None:
     """Write JSON Lines, which unlike one array can be split, leaving null fields out."""
-    _folder_writer(rows, *keys).option("ignoreNullFields", True).json(path)
+    _write_folders(rows, path, keys, "json", ignoreNullFields=True)
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read what ``write_json`` wrote, with every column of ``schema`` even if it was always null."""
+    """Read what ``write_json`` wrote, with all of ``schema``, even columns that were all null."""
     return spark.read.schema(schema).json(path, mode="FAILFAST").select(*schema.names)
 
 
 def write_parquet(rows: DataFrame, path: str, *keys: str) -> None:
     """Write Parquet in a folder per key."""
-    _folder_writer(rows, *keys).option("maxRecordsPerFile", 0).parquet(path)
+    _write_folders(rows, path, keys, "parquet")
 
 
 def write_scores(verdicts: DataFrame, path: str, key: str = "run_id") -> None:

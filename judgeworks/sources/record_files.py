@@ -15,7 +15,7 @@ from judgeworks.functions.record_lines import decode_record, is_blank
 from judgeworks.functions.text import after, before
 from judgeworks.operators.joins import join_lookup
 from judgeworks.operators.ordering import sum_before
-from judgeworks.runtime.filesystem import existing_uri
+from judgeworks.runtime.filesystem import existing_uri, scan_tree
 from judgeworks.runtime.scratch import materialize
 
 # How Spark names the partition folder of an empty value.
@@ -41,11 +41,11 @@ def read_record_files(spark: SparkSession, path: str, strict: bool = False) -> D
     Good lines have the ``status`` ``ok``, the declared record fields and ``extra``. Bad lines have
     ``raw_line`` instead; with ``strict`` any of them fails the load.
 
-    The text is never shuffled. Rows of a split have consecutive ids, so a row's index is its
-    distance from the split's first row plus the row count of the earlier splits.
+    The text is not sorted to number it. Rows of a split have consecutive ids, so a row's index is
+    its distance from the split's first row plus the row count of the earlier splits.
     """
     root = existing_uri(spark, path)
-    lines = spark.read.option("recursiveFileLookup", True).text(path)
+    lines = scan_tree(spark, path, "text")
     decoded = lines.where(~is_blank(F.col("value"))).select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("split"),

@@ -7,10 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from judgeworks import schemas
 from judgeworks.clients.setup import EvaluationSetup
 from judgeworks.operators.evaluation import evaluate_records
-from judgeworks.operators.outcomes import DEAD_LETTER_COLUMNS
 from judgeworks.runtime.scratch import materialize, scratch_scope
 from judgeworks.sources.keyed_table import KeyedTable
-from judgeworks.streaming.runner import UNTIL_CAUGHT_UP, StreamOptions, start
+from judgeworks.streaming.runner import UNTIL_CAUGHT_UP, StreamOptions, file_stream, start
+from judgeworks.vocabulary import DEAD_LETTER_COLUMNS
 
 
 def read_record_stream(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
@@ -19,10 +19,8 @@ def read_record_stream(spark: SparkSession, path: str, files_per_batch: int = 10
     Records must carry a ``record_id``, since positions mean nothing in an input that keeps growing.
     """
     schema = f"{schemas.TABLES['question_records']}, raw_line string"
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.json(
-        path, columnNameOfCorruptRecord="raw_line", allowSingleQuotes=False, recursiveFileLookup=True
-    )
+    reader = file_stream(spark, schema, files_per_batch)
+    return reader.json(path, columnNameOfCorruptRecord="raw_line", allowSingleQuotes=False)
 
 
 def saved_outcomes(spark: SparkSession, output_dir: str) -> KeyedTable:
@@ -43,10 +41,13 @@ def start_evaluation(
         with scratch_scope(batch.sparkSession):
             evaluate_batch(batch, batch_id, output_dir, setup)
 
-    return start(records.sparkSession, records.writeStream.foreachBatch(process), output_dir, options)
+    writer = records.writeStream.foreachBatch(process)
+    return start(records.sparkSession, writer, output_dir, options)
 
 
-def evaluate_batch(batch: DataFrame, batch_id: int, output_dir: str, setup: EvaluationSetup) -> None:
+def evaluate_batch(
+    batch: DataFrame, batch_id: int, output_dir: str, setup: EvaluationSetup
+) -> None:
     """Evaluate the records that have no saved outcome, so that a repeated batch costs nothing.
 
     Lines that are no keyed records go to ``rejected``. Dead letters are saved before the outcomes:

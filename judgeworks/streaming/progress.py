@@ -31,6 +31,7 @@ def start_progress(
     """
     statuses = (
         with_reply_status(calls)
+        .select(*RECORD_KEY, "stage", "attempt", "call_id", "status")
         .groupBy(*RECORD_KEY)
         .agg(*deciding_calls(["status"]))
         .select(*RECORD_KEY, status_of_deciding_calls())

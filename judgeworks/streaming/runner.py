@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from judgeworks import schemas
 from judgeworks.runtime.session import session_settings
@@ -15,6 +15,7 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -35,12 +36,17 @@ class StreamOptions:
 UNTIL_CAUGHT_UP = StreamOptions()
 
 
+def file_stream(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
+    """A reader of the files that arrive anywhere below a folder, in batches of bounded size."""
+    reader = spark.readStream.schema(schema)
+    return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+
+
 def read_table_stream(
     spark: SparkSession, path: str, table: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """Follow a folder of Parquet files that have the schema of one of ``schemas.TABLES``."""
-    reader = spark.readStream.schema(schemas.TABLES[table])
-    return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(path)
+    return file_stream(spark, schemas.TABLES[table], files_per_batch).parquet(path)
 
 
 def start(

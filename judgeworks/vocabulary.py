@@ -9,6 +9,9 @@ BASE = "base_answer"
 FINE_TUNED = "fine_tuned_answer"
 CANDIDATES = (REFERENCE, BASE, FINE_TUNED)
 
+# The two answers that a two-way judge compares.
+PAIRWISE_SIDES = ("generated_answer", REFERENCE)
+
 # The fields of a verdict, as the judge is asked to name them.
 SCORE_COLUMNS = {candidate: f"{candidate}_score" for candidate in CANDIDATES}
 REASONING_COLUMNS = {candidate: f"{candidate}_scoring_reasoning" for candidate in CANDIDATES}
@@ -26,11 +29,19 @@ SECTION_COLUMNS = (
 ANSWER_COLUMNS = ("o4_ft_answer", "o4_pv_answer")
 TEXT_COLUMNS = {REFERENCE: "ckp_answer", BASE: "o4_pv_answer", FINE_TUNED: "o4_ft_answer"}
 
-# The files of a result folder.
+# What is kept of a record whose reply was not JSON.
+DEAD_LETTER_COLUMNS = ("error", "ft_response", "pv_response", "evaluation_response")
+
+# The files of a result folder, and the columns that are read from each.
 SCORES_FILE = "answer_scores.csv"
 ANSWERS_FILE = "df_with_answers.csv"
 DEAD_LETTERS_FILE = "bad_responses.json"
-RESULT_FILES = (SCORES_FILE, ANSWERS_FILE, DEAD_LETTERS_FILE)
+FILE_COLUMNS = {
+    SCORES_FILE: ("record_index", *VERDICT_COLUMNS),
+    ANSWERS_FILE: ("record_index", *SECTION_COLUMNS, *ANSWER_COLUMNS),
+    DEAD_LETTERS_FILE: ("line", *DEAD_LETTER_COLUMNS),
+}
+RESULT_FILES = tuple(FILE_COLUMNS)
 
 # The model calls that one record needs, as the call log names them.
 ANSWER_STAGES = ("ft", "base")
