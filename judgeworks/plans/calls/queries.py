@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from judgeworks.operators import call_timelines, calls
-from judgeworks.sources.tables import read_table
+from judgeworks.operators import call_timelines, calls, forecast
+from judgeworks.sources.tables import read_table, read_tables
 
 
 def call_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,3 +34,9 @@ def failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 def peak_call_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each deployment's peak concurrency and request rate, to size workers to a quota."""
     return call_timelines.peak_call_load(read_table(spark, data_dir, "model_calls"))
+
+
+def forecast_remaining_work(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the calls, tokens and time that it would take to finish each stopped run."""
+    tables = read_tables(spark, data_dir, "eval_runs", "question_records", "model_calls")
+    return forecast.remaining_work(*tables)

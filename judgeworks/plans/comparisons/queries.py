@@ -59,6 +59,12 @@ def length_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_checks.length_bias(*tables)
 
 
+def tie_break_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check whether each judge breaks ties in favour of the answer that it was shown first."""
+    verdicts, runs = read_tables(spark, data_dir, "answer_scores", "eval_runs")
+    return judge_checks.tie_break_bias(verdicts, runs)
+
+
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a repeatable sample of verdicts per run and winner, for people to check."""
     return judge_checks.review_sample(read_table(spark, data_dir, "answer_scores"))

@@ -14,11 +14,13 @@ from judgeworks.jobs.rebuild import rebuild_logged_runs, rejudge_saved_answers
 from judgeworks.jobs.resume import resume_stopped_runs
 from judgeworks.operators import evaluation
 from judgeworks.operators.records import prepare_records
+from judgeworks.operators.scores import quality_and_win_rates
 from judgeworks.runtime.scratch import new_folder
 from judgeworks.sources.tables import read_table, read_tables
 from judgeworks.vocabulary import ANSWER_COLUMNS, SCORE_COLUMNS
 
 _SCORES = tuple(SCORE_COLUMNS.values())
+_PAIRWISE = replace(REHEARSAL, judge_model="pairwise_judge")
 _FLAKY = replace(REHEARSAL, client=FlakyStandIn(), policy=replace(UNTHROTTLED, max_attempts=3))
 
 
@@ -51,6 +53,21 @@ def judge_saved_answers(
     return judged.select("run_id", "record_index", "status", "best_answer", *_SCORES)
 
 
+def judge_saved_pairwise(
+    spark: SparkSession, data_dir: str, setup: EvaluationSetup = _PAIRWISE
+) -> DataFrame:
+    """Have each saved fine-tuned answer weighed against its reference answer alone."""
+    return evaluation.judge_pairwise(read_table(spark, data_dir, "saved_answers"), setup)
+
+
+def evaluate_win_rates(
+    spark: SparkSession, data_dir: str, setup: EvaluationSetup = REHEARSAL
+) -> DataFrame:
+    """Evaluate every record, and say per dataset how often the fine-tuned model wins."""
+    outcomes = evaluation.evaluate_records(read_table(spark, data_dir, "question_records"), setup)
+    return quality_and_win_rates(outcomes.where("status = 'ok'"), ["dataset_id"])
+
+
 def evaluate_shared_prompt(
     spark: SparkSession,
     data_dir: str,
@@ -90,4 +107,6 @@ def resume_evaluation(
     """Finish the stopped runs, evaluating only the records that have no good outcome."""
     tables = read_tables(spark, data_dir, "eval_runs", "question_records", "model_calls")
     merged = resume_stopped_runs(*tables, output_dir or new_folder(spark, "outcomes"), setup)
-    return merged.select("run_id", "record_id", "previous_status", "status", "n_new_calls", *_SCORES)
+    return merged.select(
+        "run_id", "record_id", "previous_status", "status", "n_new_calls", *_SCORES
+    )

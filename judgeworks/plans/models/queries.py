@@ -2,7 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from judgeworks.learning import bootstrap, difficulty, rubric_weights, score_model, strengths, themes
+from judgeworks.learning import (
+    bootstrap,
+    difficulty,
+    rubric_weights,
+    score_model,
+    strengths,
+    themes,
+)
 from judgeworks.runtime.scratch import new_folder
 from judgeworks.sources.tables import read_table, read_tables
 

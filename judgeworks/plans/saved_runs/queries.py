@@ -20,6 +20,11 @@ def reconcile_saved_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved_runs.reconcile(*read_tables(spark, data_dir, *_SAVED_TABLES))
 
 
+def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the row count and the number of filled columns of each run's saved tables."""
+    return saved_runs.table_shapes({t: read_table(spark, data_dir, t) for t in _SAVED_TABLES})
+
+
 def unanswered_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the saved records without a base answer, and whether a dead letter explains each."""
     answers, letters = read_tables(spark, data_dir, "saved_answers", "bad_responses")

@@ -3,7 +3,8 @@ WITH marks AS (
         [
             CASE
                 WHEN m NOT BETWEEN 0 AND 0.25 THEN NULL
-                WHEN m <= 0.10 THEN 1 WHEN m <= 0.18 THEN 2 WHEN m <= 0.23 THEN 3 WHEN m > 0.23 THEN 4
+                WHEN m <= 0.10 THEN 1 WHEN m <= 0.18 THEN 2
+                WHEN m <= 0.23 THEN 3 WHEN m > 0.23 THEN 4
             END
             FOR m IN [fidelity, accuracy, coverage, clarity]
         ] AS bands,
