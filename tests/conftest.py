@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from judgeworks.runtime.session import session_settings
 from tests.support.awkward import awkward_tables
+from tests.support.clients import CallLog
 from tests.support.warehouse import Warehouse
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -46,6 +47,12 @@ def empty(spark, tmp_path_factory):
     return Warehouse.write(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def call_log(tmp_path_factory):
+    """Counts the model calls that a test causes."""
+    return CallLog(tmp_path_factory.mktemp("calls") / "log")
+
+
 @pytest.fixture
 def no_broadcast(spark):
     """Makes every join take the plan that it would take on large data."""

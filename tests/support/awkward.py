@@ -31,7 +31,8 @@ FRAGMENTS = [
 ]
 NOT_OBJECTS = [
     *[None, "", " ", "not json", "{} x", "{'answer': 'a'}", '{"answer": "a",}', '{"answer": "a'],
-    *['```json\n{"answer": "a"}\n```', '{"answer": "a\nb"}', '{"answer": "\\q"}', '{"answer": nan}'],
+    *['```json\n{"answer": "a"}\n```', '{"answer": "a\nb"}', '{"answer": "\\q"}'],
+    '{"answer": nan}',
     *["[]", "null", "0.5", '"{}"', '[{"answer": "a"}]', "} {", 'See {"best_answer": "x"}.'],
 ]
 ODD_ANSWERS = [
@@ -146,7 +147,9 @@ class _Builder(random.Random):
 
     def call(self, call_id: int, run_id: int, record_id: int, stage: str) -> dict:
         usual = self.verdict_reply() if stage == "judge" else json.dumps({"answer": self.text()})
-        started = EPOCH + timedelta(seconds=30 * self.randrange(120), microseconds=self.mostly(0, 1))
+        started = EPOCH + timedelta(
+            seconds=30 * self.randrange(120), microseconds=self.mostly(0, 1)
+        )
         return {
             "call_id": call_id,
             "run_id": run_id,
@@ -155,7 +158,9 @@ class _Builder(random.Random):
             "attempt": self.mostly(1, 2, 3),
             "deployment": self.choice(DEPLOYMENTS) if call_id > 2 else "idle",
             "started_at": started,
-            "latency_ms": self.choice([None, 0, -5, *[30_000, 60_000, 77, 2**31 - 1] * (call_id > 2)]),
+            "latency_ms": self.choice(
+                [None, 0, -5, *[30_000, 60_000, 77, 2**31 - 1] * (call_id > 2)]
+            ),
             "success": self.random() < 0.88,
             "content": self.mostly(usual, *NOT_OBJECTS, *ODD_ANSWERS),
             "error": self.choice([None, "Error 429", "timeout"]),
@@ -166,7 +171,9 @@ class _Builder(random.Random):
 
     def pairwise(self) -> str | None:
         def marks():
-            usual = [self.choice([0.2, 0.5, 1]), self.choice([0.5, 1]), self.choice([0.5, 0.505, 1])]
+            usual = [
+                self.choice([0.2, 0.5, 1]), self.choice([0.5, 1]), self.choice([0.5, 0.505, 1])
+            ]
             return self.mostly(usual, None, [], usual[:1], usual[:2], ["1", 1, 1], [1, 1, math.nan])
 
         fields = {"generated_answer_scores": marks(), "reference_answer_scores": marks()}
@@ -191,6 +198,7 @@ class _Builder(random.Random):
 
     def answers(self) -> list[dict]:
         texts = ("extracted_question", "full_message", "ckp_answer", *ANSWER_COLUMNS)
+        keys = {(self.run(), self.index()) for _ in range(900)} | {(88, 0)}
         return [
             {
                 "run_id": run_id,
@@ -198,7 +206,7 @@ class _Builder(random.Random):
                 "topic": self.choice([None, "", " ", "Wages", " wages ", "\twages", "UNKNOWN"]),
                 **{name: self.text() for name in texts},
             }
-            for run_id, index in sorted({(self.run(), self.index()) for _ in range(900)} | {(88, 0)})
+            for run_id, index in sorted(keys)
         ]
 
     def letter(self) -> dict:

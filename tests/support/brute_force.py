@@ -5,7 +5,7 @@ import math
 import re
 from collections import Counter, defaultdict
 
-from judgeworks.vocabulary import REASONING_COLUMNS, SCORE_COLUMNS
+from judgeworks.vocabulary import REASONING_COLUMNS, SCORE_COLUMNS, STAGES
 
 INVALID = object()
 
@@ -79,7 +79,7 @@ def outcomes(calls):
         found[key] = {
             "run_id": key[0],
             "record_id": key[1],
-            "status": _status(**{s: deciding.get(s, {}).get("status") for s in ("ft", "base", "judge")}),
+            "status": _status(*[deciding.get(stage, {}).get("status") for stage in STAGES]),
             "n_calls": len(rows),
             **deciding,
         }
@@ -87,7 +87,8 @@ def outcomes(calls):
 
 
 def _status(ft, base, judge):
-    for fault, name in [(None, "incomplete"), ("failed", "generation_failed"), ("empty", "generation_empty")]:
+    early = {None: "incomplete", "failed": "generation_failed", "empty": "generation_empty"}
+    for fault, name in early.items():
         if fault in (ft, base):
             return name
     for status in (ft, base):

@@ -77,8 +77,9 @@ def test_approximate_question_coverage(spark, warehouse):
 
 
 def test_review_sample_covers_every_stratum(spark, warehouse):
+    known = {label: label for label in CANDIDATES}
     stratum_of = {
-        v["verdict_id"]: (v["run_id"], v["best_answer"] if v["best_answer"] in CANDIDATES else "other")
+        v["verdict_id"]: (v["run_id"], known.get(v["best_answer"], "other"))
         for v in warehouse.rows("answer_scores")
     }
     sizes = Counter(stratum_of.values())
@@ -139,8 +140,8 @@ def test_abilities_and_saved_eases_minimise_the_loss(spark, warehouse, tmp_path)
     saved = rows_of(spark.read.parquet(f"{tmp_path}/question_ease"))
     ease = {(row["dataset_id"], row["record_index"]): row["ease"] for row in saved}
     for seen in observations:
-        model = fitted[seen["deployment"]]["ability"] + ease[seen["dataset_id"], seen["record_index"]]
-        seen["residual"] = seen["score"] - model
+        ability = fitted[seen["deployment"]]["ability"]
+        seen["residual"] = seen["score"] - ability - ease[seen["dataset_id"], seen["record_index"]]
 
     # The loss is strictly convex, so it is least where all its derivatives vanish.
     by_question = grouped(observations, "dataset_id", "record_index")
@@ -199,7 +200,9 @@ def test_score_model_beats_the_training_mean_on_held_out_answers(spark, sample,
 
 
 def test_themes_account_for_every_low_score(spark, warehouse):
-    low = ask(warehouse, "SELECT fine_tuned FROM {{finite_scores}} WHERE fine_tuned BETWEEN 0 AND 0.6")
+    low = ask(
+        warehouse, "SELECT fine_tuned FROM {{finite_scores}} WHERE fine_tuned BETWEEN 0 AND 0.6"
+    )
     themes = rows_of(models.cluster_judge_reasoning(spark, warehouse.dir).orderBy("theme"))
     sizes = [theme["n_verdicts"] for theme in themes]
     assert [theme["theme"] for theme in themes] == list(range(1, len(themes) + 1))

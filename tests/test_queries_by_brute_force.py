@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+from judgeworks.plans.calls import queries as calls
 from judgeworks.plans.evaluation import queries as evaluation
 from judgeworks.plans.records import queries as records
 from judgeworks.plans.replies import queries as replies
@@ -16,8 +17,8 @@ def by_record(warehouse, name):
 
 
 def decoded_calls(warehouse, *stages):
-    calls = brute_force.distinct(warehouse.rows("model_calls"))
-    return [brute_force.reply(call) for call in calls if call["stage"] in stages]
+    log = brute_force.distinct(warehouse.rows("model_calls"))
+    return [brute_force.reply(call) for call in log if call["stage"] in stages]
 
 
 def test_decode_answers(spark, warehouse):
@@ -131,7 +132,32 @@ def test_resume_evaluation(spark, warehouse):
     for row in warehouse.sql(statement("limit_records")):
         if row["run_id"] in stopped:
             before = brute_force.saved_view(outcomes.get((row["run_id"], row["record_id"])))
-            now = before | {"n_calls": 0} if before["status"] == "ok" else rehearsed[row["record_id"]]
+            kept = before | {"n_calls": 0}
+            now = kept if before["status"] == "ok" else rehearsed[row["record_id"]]
             change = {"previous_status": before["status"], "n_new_calls": now["n_calls"]}
             expected.append(now | row | change)
     assert_same_rows(evaluation.resume_evaluation(spark, warehouse.dir), expected)
+
+
+def test_forecast_remaining_work(spark, warehouse):
+    log = brute_force.distinct(warehouse.rows("model_calls"))
+    done = {key for key, outcome in brute_force.outcomes(log).items() if outcome["status"] == "ok"}
+    selected = brute_force.grouped(warehouse.sql(statement("limit_records")), "run_id")
+    expected = []
+    for run in warehouse.rows("eval_runs"):
+        keys = {(row["run_id"], row["record_id"]) for row in selected[run["run_id"],]}
+        if run["finished_at"] or not keys:
+            continue
+        own = [call for call in log if call["run_id"] == run["run_id"]]
+        spent = {
+            "expected_calls": len(own),
+            "expected_tokens": sum(c[n] or 0 for c in own for n in c if n.endswith("_tokens")),
+            "expected_minutes": sum(max(c["latency_ms"] or 0, 0) for c in own)
+            / (60_000 * run["max_workers"]),
+        }
+        n_pending, n_tried = len(keys - done), len({call["record_id"] for call in own})
+        forecast = {
+            name: n_pending * total / n_tried if own else None for name, total in spent.items()
+        }
+        expected.append(run | {"n_selected": len(keys), "n_pending": n_pending} | forecast)
+    assert_same_rows(calls.forecast_remaining_work(spark, warehouse.dir), expected)
