@@ -18,7 +18,7 @@ class CallPolicy:
         max_workers: The most calls in flight across the cluster. ``None`` is one per running task.
         batch_size: The records that a worker takes at a time.
         records_per_save: With ``max_workers``, replies are saved after about this many records per
-            worker, which is all that a lost executor can cost.
+            worker, which is all that a lost executor or a stopped job can cost.
         requests_per_second: The most calls per second across the cluster, retries included.
         pause_seconds: How long a worker rests after each record.
         max_attempts: The most attempts per call. Only transient failures are retried.

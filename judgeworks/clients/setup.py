@@ -22,8 +22,14 @@ class EvaluationSetup:
     policy: CallPolicy = CallPolicy()
     markers: Markers = DEFAULT_MARKERS
 
+    @property
+    def answering_models(self) -> dict[str, str]:
+        """The model of each answering stage."""
+        return {"ft": self.ft_model, "base": self.base_model}
+
     @property
     def judge(self) -> str:
+        """The model that judges."""
         return self.judge_model or self.base_model
 
 

@@ -80,7 +80,7 @@ def evaluate_files(
 def _evaluate_and_keep(
     records: DataFrame, table_dir: str, setup: EvaluationSetup, system: Column | None, resume: bool
 ) -> DataFrame:
-    """Evaluate records, and commit what was paid for before any report can fail."""
+    """Evaluate records, committing each wave of outcomes so that a stopped job can be resumed."""
     table = KeyedTable(records.sparkSession, table_dir, _KEPT, ("dataset", "record_index"))
     prompt = setup.answer_prompt if system is None else system
     asked = (setup.ft_model, setup.base_model, setup.judge, prompt, setup.judge_prompt)
@@ -91,8 +91,7 @@ def _evaluate_and_keep(
     same_work = [*table.key, "fingerprint"]
     done = table.read().where(F.col("status") == "ok")
     pending = records.join(done, same_work, "left_anti") if resume else records
-    fresh = evaluate_records(pending, setup, system)
-    table.upsert(fresh)
+    fresh = evaluate_records(pending, setup, system, on_stored=table.upsert)
     if not resume:
         return fresh
     merged = fresh.unionByName(records.join(done, same_work), allowMissingColumns=True)

@@ -8,6 +8,7 @@ from judgeworks.operators.joins import join_lookup
 from judgeworks.operators.ordering import keep_latest
 from judgeworks.sources.exports import write_parquet
 from judgeworks.sources.keyed_table import KeyedTable
+from judgeworks.vocabulary import QUESTION_KEY
 
 _SCHEMA = """
     dataset_id bigint, record_index bigint, started_at timestamp, run_id bigint, verdict_id bigint,
@@ -22,7 +23,7 @@ def latest_verdicts(spark: SparkSession, output_dir: str) -> KeyedTable:
         spark,
         f"{output_dir}/latest",
         _SCHEMA,
-        key=("dataset_id", "record_index"),
+        key=QUESTION_KEY,
         precedence=("started_at", "run_id", "verdict_id"),
     )
 

@@ -7,8 +7,9 @@ from judgeworks import schemas
 from judgeworks.clients.setup import EvaluationSetup
 from judgeworks.operators.evaluation import evaluate_records
 from judgeworks.operators.joins import attach_details, with_run_columns
-from judgeworks.operators.outcomes import RECORD_KEY, logged_outcomes
+from judgeworks.operators.outcomes import logged_outcomes
 from judgeworks.sources.keyed_table import KeyedTable
+from judgeworks.vocabulary import RECORD_KEY
 
 _SCHEMA = f"""
     run_id bigint, record_id bigint, record_index bigint, previous_status string, n_new_calls int,
@@ -43,6 +44,9 @@ def resume_stopped_runs(
         *RECORD_KEY, "record_index", F.col("status").alias("previous_status")
     )
     texts = records.select("record_id", "messages", "reference_answer")
-    fresh = evaluate_records(attach_details(pending, texts, ["record_id"]), setup)
-    table.upsert(fresh.withColumnRenamed("n_calls", "n_new_calls"))
+    evaluate_records(
+        attach_details(pending, texts, ["record_id"]),
+        setup,
+        on_stored=lambda wave: table.upsert(wave.withColumnRenamed("n_calls", "n_new_calls")),
+    )
     return table.read()

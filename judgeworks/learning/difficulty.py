@@ -18,9 +18,7 @@ from judgeworks.functions.scores import valid_score
 from judgeworks.learning.statistics import deployment_index
 from judgeworks.operators.joins import join_lookup, with_run_columns
 from judgeworks.runtime.scratch import materialize
-from judgeworks.vocabulary import BASE, FINE_TUNED
-
-_QUESTION = ("dataset_id", "record_index")
+from judgeworks.vocabulary import BASE, FINE_TUNED, QUESTION_KEY
 
 
 class DifficultyFit(NamedTuple):
@@ -34,7 +32,7 @@ def fit_difficulty(verdicts: DataFrame, runs: DataFrame) -> DifficultyFit:
     """Fit the model to the valid fine-tuned and base scores of all verdicts with a record index."""
     names = deployment_index(runs)
     questions = materialize(_questions(verdicts, runs), "questions")
-    cells = questions.select(*_QUESTION, "shrinkage", "question_total", F.inline("cells"))
+    cells = questions.select(*QUESTION_KEY, "shrinkage", "question_total", F.inline("cells"))
     explained = F.col("n") * F.col("question_total") * F.col("shrinkage")
     totals = (
         cells.groupBy("deployment")
@@ -55,7 +53,7 @@ def fit_difficulty(verdicts: DataFrame, runs: DataFrame) -> DifficultyFit:
     residual = (F.col("total") - F.col("n") * F.col("ability")) * F.col("shrinkage")
     eases = (
         join_lookup(cells, abilities.drop("n"), ["deployment"], "record_index")
-        .groupBy(*_QUESTION)
+        .groupBy(*QUESTION_KEY)
         .agg(F.sum("n").alias("n"), F.sum(residual).alias("ease"))
     )
     return DifficultyFit(abilities, eases)
@@ -69,11 +67,11 @@ def _questions(verdicts: DataFrame, runs: DataFrame) -> DataFrame:
     )
     return (
         with_run_columns(keyed, runs, "dataset_id", "ft_deployment", "pv_deployment")
-        .select(*_QUESTION, observation.alias("deployment", "score"))
+        .select(*QUESTION_KEY, observation.alias("deployment", "score"))
         .where(F.col("score").isNotNull())
-        .groupBy(*_QUESTION, "deployment")
+        .groupBy(*QUESTION_KEY, "deployment")
         .agg(F.count("*").alias("n"), F.sum("score").alias("total"))
-        .groupBy(*_QUESTION)
+        .groupBy(*QUESTION_KEY)
         .agg(
             F.sort_array(F.collect_list(F.struct("deployment", "n", "total"))).alias("cells"),
             F.sum("total").alias("question_total"),

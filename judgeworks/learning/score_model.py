@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from judgeworks.functions.scores import stacked, valid_score
 from judgeworks.functions.text import distinct_words, has_text
-from judgeworks.operators.comparisons import SAVED_KEY, latest_per_record
+from judgeworks.operators.comparisons import latest_per_record
 from judgeworks.runtime.scratch import materialize
-from judgeworks.vocabulary import BASE, FINE_TUNED, TEXT_COLUMNS
+from judgeworks.vocabulary import BASE, FINE_TUNED, SAVED_KEY, TEXT_COLUMNS
 
 _GENERATED = (BASE, FINE_TUNED)
 _SOURCES = {"question": "extracted_question", "reference": "ckp_answer", "context": "full_message"}

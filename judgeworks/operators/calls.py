@@ -7,6 +7,7 @@ them reads the reply texts.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from judgeworks.operators.joins import join_groups
 from judgeworks.vocabulary import TOKEN_LIMIT
 
 MICROS_PER_SECOND = 1_000_000
@@ -108,8 +109,9 @@ def retry_recovery(calls: DataFrame) -> DataFrame:
     recovered = F.count_if(opens_chain & F.col("recovery").isNotNull())
     wasted = F.count_if(F.col("failure") < F.col("recovery"))
     wait = F.when(opens_chain, F.col("recovery.start") - F.col("first.start"))
+    # A null-safe join shuffles both sides afresh, which lets Spark split a very long chain.
     return (
-        chains.join(failures, list(_CHAIN_KEY))
+        join_groups(chains, failures, _CHAIN_KEY)
         .groupBy("first.deployment", "stage")
         .agg(
             F.count_if(opens_chain).alias("n_chains"),

@@ -10,9 +10,14 @@ from judgeworks.functions.text import has_text
 from judgeworks.operators.joins import attach_details, with_run_columns
 from judgeworks.operators.ordering import place
 from judgeworks.operators.tallies import means_and_win_rate, merge_tallies, tally
-from judgeworks.vocabulary import ANSWER_COLUMNS, BASE, BY_RUN, FINE_TUNED, REASONING_COLUMNS
-
-SAVED_KEY = ("run_id", "record_index")
+from judgeworks.vocabulary import (
+    ANSWER_COLUMNS,
+    BASE,
+    BY_RUN,
+    FINE_TUNED,
+    REASONING_COLUMNS,
+    SAVED_KEY,
+)
 
 _Z_95 = 1.96
 

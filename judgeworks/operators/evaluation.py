@@ -1,6 +1,10 @@
-"""Generating answers and having them judged. Each function calls the models once, right away."""
+"""Generating answers and having them judged.
 
-from collections.abc import Sequence
+The functions that call models do so right away and return a stored table: however often the result
+is read, no call is made again.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import add
 
@@ -14,92 +18,71 @@ from judgeworks.functions.replies import decode_verdict, verdict_status
 from judgeworks.functions.sections import DEFAULT_MARKERS, Markers
 from judgeworks.functions.text import has_text
 from judgeworks.operators import outcomes
-from judgeworks.operators.inference import Question, call_models
+from judgeworks.operators.inference import Messages, store_in_waves, with_replies
 from judgeworks.operators.joins import join_lookup
 from judgeworks.operators.records import prepare_records
 from judgeworks.operators.replies import score_pairwise
-from judgeworks.vocabulary import ANSWER_STAGES, SECTION_COLUMNS, STAGES
+from judgeworks.runtime.scratch import materialize
+from judgeworks.vocabulary import ANSWER_STAGES, SAVED_KEY, STAGES
 
 
-def model_input(markers: Markers = DEFAULT_MARKERS) -> Column:
-    """The user message for a record's answering models."""
-    return sections.model_input(sections.prompt_text(F.col("messages")), markers)
+def generate(
+    records: DataFrame, setup: EvaluationSetup, model: str, keys: Sequence[str] = ("record_id",)
+) -> DataFrame:
+    """Ask one model about every record; a row per record with the fields of its reply."""
 
+    def ask(wave: DataFrame) -> DataFrame:
+        return _with_answers(wave, setup, {"reply": model}).select(*keys, "reply.*")
 
-def _answer_question(setup: EvaluationSetup, system: Column | None = None) -> Question:
-    return Question(
-        {"ft": setup.ft_model, "base": setup.base_model},
-        setup.answer_prompt if system is None else system,
-        model_input(setup.markers),
-    )
+    return store_in_waves(records.select(*keys, "messages"), ask, setup.policy)
 
 
 def generate_candidates(
     records: DataFrame, setup: EvaluationSetup, keys: Sequence[str] = ("record_id",)
 ) -> DataFrame:
     """Ask both answering models about every record; a row per record and ``model``."""
-    replies = call_models(
-        records.select(*keys, "messages"),
-        _answer_question(setup),
-        setup.client,
-        setup.policy,
-        finish=lambda asked: asked.drop("messages"),
-    )
-    return replies.unpivot(list(keys), list(ANSWER_STAGES), "model", "reply").select(
-        *keys, "model", "reply.*"
-    )
 
+    def ask(wave: DataFrame) -> DataFrame:
+        return _with_answers(wave, setup, setup.answering_models).drop("messages")
 
-def generate(
-    records: DataFrame, setup: EvaluationSetup, model: str, keys: Sequence[str] = ("record_id",)
-) -> DataFrame:
-    """Ask one model about every record; a row per record with the fields of its reply."""
-    return call_models(
-        records.select(*keys, "messages"),
-        _answer_question(setup)._replace(models={"reply": model}),
-        setup.client,
-        setup.policy,
-        finish=lambda asked: asked.select(*keys, "reply.*"),
-    )
+    replies = store_in_waves(records.select(*keys, "messages"), ask, setup.policy)
+    per_model = replies.unpivot(list(keys), list(ANSWER_STAGES), "model", "reply")
+    return per_model.select(*keys, "model", "reply.*")
 
 
 def evaluate_records(
-    records: DataFrame, setup: EvaluationSetup, system: Column | None = None
+    records: DataFrame,
+    setup: EvaluationSetup,
+    system: Column | None = None,
+    on_stored: Callable[[DataFrame], object] | None = None,
 ) -> DataFrame:
-    """Run the whole chain, adding the outcome columns, ``n_calls`` and ``n_failed_calls``.
+    """Run the whole chain, adding the outcome columns and the counts of calls and failed calls.
 
     Both models answer every record, and the judge is asked only where both answers are usable. The
-    answers are stored before judging starts, so a failure there does not repeat them. ``system``
-    gives each row its own system message in place of the setup's.
+    answers are stored before judging starts, so a failure there does not repeat them.
+
+    Args:
+        system: Each row's own system message, in place of the setup's.
+        on_stored: Gets the outcomes wave by wave, to keep them in case the job is stopped.
     """
-    answered = call_models(
-        records,
-        _answer_question(setup, system),
-        setup.client,
-        setup.policy,
-        finish=outcomes.with_decoded_answers,
-    )
-    judge_question = Question(
-        {"judge": setup.judge},
-        setup.judge_prompt,
-        F.when(outcomes.answers_usable(), outcomes.decoded_judge_input()),
-    )
 
     def total(field: str) -> Column:
         return reduce(add, [F.coalesce(F.col(s)[field].cast("int"), F.lit(0)) for s in STAGES])
 
-    def conclude(judged: DataFrame) -> DataFrame:
-        counted = judged.withColumns(
-            {
-                "n_calls": total("attempts"),
-                "n_failed_calls": total("attempts") - total("success"),
-                "call_error": F.coalesce(*[F.col(stage)["error"] for stage in STAGES]),
-            }
-        )
-        return outcomes.settle(counted.drop(*set(SECTION_COLUMNS) - set(records.columns)))
+    def evaluate(wave: DataFrame) -> DataFrame:
+        replies = _with_answers(wave, setup, setup.answering_models, system)
+        answered = materialize(outcomes.with_decoded_answers(replies), "answers")
+        text = F.when(outcomes.answers_usable(), outcomes.decoded_judge_input())
+        prepared = prepare_records(answered, setup.markers)
+        judged = _with_judge_reply(prepared, answered.columns, text, setup, setup.judge_prompt)
+        bookkeeping = {
+            "n_calls": total("attempts"),
+            "n_failed_calls": total("attempts") - total("success"),
+            "call_error": F.coalesce(*[F.col(stage)["error"] for stage in STAGES]),
+        }
+        return outcomes.settle(judged.withColumns(bookkeeping))
 
-    prepared = prepare_records(answered, setup.markers)
-    return call_models(prepared, judge_question, setup.client, setup.policy, finish=conclude)
+    return store_in_waves(records, evaluate, setup.policy, on_stored)
 
 
 def with_shared_prompt(
@@ -118,17 +101,17 @@ def with_shared_prompt(
 
 
 def judge_answers(
-    answers: DataFrame, setup: EvaluationSetup, keys: Sequence[str] = ("run_id", "record_index")
+    answers: DataFrame, setup: EvaluationSetup, keys: Sequence[str] = SAVED_KEY
 ) -> DataFrame:
     """Have the judge score saved answers again, skipping records that lack either answer.
 
     Returns ``keys``, ``status``, the verdict columns and the dead-letter columns.
     """
-    complete = answers.where(has_text("o4_ft_answer") & has_text("o4_pv_answer"))
     text = sections.judge_input(F.col("o4_ft_answer"), F.col("o4_pv_answer"))
+    content, fault = F.col("judge.content"), F.col("verdict.error")
 
-    def conclude(judged: DataFrame) -> DataFrame:
-        content, fault = F.col("judge.content"), F.col("verdict.error")
+    def judge(wave: DataFrame) -> DataFrame:
+        judged = _with_judge_reply(wave, keys, text, setup, setup.judge_prompt)
         return judged.withColumn("verdict", decode_verdict(F.col("judge.success"), content)).select(
             *keys,
             verdict_status(F.col("verdict.status")).alias("status"),
@@ -139,15 +122,14 @@ def judge_answers(
             F.when(fault.isNotNull(), content).alias("evaluation_response"),
         )
 
-    question = Question({"judge": setup.judge}, setup.judge_prompt, F.col("judge_input"))
-    inputs = complete.select(*keys, text.alias("judge_input"))
-    return call_models(inputs, question, setup.client, setup.policy, finish=conclude)
+    complete = answers.where(has_text("o4_ft_answer") & has_text("o4_pv_answer"))
+    return store_in_waves(complete, judge, setup.policy)
 
 
 def judge_pairwise(
     answers: DataFrame,
     setup: EvaluationSetup,
-    keys: Sequence[str] = ("run_id", "record_index"),
+    keys: Sequence[str] = SAVED_KEY,
     prompt: str = PAIRWISE_PROMPT,
 ) -> DataFrame:
     """Have the judge weigh each saved fine-tuned answer against its reference answer alone.
@@ -156,11 +138,29 @@ def judge_pairwise(
     """
     text = sections.pairwise_input(F.col("o4_ft_answer"))
 
-    def conclude(judged: DataFrame) -> DataFrame:
+    def judge(wave: DataFrame) -> DataFrame:
+        judged = _with_judge_reply(wave, keys, text, setup, prompt)
         scored = score_pairwise(judged.select(*keys, "judge.success", "judge.content"))
         status = F.when(F.col("success"), F.col("status")).otherwise("failed")
         return scored.withColumn("status", status).drop("success")
 
-    question = Question({"judge": setup.judge}, prompt, F.col("judge_input"))
-    inputs = answers.where(has_text("o4_ft_answer")).select(*keys, text.alias("judge_input"))
-    return call_models(inputs, question, setup.client, setup.policy, finish=conclude)
+    return store_in_waves(answers.where(has_text("o4_ft_answer")), judge, setup.policy)
+
+
+def _with_answers(
+    records: DataFrame,
+    setup: EvaluationSetup,
+    models: Mapping[str, str],
+    system: Column | None = None,
+) -> DataFrame:
+    user = sections.model_input(sections.prompt_text(F.col("messages")), setup.markers)
+    messages = Messages(models, setup.answer_prompt if system is None else system, user)
+    return with_replies(records, messages, setup.client, setup.policy)
+
+
+def _with_judge_reply(
+    rows: DataFrame, kept: Sequence[str], text: Column, setup: EvaluationSetup, prompt: str
+) -> DataFrame:
+    messages = Messages({"judge": setup.judge}, prompt, F.col("_text"))
+    inputs = rows.select(*kept, text.alias("_text"))
+    return with_replies(inputs, messages, setup.client, setup.policy).drop("_text")

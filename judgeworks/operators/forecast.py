@@ -10,8 +10,9 @@ from judgeworks.operators.calls import (
     start_micros,
     total_tokens,
 )
-from judgeworks.operators.outcomes import RECORD_KEY, calls_of_runs, record_statuses
+from judgeworks.operators.outcomes import calls_of_runs, record_statuses
 from judgeworks.operators.records import select_run_records
+from judgeworks.vocabulary import RECORD_KEY
 
 
 def remaining_work(runs: DataFrame, records: DataFrame, calls: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
 """Calling chat models for every row of a table.
 
-This is the one operator with a price per row. It therefore runs at once and returns a stored table:
-however often the result is read, no call is made again.
+Model calls are the one step with a price per row, and Spark evaluates a lazy step again for every
+action. ``with_replies`` is therefore meant to run inside ``store_in_waves``, which runs it once and
+returns a stored table.
 """
 
+import logging
 import math
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -19,12 +21,14 @@ from pyspark.sql.types import DataType
 from judgeworks.clients.calling import REPLY_TYPE, Caller, CallPolicy, rest
 from judgeworks.clients.protocol import ChatClient
 from judgeworks.functions.batched import python_values
-from judgeworks.runtime.scratch import materialize, temporary_folder
+from judgeworks.runtime.scratch import scratch_scope, temporary_folder
 from judgeworks.runtime.shipping import ship_package
 
+log = logging.getLogger(__name__)
 
-class Question(NamedTuple):
-    """What to ask for each row. ``models`` maps each reply column to the model that fills it.
+
+class Messages(NamedTuple):
+    """What to send for each row. ``models`` maps each reply column to the model that fills it.
 
     ``system`` is one message for all rows, or a column with each row's own.
     """
@@ -34,41 +38,36 @@ class Question(NamedTuple):
     user: Column
 
 
-def call_models(
+def store_in_waves(
     rows: DataFrame,
-    question: Question,
-    client: ChatClient,
+    step: Callable[[DataFrame], DataFrame],
     policy: CallPolicy,
-    finish: Callable[[DataFrame], DataFrame] = lambda replies: replies,
+    on_stored: Callable[[DataFrame], object] | None = None,
 ) -> DataFrame:
-    """Add a ``(success, content, error, attempts)`` struct per model, and store the result.
+    """Apply a row-wise ``step`` that calls models, now, and return its stored result.
 
-    A row whose user message is null is not sent, and gets null replies. ``finish`` is a row-wise
-    step, such as decoding, that runs before the rows are stored.
-    """
-    slots = rows.sparkSession.sparkContext.defaultParallelism
-    if policy.max_workers is None:
-        replies = _with_replies(rows, question, client, policy, slots, 1)
-        return materialize(finish(replies), "replies")
-
-    n_threads = math.ceil(policy.max_workers / slots)
-    n_tasks = policy.max_workers // n_threads
-    path = f"{temporary_folder(rows.sparkSession, 'replies')}/rows"
-    for wave in _waves(rows, policy.max_workers * policy.records_per_save):
-        spread = wave.repartition(n_tasks)
-        replies = finish(_with_replies(spread, question, client, policy, n_tasks, n_threads))
-        replies.write.mode("append").parquet(path)
-    return rows.sparkSession.read.schema(replies.schema).parquet(path)
-
-
-def _waves(rows: DataFrame, wave_size: int) -> Iterator[DataFrame]:
-    """Cut rows into at least one part of about ``wave_size``.
-
-    Bounding the calls in flight means few tasks. Over all rows at once each would run for days,
-    and losing one would mean paying for all its calls again.
+    Bounding the calls in flight means few tasks. Over all rows at once each would run for days, and
+    losing one would mean paying for all its calls again. With ``max_workers`` the rows are
+    therefore taken in waves, and ``on_stored`` gets each wave's result before the next one starts.
     """
-    n_waves = math.ceil(rows.count() / wave_size)
-    if n_waves <= 1:
+    spark = rows.sparkSession
+    path = temporary_folder(spark, "replies")
+    n_waves = 1
+    if policy.max_workers is not None:
+        n_waves = math.ceil(max(rows.count(), 1) / (policy.max_workers * policy.records_per_save))
+    for number, wave in enumerate(_cut(rows, n_waves)):
+        with scratch_scope(spark):
+            result = step(wave)
+            result.write.parquet(f"{path}/{number}")
+        reader = spark.read.schema(result.schema)
+        if on_stored:
+            on_stored(reader.parquet(f"{path}/{number}"))
+        log.info("Stored wave %d of %d", number + 1, n_waves)
+    return reader.parquet(path, recursiveFileLookup=True)
+
+
+def _cut(rows: DataFrame, n_waves: int) -> Iterator[DataFrame]:
+    if n_waves == 1:
         yield rows
         return
     path = f"{temporary_folder(rows.sparkSession, 'waves')}/rows"
@@ -79,20 +78,26 @@ def _waves(rows: DataFrame, wave_size: int) -> Iterator[DataFrame]:
         yield stored.where(F.col("wave") == number).drop("wave")
 
 
-def _with_replies(
-    rows: DataFrame,
-    question: Question,
-    client: ChatClient,
-    policy: CallPolicy,
-    n_tasks: int,
-    n_threads: int,
+def with_replies(
+    rows: DataFrame, messages: Messages, client: ChatClient, policy: CallPolicy
 ) -> DataFrame:
+    """Add a ``(success, content, error, attempts)`` struct per model, lazily.
+
+    A row whose user message is null is not sent, and gets null replies. Only the messages cross
+    into Python. Workers beyond the cluster's task slots become threads, since they mostly wait.
+    """
     ship_package(rows.sparkSession)
-    models = list(question.models.values())
+    n_tasks, n_threads = rows.sparkSession.sparkContext.defaultParallelism, 1
+    if policy.max_workers is not None:
+        n_threads = math.ceil(policy.max_workers / n_tasks)
+        n_tasks = policy.max_workers // n_threads
+        rows = rows.repartition(n_tasks)
+
+    models = list(messages.models.values())
     # A message for all rows travels with the task, and not once more with every row.
-    shared = question.system if isinstance(question.system, str) else ""
-    own_system = F.lit("") if isinstance(question.system, str) else question.system
-    spark_type = DataType.fromDDL(", ".join(f"`{name}` {REPLY_TYPE}" for name in question.models))
+    shared = messages.system if isinstance(messages.system, str) else ""
+    own_system = F.lit("") if isinstance(messages.system, str) else messages.system
+    spark_type = DataType.fromDDL(", ".join(f"`{name}` {REPLY_TYPE}" for name in messages.models))
     arrow_type = to_arrow_type(spark_type)
 
     def ask(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -105,16 +110,16 @@ def _with_replies(
             rest(policy.pause_seconds)
             return replies
 
-        def ask_several(messages: list[tuple]) -> list:
-            return [ask_one(system, user) for system, user in messages]
+        def ask_several(records: list[tuple]) -> list:
+            return [ask_one(system, user) for system, user in records]
 
         with ThreadPoolExecutor(n_threads) as workers:
             run = workers.map if n_threads > 1 else map
             for systems, users in batches:
-                messages = list(zip(python_values(systems), python_values(users)))
-                starts = range(0, len(messages), policy.batch_size)
-                done = run(ask_several, [messages[i : i + policy.batch_size] for i in starts])
+                records = list(zip(python_values(systems), python_values(users)))
+                starts = range(0, len(records), policy.batch_size)
+                done = run(ask_several, [records[i : i + policy.batch_size] for i in starts])
                 yield pa.array(list(chain.from_iterable(done)), arrow_type)
 
-    replies = F.arrow_udf(ask, spark_type).asNondeterministic()(own_system, question.user)
+    replies = F.arrow_udf(ask, spark_type).asNondeterministic()(own_system, messages.user)
     return rows.withColumn("_replies", replies).select("*", "_replies.*").drop("_replies")

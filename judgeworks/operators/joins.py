@@ -73,9 +73,7 @@ def attach_details(few: DataFrame, details: DataFrame, on: Sequence[str]) -> Dat
     return few.join(details, list(on), "left")
 
 
-def with_run_columns(verdicts: DataFrame, runs: DataFrame, *columns: str) -> DataFrame:
-    """Add columns of each row's run; rows of unknown runs are left out.
-
-    The rows need ``run_id`` and ``record_index``.
-    """
-    return join_lookup(verdicts, runs.select("run_id", *columns), ["run_id"], "record_index")
+def with_run_columns(rows: DataFrame, runs: DataFrame, *columns: str) -> DataFrame:
+    """Add columns of the run to verdicts or records; those of unknown runs are left out."""
+    spread_by = "verdict_id" if "verdict_id" in rows.columns else "record_index"
+    return join_lookup(rows, runs.select("run_id", *columns), ["run_id"], spread_by)

@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from judgeworks.functions.scores import percent, score, valid_score
-from judgeworks.operators.comparisons import SAVED_KEY, latest_per_record
+from judgeworks.operators.comparisons import latest_per_record
 from judgeworks.operators.joins import attach_details, with_run_columns
 from judgeworks.operators.ordering import place
-from judgeworks.vocabulary import CANDIDATES, HIGH_QUALITY, REFERENCE, TEXT_COLUMNS
-
-_QUESTION_KEY = ("dataset_id", "record_index")
+from judgeworks.vocabulary import (
+    CANDIDATES,
+    HIGH_QUALITY,
+    QUESTION_KEY,
+    REFERENCE,
+    SAVED_KEY,
+    TEXT_COLUMNS,
+)
 
 
 def _reference_scores(verdicts: DataFrame, runs: DataFrame) -> DataFrame:
@@ -28,7 +33,7 @@ def judge_consistency(verdicts: DataFrame, runs: DataFrame) -> DataFrame:
     """
     histories = (
         _reference_scores(verdicts, runs)
-        .groupBy(*_QUESTION_KEY)
+        .groupBy(*QUESTION_KEY)
         .agg(F.sort_array(F.collect_list(F.struct("run_id", "score"))).alias("history"))
     )
     later = F.slice("history", F.col("position") + 2, F.size("history"))
@@ -69,7 +74,7 @@ def weak_references(
     """
     weak = (
         _reference_scores(verdicts, runs)
-        .groupBy(*_QUESTION_KEY)
+        .groupBy(*QUESTION_KEY)
         .agg(
             F.count("*").alias("n_runs"),
             F.avg("score").alias("mean_score"),
@@ -84,9 +89,9 @@ def weak_references(
     figures = ("n_runs", "mean_score", "max_score")
     return (
         attach_details(weak, texts, SAVED_KEY)
-        .groupBy(*_QUESTION_KEY)
+        .groupBy(*QUESTION_KEY)
         .agg(*[F.max(name).alias(name) for name in figures], F.min_by("texts", saved_in).alias("t"))
-        .select(*_QUESTION_KEY, *figures, "t.*")
+        .select(*QUESTION_KEY, *figures, "t.*")
     )
 
 

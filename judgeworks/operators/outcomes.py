@@ -14,9 +14,14 @@ from judgeworks.functions.replies import decode_answer, decode_verdict, record_s
 from judgeworks.functions.sections import DEFAULT_MARKERS, Markers, judge_input
 from judgeworks.operators.joins import join_lookup
 from judgeworks.operators.records import index_records, prepare_records, select_run_records
-from judgeworks.vocabulary import ANSWER_STAGES, DEAD_LETTER_COLUMNS, STAGES, VERDICT_COLUMNS
+from judgeworks.vocabulary import (
+    ANSWER_STAGES,
+    DEAD_LETTER_COLUMNS,
+    RECORD_KEY,
+    STAGES,
+    VERDICT_COLUMNS,
+)
 
-RECORD_KEY = ("run_id", "record_id")
 SAVED_VERDICT_COLUMNS = (*VERDICT_COLUMNS, "other_fields")
 
 # Tells a judge's syntax fault from an answering model's in saved dead letters.

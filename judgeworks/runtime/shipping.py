@@ -27,7 +27,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as modules:
         for source in _PACKAGE.rglob("*.py"):
             modules.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-    path = f"{application_folder(spark, 'package')}/{_PACKAGE.name}.zip"
+    path = f"{application_folder(spark, 'package')}/{_PACKAGE.name}-shipped.zip"
     write_new_file(spark, path, archive.getvalue())
     context.addPyFile(path)
     _supplied.add(context)

@@ -6,13 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from judgeworks.functions.scores import percent
 from judgeworks.operators.outcomes import (
-    RECORD_KEY,
     deciding_calls,
     status_of_deciding_calls,
     with_reply_status,
 )
 from judgeworks.sources.keyed_table import KeyedTable
 from judgeworks.streaming.runner import UNTIL_CAUGHT_UP, StreamOptions, start
+from judgeworks.vocabulary import RECORD_KEY
 
 
 def live_statuses(spark: SparkSession, output_dir: str) -> KeyedTable:

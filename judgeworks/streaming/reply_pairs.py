@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from judgeworks.operators.call_timelines import time_slice
 from judgeworks.operators.calls import MICROS_PER_MINUTE, start_micros
-from judgeworks.operators.outcomes import RECORD_KEY
 from judgeworks.runtime.filesystem import matching_paths
 from judgeworks.streaming.runner import UNTIL_CAUGHT_UP, StreamOptions, start
+from judgeworks.vocabulary import RECORD_KEY
 
 _SCHEMA = """
     ft_call_id bigint, base_call_id bigint, run_id bigint, record_id bigint,

@@ -56,15 +56,17 @@ def start_scoreboard(
     """
     ship_package(verdicts.sparkSession)
     identity = F.coalesce("record_index", "verdict_id")
+    placed = verdicts.select(
+        "run_id",
+        F.col("record_index").isNull().alias("keyless"),
+        F.shiftright(identity, _BLOCK_BITS).alias("block"),
+        identity.bitwiseAND(2**_BLOCK_BITS - 1).alias("slot"),
+        "verdict_id",
+        F.lit(1).alias("n_seen"),
+        *[score(candidate).alias(candidate) for candidate in CANDIDATES],
+    )
     changed_blocks = (
-        verdicts.select(
-            "run_id",
-            F.col("record_index").isNull().alias("keyless"),
-            F.shiftright(identity, _BLOCK_BITS).alias("block"),
-            identity.bitwiseAND(2**_BLOCK_BITS - 1).alias("slot"),
-            "verdict_id",
-            *[score(candidate).alias(candidate) for candidate in CANDIDATES],
-        )
+        placed.mapInPandas(_drop_replaced, placed.schema)
         .groupBy(*_BLOCK_KEY)
         .applyInPandasWithState(
             _update_block,
@@ -83,13 +85,21 @@ def start_scoreboard(
     return start(verdicts.sparkSession, writer, output_dir, options)
 
 
+def _drop_replaced(chunks: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Combine before the shuffle, so that a record judged over and over floods no task."""
+    record = [*_BLOCK_KEY, "slot"]
+    for chunk in chunks:
+        counted = chunk.assign(n_seen=chunk.groupby(record)["n_seen"].transform("sum"))
+        yield counted.sort_values("verdict_id").drop_duplicates(record, keep="last")
+
+
 def _update_block(
     key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     n_seen, packed = state.get if state.exists else (0, b"")
     current = np.frombuffer(packed, _VERDICT)
     for chunk in arrivals:
-        n_seen += len(chunk)
+        n_seen += int(chunk["n_seen"].sum())
         arrived = np.rec.fromarrays([chunk[name] for name in _VERDICT.names], _VERDICT)
         merged = np.concatenate([current, arrived])
         newest_first = merged[np.argsort(merged["verdict_id"])[::-1]]

@@ -54,3 +54,7 @@ TOKEN_LIMIT = 32678
 HIGH_QUALITY = 0.8
 
 BY_RUN = ("run_id",)
+# The call log names a record by its id, and saved results by its position in the dataset.
+RECORD_KEY = ("run_id", "record_id")
+SAVED_KEY = ("run_id", "record_index")
+QUESTION_KEY = ("dataset_id", "record_index")

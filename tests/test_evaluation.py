@@ -11,6 +11,7 @@ from judgeworks.jobs.evaluate import evaluate_files, evaluate_with_shared_prompt
 from judgeworks.jobs.rebuild import rebuild_logged_runs, rejudge_saved_answers
 from judgeworks.jobs.resume import outcome_table, resume_stopped_runs
 from judgeworks.operators.evaluation import evaluate_records, generate_candidates
+from judgeworks.sources.keyed_table import KeyedTable
 from judgeworks.sources.record_files import BadRecordError
 from judgeworks.sources.result_folders import load_result_folders
 from tests.support.clients import record, write_records
@@ -75,6 +76,23 @@ def test_resuming_pays_only_for_failed_new_and_changed_records(spark, tmp_path,
     assert_same_rows(resumed.select("messages", "status", "base_answer_score"), rows_of(afresh))
 
 
+def test_a_job_stopped_between_waves_loses_no_paid_outcome(spark, tmp_path, call_log, monkeypatch):
+    source, out = write_records(tmp_path / "set.jsonl", RECORDS), f"{tmp_path}/out"
+    setup = call_log.setup(lambda _: '{"answer": "a"}', max_workers=2, records_per_save=10)
+    upsert = KeyedTable.upsert
+
+    def upsert_and_stop(table, rows):
+        upsert(table, rows)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(KeyedTable, "upsert", upsert_and_stop)
+        evaluate_files(spark, source, out, setup)
+    assert 0 < len(call_log.calls()) < 180
+    assert evaluate_files(spark, source, out, setup, resume=True).summary.first().n_successes == 60
+    assert len(call_log.calls()) == 180
+
+
 @pytest.mark.parametrize(
     "policy",
     [

@@ -1,5 +1,9 @@
-"""Shared storage and session settings."""
+"""Shared storage, session settings and recovery from a lost worker."""
 
+import json
+import subprocess
+import sys
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -43,3 +47,14 @@ def test_settings_are_restored_after_a_failure(spark):
     with pytest.raises(ZeroDivisionError), session_settings(spark, changes):
         raise ZeroDivisionError
     assert {key: spark.conf.get(key, None) for key in changes} == before
+
+
+def test_a_lost_worker_costs_only_the_calls_of_its_own_task(tmp_path):
+    script = Path(__file__).parent / "support" / "crashing_job.py"
+    subprocess.run([sys.executable, script, tmp_path], cwd=tmp_path, check=True, timeout=300)
+    report = json.loads((tmp_path / "report.json").read_text())
+    calls = Counter(report["models"])
+    assert (tmp_path / "crashed").exists()
+    assert report["ok"] == list(range(60))
+    assert calls["ft"] == calls["base"] == 60
+    assert 60 < calls["judge"] <= 75
