@@ -1,7 +1,7 @@
 """What happened over time at each deployment: bursts of failures and peaks of load.
 
 One deployment can serve most calls, so its calls are never sorted together. They are summarised per
-slice of time, and only the summaries, about half a million per year at most, meet in one window.
+slice of time, so that the size of a window depends on the clock and not on the number of calls.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +17,9 @@ from judgeworks.operators.calls import (
 from judgeworks.operators.ordering import sum_before
 
 _RATE_LIMIT_CODE = "429"
+_LOADS = ("in_flight", "per_minute")
+# Slices of 2^20 and 2^38 microseconds: about a second and about three days.
+_SLICE_BITS = (20, 38)
 
 
 def time_slice(micros: Column, length: int) -> Column:
@@ -74,8 +77,8 @@ def peak_call_load(calls: DataFrame) -> DataFrame:
     """Each deployment's most calls in flight at once, and most calls started in any 60 seconds.
 
     Both are running sums over one timeline: a call enters both at its start, and leaves one at its
-    end and the other a minute later. A slice's peak is its own highest running sum plus the net
-    change of the slices before it.
+    end and the other a minute later. A stretch of time is summed up by its net change and its own
+    peak, so instants can be combined into seconds, seconds into days and days into the whole.
     """
     spans = distinct_calls(
         calls, "deployment", start_micros().alias("start"), end_micros().alias("end")
@@ -92,39 +95,36 @@ def peak_call_load(calls: DataFrame) -> DataFrame:
     changes = F.array(
         change(start, 1, 1), change(F.col("end"), -1, 0), change(start + MICROS_PER_MINUTE, 0, -1)
     )
-    net_changes = [F.sum(name).alias(name) for name in ("in_flight", "per_minute")]
-    by_time = Window.partitionBy("deployment", "slice").orderBy("at")
-    in_slice = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    slices = (
+    stretches = (
         spans.select("deployment", F.inline(changes))
         .groupBy("deployment", "at")
-        .agg(*net_changes)
-        .withColumn("slice", time_slice(F.col("at"), MICROS_PER_MINUTE))
-        .withColumn("level", F.sum("in_flight").over(in_slice))
-        .withColumn("rate", F.sum("per_minute").over(in_slice))
-        .groupBy("deployment", "slice")
-        .agg(*net_changes, *_peaks())
+        .agg(*_net_changes())
+        .withColumns({f"peak_{name}": F.col(name) for name in _LOADS})
     )
-    carried_over = {
-        "level": F.col("level") + sum_before("in_flight", ["deployment"], "slice"),
-        "rate": F.col("rate") + sum_before("per_minute", ["deployment"], "slice"),
-    }
-    return (
-        slices.withColumns(carried_over)
-        .groupBy("deployment")
-        .agg(*_peaks())
-        .select(
-            "deployment",
-            F.col("level").alias("peak_in_flight"),
-            F.when(F.col("level") > 0, F.timestamp_micros("at")).alias("peak_at"),
-            F.col("rate").alias("peak_per_minute"),
-        )
+    for bits in _SLICE_BITS:
+        sliced = stretches.withColumn("slice", F.shiftright("at", bits))
+        stretches = _join_up(sliced, ["deployment", "slice"])
+    return _join_up(stretches, ["deployment"]).select(
+        "deployment",
+        "peak_in_flight",
+        F.when(F.col("peak_in_flight") > 0, F.timestamp_micros("at")).alias("peak_at"),
+        "peak_per_minute",
     )
 
 
-def _peaks() -> list[Column]:
-    return [
-        F.max("level").alias("level"),
-        F.min_by("at", F.struct(-F.col("level"), "at")).alias("at"),
-        F.max("rate").alias("rate"),
-    ]
+def _net_changes() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _LOADS]
+
+
+def _join_up(stretches: DataFrame, key: list[str]) -> DataFrame:
+    """Combine each key's stretches of time into one, with its net changes, peaks and ``at``."""
+    raised = {f"peak_{n}": F.col(f"peak_{n}") + sum_before(n, key, "at") for n in _LOADS}
+    return (
+        stretches.withColumns(raised)
+        .groupBy(key)
+        .agg(
+            *_net_changes(),
+            *[F.max(name).alias(name) for name in raised],
+            F.min_by("at", F.struct(-F.col("peak_in_flight"), "at")).alias("at"),
+        )
+    )
