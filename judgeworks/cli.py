@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from judgeworks.clients.setup import REHEARSAL, EvaluationSetup
 from judgeworks.jobs.evaluate import evaluate_files
 from judgeworks.jobs.latest_verdicts import merge_verdicts
 from judgeworks.jobs.load_records import load_records
-from judgeworks.jobs.viewer import analyze_folders, list_folders
+from judgeworks.jobs.viewer import analyze_folders, list_folders, report_tables
 from judgeworks.plans.catalog import named_queries
 from judgeworks.runtime.scratch import new_folder
 from judgeworks.runtime.session import build_session
@@ -90,7 +91,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--strict", action="store_true", help="fail on any bad line")
 
     sub = command("view", _view)
-    sub.add_argument("root", help="a result folder, or a folder of them")
+    sub.add_argument("root", nargs="?", default=".", help="a result folder, or a folder of them")
     sub.add_argument("--list", action="store_true", help="only list the folders and their files")
     sub.add_argument("--output-dir", help="where to save the report and the chart data")
 
@@ -114,6 +115,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--poll-seconds", type=int, help="keep running; default: stop when caught up")
     sub.add_argument("--files-per-batch", type=int, default=1000)
     sub.add_argument("--state-partitions", type=int)
+    sub.add_argument("--max-lateness", help="such as '2 days'; bounds the state")
     _add_model_options(sub)
     return parser
 
@@ -199,7 +201,8 @@ def _view(args: argparse.Namespace) -> None:
         _show(list_folders(spark, args.root).orderBy("folder", "file_name"), args)
         return
     output_dir = args.output_dir or new_folder(spark, "analysis")
-    _show(analyze_folders(spark, args.root, output_dir).orderBy("folder", "metric", "item"), args)
+    for table in report_tables(analyze_folders(spark, args.root, output_dir)):
+        _show(table, args)
     log.info("Report and chart data saved to %s", output_dir)
 
 
@@ -231,6 +234,8 @@ def _merge(args: argparse.Namespace) -> None:
 
 def _stream(args: argparse.Namespace) -> None:
     """Follow a folder of arriving files, carrying on from the last stop."""
+    if args.max_lateness and args.job not in ("call-health", "reply-pairs"):
+        raise UsageError("--max-lateness only applies to call-health and reply-pairs")
     spark = build_session()
     options = StreamOptions(args.poll_seconds, args.state_partitions)
     if args.job == "evaluate":
@@ -239,6 +244,8 @@ def _stream(args: argparse.Namespace) -> None:
         query = incremental.start_evaluation(records, args.output_dir, setup, options)
     else:
         table, start = _MONITORS[args.job]
+        if args.max_lateness:
+            start = partial(start, max_lateness=args.max_lateness)
         rows = read_table_stream(spark, args.input, table, args.files_per_batch)
         query = start(rows, args.output_dir, options)
     query.awaitTermination()

@@ -21,6 +21,9 @@ _CSV_WRITE = {**_CSV, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpac
 # By default the reader takes NUL for the character that escapes an escape, and drops it.
 _CSV_READ = {**_CSV, "multiLine": True, "mode": "FAILFAST", "charToEscapeQuoteEscaping": '"'}
 
+# Spark's JSON parser otherwise takes a string of over 20 million characters for malformed.
+ANY_STRING_LENGTH = {"maxStringLen": str(2**31 - 1)}
+
 # CSV with line breaks inside cells cannot be split on reading, so no file may grow too large.
 _MAX_ROWS_PER_FILE = 100_000
 
@@ -66,7 +69,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         if field.name not in cells.columns:
             return F.lit(None).cast(field.dataType)
         if field in _nested_fields(schema):
-            return F.from_json(field.name, field.dataType)
+            return F.from_json(field.name, field.dataType, ANY_STRING_LENGTH)
         return F.col(field.name).cast(field.dataType)
 
     return cells.select(*[restored(field).alias(field.name) for field in schema])
@@ -79,7 +82,8 @@ def write_json(rows: DataFrame, path: str, *keys: str) -> None:
 
 def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read what ``write_json`` wrote, with all of ``schema``, even columns that were all null."""
-    return spark.read.schema(schema).json(path, mode="FAILFAST").select(*schema.names)
+    reader = spark.read.schema(schema).options(**ANY_STRING_LENGTH)
+    return reader.json(path, mode="FAILFAST").select(*schema.names)
 
 
 def write_parquet(rows: DataFrame, path: str, *keys: str) -> None:

@@ -8,6 +8,7 @@ from judgeworks import schemas
 from judgeworks.clients.setup import EvaluationSetup
 from judgeworks.operators.evaluation import evaluate_records
 from judgeworks.runtime.scratch import materialize, scratch_scope
+from judgeworks.sources.exports import ANY_STRING_LENGTH
 from judgeworks.sources.keyed_table import KeyedTable
 from judgeworks.streaming.runner import UNTIL_CAUGHT_UP, StreamOptions, file_stream, start
 from judgeworks.vocabulary import DEAD_LETTER_COLUMNS
@@ -19,7 +20,7 @@ def read_record_stream(spark: SparkSession, path: str, files_per_batch: int = 10
     Records must carry a ``record_id``, since positions mean nothing in an input that keeps growing.
     """
     schema = f"{schemas.TABLES['question_records']}, raw_line string"
-    reader = file_stream(spark, schema, files_per_batch)
+    reader = file_stream(spark, schema, files_per_batch).options(**ANY_STRING_LENGTH)
     return reader.json(path, columnNameOfCorruptRecord="raw_line", allowSingleQuotes=False)
 
 

@@ -1,6 +1,6 @@
 """Pairing fine-tuned and base replies as they arrive, so that a record can go on to the judge."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,42 +23,51 @@ def saved_pairs(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.schema(_SCHEMA).parquet(*matching_paths(spark, f"{output_dir}/pairs"))
 
 
-def reply_pairs(calls: DataFrame, max_gap_minutes: int = 10) -> DataFrame:
+def reply_pairs(
+    calls: DataFrame, max_gap_minutes: int = 10, max_lateness: str | None = None
+) -> DataFrame:
     """Pair the replies to one record that started at most ``max_gap_minutes`` apart.
 
     Works on a batch or a stream. A slice of time is part of the join key, so a record that is asked
     over and over is spread across tasks, and its replies only meet those near them in time.
+
+    ``max_lateness``, such as ``"2 days"``, lets a stream forget older replies, at the price of
+    ignoring those that arrive later than that.
     """
     gap = max_gap_minutes * MICROS_PER_MINUTE
     length = gap * _GAPS_PER_SLICE
+    if max_lateness:
+        calls = calls.withWatermark("started_at", max_lateness)
 
-    def replies(stage: str) -> DataFrame:
+    def replies(stage: str, slices: Column) -> DataFrame:
         answered = (F.col("stage") == stage) & F.col("success") & F.col("content").isNotNull()
+        own = ("call_id", "content", "started_at")
         return (
             calls.where(answered)
-            .select(
-                *RECORD_KEY,
-                F.col("call_id").alias(f"{stage}_call_id"),
-                F.col("content").alias(f"{stage}_content"),
-                start_micros().alias(f"{stage}_start"),
-            )
-            .dropDuplicates([f"{stage}_call_id"])
+            .select(*RECORD_KEY, *own)
+            .dropDuplicates(["call_id", "started_at"])
+            .withColumn("slice", slices)
+            .withColumnsRenamed({name: f"{stage}_{name}" for name in own})
         )
 
-    ft_start, base_start = F.col("ft_start"), F.col("base_start")
-    in_reach = F.array(time_slice(ft_start - gap, length), time_slice(ft_start + gap, length))
-    ft = replies("ft").withColumn("slice", F.explode(F.array_distinct(in_reach)))
-    base = replies("base").withColumn("slice", time_slice(base_start, length))
+    in_reach = [time_slice(start_micros() + shift, length) for shift in (-gap, gap)]
+    ft = replies("ft", F.explode(F.array_distinct(F.array(*in_reach))))
+    base = replies("base", time_slice(start_micros(), length))
+    ft_start, reach = F.col("ft_started_at"), F.expr(f"INTERVAL {max_gap_minutes:d} MINUTES")
     return (
         ft.join(base, [*RECORD_KEY, "slice"])
-        .where(F.abs(ft_start - base_start) <= gap)
+        .where(F.col("base_started_at").between(ft_start - reach, ft_start + reach))
         .select("ft_call_id", "base_call_id", *RECORD_KEY, "ft_content", "base_content")
     )
 
 
 def start_reply_pairs(
-    calls: DataFrame, output_dir: str, options: StreamOptions = UNTIL_CAUGHT_UP
+    calls: DataFrame,
+    output_dir: str,
+    options: StreamOptions = UNTIL_CAUGHT_UP,
+    max_lateness: str | None = None,
 ) -> StreamingQuery:
     """Save each pair exactly once, when its second reply arrives. The first waits in the state."""
-    writer = reply_pairs(calls).writeStream.format("parquet").option("path", f"{output_dir}/pairs")
+    pairs = reply_pairs(calls, max_lateness=max_lateness)
+    writer = pairs.writeStream.format("parquet").option("path", f"{output_dir}/pairs")
     return start(calls.sparkSession, writer, output_dir, options)

@@ -1,4 +1,4 @@
-"""Evaluation jobs: what they call, how often, and what they save."""
+"""Evaluation jobs: what they call, how often, and what they save. The replies are made up."""
 
 import json
 from dataclasses import replace

@@ -17,6 +17,7 @@ from tests.support.compare import assert_same_rows, rows_of
 from tests.support.warehouse import frame
 
 SCORES = "base_answer_score,fine_tuned_answer_score,best_answer\n0.2,0.6,x\n0.4,high,\n"
+FORMATS = [(exports.write_csv, exports.read_csv), (exports.write_json, exports.read_json)]
 
 
 def lay_out(root, files):
@@ -40,10 +41,7 @@ def test_any_text_survives_csv_for_spark_and_for_other_readers(spark, tmp_path):
         assert sorted(row["last"] for row in csv.DictReader(file)) == sorted(texts)
 
 
-@pytest.mark.parametrize(
-    ("write", "read"),
-    [(exports.write_csv, exports.read_csv), (exports.write_json, exports.read_json)],
-)
+@pytest.mark.parametrize(("write", "read"), FORMATS)
 def test_writing_a_run_again_replaces_it_and_keeps_the_others(spark, tmp_path, write, read):
     for keys in ([(1, 10), (1, 11), (2, 20)], [(1, 12)], []):
         letters = frame(
@@ -54,6 +52,14 @@ def test_writing_a_run_again_replaces_it_and_keeps_the_others(spark, tmp_path, w
     assert sorted(saved.collect()) == [(12, 1, None), (20, 2, None)]
 
 
+@pytest.mark.parametrize(("write", "read"), FORMATS)
+def test_a_text_of_many_megabytes_reads_back(spark, tmp_path, write, read):
+    rows = spark.sql("SELECT 1 AS k, struct(repeat('a', 21000000) AS answer) AS nested")
+    write(rows, str(tmp_path), "k")
+    saved = read(spark, str(tmp_path), rows.schema)
+    assert saved.selectExpr("length(nested.answer)").collect() == [(21_000_000,)]
+
+
 def test_json_leaves_null_fields_out(spark, tmp_path):
     letters = frame(spark, "bad_responses", [{"run_id": 1, "line": 2, "ft_response": ""}])
     exports.write_json(letters, str(tmp_path), "run_id")

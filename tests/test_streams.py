@@ -1,10 +1,15 @@
-"""Streams give the batch result, however their rows arrive and wherever they are stopped."""
+"""Streams give the batch result, however their rows arrive and wherever they are stopped.
+
+The calls, replies and records are made up.
+"""
 
 from datetime import timedelta
+from functools import partial
 
 import pyarrow.parquet as pq
 
 from judgeworks.operators.outcomes import record_statuses
+from judgeworks.runtime.session import session_settings
 from judgeworks.sources.tables import read_table
 from judgeworks.streaming import call_health, incremental, progress, reply_pairs, scoreboard
 from judgeworks.streaming.runner import StreamOptions, read_table_stream
@@ -27,7 +32,9 @@ class Inbox:
             name = f"{len(list(self.folder.iterdir()))}.parquet"
             pq.write_table(arrow_table(self.table, rows), self.folder / name)
         stream = read_table_stream(self.spark, str(self.folder), self.table, files_per_batch=1)
-        self.start(stream, self.out, StreamOptions(state_partitions=2)).awaitTermination()
+        query = self.start(stream, self.out, StreamOptions(state_partitions=2))
+        query.awaitTermination()
+        return query
 
     def deliver_in_three_batches(self, rows):
         self.deliver(rows[0::3], rows[1::3])
@@ -59,9 +66,7 @@ def test_call_health_counts_late_and_repeated_calls_once(spark, tmp_path, awkwar
 
 
 def test_a_limit_on_lateness_ignores_older_calls(spark, tmp_path):
-    def start(*arguments):
-        return call_health.start_call_health(*arguments, max_lateness="1 hour")
-
+    start = partial(call_health.start_call_health, max_lateness="1 hour")
     inbox = Inbox(spark, tmp_path, "model_calls", start)
     inbox.deliver([call(1, "ft", 600)])
     inbox.deliver([call(2, "ft", 601)])
@@ -104,6 +109,18 @@ def test_a_reply_waits_across_restarts_for_its_partner(spark, tmp_path):
     assert pairs() == [(4, 1), (5, 1)]
 
 
+def test_a_limit_on_lateness_frees_the_waiting_replies(spark, tmp_path):
+    start = partial(reply_pairs.start_reply_pairs, max_lateness="1 hour")
+    inbox = Inbox(spark, tmp_path, "model_calls", start)
+    count_rows = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}
+    with session_settings(spark, count_rows):
+        inbox.deliver([call(1, "ft", 30), call(2, "base", 31)])
+        query = inbox.deliver([call(3, "ft", 630), call(4, "base", 631)])
+    assert reply_pairs.saved_pairs(spark, inbox.out).count() == 2
+    held = {state.operatorName: state.numRowsTotal for state in query.lastProgress.stateOperators}
+    assert held == {"symmetricHashJoin": 2, "dedupe": 1}
+
+
 def test_the_scoreboard_replaces_verdicts_in_either_order(spark, tmp_path):
     def verdict(verdict_id, index, tuned):
         scores = {"base_answer_score": 0.5, "fine_tuned_answer_score": tuned}
