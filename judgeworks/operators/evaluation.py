@@ -27,25 +27,34 @@ from judgeworks.vocabulary import ANSWER_STAGES, SAVED_KEY, STAGES
 
 
 def generate(
-    records: DataFrame, setup: EvaluationSetup, model: str, keys: Sequence[str] = ("record_id",)
+    records: DataFrame,
+    setup: EvaluationSetup,
+    model: str,
+    output_dir: str | None = None,
+    keys: Sequence[str] = ("record_id",),
 ) -> DataFrame:
     """Ask one model about every record; a row per record with the fields of its reply."""
 
     def ask(wave: DataFrame) -> DataFrame:
         return _with_answers(wave, setup, {"reply": model}).select(*keys, "reply.*")
 
-    return store_in_waves(records.select(*keys, "messages"), ask, setup.policy)
+    inputs = records.select(*keys, "messages")
+    return store_in_waves(inputs, ask, setup.policy, output_dir=output_dir)
 
 
 def generate_candidates(
-    records: DataFrame, setup: EvaluationSetup, keys: Sequence[str] = ("record_id",)
+    records: DataFrame,
+    setup: EvaluationSetup,
+    output_dir: str | None = None,
+    keys: Sequence[str] = ("record_id",),
 ) -> DataFrame:
     """Ask both answering models about every record; a row per record and ``model``."""
 
     def ask(wave: DataFrame) -> DataFrame:
         return _with_answers(wave, setup, setup.answering_models).drop("messages")
 
-    replies = store_in_waves(records.select(*keys, "messages"), ask, setup.policy)
+    inputs = records.select(*keys, "messages")
+    replies = store_in_waves(inputs, ask, setup.policy, output_dir=output_dir)
     per_model = replies.unpivot(list(keys), list(ANSWER_STAGES), "model", "reply")
     return per_model.select(*keys, "model", "reply.*")
 

@@ -43,25 +43,27 @@ def store_in_waves(
     step: Callable[[DataFrame], DataFrame],
     policy: CallPolicy,
     on_stored: Callable[[DataFrame], object] | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Apply a row-wise ``step`` that calls models, now, and return its stored result.
 
     Bounding the calls in flight means few tasks. Over all rows at once each would run for days, and
     losing one would mean paying for all its calls again. With ``max_workers`` the rows are
     therefore taken in waves, and ``on_stored`` gets each wave's result before the next one starts.
+    The result outlives the application only if it is given a new ``output_dir``.
     """
     spark = rows.sparkSession
-    path = temporary_folder(spark, "replies")
+    path = output_dir or temporary_folder(spark, "replies")
     n_waves = 1
     if policy.max_workers is not None:
         n_waves = math.ceil(max(rows.count(), 1) / (policy.max_workers * policy.records_per_save))
     for number, wave in enumerate(_cut(rows, n_waves)):
         with scratch_scope(spark):
             result = step(wave)
-            result.write.parquet(f"{path}/{number}")
+            result.write.parquet(f"{path}/wave={number}")
         reader = spark.read.schema(result.schema)
         if on_stored:
-            on_stored(reader.parquet(f"{path}/{number}"))
+            on_stored(reader.parquet(f"{path}/wave={number}"))
         log.info("Stored wave %d of %d", number + 1, n_waves)
     return reader.parquet(path, recursiveFileLookup=True)
 

@@ -25,19 +25,27 @@ _FLAKY = replace(REHEARSAL, client=FlakyStandIn(), policy=replace(UNTHROTTLED, m
 
 
 def generate_candidates(
-    spark: SparkSession, data_dir: str, setup: EvaluationSetup = REHEARSAL
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    setup: EvaluationSetup = REHEARSAL,
 ) -> DataFrame:
     """Ask the fine-tuned and the base model about every record, keeping failures as data."""
     records = read_table(spark, data_dir, "question_records")
-    return evaluation.generate_candidates(records, setup).drop("attempts")
+    path = output_dir or new_folder(spark, "replies")
+    return evaluation.generate_candidates(records, setup, path).drop("attempts")
 
 
 def generate_with_retry(
-    spark: SparkSession, data_dir: str, setup: EvaluationSetup = _FLAKY
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    setup: EvaluationSetup = _FLAKY,
 ) -> DataFrame:
     """Ask the fine-tuned model about every record, retrying transient failures."""
     records = read_table(spark, data_dir, "question_records")
-    replies = evaluation.generate(records, setup, setup.ft_model)
+    path = output_dir or new_folder(spark, "replies")
+    replies = evaluation.generate(records, setup, setup.ft_model, path)
     return replies.select("record_id", "attempts", "success", "content", "error")
 
 

@@ -111,12 +111,13 @@ def test_workers_bound_the_calls_in_flight_and_change_no_result(spark, call_log,
     assert len(calls) == sum(row["n_calls"] for row in rows_of(result))
 
 
-def test_a_service_that_is_down_fails_no_job(spark, call_log):
+def test_a_service_that_is_down_fails_no_job(spark, tmp_path, call_log):
     def refuse(request):
         raise ConnectionError("down")
 
     setup = call_log.setup(refuse, max_attempts=2)
-    replies = generate_candidates(frame(spark, "question_records", RECORDS), setup)
+    replies = generate_candidates(frame(spark, "question_records", RECORDS), setup, str(tmp_path))
+    assert spark.read.parquet(str(tmp_path)).count() == 60
     assert replies.groupBy("success", "error").count().collect() == [(False, "down", 120)]
     assert replies.count() * 2 == len(call_log.calls())
 
