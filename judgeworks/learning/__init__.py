@@ -1,5 +1,5 @@
 """Models fitted to verdicts.
 
-Spark reduces the verdicts to sufficient statistics whose size depends on the number of deployments
-or criteria, never on the number of rows. Only those reach a numerical solver.
+Spark reduces the verdicts to sufficient statistics whose size depends on the number of deployments,
+criteria or features, never on the number of rows. Only those reach a numerical solver.
 """

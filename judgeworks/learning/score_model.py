@@ -1,30 +1,26 @@
-"""A cheap stand-in for the judge, which estimates an answer's score from its text.
-
-The features mirror the rubric: how much of the reference answer is covered, how much of the answer
-the context supports, and whether its figures appear in either.
-"""
+"""A cheap stand-in for the judge: a ridge regression of its score on an answer's features."""
 
+from itertools import combinations_with_replacement
 from typing import NamedTuple
 
-from pyspark.ml.feature import PolynomialExpansion
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from judgeworks.functions.scores import stacked, valid_score
-from judgeworks.functions.text import distinct_words, has_text
+from judgeworks.functions.scores import valid_score
+from judgeworks.learning.answer_features import GENERATED, answer_features
 from judgeworks.operators.comparisons import latest_per_record
 from judgeworks.runtime.scratch import materialize
-from judgeworks.vocabulary import BASE, FINE_TUNED, SAVED_KEY, TEXT_COLUMNS
+from judgeworks.vocabulary import BASE, FINE_TUNED, SAVED_KEY
 
-_GENERATED = (BASE, FINE_TUNED)
-_SOURCES = {"question": "extracted_question", "reference": "ckp_answer", "context": "full_message"}
-_RIDGE = 0.001
-# The estimate when there was nothing to learn from.
-_UNINFORMED = 0.5
-# Far finer than any score, and coarse enough to hide the order in which Spark added up the fit.
-_DECIMALS = 6
+_MODEL_SCHEMA = "term string, weight double"
+# Values enter the fit as whole multiples of 1 / _STEPS.
+_STEPS = 1024
+# A slight pull of the intercept towards _PRIOR_SCORE and of the weights towards 0, which makes the
+# fit unique even without any example.
+_RIDGE = 0.01
+_PRIOR_SCORE = 0.5
 
 
 class Validation(NamedTuple):
@@ -34,53 +30,12 @@ class Validation(NamedTuple):
     errors: DataFrame
 
 
-def answer_features(answers: DataFrame) -> DataFrame:
-    """A row of ``features`` for each generated answer that is not empty, from its whole texts."""
-    texts = {candidate: F.col(TEXT_COLUMNS[candidate]) for candidate in _GENERATED}
-
-    def figures(column: str) -> Column:
-        text = F.coalesce(column, F.lit(""))
-        return F.array_distinct(F.regexp_extract_all(text, F.lit("[0-9]+"), 0))
-
-    def share(part: str, whole: str) -> Column:
-        # With its arguments in a fixed order, Spark computes each intersection only once.
-        shared = F.array_intersect(*sorted([part, whole]))
-        return F.size(shared) / F.greatest(F.size(part), F.lit(1))
-
-    tokenised = (
-        answers.select(
-            *SAVED_KEY,
-            *TEXT_COLUMNS.values(),
-            *[distinct_words(F.col(column)).alias(name) for name, column in _SOURCES.items()],
-            figures("ckp_answer").alias("reference_figures"),
-            figures("full_message").alias("context_figures"),
-        )
-        .select("*", stacked(texts, "candidate", "text"))
-        .where(has_text("text"))
-        .withColumns({"answer": distinct_words(F.col("text")), "answer_figures": figures("text")})
-    )
-    features = F.array(
-        share("reference", "answer"),
-        share("answer", "reference"),
-        share("answer", "context"),
-        share("context", "answer"),
-        share("question", "answer"),
-        share("reference_figures", "answer_figures"),
-        share("answer_figures", "context_figures"),
-        F.log1p(F.length("text")),
-        F.log1p(F.size("answer_figures")),
-        (F.size("reference") == 0).cast("double"),
-        (F.size("context") == 0).cast("double"),
-    )
-    return tokenised.select(*SAVED_KEY, "candidate", features.alias("features"))
-
-
 def scored_examples(answers: DataFrame, verdicts: DataFrame) -> DataFrame:
     """``answer_features`` with the valid ``score`` of each record's last verdict.
 
     The features are computed first, so that the join shuffles no text.
     """
-    latest = latest_per_record(verdicts, **{name: valid_score(name) for name in _GENERATED})
+    latest = latest_per_record(verdicts, **{name: valid_score(name) for name in GENERATED})
     score = F.when(F.col("candidate") == BASE, F.col(BASE)).otherwise(F.col(FINE_TUNED))
     return (
         answer_features(answers)
@@ -91,20 +46,32 @@ def scored_examples(answers: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def fit_score_model(examples: DataFrame, model_dir: str) -> None:
-    """Fit a ridge regression on the features and their products, and save it."""
-    regression = LinearRegression(
-        featuresCol="terms", labelCol="score", regParam=_RIDGE, solver="normal"
+    """Fit the model in one pass, and save it as a table of ``(term, weight)``.
+
+    The normal equations are summed in integers. Sums of doubles would depend on how the rows are
+    partitioned, and the same examples would then not always give the very same model.
+    """
+    terms = _terms(examples)
+    values = [*terms.values(), F.col("score") - _PRIOR_SCORE]
+    whole = examples.select(
+        *[F.rint(value * _STEPS).cast("bigint").alias(f"v{i}") for i, value in enumerate(values)]
     )
-    regression.fit(_with_terms(examples)).write().save(model_dir)
+    pairs = combinations_with_replacement(whole.columns, 2)
+    sums = whole.selectExpr(*[f"coalesce(sum({a} * {b}), 0)" for a, b in pairs]).first()
+
+    moments, upper = np.zeros((len(values), len(values))), np.triu_indices(len(values))
+    moments[upper] = moments.T[upper] = np.array(sums) / _STEPS**2
+    weights = np.linalg.solve(moments[:-1, :-1] + _RIDGE * np.eye(len(terms)), moments[:-1, -1])
+    model = pa.table({"term": list(terms), "weight": weights})
+    examples.sparkSession.createDataFrame(model).write.parquet(model_dir)
 
 
 def predict_scores(rows: DataFrame, model_dir: str) -> DataFrame:
     """Replace ``features`` by the saved model's ``predicted`` score, which lies in [0, 1]."""
-    estimated = LinearRegressionModel.load(model_dir).transform(_with_terms(rows))
-    clipped = F.greatest(F.least("prediction", F.lit(1.0)), F.lit(0.0))
-    return estimated.select(
-        *rows.drop("features").columns, F.round(clipped, _DECIMALS).alias("predicted")
-    )
+    weights = dict(rows.sparkSession.read.schema(_MODEL_SCHEMA).parquet(model_dir).collect())
+    estimate = _PRIOR_SCORE + sum(value * weights[name] for name, value in _terms(rows).items())
+    clipped = F.greatest(F.least(estimate, F.lit(1.0)), F.lit(0.0))
+    return rows.withColumn("predicted", clipped).drop("features")
 
 
 def train_and_validate(
@@ -116,13 +83,10 @@ def train_and_validate(
     """
     examples = materialize(scored_examples(answers, verdicts), "examples")
     is_held_out = F.col("record_index") % hold_out_every == 0
-    training, held_out = examples.where(~is_held_out), examples.where(is_held_out)
+    training = examples.where(~is_held_out)
+    fit_score_model(training, model_dir)
+    predictions = predict_scores(examples.where(is_held_out), model_dir)
     n_training, mean = training.agg(F.count("*"), F.avg("score")).first()
-    if n_training:
-        fit_score_model(training, model_dir)
-        predictions = predict_scores(held_out, model_dir)
-    else:
-        predictions = held_out.drop("features").withColumn("predicted", F.lit(_UNINFORMED))
 
     def rmse(estimate: Column) -> Column:
         return F.sqrt(F.avg((F.col("score") - estimate) ** 2))
@@ -136,6 +100,6 @@ def train_and_validate(
     return Validation(predictions, errors)
 
 
-def _with_terms(rows: DataFrame) -> DataFrame:
-    vectors = rows.withColumn("vector", array_to_vector(F.col("features")))
-    return PolynomialExpansion(degree=2, inputCol="vector", outputCol="terms").transform(vectors)
+def _terms(rows: DataFrame) -> dict[str, Column]:
+    names = rows.schema["features"].dataType.names
+    return {"intercept": F.lit(1.0), **{name: F.col("features")[name] for name in names}}

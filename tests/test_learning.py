@@ -14,7 +14,6 @@ from judgeworks.learning.strengths import fit_strengths
 from judgeworks.learning.themes import cluster_reasoning
 from judgeworks.operators.rubric import CRITERIA
 from judgeworks.sources.tables import read_tables
-from tests.support.compare import assert_same_rows, rows_of
 from tests.support.warehouse import frame
 
 RUN = {"run_id": 1, "dataset_id": 1, "ft_deployment": "tuned", "pv_deployment": "plain"}
@@ -68,7 +67,7 @@ def test_bootstrap_of_two_values_is_binomial_and_repeatable(spark):
     assert bootstrap_mean_gain(table.repartition(5), runs).first() == row
 
 
-def test_held_out_scores_never_influence_predictions(spark, sample, tmp_path):
+def test_neither_held_out_scores_nor_partitioning_change_a_prediction(spark, sample, tmp_path):
     answers, verdicts = read_tables(spark, sample.dir, "saved_answers", "answer_scores")
     score = F.col("base_answer_score")
     flipped = verdicts.withColumn(
@@ -76,7 +75,7 @@ def test_held_out_scores_never_influence_predictions(spark, sample, tmp_path):
     )
     first = train_and_validate(answers, verdicts, f"{tmp_path}/first").predictions
     second = train_and_validate(answers.repartition(3), flipped, f"{tmp_path}/second").predictions
-    assert_same_rows(second.drop("score"), rows_of(first))
+    assert sorted(second.drop("score").collect()) == sorted(first.drop("score").collect())
 
 
 def test_planted_themes_are_found(spark):
