@@ -82,6 +82,26 @@ def test_odd_files_read_alike_whole_and_cut_into_pieces(spark, tmp_path, large_f
     assert_same_rows(folders.dead_letters(), list(brute_force.dead_letter_file_rows(files)))
 
 
+def test_records_that_span_many_blocks_and_files_without_any(spark, tmp_path):
+    story = "line\n" * 20
+    letters = [{"line": n, "error": '{["', "nested": [{"line": 9}] * 3} for n in range(4)]
+    files = {
+        "a/answer_scores.csv": "\n" * 9 + f'"{story}",best_answer\n' + f'x,"{story}"\n' * 3,
+        "a/bad_responses.json": json.dumps(letters, indent=1),
+        "b/answer_scores.csv": "\n" * 20,
+        "b/file=bad_responses.json/part-0.json": "".join(json.dumps(row) + "\n" for row in letters),
+        "c/bad_responses.json": "[" + "\n" * 20 + "]",
+        "d/bad_responses.json": "[\n{},\n{}\n{},\n{}\n]",
+    }
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
+        cut = load_result_folders(spark, lay_out(tmp_path, files), large_file_bytes=0)
+    whole = load_result_folders(spark, str(tmp_path))
+    assert cut.pieces.count() > whole.pieces.count()
+    assert [row.best_answer for row in cut.scores().collect()] == [story] * 3
+    assert_same_rows(cut.dead_letters(), rows_of(whole.dead_letters()))
+    assert_same_rows(cut.inventory(True).drop("problem"), rows_of(whole.inventory(True)))
+
+
 def test_listing_says_what_is_wrong_with_each_file(spark, tmp_path, caplog):
     files = {
         "output/answer_scores.csv": SCORES,
