@@ -1,7 +1,8 @@
 """Session settings."""
 
+import threading
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +13,9 @@ _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+_lock = threading.Lock()
+_open_overrides: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+
 
 def build_session(app_name: str = "judgeworks") -> SparkSession:
     """Return a session with the library's defaults wherever ``spark-submit`` set nothing."""
@@ -25,15 +29,30 @@ def build_session(app_name: str = "judgeworks") -> SparkSession:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then restore the earlier ones."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    try:
+    """Apply SQL settings to the whole session for the length of a block, then restore them."""
+    with ExitStack() as restore:
         for key, value in settings.items():
-            spark.conf.set(key, str(value))
+            restore.enter_context(_override(spark, key, str(value)))
+        yield
+
+
+@contextmanager
+def _override(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Blocks of different threads can end in any order, so the values of all open ones are kept."""
+    block = object()
+    with _lock:
+        values = _open_overrides.setdefault((spark, key), {"original": spark.conf.get(key, None)})
+        values[block] = value
+    try:
+        spark.conf.set(key, value)
         yield
     finally:
-        for key, value in earlier.items():
-            if value is None:
+        with _lock:
+            del values[block]
+            *earlier, current = values.values()
+            if not earlier:
+                del _open_overrides[spark, key]
+            if current is None:
                 spark.conf.unset(key)
             else:
-                spark.conf.set(key, value)
+                spark.conf.set(key, current)

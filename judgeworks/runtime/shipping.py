@@ -1,18 +1,19 @@
 """Makes this package importable in Python workers, wherever the application was started."""
 
 import io
-import weakref
+import threading
 import zipfile
 from pathlib import Path
 
-from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 from judgeworks.runtime.filesystem import write_new_file
 from judgeworks.runtime.scratch import application_folder
 
 _PACKAGE = Path(__file__).resolve().parents[1]
-_supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+_ARCHIVE_NAME = f"{_PACKAGE.name}-shipped.zip"
+# Spark refuses a second file of the same name, which two threads could otherwise both send.
+_lock = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -21,13 +22,16 @@ def ship_package(spark: SparkSession) -> None:
     Nothing is sent if it was imported from an archive, which ``--py-files`` has already shipped.
     """
     context = spark.sparkContext
-    if context in _supplied or not _PACKAGE.is_dir():
-        return
+    with _lock:
+        if _PACKAGE.is_dir() and not any(uri.endswith(_ARCHIVE_NAME) for uri in context.listFiles):
+            path = f"{application_folder(spark, 'package')}/{_ARCHIVE_NAME}"
+            write_new_file(spark, path, _zipped_modules())
+            context.addPyFile(path)
+
+
+def _zipped_modules() -> bytes:
     archive = io.BytesIO()
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as modules:
         for source in _PACKAGE.rglob("*.py"):
             modules.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-    path = f"{application_folder(spark, 'package')}/{_PACKAGE.name}-shipped.zip"
-    write_new_file(spark, path, archive.getvalue())
-    context.addPyFile(path)
-    _supplied.add(context)
+    return archive.getvalue()

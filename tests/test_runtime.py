@@ -4,6 +4,7 @@ import json
 import subprocess
 import sys
 from collections import Counter
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -49,6 +50,16 @@ def test_settings_are_restored_after_a_failure(spark):
     assert {key: spark.conf.get(key, None) for key in changes} == before
 
 
+def test_settings_are_restored_when_blocks_overlap(spark):
+    key = "spark.sql.files.maxPartitionBytes"
+    with ExitStack() as first, ExitStack() as second:
+        first.enter_context(session_settings(spark, {key: 1}))
+        second.enter_context(session_settings(spark, {key: 2}))
+        first.close()
+        assert spark.conf.get(key) == "2"
+    assert spark.conf.get(key, None) is None
+
+
 def test_a_lost_worker_costs_only_the_calls_of_its_own_task(tmp_path):
     script = Path(__file__).parent / "support" / "crashing_job.py"
     subprocess.run([sys.executable, script, tmp_path], cwd=tmp_path, check=True, timeout=300)
