@@ -104,3 +104,13 @@ def test_one_wording_is_one_theme(spark):
     row = {"fine_tuned_answer_score": 0.3, "fine_tuned_answer_scoring_reasoning": "Too short."}
     (theme,) = cluster_reasoning(frame(spark, "answer_scores", [row] * 3)).collect()
     assert (theme.n_verdicts, theme.pct, theme.typical_reason) == (3, 100.0, "Too short.")
+
+
+def test_a_theme_is_described_by_its_most_frequent_wording(spark):
+    reasons = ["Wrong rate."] * 3 + ["A wrong rate!"] + ["Wrong amount."] * 2
+    rows = [
+        {"fine_tuned_answer_score": 0.3, "fine_tuned_answer_scoring_reasoning": reason}
+        for reason in reasons
+    ]
+    theme = cluster_reasoning(frame(spark, "answer_scores", rows), n_themes=1, n_terms=2).first()
+    assert (theme.top_terms, theme.typical_reason) == ("wrong, rate", "Wrong rate.")

@@ -20,6 +20,11 @@ def test_positions_across_block_edges_and_the_whole_key_range(spark):
     assert [row.position for row in found] == [*range(len(keys)), *range(len(keys[::2]))]
 
 
+def test_a_row_without_a_group_is_kept(spark):
+    rows = spark.createDataFrame([(None, 5)], "g int, k bigint")
+    assert with_position(rows, ["g"], "k", "position").collect() == [(None, 5, None)]
+
+
 def test_positions_of_one_large_group(spark):
     rows = spark.range(0, 900_000, 3).withColumn("g", F.lit(1)).repartition(5)
     numbered = with_position(rows, ["g"], "id", "position")

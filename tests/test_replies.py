@@ -3,7 +3,7 @@
 import pytest
 
 from judgeworks.functions.json_values import as_score
-from judgeworks.operators.outcomes import logged_replies, settle
+from judgeworks.operators.outcomes import logged_dead_letters, logged_replies, settle
 from tests.support.warehouse import frame
 
 GOOD = '{"answer": "a"}'
@@ -61,6 +61,13 @@ def test_dead_letters_keep_the_raw_replies(spark):
     assert at_judge.o4_ft_answer == at_judge.o4_pv_answer == ""
 
 
+def test_a_dead_letter_of_an_unknown_record_has_no_line(spark):
+    call = {"run_id": 1, "record_id": 7, "attempt": 1, "call_id": 0, "success": True, "content": ""}
+    calls = frame(spark, "model_calls", [call | {"stage": "ft"}, call | {"stage": "base"}])
+    letters = logged_dead_letters(calls, frame(spark, "question_records", []))
+    assert letters.select("record_id", "line").collect() == [(7, None)]
+
+
 def test_answers_of_any_json_type(spark):
     answers = {
         '"a", "answer": "b"': "b",
