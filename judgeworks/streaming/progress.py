@@ -5,7 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from judgeworks.functions.scores import percent
-from judgeworks.operators.outcomes import deciding_calls, status_of_deciding_calls, with_reply_status
+from judgeworks.operators.outcomes import (
+    deciding_calls,
+    status_of_deciding_calls,
+    with_reply_status,
+)
 from judgeworks.sources.keyed_table import KeyedTable
 from judgeworks.streaming.runner import UNTIL_CAUGHT_UP, StreamOptions, start
 from judgeworks.vocabulary import RECORD_KEY

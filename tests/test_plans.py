@@ -5,8 +5,12 @@ import re
 
 import pytest
 
+from judgeworks.operators.calls import retry_recovery
+from judgeworks.operators.judge_checks import length_bias
 from judgeworks.plans.catalog import named_queries
 from judgeworks.runtime.session import session_settings
+from judgeworks.vocabulary import SAVED_KEY, SCORE_COLUMNS, TEXT_COLUMNS
+from tests.support.warehouse import frame
 
 # Their rows are deployments and themes, which are ranked as a whole.
 RANKED_GLOBALLY = {"deployment_leaderboard", "cluster_judge_reasoning"}
@@ -55,3 +59,30 @@ def test_filters_reach_the_scan(spark, sample):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": 10_000}):
         assert "Not(EqualTo(success,true))" in plan_of(spark, sample, "failure_bursts")
         assert "EqualTo(stage,judge)" in plan_of(spark, sample, "decode_verdicts")
+
+
+def test_the_joins_of_one_huge_record_are_split(spark, no_broadcast):
+    rows = spark.range(0, 90_000, 1, 8).selectExpr(
+        "1L AS run_id",
+        "id AS call_id",
+        "id AS verdict_id",
+        "if(id % 3 = 0, 0, id) AS record_id",
+        "record_id AS record_index",
+        "1 AS attempt",
+        "false AS success",
+        "timestamp_seconds(id) AS started_at",
+        *[f"hex(id % 2) AS {name}" for name in ("stage", "deployment", *TEXT_COLUMNS.values())],
+        *[f"id / 9e4 AS {name}" for name in SCORE_COLUMNS.values()],
+    )
+    verdicts = rows.select("verdict_id", *SAVED_KEY, *SCORE_COLUMNS.values())
+    answers = rows.where("record_index = verdict_id")
+    runs = frame(spark, "eval_runs", [{"run_id": 1, "pv_deployment": "plain"}])
+    small_scale = {
+        "spark.sql.shuffle.partitions": 64,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+    }
+    with session_settings(spark, small_scale):
+        for result in (retry_recovery(rows), length_bias(verdicts, answers, runs)):
+            result.collect()
+            assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
