@@ -103,7 +103,8 @@ def peak_call_load(calls: DataFrame) -> DataFrame:
     )
     for bits in _SLICE_BITS:
         sliced = stretches.withColumn("slice", F.shiftright("at", bits))
-        stretches = _join_up(sliced, ["deployment", "slice"])
+        # Spark sorts fastest when the first key column is the one with the most values.
+        stretches = _join_up(sliced, ["slice", "deployment"])
     return _join_up(stretches, ["deployment"]).select(
         "deployment",
         "peak_in_flight",
