@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from judgeworks.operators.calls import total_tokens
 from judgeworks.sources.keyed_table import KeyedTable
+from judgeworks.streaming.copies import without_copies
 from judgeworks.streaming.runner import UNTIL_CAUGHT_UP, StreamOptions, start
 
 WINDOW = "10 minutes"
@@ -24,8 +25,7 @@ def health_windows(spark: SparkSession, output_dir: str) -> KeyedTable:
 def call_health(calls: DataFrame, max_lateness: str | None = None) -> DataFrame:
     """The windows of a batch or a stream of calls, counting each ``call_id`` once.
 
-    ``max_lateness``, such as ``"2 days"``, lets a stream forget older calls and windows, at the
-    price of ignoring entries that arrive later than that.
+    ``max_lateness`` bounds the state, as in ``without_copies``.
     """
     facts = calls.select(
         "call_id",
@@ -36,10 +36,8 @@ def call_health(calls: DataFrame, max_lateness: str | None = None) -> DataFrame:
         F.col("content").isNull().alias("no_content"),
         total_tokens().alias("tokens"),
     )
-    if max_lateness:
-        facts = facts.withWatermark("started_at", max_lateness)
     return (
-        facts.dropDuplicates(["call_id", "started_at"])
+        without_copies(facts, max_lateness)
         .groupBy("deployment", F.window("started_at", WINDOW))
         .agg(
             F.count("*").alias("n_calls"),

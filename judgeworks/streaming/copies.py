@@ -1,0 +1,31 @@
+"""Counting each call once, although the log may deliver it many times and in different batches."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from judgeworks.runtime.shipping import ship_package
+
+
+def without_copies(calls: DataFrame, max_lateness: str | None = None) -> DataFrame:
+    """Keep the first delivery of each call. Select the needed columns before this step.
+
+    Streaming de-duplication combines nothing before its shuffle, so a flood of copies of one entry
+    would all reach one task. Each task therefore first drops the copies that it sees together.
+
+    ``max_lateness``, such as ``"2 days"``, lets a stream forget older calls, at the price of
+    ignoring the entries that arrive later than that.
+    """
+    ship_package(calls.sparkSession)
+    thinned = calls.mapInArrow(_first_of_each_call, calls.schema)
+    if max_lateness:
+        thinned = thinned.withWatermark("started_at", max_lateness)
+    return thinned.dropDuplicates(["call_id", "started_at"])
+
+
+def _first_of_each_call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _, first_rows = np.unique(batch["call_id"].to_numpy(), return_index=True)
+        yield batch.take(first_rows)

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from judgeworks.operators.call_timelines import time_slice
 from judgeworks.operators.calls import MICROS_PER_MINUTE, start_micros
 from judgeworks.runtime.filesystem import matching_paths
+from judgeworks.streaming.copies import without_copies
 from judgeworks.streaming.runner import UNTIL_CAUGHT_UP, StreamOptions, start
 from judgeworks.vocabulary import RECORD_KEY
 
@@ -31,21 +32,16 @@ def reply_pairs(
     Works on a batch or a stream. A slice of time is part of the join key, so a record that is asked
     over and over is spread across tasks, and its replies only meet those near them in time.
 
-    ``max_lateness``, such as ``"2 days"``, lets a stream forget older replies, at the price of
-    ignoring those that arrive later than that.
+    ``max_lateness`` bounds the state, as in ``without_copies``.
     """
     gap = max_gap_minutes * MICROS_PER_MINUTE
     length = gap * _GAPS_PER_SLICE
-    if max_lateness:
-        calls = calls.withWatermark("started_at", max_lateness)
 
     def replies(stage: str, slices: Column) -> DataFrame:
         answered = (F.col("stage") == stage) & F.col("success") & F.col("content").isNotNull()
         own = ("call_id", "content", "started_at")
         return (
-            calls.where(answered)
-            .select(*RECORD_KEY, *own)
-            .dropDuplicates(["call_id", "started_at"])
+            without_copies(calls.where(answered).select(*RECORD_KEY, *own), max_lateness)
             .withColumn("slice", slices)
             .withColumnsRenamed({name: f"{stage}_{name}" for name in own})
         )
