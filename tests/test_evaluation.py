@@ -1,6 +1,7 @@
 """Evaluation jobs: what they call, how often, and what they save. The replies are made up."""
 
 import json
+import time
 from dataclasses import replace
 
 import pandas as pd
@@ -29,6 +30,7 @@ def logged(run_id, record_id, judge_reply="{}"):
 
 def test_saved_files_agree_with_the_outcomes_and_cost_no_further_call(spark, tmp_path, call_log):
     source = write_records(tmp_path / "set.jsonl", RECORDS)
+    started = time.monotonic()
     result = evaluate_files(spark, source, f"{tmp_path}/out", call_log.setup(max_workers=4))
     rows = rows_of(result.outcomes)
     good = [row for row in rows if row["status"] == "ok"]
@@ -51,7 +53,8 @@ def test_saved_files_agree_with_the_outcomes_and_cost_no_further_call(spark, tmp
     summary = json.loads(next(folder.glob("part-*.json")).read_text())
     counts = [summary[name] for name in ("n_records", "n_successes", "n_dead_letters")]
     assert counts == [60, len(good), len(letters)]
-    assert summary["success_pct"] == 100 * len(good) / 60 and summary["seconds_per_record"] > 0
+    assert summary["success_pct"] == 100 * len(good) / 60
+    assert 0 < summary["seconds_per_record"] * 60 < time.monotonic() - started
     assert len(call_log.calls()) == summary["n_calls"] == sum(row["n_calls"] for row in rows)
 
 

@@ -40,7 +40,7 @@ def test_bad_lines_are_quarantined_and_unknown_keys_kept(spark, tmp_path):
         ("set.jsonl", 0, "bad_json", '{"topic": "a"} x'),
         ("set.jsonl", 2, "bad_schema", '{"topic": 3}'),
     ]
-    with pytest.raises(BadRecordError, match="2 bad line"):
+    with pytest.raises(BadRecordError, match="2 bad line.*record 0 of set.jsonl"):
         load_records(spark, str(source), f"{tmp_path}/strict", strict=True)
     assert not (tmp_path / "strict").exists()
 

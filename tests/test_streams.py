@@ -9,6 +9,7 @@ from functools import partial
 import pyarrow.parquet as pq
 
 from judgeworks.operators.outcomes import record_statuses
+from judgeworks.operators.tallies import means_and_win_rate, tally
 from judgeworks.runtime.session import session_settings
 from judgeworks.sources.tables import read_table
 from judgeworks.streaming import call_health, incremental, progress, reply_pairs, scoreboard
@@ -55,6 +56,20 @@ def call(call_id, stage, minute, **fields):
     return usual | own | fields
 
 
+def test_the_figures_of_a_window_by_hand(spark):
+    calls = [
+        call(1, "ft", 0, latency_ms=10, prompt_tokens=5, completion_tokens=2),
+        call(2, "ft", 5, latency_ms=30, prompt_tokens=4, content=None),
+        call(3, "ft", 9.99, success=False, content=None),
+        call(4, "ft", 10),
+    ]
+    windows = call_health.call_health(frame(spark, "model_calls", calls * 2))
+    assert [tuple(row.values()) for row in rows_of(windows.orderBy("window_start"))] == [
+        ("d", EPOCH, 3, 1, 1, 20.0, 11),
+        ("d", EPOCH + timedelta(minutes=10), 1, 0, 0, None, 0),
+    ]
+
+
 def test_call_health_counts_late_and_repeated_calls_once(spark, tmp_path, awkward):
     inbox = Inbox(spark, tmp_path, "model_calls", call_health.start_call_health)
     inbox.deliver_in_three_batches(awkward.rows("model_calls"))
@@ -82,6 +97,12 @@ def test_progress_ends_at_the_batch_statuses(spark, tmp_path, awkward):
     assert_same_rows(progress.live_statuses(spark, inbox.out).read(), rows_of(at_once))
 
 
+def test_status_shares_are_per_run(spark):
+    rows = [(1, "ok")] * 3 + [(1, "incomplete"), (2, "ok")]
+    counts = progress.status_counts(spark.createDataFrame(rows, "run_id int, status string"))
+    assert [row.pct for row in counts.orderBy("run_id", "status").collect()] == [25, 75, 100]
+
+
 def test_only_a_higher_attempt_changes_a_status(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "model_calls", progress.start_progress)
     steps = [
@@ -135,6 +156,21 @@ def test_the_scoreboard_replaces_verdicts_in_either_order(spark, tmp_path):
     assert board.read().collect() == [(1, 4, 2, None, 0.5, 0.5, 25.0)]
 
 
+def test_the_scoreboard_ends_at_the_batch_figures(spark, tmp_path, awkward):
+    verdicts = awkward.rows("answer_scores")
+    inbox = Inbox(spark, tmp_path, "answer_scores", scoreboard.start_scoreboard)
+    inbox.deliver_in_three_batches(verdicts)
+
+    in_order = sorted(verdicts, key=lambda row: row["verdict_id"])
+    keyless = [row for row in in_order if row["record_index"] is None]
+    latest = {(row["run_id"], row["record_index"]): row for row in in_order if row not in keyless}
+    counting = frame(spark, "answer_scores", [*keyless, *latest.values()])
+    at_once = counting.groupBy("run_id").agg(*tally()).select("*", *means_and_win_rate())
+    board = scoreboard.scoreboard(spark, inbox.out).read()
+    assert_same_rows(board.drop("n_replaced"), rows_of(at_once))
+    assert sum(row.n_replaced for row in board.collect()) == len(verdicts) - counting.count()
+
+
 def test_incremental_evaluation_never_pays_twice(spark, tmp_path, call_log):
     def catch_up():
         records = incremental.read_record_stream(spark, f"{tmp_path}/in")
