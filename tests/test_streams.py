@@ -17,7 +17,7 @@ from judgeworks.streaming.runner import StreamOptions, read_table_stream
 from tests.support.awkward import EPOCH
 from tests.support.clients import record, write_records
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.warehouse import arrow_table
+from tests.support.warehouse import arrow_table, frame
 
 
 class Inbox:
