@@ -10,8 +10,10 @@ from judgeworks.llm.decontamination import find_leaks, report_leaks
 from judgeworks.llm.language import fit_language_model, identify_language
 from judgeworks.llm.licences import scan_licences
 from judgeworks.llm.line_quality import fit_line_model, label_lines, spliced_examples
+from judgeworks.llm.near_duplicates import near_duplicate_classes
 from judgeworks.llm.packing import pack_documents
 from judgeworks.llm.ranking import rank_documents
+from judgeworks.llm.repeats import cut_repeats, find_repeats
 from judgeworks.llm.sharding import assign_shards, shard_names
 from judgeworks.llm.url_filter import ALLOW, BLOCK, RULE_SCHEMA, filter_urls
 
@@ -50,12 +52,32 @@ def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licences(read_corpus(spark, data_dir))
 
 
+def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every repeat of 100 bytes or more is cut from the corpus."""
+    documents = read_corpus(spark, data_dir)
+    n_removed = F.aggregate("spans", F.lit(0), lambda n, span: n + span["end"] - span["start"])
+    return cut_repeats(documents, find_repeats(documents)).select(
+        "doc_id",
+        "n_bytes",
+        n_removed.cast("bigint").alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+        "spans",
+    )
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, literally or with other values."""
     documents = read_corpus(spark, data_dir)
     return report_leaks(documents, find_leaks(documents, read_corpus(spark, data_dir, "benchmark")))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near duplicates: five-word shingles, similarity 0.8 or more."""
+    classes = near_duplicate_classes(read_corpus(spark, data_dir))
+    return classes.select("doc_id", "class_id", F.col("is_first").alias("kept"))
+
+
 def quality_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score. The labels of a fifth of the ids are held out."""
     held_out = _in_fold(0, 5)
