@@ -1,6 +1,7 @@
 """Each corpus operator with its production settings, over the tables in ``data_dir``."""
 
 import os
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -139,6 +140,11 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_urls(read_corpus(spark, data_dir, "pages"), rules)
 
 
+def url_verdicts_sql() -> str:
+    """What ``url_verdicts`` returns, as a DuckDB statement."""
+    return files(__package__).joinpath("url_verdicts.sql").read_text(encoding="utf-8")
+
+
 def _in_fold(fold: int, n_folds: int) -> Column:
     """Whether the CRC-32 of the id as text leaves the remainder ``fold``; false for a null id."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds).eqNullSafe(fold)
