@@ -3,35 +3,90 @@
 Whether a reply is JSON decides a record's fate, and Spark's own functions draw that line elsewhere:
 they accept trailing text, and the variant parser rejects NaN and repeated keys. Here a text must be
 exactly one standard value, NaN and Infinity are numbers, and of repeated keys the last counts.
+Neither the length of an integer nor the depth of nesting is limited.
 """
 
 import json
 import math
 import re
+import sys
+from collections.abc import Callable
+from dataclasses import dataclass
+from json.scanner import py_make_scanner
 
 _JSON_NUMBER = re.compile(r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?")
 _LONE_SURROGATE = re.compile(r"[\ud800-\udfff]")
 
 
-def _whole_number(digits: str) -> int | float:
+@dataclass(frozen=True, repr=False)
+class LongInteger:
+    """An integer with more digits than Python converts, which is still valid JSON."""
+
+    digits: str
+
+    def __repr__(self) -> str:
+        return self.digits
+
+
+def _whole_number(digits: str) -> int | LongInteger:
     try:
         return int(digits)
     except ValueError:
-        # Python refuses integers of several thousand digits, but they are still valid JSON.
-        return float(digits)
+        return LongInteger(digits)
 
 
 _DECODER = json.JSONDecoder(parse_int=_whole_number)
+# The pure-Python scanner is slower, but does not nest on the machine's stack.
+_DEEP_DECODER = json.JSONDecoder(parse_int=_whole_number)
+_DEEP_DECODER.scan_once = py_make_scanner(_DEEP_DECODER)
+
+
+def _decode(text: str) -> object:
+    try:
+        return _DECODER.decode(text)
+    except RecursionError:
+        usual_limit = sys.getrecursionlimit()
+        sys.setrecursionlimit(usual_limit + 2 * (text.count("[") + text.count("{")))
+        try:
+            return _DEEP_DECODER.decode(text)
+        finally:
+            sys.setrecursionlimit(usual_limit)
 
 
 def parse(text: str) -> tuple[object, str | None]:
     """Return the decoded value and no error, or no value and a description of the fault."""
     try:
-        return _DECODER.decode(text), None
-    except (json.JSONDecodeError, RecursionError) as fault:
+        return _decode(text), None
+    except json.JSONDecodeError as fault:
         return None, str(fault)
 
 
+def in_python_notation(value: object) -> str:
+    """What ``str`` gives for a decoded value, at any depth."""
+    return value if isinstance(value, str) else _spell(value, repr)
+
+
+def _spell(value: object, leaf: Callable[[object], str]) -> str:
+    """Write nested lists and dictionaries without recursion. A tuple holds finished text."""
+    parts, waiting = [], [value]
+    while waiting:
+        item = waiting.pop()
+        if isinstance(item, dict | list):
+            keyed = isinstance(item, dict)
+            parts.append("{" if keyed else "[")
+            waiting.append(("}" if keyed else "]",))
+            for place, entry in reversed(list(enumerate(item))):
+                label = (", " if place else "") + (f"{leaf(entry)}: " if keyed else "")
+                waiting += [item[entry] if keyed else entry, (label,)]
+        else:
+            parts.append(item[0] if isinstance(item, tuple) else leaf(item))
+    return "".join(parts)
+
+
+def _json_leaf(value: object) -> str:
+    return value.digits if isinstance(value, LongInteger) else json.dumps(value)
+
+
 def parse_object(text: str | None) -> tuple[str, str | None, dict]:
     """Return a status (``empty``, ``bad_json``, ``bad_shape`` or ``ok``), the fault and the object.
 
@@ -49,7 +104,11 @@ def other_fields(fields: dict, known: frozenset[str]) -> str | None:
     """The entries whose keys are not ``known`` as a JSON object, or null without any."""
     if known.issuperset(fields):
         return None
-    return json.dumps({key: value for key, value in fields.items() if key not in known})
+    others = {key: value for key, value in fields.items() if key not in known}
+    try:
+        return json.dumps(others)
+    except (RecursionError, TypeError):
+        return _spell(others, _json_leaf)
 
 
 def as_text(value: object) -> str | None:

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from judgeworks import schemas
 from judgeworks.functions.batched import map_values
 from judgeworks.functions.json_values import (
+    LongInteger,
     as_number,
     as_score,
     as_text,
+    in_python_notation,
     other_fields,
     parse_object,
 )
@@ -20,7 +22,7 @@ from judgeworks.functions.text import starting_at
 from judgeworks.vocabulary import PAIRWISE_SIDES, REASONING_COLUMNS, SCORE_COLUMNS, VERDICT_COLUMNS
 
 _VERDICT_KEYS = frozenset(VERDICT_COLUMNS)
-_JSON_KINDS = {int: "number", float: "number", str: "string", type(None): "null"}
+_JSON_KINDS = dict.fromkeys((int, LongInteger, float), "number") | {str: "string", type(None): "null"}
 
 
 def _reply_object(success: bool, content: str | None, needs_answer: bool = False):
@@ -52,7 +54,7 @@ def decode_answer(success: Column, content: Column) -> Column:
             return None
         status, fault, fields = _reply_object(succeeded, text, needs_answer=True)
         value = fields.get("answer")
-        answer = None if value is None else as_text(str(value))
+        answer = None if value is None else as_text(in_python_notation(value))
         return status, fault, answer, isinstance(value, str)
 
     result = "status string, error string, answer string, is_text boolean"

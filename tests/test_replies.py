@@ -47,6 +47,13 @@ def test_status_of_each_kind_of_reply(spark, position):
     assert [row.status for row in settled(spark, *records)] == expected
 
 
+def test_long_integers_and_deep_nesting_are_valid_json(spark):
+    values = ["7" * 5000, "[" * 20_000 + "7" * 5000 + "]" * 20_000]
+    replies = [f'{{"answer": {value}}}' for value in values]
+    rows = settled(spark, *([reply] * 3 for reply in replies))
+    assert [(row.o4_ft_answer, row.other_fields) for row in rows] == list(zip(values, replies))
+
+
 def test_a_misshapen_first_reply_hides_a_malformed_second(spark):
     (row,) = settled(spark, ['{"x":1}', "not json"])
     assert (row.status, row.error, row.pv_response) == ("answer_bad_shape", None, None)
