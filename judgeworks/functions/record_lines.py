@@ -6,6 +6,8 @@ from judgeworks import schemas
 from judgeworks.functions.batched import map_values
 from judgeworks.functions.json_values import as_text, other_fields, parse_object
 
+DECODED_RECORD = f"status string, {schemas.RECORD}, extra string"
+
 _KNOWN_KEYS = frozenset({"messages", "reference_answer", "topic"})
 
 
@@ -21,10 +23,11 @@ def decode_record(line: Column) -> Column:
     value of the wrong type is never coerced. ``extra`` is a JSON object of the unknown top-level
     keys, null without any.
     """
-    return map_values(_record, f"status string, {schemas.RECORD}, extra string", line)
+    return map_values(record_fields, DECODED_RECORD, line)
 
 
-def _record(line: str) -> dict:
+def record_fields(line: str) -> dict:
+    """What ``decode_record`` gives for one line."""
     status, _, fields = parse_object(line)
     if status != "ok":
         return {"status": "bad_json" if status == "bad_json" else "bad_schema"}

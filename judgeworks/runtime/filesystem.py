@@ -1,10 +1,8 @@
 """Finding files on any file system that Spark can read, with the session's credentials."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
 
-from judgeworks.runtime.session import session_settings
-
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+from pyspark.sql import SparkSession
 
 
 def resolve(spark: SparkSession, path: str):
@@ -18,7 +16,16 @@ def existing_uri(spark: SparkSession, path: str) -> str:
     filesystem, location = resolve(spark, path)
     if not filesystem.exists(location):
         raise FileNotFoundError(f"Input not found: {path}")
-    return filesystem.makeQualified(location).toUri().toString()
+    location = filesystem.makeQualified(location)
+    # Only Hadoop knows the mount table of a view, so the store behind it is named instead.
+    if location.toUri().getScheme() == "viewfs":
+        location = filesystem.resolvePath(location)
+    return location.toUri().toASCIIString()
+
+
+def literal(path: str) -> str:
+    """A path as a glob pattern that matches only itself, as Spark's readers need it."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
@@ -27,17 +34,6 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or [])
 
 
-def scan_tree(spark: SparkSession, root: str, file_format: str, **options: str) -> DataFrame:
-    """Scan all files below ``root``.
-
-    By default Spark lists each folder in a task of its own, which for thousands of small folders
-    takes far longer than reading them.
-    """
-    tasks = spark.conf.get(_LISTING_TASKS, None) or 2 * spark.sparkContext.defaultParallelism
-    with session_settings(spark, {_LISTING_TASKS: tasks}):
-        return spark.read.load(root, file_format, recursiveFileLookup=True, **options)
-
-
 def write_new_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
     """Write a small file. Fails if the file exists."""
     filesystem, location = resolve(spark, path)

@@ -1,23 +1,29 @@
 """Reading question records from JSON Lines files.
 
 An input is a single file or a folder. Each entry of the folder is one dataset: a file, or a folder
-of part files that count as one file in name order. Large files are read in parallel splits.
+of part files that count as one file in name order. Large files are read in parallel ranges.
 """
 
+import io
+import math
 import os
-from urllib.parse import unquote
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from judgeworks.functions.paths import percent_decoded, relative_path
-from judgeworks.functions.record_lines import decode_record, is_blank
+from judgeworks.functions.paths import percent_decoded
+from judgeworks.functions.record_lines import DECODED_RECORD, record_fields
 from judgeworks.functions.text import after, before
 from judgeworks.operators.joins import join_lookup
 from judgeworks.operators.ordering import sum_before
-from judgeworks.runtime.filesystem import existing_uri, scan_tree
 from judgeworks.runtime.scratch import materialize
+from judgeworks.runtime.tasks import expand_rows
+from judgeworks.sources.file_tree import FileTree, in_ranges, list_tree
 
+# File name endings and their compression. Such a file can only be read from its start.
+_CODECS = {"gz": "gzip", "bz2": "bz2", "zst": "zstd"}
 # How Spark names the partition folder of an empty value.
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -35,51 +41,75 @@ def choose_input(source: str | None, local_path: str | None = None) -> str:
     return source
 
 
-def read_record_files(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
+def read_record_files(
+    spark: SparkSession, path: str, strict: bool = False, range_bytes: int = 32 << 20
+) -> DataFrame:
     """Read every line that is not blank, numbered by ``record_index`` within its ``file_name``.
 
     Good lines have the ``status`` ``ok``, the declared record fields and ``extra``. Bad lines have
-    ``raw_line`` instead; with ``strict`` any of them fails the load.
+    ``raw_line`` instead; with ``strict`` any of them fails the load. A byte order mark is not JSON.
 
-    The text is not sorted to number it. Rows of a split have consecutive ids, so a row's index is
-    its distance from the split's first row plus the row count of the earlier splits.
+    The text is not sorted to number it: a row's index is its number within its range of
+    ``range_bytes`` plus the row count of the earlier ranges.
     """
-    root = existing_uri(spark, path)
-    lines = scan_tree(spark, path, "text")
-    decoded = lines.where(~is_blank(F.col("value"))).select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("row_id"),
-        "value",
-        decode_record(F.col("value")).alias("record"),
+    tree = FileTree.at(spark, path)
+    listing = list_tree(spark, tree)
+    packed = F.substring_index("name", ".", -1).isin(*_CODECS)
+    files = listing.entries.where(F.col("size") > 0).withColumn(
+        "name", F.when(F.col("path") == "", tree.name).otherwise(F.col("path"))
     )
-    raw_line = F.when(F.col("record.status") != "ok", F.col("value"))
-    stored = materialize(
-        decoded.select("uri", "split", "row_id", "record.*", raw_line.alias("raw_line")), "lines"
+    ranges = in_ranges(files, range_bytes).where(~packed | (F.col("start") == 0))
+
+    def decode_range(path: str, name: str, start: int, end: int) -> Iterator[dict]:
+        with tree.open(path) as file:
+            lines = _lines(file, _CODECS.get(name.rpartition(".")[2]), start, end)
+            for row_no, line in enumerate(line for line in lines if line.strip(b" \t\r")):
+                yield {"path": path, "start": start, "row_no": row_no, **_decoded(line)}
+
+    work = listing.spread(ranges.select("path", "name", "start", "end"), range_bytes)
+    schema = f"path string, start bigint, row_no bigint, {DECODED_RECORD}, raw_line string"
+    stored = materialize(expand_rows(work, decode_range, schema), "lines")
+    shifts = (
+        stored.groupBy("path", "start")
+        .count()
+        .withColumn("file_name", _dataset_name(F.col("path"), tree))
+        .withColumn("shift", sum_before("count", ["file_name"], "path", "start"))
     )
-    splits = (
-        stored.groupBy("uri", "split")
-        .agg(F.min("row_id").alias("first_id"), F.count("*").alias("n"))
-        .withColumn("file_name", _dataset_name(F.col("uri"), root))
-        .withColumn("shift", sum_before("n", ["file_name"], "uri", "split") - F.col("first_id"))
-    )
-    records = join_lookup(stored, splits, ["uri", "split"], "row_id").select(
+    records = join_lookup(stored, shifts, ["path", "start"], "row_no").select(
         "file_name",
-        (F.col("row_id") + F.col("shift")).alias("record_index"),
-        *stored.drop("uri", "split", "row_id").columns,
+        (F.col("row_no") + F.col("shift")).alias("record_index"),
+        *stored.drop("path", "start", "row_no").columns,
     )
     if strict and not stored.where(F.col("status") != "ok").isEmpty():
         raise BadRecordError(_describe_bad_lines(records))
     return records
 
 
-def _dataset_name(uri: Column, root: str) -> Column:
+def _lines(file: pa.NativeFile, codec: str | None, start: int, end: float) -> Iterator[bytes]:
+    """The lines that begin in a range, without their ends; all lines of a compressed file."""
+    if codec:
+        file, end = pa.CompressedInputStream(file, codec), math.inf
+    elif start:
+        file.seek(start - 1)
+    with io.BufferedReader(file, 1 << 20) as reader:
+        position = start and start - 1 + len(reader.readline())
+        while position < end and (line := reader.readline()):
+            position += len(line)
+            yield line.removesuffix(b"\n").removesuffix(b"\r")
+
+
+def _decoded(line: bytes) -> dict:
+    text = line.decode(errors="replace")
+    fields = record_fields(text)
+    return fields if fields["status"] == "ok" else fields | {"raw_line": text}
+
+
+def _dataset_name(path: Column, tree: FileTree) -> Column:
     """The root's entry that holds a file. A partition folder ``key=value`` is named ``value``."""
-    path = relative_path(uri, root)
     entry = before(path, "/")
     value = percent_decoded(after(entry, "="))
     return (
-        F.when(path == "", unquote(root.rpartition("/")[2]))
+        F.when(path == "", tree.name)
         .when((entry == path) | ~entry.contains("="), entry)
         .when(value == _EMPTY_PARTITION, "")
         .otherwise(value)

@@ -193,23 +193,23 @@ def record_line(row):
     }
 
 
-_CSV_CELL = re.compile(r'(?:"((?:[^"]|"")*+)"|(?!")([^,\r\n]*))(,|\r?\n|\r?\Z)')
-
-
 def csv_table(body):
     """The header and the rows of a CSV text, or None if it is unreadable."""
-    table, row, position = [], [], 0
-    while position < len(body) or row:
-        cell = _CSV_CELL.match(body, position)
-        if cell is None:
-            return None
-        quoted, bare, end = cell.groups()
-        position = cell.end()
-        if row or bare != "" or end == ",":
-            row.append(bare if quoted is None else quoted.replace('""', '"'))
-        if row and end != ",":
-            table.append(row)
-            row = []
+    table, row, cell, state = [], [], "", "start"
+    for mark in re.findall(r"\r\n|.", body + "\n", re.DOTALL):
+        if state == "quoted":
+            cell, state = (cell, "closed") if mark == '"' else (cell + mark, "quoted")
+        elif mark == '"' and state != "bare":
+            cell, state = cell + '"' * (state == "closed"), "quoted"
+        elif mark not in (",", "\n", "\r\n"):
+            cell, state = cell + mark, "bare"
+        elif mark == "," or row or state != "start":
+            row, cell, state = [*row, cell], "", "start"
+            if mark != ",":
+                table.append(row)
+                row = []
+    if state == "quoted":
+        return None
     if not table or max(map(len, table)) > len(table[0]):
         return None
     return table[0], table[1:]

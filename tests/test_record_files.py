@@ -6,7 +6,6 @@ import json
 import pytest
 
 from judgeworks.jobs.load_records import load_records
-from judgeworks.runtime.session import session_settings
 from judgeworks.sources.record_files import BadRecordError, read_record_files
 from tests.support.clients import write_records
 
@@ -23,10 +22,18 @@ def test_positions_follow_the_file_whatever_the_split_size(spark, tmp_path, spli
     (tmp_path / "packed.jsonl.gz").write_bytes(gzip.compress(text.encode()))
     write_records(tmp_path / "set=x%3Ay" / "part-1", topics(range(100, 300)))
     write_records(tmp_path / "set=x%3Ay" / "part-0", topics(range(100)))
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
-        records = read_record_files(spark, str(tmp_path), strict=True)
-        in_place = records.where("record_index = int(topic)").groupBy("file_name").count()
-        assert dict(in_place.collect()) == {"a b.jsonl": 300, "packed.jsonl.gz": 300, "x:y": 300}
+    records = read_record_files(spark, str(tmp_path), strict=True, range_bytes=split_bytes)
+    in_place = records.where("record_index = int(topic)").groupBy("file_name").count()
+    assert dict(in_place.collect()) == {"a b.jsonl": 300, "packed.jsonl.gz": 300, "x:y": 300}
+
+
+def test_only_sparks_own_files_are_skipped_and_equal_lines_read_alike(spark, tmp_path):
+    root = tmp_path / "in[1]"
+    for name in ("_a.jsonl", ".b.jsonl", "_SUCCESS", "._a.jsonl.crc", "_temporary/0/part-0"):
+        write_records(root / name, topics([1]))
+    (root / "marked").write_text("\N{ZERO WIDTH NO-BREAK SPACE}{}\n" * 2, encoding="utf-8")
+    found = read_record_files(spark, str(root)).select("file_name", "status").collect()
+    assert sorted(found) == [(".b.jsonl", "ok"), ("_a.jsonl", "ok"), *[("marked", "bad_json")] * 2]
 
 
 def test_bad_lines_are_quarantined_and_unknown_keys_kept(spark, tmp_path):

@@ -8,7 +8,6 @@ import random
 import pytest
 
 from judgeworks.jobs.viewer import analyze_folders, list_folders
-from judgeworks.runtime.session import session_settings
 from judgeworks.sources import exports
 from judgeworks.sources.result_folders import load_result_folders
 from tests.support import brute_force
@@ -67,22 +66,21 @@ def test_json_leaves_null_fields_out(spark, tmp_path):
     assert json.loads(path.read_text()) == {"line": 2, "ft_response": ""}
 
 
-@pytest.mark.parametrize("large_file_bytes", [1 << 20, 300])
-def test_odd_files_read_alike_whole_and_cut_into_pieces(spark, tmp_path, large_file_bytes):
+@pytest.mark.parametrize("range_bytes", [1 << 20, 300])
+def test_odd_files_read_alike_whole_and_cut_into_pieces(spark, tmp_path, range_bytes):
     files = [file for file in awkward_tables(1)["result_files"] if file["folder"][-1:].isdigit()]
     root = lay_out(
         tmp_path, {f"{file['folder']}/{file['file_name']}": file["body"] for file in files}
     )
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": large_file_bytes // 2}):
-        folders = load_result_folders(spark, root, large_file_bytes=large_file_bytes)
-    assert folders.pieces.where("piece > 1").isEmpty() == (large_file_bytes > 300)
+    folders = load_result_folders(spark, root, range_bytes=range_bytes)
+    assert folders.pieces.where("start > 0").isEmpty() == (range_bytes > 300)
     answers = brute_force.csv_file_rows(files, "df_with_answers.csv", "record_index")
     assert_same_rows(folders.scores(), list(brute_force.score_file_rows(files)))
     assert_same_rows(folders.answers(), list(answers))
     assert_same_rows(folders.dead_letters(), list(brute_force.dead_letter_file_rows(files)))
 
 
-def test_records_that_span_many_blocks_and_files_without_any(spark, tmp_path):
+def test_records_that_span_many_ranges_and_files_without_any(spark, tmp_path):
     story = "line\n" * 20
     letters = [{"line": n, "error": '{["', "nested": [{"line": 9}] * 3} for n in range(4)]
     files = {
@@ -93,8 +91,7 @@ def test_records_that_span_many_blocks_and_files_without_any(spark, tmp_path):
         "c/bad_responses.json": "[" + "\n" * 20 + "]",
         "d/bad_responses.json": "[\n{},\n{}\n{},\n{}\n]",
     }
-    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
-        cut = load_result_folders(spark, lay_out(tmp_path, files), large_file_bytes=0)
+    cut = load_result_folders(spark, lay_out(tmp_path, files), range_bytes=7)
     whole = load_result_folders(spark, str(tmp_path))
     assert cut.pieces.count() > whole.pieces.count()
     assert [row.best_answer for row in cut.scores().collect()] == [story] * 3
@@ -102,6 +99,46 @@ def test_records_that_span_many_blocks_and_files_without_any(spark, tmp_path):
     assert_same_rows(cut.inventory(True).drop("problem"), rows_of(whole.inventory(True)))
 
 
+@pytest.mark.parametrize("range_bytes", [1 << 20, 16, 1])
+def test_stray_quotes_bare_returns_and_one_line_arrays_at_any_range(spark, tmp_path, range_bytes):
+    chance = random.Random(0)
+    marks = ['a 5" disk', "a\rb", '"x,\n""y"', '"', "\r\n", "\n", "\n", ",", "é", "\\", "},{"]
+
+    def noise():
+        return "".join(chance.choices(marks, k=chance.randrange(14)))
+
+    def letters():
+        text = json.dumps([{"line": n, "error": noise(), "x": [{}, {}]} for n in range(3)])
+        return chance.choice([text, text, text, text[:-1] + ",]", text[:-9], text + "," + text])
+
+    files = [
+        {"folder": str(number), "file_name": name, "body": body}
+        for number in range(40)
+        for name, body in [
+            ("df_with_answers.csv", "prompt,ckp_answer,o4_ft_answer\n" + noise()),
+            ("bad_responses.json", letters()),
+        ]
+    ]
+    root = lay_out(tmp_path, {f"{f['folder']}/{f['file_name']}": f["body"] for f in files})
+    folders = load_result_folders(spark, root, range_bytes=range_bytes)
+    answers = list(brute_force.csv_file_rows(files, "df_with_answers.csv", "record_index"))
+    assert {'a 5" disk', "a\rb"} <= {row["prompt"] for row in answers}
+    assert_same_rows(folders.answers(), answers)
+    assert_same_rows(folders.dead_letters(), list(brute_force.dead_letter_file_rows(files)))
+    assert range_bytes > 1 or folders.pieces.where("n_rows > 1").isEmpty()
+
+
+def test_hidden_empty_and_bracketed_folders_are_found(spark, tmp_path):
+    root = tmp_path / "runs[1] é"
+    names = ["_results", ".results", "results[1]", "a/_temporary/results"]
+    lay_out(root, {f"{name}/answer_scores.csv": SCORES for name in names})
+    for number in range(2100):
+        (root / "many" / f"results_{number}").mkdir(parents=True)
+    listed = list_folders(spark, str(root)).where("file_name = 'answer_scores.csv'").collect()
+    assert {row.folder for row in listed if row.status == "loaded"} == set(names[:3])
+    assert sum(row.status == "missing" for row in listed) == 2100
+
+
 def test_listing_says_what_is_wrong_with_each_file(spark, tmp_path, caplog):
     files = {
         "output/answer_scores.csv": SCORES,
