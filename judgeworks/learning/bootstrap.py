@@ -1,15 +1,16 @@
 """Resampled intervals for the mean gain of fine-tuning."""
 
+import math
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from judgeworks.functions.batched import map_values
 from judgeworks.functions.scores import valid_gain
-from judgeworks.operators.joins import join_lookup
+from judgeworks.operators.joins import join_lookup, measured
+from judgeworks.operators.ordering import sum_before
 
-# Gains lie in [-1, 1], so a deployment has at most 2 * _CELLS_PER_UNIT + 1 cells.
-_CELLS_PER_UNIT = 2000
 # Sums in this type do not depend on the order of the rows, as sums of doubles would.
 _EXACT = "decimal(38, 22)"
 
@@ -20,48 +21,71 @@ def bootstrap_mean_gain(
     resamples: int = 2000,
     min_pairs: int = 30,
     seed: int = 0,
+    values_per_block: int = 1000,
 ) -> DataFrame:
     """Each fine-tuned deployment's mean gain, with a 95% percentile-bootstrap interval.
 
     Drawing n of n gains with replacement is one multinomial draw over their counted values, so the
-    verdicts are read once and never copied. Gains are counted in cells of 0.0005: scores of up to
-    three decimals are resampled exactly, and finer ones keep their mean and variance in each cell.
-    Deployments with fewer than ``min_pairs`` get no interval.
+    verdicts are read once and never copied. The distinct values are dealt into blocks, and each
+    block makes its own part of every draw. Deployments with fewer than ``min_pairs`` get no interval.
     """
-    gain, n = F.col("gain"), F.col("count")
-    cell = F.rint(gain * _CELLS_PER_UNIT) / _CELLS_PER_UNIT
-    counted = verdicts.groupBy("run_id", valid_gain().alias("gain")).count().where(gain.isNotNull())
-    cells = (
-        join_lookup(counted, runs.select("run_id", "ft_deployment"), ["run_id"], gain)
-        .groupBy("ft_deployment", cell.alias("centre"))
-        .agg(
-            F.sum(n).alias("n"),
-            F.sum((n * (gain - cell)).cast(_EXACT)).cast("double").alias("offsets"),
-            F.sum((n * (gain - cell) ** 2).cast(_EXACT)).cast("double").alias("squares"),
-        )
+    gain, by = F.col("gain"), ["ft_deployment"]
+    per_run = verdicts.groupBy("run_id", valid_gain().alias("gain")).count().where(gain.isNotNull())
+    values = measured(
+        join_lookup(per_run, runs.select("run_id", *by), ["run_id"], gain)
+        .groupBy(*by, gain)
+        .agg(F.sum("count").alias("n"))
+    )
+    n_blocks = values.groupBy(by).agg(F.ceil(F.count("*") / values_per_block).alias("n_blocks"))
+    blocks = join_lookup(values, n_blocks, by, gain).groupBy(
+        *by, F.pmod(F.xxhash64(gain), F.col("n_blocks")).alias("block")
+    )
+    places = blocks.agg(F.sum("n").alias("n")).select(
+        *by,
+        "block",
+        sum_before("n", by, "block").alias("n_before"),
+        F.sum("n").over(Window.partitionBy(by)).alias("n_pairs"),
     )
 
-    def resample(rows: list[list[float]]) -> tuple:
-        centres, counts, offsets, squares = np.array(rows).T
-        total = int(counts.sum())
-        means = centres + offsets / counts
-        if total < min_pairs:
-            return counts @ means / total, None, None
-        variances = np.maximum(squares / counts - (offsets / counts) ** 2, 0)
-        random = np.random.default_rng(seed)
-        drawn = random.multinomial(total, counts / total, size=resamples)
-        sums = random.normal(drawn @ means, np.sqrt(drawn @ variances))
-        low, high = np.quantile(sums / total, [0.025, 0.975], method="inverted_cdf")
-        return counts @ means / total, low, high
+    def resample(counted: list[list[float]], n_before: int, n_pairs: int) -> np.ndarray:
+        """The block's own sum, and then its sum in each resample."""
+        gains, counts = np.array(counted).T
+        ends = (n_before, n_before + int(counts.sum()))
+        below, up_to = (_draws_below(end, n_pairs, resamples, seed) for end in ends)
+        random = np.random.default_rng([seed, 1, n_before])
+        return np.vstack([counts, random.multinomial(up_to - below, counts / counts.sum())]) @ gains
 
-    cell_figures = F.array("centre", "n", "offsets", "squares")
-    interval = map_values(resample, "mean_gain double, ci_low double, ci_high double", "cells")
+    sums = map_values(resample, "array<double>", "counted", "n_before", "n_pairs")
+    mean, draw = F.col("total").cast("double") / F.col("n_pairs"), F.col("draw")
+    ordered = F.sort_array(F.collect_list(F.when((draw > 0) & (F.col("n_pairs") >= min_pairs), mean)))
     return (
-        cells.groupBy("ft_deployment")
+        blocks.agg(F.sort_array(F.collect_list(F.array(gain, "n"))).alias("counted"))
+        .join(places, [*by, "block"])
+        .select(*by, "n_pairs", sums.alias("sums"))
+        .select(*by, "n_pairs", F.posexplode("sums").alias("draw", "part"))
+        .groupBy(*by, "n_pairs", draw)
+        .agg(F.sum(F.col("part").cast(_EXACT)).alias("total"))
+        .groupBy(*by, "n_pairs")
         .agg(
-            F.sum("n").alias("n_pairs"),
-            F.sort_array(F.collect_list(cell_figures)).alias("cells"),
+            F.max(F.when(draw == 0, mean)).alias("mean_gain"),
+            F.get(ordered, math.ceil(resamples / 40) - 1).alias("ci_low"),
+            F.get(ordered, math.ceil(resamples * 39 / 40) - 1).alias("ci_high"),
         )
-        .withColumn("interval", interval)
-        .select("ft_deployment", "n_pairs", "interval.*")
     )
+
+
+def _draws_below(limit: int, n: int, resamples: int, seed: int) -> np.ndarray:
+    """For each resample, how many of ``n`` draws from ``range(n)`` fall below ``limit``.
+
+    The range is halved towards the limit. Each split is seeded by its place, so all blocks see the
+    same splits without meeting, and their shares add up to exactly ``n``.
+    """
+    low, high, below, inside = 0, n, np.zeros(resamples, np.int64), np.full(resamples, n)
+    while low < limit < high:
+        middle = (low + high) // 2
+        left = np.random.default_rng([seed, 0, middle]).binomial(inside, (middle - low) / (high - low))
+        if limit <= middle:
+            high, inside = middle, left
+        else:
+            low, below, inside = middle, below + left, inside - left
+    return below + inside if limit == high else below

@@ -2,22 +2,24 @@
 
 The model is ``score = ability + ease``, fitted by least squares with a unit ridge penalty on every
 ease. Given the abilities, a question's ease is its summed residual over its count plus one.
-Substituting that leaves one equation per deployment, so the exact fit needs no iteration, however
-many questions there are.
+Substituting that leaves one equation per deployment, however many questions there are. Conjugate
+gradients solve them from the sparse table of who met which questions, without forming a matrix.
 """
 
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from judgeworks.functions.scores import valid_score
-from judgeworks.learning.statistics import deployment_index
-from judgeworks.operators.joins import join_lookup, with_run_columns
+from judgeworks.learning.solving import conjugate_gradients
+from judgeworks.operators.joins import fits_broadcast, join_lookup, with_run_columns
 from judgeworks.runtime.scratch import materialize
+from judgeworks.runtime.shipping import ship_package
 from judgeworks.vocabulary import BASE, FINE_TUNED, QUESTION_KEY
 
 
@@ -30,7 +32,6 @@ class DifficultyFit(NamedTuple):
 
 def fit_difficulty(verdicts: DataFrame, runs: DataFrame) -> DifficultyFit:
     """Fit the model to the valid fine-tuned and base scores of all verdicts with a record index."""
-    names = deployment_index(runs)
     questions = materialize(_questions(verdicts, runs), "questions")
     cells = questions.select(*QUESTION_KEY, "shrinkage", "question_total", F.inline("cells"))
     explained = F.col("n") * F.col("question_total") * F.col("shrinkage")
@@ -42,10 +43,11 @@ def fit_difficulty(verdicts: DataFrame, runs: DataFrame) -> DifficultyFit:
             F.sum(F.col("total") - explained).alias("target"),
         )
         .toArrow()
+        .sort_by("deployment")
     )
-    seen = names.get_indexer(totals["deployment"].to_pylist())
-    matrix = np.diag(totals["n"].to_numpy()) - _overlaps(questions, names)[np.ix_(seen, seen)]
-    ability = pa.array(np.linalg.solve(matrix, totals["target"].to_numpy()))
+    n, target = totals["n"].to_numpy(), totals["target"].to_numpy()
+    absorbed = _absorption(questions, totals["deployment"].combine_chunks())
+    ability = pa.array(conjugate_gradients(lambda x: n * x - absorbed(x), target, n))
     abilities = verdicts.sparkSession.createDataFrame(
         totals.drop_columns("target").append_column("ability", ability)
     )
@@ -80,23 +82,34 @@ def _questions(verdicts: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def _overlaps(questions: DataFrame, names: pd.Index) -> np.ndarray:
-    """How strongly shared questions tie each two deployments together.
+def _absorption(questions: DataFrame, names: pa.Array) -> Callable[[np.ndarray], np.ndarray]:
+    """The function from abilities to how much of them the eases take back, per deployment.
 
-    Most questions of a dataset were met by the same deployments equally often. Each such line-up is
-    counted first and expanded only once.
+    Most questions of a dataset were met by the same deployments equally often, so each such line-up
+    is one row. They are fetched if they are few, and otherwise each product is a Spark job.
     """
-    line_up = F.arrays_zip(F.col("cells.deployment").alias("name"), F.col("cells.n").alias("n"))
-    overlaps = (
-        questions.groupBy(line_up.alias("line_up"))
-        .agg(F.sum("shrinkage").alias("weight"))
-        .withColumn("a", F.explode("line_up"))
-        .withColumn("b", F.explode("line_up"))
-        .groupBy(F.col("a.name").alias("row"), F.col("b.name").alias("column"))
-        .agg(F.sum(F.col("weight") * F.col("a.n") * F.col("b.n")).alias("overlap"))
-        .toArrow()
-        .to_pandas()
-    )
-    matrix = np.zeros((len(names), len(names)))
-    matrix[names.get_indexer(overlaps.row), names.get_indexer(overlaps.column)] = overlaps.overlap
-    return matrix
+    line_ups = questions.groupBy(F.col("cells.deployment").alias("names"), F.col("cells.n").alias("n"))
+    line_ups = materialize(line_ups.agg(F.sum("shrinkage").alias("weight")), "line-ups")
+    if fits_broadcast(line_ups):
+        batches = line_ups.toArrow().to_batches()
+        return lambda abilities: sum(_absorbed(batch, names, abilities) for batch in batches)
+    ship_package(questions.sparkSession)
+
+    def on_executors(abilities: np.ndarray) -> np.ndarray:
+        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                part = _absorbed(batch, names, abilities)
+                yield pa.record_batch({"place": np.flatnonzero(part), "part": part[part != 0]})
+
+        parts = line_ups.mapInArrow(partial_sums, "place bigint, part double")
+        return np.bincount(*parts.groupBy("place").sum("part").toArrow().columns, len(names))
+
+    return on_executors
+
+
+def _absorbed(line_ups: pa.RecordBatch, names: pa.Array, abilities: np.ndarray) -> np.ndarray:
+    row = pc.list_parent_indices(line_ups["n"]).to_numpy()
+    deployment = pc.index_in(line_ups["names"].flatten(), names).to_numpy()
+    n = line_ups["n"].flatten().to_numpy()
+    pooled = np.bincount(row, n * abilities[deployment]) * line_ups["weight"].to_numpy()
+    return np.bincount(deployment, n * pooled[row], len(names))

@@ -1,12 +1,13 @@
 """Bradley-Terry strengths, which put all deployments on one scale even if they never met."""
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from judgeworks.functions.scores import valid_gain
-from judgeworks.learning.statistics import deployment_index
+from judgeworks.learning.solving import conjugate_gradients
 
 _TOLERANCE = 1e-11
 _MAX_STEPS = 500
@@ -18,8 +19,10 @@ def deployment_strengths(verdicts: DataFrame, runs: DataFrame) -> DataFrame:
     A verdict with two valid scores is a game between its run's fine-tuned and base deployments,
     and a tie gives each half a point. Every deployment also draws one game against an opponent of
     strength 1, which fixes the scale and keeps an unbeaten deployment finite.
+
+    Spark reduces the verdicts to one row for each two deployments that met, so at most one per run,
+    and the fit needs nothing larger than that list.
     """
-    names = deployment_index(runs)
     points = (F.signum(valid_gain()) + 1) / 2
     matches = (
         verdicts.groupBy("run_id")
@@ -30,36 +33,45 @@ def deployment_strengths(verdicts: DataFrame, runs: DataFrame) -> DataFrame:
         .agg(F.sum("games").alias("games"), F.sum("points").alias("points"))
         .toArrow()
         .to_pandas()
+        .sort_values(["ft_deployment", "pv_deployment"])
     )
-    tuned, base = names.get_indexer(matches.ft_deployment), names.get_indexer(matches.pv_deployment)
-    won = np.zeros((len(names), len(names)))
-    won[tuned, base] += matches.points
-    won[base, tuned] += matches.games - matches.points
+    players, names = pd.factorize(pd.concat([matches.ft_deployment, matches.pv_deployment]))
+    won, games = matches.points.to_numpy(float), matches.games.to_numpy(float)
     table = pa.table(
         {
             "deployment": pa.array(names, pa.string()),
-            "n_games": (won + won.T).sum(axis=1).astype(np.int64),
-            "points": won.sum(axis=1),
-            "strength": fit_strengths(won),
+            "n_games": np.bincount(players, np.tile(games, 2)).astype(np.int64),
+            "points": np.bincount(players, np.concatenate([won, games - won])).astype(float),
+            "strength": fit_strengths(*players.reshape(2, len(matches)), won, games - won),
         }
     )
-    return verdicts.sparkSession.createDataFrame(table).where(F.col("n_games") > 0)
+    return verdicts.sparkSession.createDataFrame(table)
 
 
-def fit_strengths(won: np.ndarray) -> np.ndarray:
-    """Maximise the likelihood of ``won[i, j]``, the points of ``i`` against ``j``.
+def fit_strengths(
+    first: np.ndarray, second: np.ndarray, won: np.ndarray, lost: np.ndarray
+) -> np.ndarray:
+    """Maximise the likelihood of the points that each ``first`` player won and lost to ``second``.
 
     Uses Newton's method on log strengths. The usual fixed-point iteration needs about as many
     steps as there are games, because a single drawn game is all that anchors the scale.
     """
-    rating = np.zeros(len(won))
+    size = max(first.max(initial=-1), second.max(initial=-1)) + 1
+    rating = np.zeros(size)
+
+    def net(per_match: np.ndarray) -> np.ndarray:
+        return np.bincount(first, per_match, size) - np.bincount(second, per_match, size)
+
+    def curvature_times(change: np.ndarray) -> np.ndarray:
+        return net(variance * (change[first] - change[second])) + anchor_variance * change
+
     for _ in range(_MAX_STEPS):
-        beats = 1 / (1 + np.exp(rating[None, :] - rating[:, None]))
-        beats_anchor = 1 / (1 + np.exp(-rating))
-        surprise = (won * beats.T - won.T * beats).sum(axis=1) + 0.5 - beats_anchor
-        variance = (won + won.T) * beats * beats.T
-        curvature = np.diag(variance.sum(axis=1) + beats_anchor * (1 - beats_anchor)) - variance
-        step = np.linalg.solve(curvature, surprise)
+        lead = rating[first] - rating[second]
+        beats, loses, beats_anchor = (1 / (1 + np.exp(-odds)) for odds in (lead, -lead, rating))
+        surprise = net(won * loses - lost * beats) + 0.5 - beats_anchor
+        variance, anchor_variance = (won + lost) * beats * loses, beats_anchor * (1 - beats_anchor)
+        diagonal = np.bincount(first, variance, size) + np.bincount(second, variance, size)
+        step = conjugate_gradients(curvature_times, surprise, diagonal + anchor_variance)
         reach = 2 * np.abs(step).max(initial=0)
         if reach < _TOLERANCE:
             return np.exp(rating + step)

@@ -6,11 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from judgeworks.learning import statistics
 from judgeworks.learning.bootstrap import bootstrap_mean_gain
+from judgeworks.learning.difficulty import fit_difficulty
 from judgeworks.learning.rubric_weights import learn_rubric_weights
 from judgeworks.learning.score_model import train_and_validate
-from judgeworks.learning.strengths import fit_strengths
+from judgeworks.learning.strengths import deployment_strengths, fit_strengths
 from judgeworks.learning.themes import cluster_reasoning
 from judgeworks.operators.rubric import CRITERIA
 from judgeworks.sources.tables import read_tables
@@ -26,16 +26,30 @@ def test_strengths_converge_at_any_number_of_games(games, seed):
     won = np.rint(chance.random((12, 12)) * games) * (chance.random((12, 12)) < 0.3)
     np.fill_diagonal(won, 0)
     won[:, 0] = 0
-    strength = fit_strengths(won)
+    first, second = np.triu_indices(12, 1)
+    strength = fit_strengths(first, second, won[first, second], won[second, first])
     expected = ((won + won.T) / (1 + strength / strength[:, None])).sum(axis=1)
     balance = expected + strength / (strength + 1)
     assert balance == pytest.approx(won.sum(axis=1) + 0.5, rel=1e-9, abs=games * 1e-14)
 
 
-def test_too_many_deployments_fail_clearly(spark, monkeypatch):
-    monkeypatch.setattr(statistics, "MAX_DEPLOYMENTS", 1)
-    with pytest.raises(ValueError, match="deployments"):
-        statistics.deployment_index(frame(spark, "eval_runs", [RUN]))
+def test_six_thousand_deployments_on_the_same_questions(spark):
+    ability = {f"tuned-{n}": 0.2 + n % 5 / 10 for n in range(6000)}
+    runs = [RUN | {"run_id": n, "ft_deployment": name} for n, name in enumerate(ability)]
+    verdicts = [
+        {"verdict_id": 2 * n + index, "run_id": n, "record_index": index}
+        | {"base_answer_score": 0.45 + ease, "fine_tuned_answer_score": own + ease}
+        for n, own in enumerate(ability.values())
+        for index, ease in enumerate([-0.1, 0.1])
+    ]
+    tables = frame(spark, "answer_scores", verdicts), frame(spark, "eval_runs", runs)
+    fitted = dict(fit_difficulty(*tables).abilities.select("deployment", "ability").collect())
+    assert fitted == pytest.approx(ability | {"plain": 0.45})
+
+    rated = {row.deployment: row for row in deployment_strengths(*tables).collect()}
+    for row in map(rated.get, ability):
+        expected = sum(row.strength / (row.strength + s) for s in [1, *[rated["plain"].strength] * 2])
+        assert row.points + 0.5 == pytest.approx(expected)
 
 
 @pytest.mark.parametrize(
@@ -67,6 +81,22 @@ def test_bootstrap_of_two_values_is_binomial_and_repeatable(spark):
     assert bootstrap_mean_gain(table.repartition(5), runs).first() == row
 
 
+def test_bootstrap_resamples_tiny_gains_as_they_are(spark):
+    rows = [{"run_id": 1, "base_answer_score": 0.0, "fine_tuned_answer_score": 0.0}] * 29
+    table = frame(spark, "answer_scores", [*rows, rows[0] | {"fine_tuned_answer_score": 0.0002}])
+    row = bootstrap_mean_gain(table, frame(spark, "eval_runs", [RUN])).first()
+    assert (row.ci_low, row.ci_high) == (0, pytest.approx(0.0006 / 30))
+
+
+def test_blocks_of_distinct_gains_share_each_resample(spark):
+    gains = 0.5 + np.random.default_rng(0).random(900) / 1000
+    rows = [{"run_id": 1, "base_answer_score": 0.0, "fine_tuned_answer_score": g} for g in gains]
+    tables = frame(spark, "answer_scores", rows), frame(spark, "eval_runs", [RUN])
+    row = bootstrap_mean_gain(*tables, values_per_block=50).first()
+    reach = (np.array([row.ci_low, row.ci_high]) - gains.mean()) / (gains.std() / 30)
+    assert reach == pytest.approx([-1.96, 1.96], abs=0.2)
+
+
 def test_neither_held_out_scores_nor_partitioning_change_a_prediction(spark, sample, tmp_path):
     answers, verdicts = read_tables(spark, sample.dir, "saved_answers", "answer_scores")
     score = F.col("base_answer_score")
