@@ -5,7 +5,6 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
-from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -15,6 +14,7 @@ from judgeworks.clients.hosted import HostedChatClient
 from judgeworks.clients.prompts import JSON_SUFFIX
 from judgeworks.clients.setup import REHEARSAL, EvaluationSetup
 from judgeworks.jobs.evaluate import evaluate_files
+from judgeworks.jobs.import_folders import import_folders
 from judgeworks.jobs.latest_verdicts import merge_verdicts
 from judgeworks.jobs.load_records import load_records
 from judgeworks.jobs.viewer import analyze_folders, list_folders, report_tables
@@ -38,7 +38,8 @@ _MONITORS = {
 _POLICY_OPTIONS = {
     "max_workers": (int, "most calls in flight across the cluster"),
     "batch_size": (int, "records that a worker takes at a time"),
-    "records_per_save": (int, "records per worker between saves of the replies"),
+    "records_per_save": (int, "least records per worker between saves of the replies"),
+    "seconds_per_save": (float, "least time between saves of the replies"),
     "requests_per_second": (float, "most calls per second across the cluster"),
     "pause_seconds": (float, "rest after each record"),
     "max_attempts": (int, "most attempts per call"),
@@ -95,6 +96,10 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--list", action="store_true", help="only list the folders and their files")
     sub.add_argument("--output-dir", help="where to save the report and the chart data")
 
+    sub = command("import", _import)
+    sub.add_argument("root", help="a folder of result folders")
+    sub.add_argument("--output-dir", required=True, help="the folder of the tables")
+
     command("queries", _list_queries)
 
     sub = command("query", _query)
@@ -115,7 +120,6 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--poll-seconds", type=int, help="keep running; default: stop when caught up")
     sub.add_argument("--files-per-batch", type=int, default=1000)
     sub.add_argument("--state-partitions", type=int)
-    sub.add_argument("--max-lateness", help="such as '2 days'; bounds the state")
     _add_model_options(sub)
     return parser
 
@@ -146,12 +150,16 @@ def _add_model_options(parser: argparse.ArgumentParser) -> None:
 def evaluation_setup(
     args: argparse.Namespace, rehearsal: EvaluationSetup = REHEARSAL
 ) -> EvaluationSetup:
-    """The setup that the model options describe."""
+    """The setup that the model options describe.
+
+    The job's ``rehearsal`` supplies its kind of judge prompt. If it names no models, the runs do.
+    """
     if args.rehearse:
         setup = rehearsal
-    elif args.endpoint and args.ft_model and args.base_model:
+    elif args.endpoint and (not rehearsal.ft_model or (args.ft_model and args.base_model)):
         client = HostedChatClient(args.endpoint, args.key_variable, args.key_header)
-        setup = EvaluationSetup(client, args.ft_model, args.base_model, args.judge_model)
+        models = args.ft_model, args.base_model, args.judge_model
+        setup = EvaluationSetup(client, *models, judge_prompt=rehearsal.judge_prompt)
     else:
         raise UsageError("give --endpoint, --ft-model and --base-model, or else --rehearse")
     given = {name: value for name, value in vars(args).items() if value is not None}
@@ -206,6 +214,12 @@ def _view(args: argparse.Namespace) -> None:
     log.info("Report and chart data saved to %s", output_dir)
 
 
+def _import(args: argparse.Namespace) -> None:
+    """Turn saved result folders into runs in the warehouse tables."""
+    records = import_folders(build_session(), args.root, args.output_dir)
+    _show(records.groupBy("folder", "status").count().orderBy("folder", "status"), args)
+
+
 def _list_queries(_args: argparse.Namespace) -> None:
     """List the named queries."""
     for name, query in named_queries().items():
@@ -234,8 +248,6 @@ def _merge(args: argparse.Namespace) -> None:
 
 def _stream(args: argparse.Namespace) -> None:
     """Follow a folder of arriving files, carrying on from the last stop."""
-    if args.max_lateness and args.job not in ("call-health", "reply-pairs"):
-        raise UsageError("--max-lateness only applies to call-health and reply-pairs")
     spark = build_session()
     options = StreamOptions(args.poll_seconds, args.state_partitions)
     if args.job == "evaluate":
@@ -244,8 +256,6 @@ def _stream(args: argparse.Namespace) -> None:
         query = incremental.start_evaluation(records, args.output_dir, setup, options)
     else:
         table, start = _MONITORS[args.job]
-        if args.max_lateness:
-            start = partial(start, max_lateness=args.max_lateness)
         rows = read_table_stream(spark, args.input, table, args.files_per_batch)
         query = start(rows, args.output_dir, options)
     query.awaitTermination()

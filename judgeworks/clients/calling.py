@@ -5,7 +5,7 @@ import time
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from judgeworks.clients.protocol import ChatClient, ChatRequest, TransientError
+from judgeworks.clients.protocol import ChatClient, ChatRequest, Completion, TransientError
 from judgeworks.functions.json_values import as_text
 from judgeworks.vocabulary import TOKEN_LIMIT
 
@@ -18,7 +18,8 @@ class CallPolicy:
         max_workers: The most calls in flight across the cluster. ``None`` is one per running task.
         batch_size: The records that a worker takes at a time.
         records_per_save: With ``max_workers``, replies are saved after about this many records per
-            worker, which is all that a lost executor can cost.
+            worker, or about ``seconds_per_save`` of calls if that is more. A lost executor can cost
+            no more than that.
         requests_per_second: The most calls per second across the cluster, retries included.
         pause_seconds: How long a worker rests after each record.
         max_attempts: The most attempts per call. Only transient failures are retried.
@@ -30,6 +31,7 @@ class CallPolicy:
     max_workers: int | None = 4
     batch_size: int = 10
     records_per_save: int = 1000
+    seconds_per_save: float = 600.0
     requests_per_second: float | None = None
     pause_seconds: float = 0.1
     max_attempts: int = 1
@@ -39,11 +41,21 @@ class CallPolicy:
 
     def __post_init__(self):
         for name, value in vars(self).items():
-            may_be_zero = name in ("pause_seconds", "retry_wait_seconds")
+            may_be_zero = name in ("seconds_per_save", "pause_seconds", "retry_wait_seconds")
             if value is not None and (value < 0 or (value == 0 and not may_be_zero)):
                 raise ValueError(f"{name} cannot be {value}")
 
 
+class Attempt(NamedTuple):
+    """What the call log keeps of one request. It started so many microseconds after the epoch."""
+
+    started_at: int
+    latency_ms: int
+    error: str | None
+    prompt_tokens: int | None
+    completion_tokens: int | None
+
+
 class Reply(NamedTuple):
     """The result of a call. A failure is data, and never stops a job."""
 
@@ -51,9 +63,16 @@ class Reply(NamedTuple):
     content: str | None
     error: str | None
     attempts: int
+    history: list[Attempt]
 
 
-REPLY_TYPE = "struct<success: boolean, content: string, error: string, attempts: int>"
+REPLY_TYPE = """struct<
+    success: boolean, content: string, error: string, attempts: int,
+    history: array<struct<
+        started_at: timestamp, latency_ms: int, error: string,
+        prompt_tokens: int, completion_tokens: int
+    >>
+>"""
 
 
 class Caller:
@@ -66,22 +85,31 @@ class Caller:
         self._next_start = time.monotonic() + self._interval
         self._lock = threading.Lock()
 
-    def call(self, model: str, system: str, user: str) -> Reply:
+    def call(self, model: str, system: str, user: str, stage: str = "") -> Reply:
         """Ask a model, retrying transient failures as far as the policy allows."""
-        policy = self._policy
+        policy, history = self._policy, []
         for attempt in range(1, policy.max_attempts + 1):
             self._wait_for_turn()
             request = ChatRequest(
-                model, system, user, policy.max_tokens, policy.timeout_seconds, attempt
+                model, system, user, policy.max_tokens, policy.timeout_seconds, attempt, stage
             )
-            try:
-                return Reply(True, as_text(self._client.complete(request)), None, attempt)
-            except Exception as failure:
-                transient = isinstance(failure, TransientError | TimeoutError | ConnectionError)
-                if not transient or attempt == policy.max_attempts:
-                    return Reply(False, None, as_text(str(failure)), attempt)
-                backoff = policy.retry_wait_seconds * 2 ** (attempt - 1)
-                rest(max(backoff, getattr(failure, "retry_after_seconds", 0)))
+            started_at, clock = time.time_ns() // 1000, time.monotonic()
+            (content, *usage), failure = self._send(request)
+            latency_ms = round((time.monotonic() - clock) * 1000)
+            error = None if failure is None else as_text(str(failure))
+            history.append(Attempt(started_at, latency_ms, error, *map(_token_count, usage)))
+            transient = isinstance(failure, TransientError | TimeoutError | ConnectionError)
+            if not transient or attempt == policy.max_attempts:
+                return Reply(failure is None, as_text(content), error, attempt, history)
+            backoff = policy.retry_wait_seconds * 2 ** (attempt - 1)
+            rest(max(backoff, getattr(failure, "retry_after_seconds", 0)))
+
+    def _send(self, request: ChatRequest) -> tuple[Completion, Exception | None]:
+        try:
+            reply = self._client.complete(request)
+        except Exception as failure:
+            return Completion(None), failure
+        return reply if isinstance(reply, Completion) else Completion(reply), None
 
     def _wait_for_turn(self) -> None:
         if self._interval:
@@ -91,6 +119,11 @@ class Caller:
             rest(start - time.monotonic())
 
 
+def _token_count(reported: object) -> int | None:
+    """A count that the log can hold. Nonsense from a service must not fail a task of paid calls."""
+    return reported if type(reported) is int and 0 <= reported < 2**31 else None
+
+
 def rest(seconds: float) -> None:
     """Sleep, unless there is nothing to wait for."""
     if seconds > 0:

@@ -9,7 +9,7 @@ from urllib.error import HTTPError, URLError
 from urllib.parse import quote
 from urllib.request import Request, urlopen
 
-from judgeworks.clients.protocol import ChatRequest, TransientError
+from judgeworks.clients.protocol import ChatRequest, Completion, TransientError
 
 _RETRIED_STATUSES = (HTTPStatus.REQUEST_TIMEOUT, HTTPStatus.TOO_MANY_REQUESTS)
 
@@ -35,11 +35,11 @@ class HostedChatClient:
     key_header: str = "Authorization"
     send: Callable = urlopen
 
-    def complete(self, request: ChatRequest) -> str | None:
-        """Return the reply's text. Rate limits and server faults raise ``TransientError``."""
+    def complete(self, request: ChatRequest) -> Completion:
+        """Return the reply. Rate limits and server faults raise ``TransientError``."""
         try:
             with self.send(self._post(request), timeout=request.timeout_seconds) as response:
-                return json.load(response)["choices"][0]["message"].get("content")
+                body = json.load(response)
         except HTTPError as refusal:
             with refusal:
                 message = f"Error {refusal.code}: {refusal.read().decode(errors='replace')}"
@@ -49,6 +49,8 @@ class HostedChatClient:
             raise RequestRefused(message) from refusal
         except URLError as unreachable:
             raise TransientError(str(unreachable.reason)) from unreachable
+        content, usage = body["choices"][0]["message"].get("content"), body.get("usage") or {}
+        return Completion(content, usage.get("prompt_tokens"), usage.get("completion_tokens"))
 
     def _post(self, request: ChatRequest) -> Request:
         body = {

@@ -4,7 +4,7 @@ from typing import NamedTuple, Protocol
 
 
 class ChatRequest(NamedTuple):
-    """One attempt at one completion."""
+    """One attempt at one completion. ``stage`` says what it is for, such as ``ft`` or ``judge``."""
 
     model: str
     system: str
@@ -12,6 +12,15 @@ class ChatRequest(NamedTuple):
     max_tokens: int
     timeout_seconds: float
     attempt: int
+    stage: str = ""
+
+
+class Completion(NamedTuple):
+    """A reply's text, with the tokens that the service counted."""
+
+    content: str | None
+    prompt_tokens: int | None = None
+    completion_tokens: int | None = None
 
 
 class ChatClient(Protocol):
@@ -20,8 +29,8 @@ class ChatClient(Protocol):
     Each task gets a pickled copy, which its worker threads share, so open connections lazily.
     """
 
-    def complete(self, request: ChatRequest) -> str | None:
-        """Return the reply's text, or raise."""
+    def complete(self, request: ChatRequest) -> Completion | str | None:
+        """Return the reply, or just its text, or raise."""
 
 
 class TransientError(Exception):

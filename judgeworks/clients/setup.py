@@ -1,21 +1,28 @@
 """Everything that an evaluation needs to know about its models."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from judgeworks.clients.calling import CallPolicy
 from judgeworks.clients.prompts import ANSWER_PROMPT, RUBRIC_PROMPT
 from judgeworks.clients.protocol import ChatClient
 from judgeworks.clients.stand_in import StandInModels
 from judgeworks.functions.sections import DEFAULT_MARKERS, Markers
+from judgeworks.vocabulary import DEPLOYMENT_COLUMNS
 
 
 @dataclass(frozen=True)
 class EvaluationSetup:
-    """Who answers, who judges, and how. Without a ``judge_model`` the base model judges."""
+    """Who answers, who judges, and how. Without a ``judge_model`` the base model judges.
+
+    A model is a name, or a column with each record's own.
+    """
 
     client: ChatClient
-    ft_model: str
-    base_model: str
+    ft_model: str | Column
+    base_model: str | Column
     judge_model: str | None = None
     answer_prompt: str = ANSWER_PROMPT
     judge_prompt: str = RUBRIC_PROMPT
@@ -23,15 +30,20 @@ class EvaluationSetup:
     markers: Markers = DEFAULT_MARKERS
 
     @property
-    def answering_models(self) -> dict[str, str]:
+    def answering_models(self) -> dict[str, str | Column]:
         """The model of each answering stage."""
         return {"ft": self.ft_model, "base": self.base_model}
 
     @property
-    def judge(self) -> str:
+    def judge(self) -> str | Column:
         """The model that judges."""
         return self.judge_model or self.base_model
 
+    def with_run_deployments(self) -> "EvaluationSetup":
+        """The same setup for records that carry the deployments of their runs."""
+        ft_model, base_model = map(F.col, DEPLOYMENT_COLUMNS)
+        return replace(self, ft_model=ft_model, base_model=base_model)
+
 
 # The stand-ins have no quota to respect, so they run on every task slot without pauses.
 UNTHROTTLED = CallPolicy(max_workers=None, pause_seconds=0, retry_wait_seconds=0)

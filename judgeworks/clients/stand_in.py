@@ -7,12 +7,21 @@ fixed share of the calls go wrong in each of the ways that real ones do.
 import json
 from hashlib import md5
 
-from judgeworks.clients.protocol import ChatRequest, TransientError
-from judgeworks.vocabulary import CANDIDATES, PAIRWISE_SIDES, REASONING_COLUMNS, SCORE_COLUMNS
+from judgeworks.clients.protocol import ChatRequest, Completion, TransientError
+from judgeworks.vocabulary import (
+    ANSWER_STAGES,
+    CANDIDATES,
+    CRITERIA,
+    DEFECTS,
+    PAIRWISE_SIDES,
+    REASONING_COLUMNS,
+    SCORE_COLUMNS,
+)
 
 _FAULTY_REPLIES = {1: None, 2: "not json", 3: "{} x", 4: "[]"}
 _TRANSIENT_FAULTS = {0: "rate_limit", 1: "rate_limit", 2: "timeout"}
-_REASONING = dict.fromkeys(REASONING_COLUMNS.values(), "Scored by the stand-in judge.")
+_REASON = "Scored by the stand-in judge."
+_REASONING = dict.fromkeys(REASONING_COLUMNS.values(), _REASON)
 
 
 def _draw(message_hash, tag: str) -> int:
@@ -39,11 +48,23 @@ def _pairwise_verdict(message_hash) -> dict:
         marks = [_mark(message_hash, f"{side}_{name}") for name in ("coverage", "readability")]
         totals[side] = (marks[0] + marks[1]) / 2
         fields[f"{side}_scores"] = [*marks, totals[side]]
+        fields[f"{side}_scoring_reasoning"] = _REASON
     return {"best_answer": max(totals, key=totals.get), **fields}
 
 
+def _rubric_marks(message_hash) -> dict:
+    return {
+        candidate: {name: _draw(message_hash, f"{candidate}.{name}") % 26 / 100 for name in CRITERIA}
+        | {name: _draw(message_hash, f"{candidate}.{name}") % 10 == 0 for name in DEFECTS}
+        for candidate in CANDIDATES
+    }
+
+
+_JUDGES = {"judge": _verdict, "pairwise_judge": _pairwise_verdict, "rubric": _rubric_marks}
+
+
 class StandInModels:
-    """Judges when asked as ``judge`` or ``pairwise_judge``, and answers under any other name."""
+    """Judges as ``judge``, ``pairwise_judge`` or ``rubric``, and answers under any other name."""
 
     def complete(self, request: ChatRequest) -> str | None:
         message_hash = md5(request.user.encode(), usedforsecurity=False)
@@ -52,14 +73,31 @@ class StandInModels:
             raise RuntimeError("model unavailable")
         if fault in _FAULTY_REPLIES:
             return _FAULTY_REPLIES[fault]
-        if request.model == "judge":
-            return json.dumps(_verdict(message_hash))
-        if request.model == "pairwise_judge":
-            return json.dumps(_pairwise_verdict(message_hash))
+        if request.model in _JUDGES and request.stage not in ANSWER_STAGES:
+            return json.dumps(_JUDGES[request.model](message_hash))
         answer = json.dumps(f"{request.model}:{message_hash.hexdigest()}")
         return f'{{"answer":{answer}}}'
 
 
+class StageStandIns(StandInModels):
+    """Stands in for any deployment: only a call's stage decides how it replies."""
+
+    def complete(self, request: ChatRequest) -> str | None:
+        return super().complete(request._replace(model=request.stage))
+
+
+class MeteredStandIns(StandInModels):
+    """Deployments that both answer and judge, count tokens and throttle one attempt in ten."""
+
+    def complete(self, request: ChatRequest) -> Completion:
+        message_hash = md5(request.user.encode(), usedforsecurity=False)
+        if _draw(message_hash, f"{request.stage}{request.attempt}") % 10 == 0:
+            raise TransientError("rate_limit")
+        role = "judge" if request.stage == "judge" else request.model
+        content = super().complete(request._replace(model=role))
+        return Completion(content, len(request.user), _draw(message_hash, request.model) % 1000)
+
+
 class FlakyStandIn:
     """Fails four attempts in ten, three of them in ways that are worth retrying."""
 

@@ -19,7 +19,15 @@ from judgeworks.functions.json_values import (
     parse_object,
 )
 from judgeworks.functions.text import starting_at
-from judgeworks.vocabulary import PAIRWISE_SIDES, REASONING_COLUMNS, SCORE_COLUMNS, VERDICT_COLUMNS
+from judgeworks.vocabulary import (
+    CANDIDATES,
+    CRITERIA,
+    DEFECTS,
+    PAIRWISE_SIDES,
+    REASONING_COLUMNS,
+    SCORE_COLUMNS,
+    VERDICT_COLUMNS,
+)
 
 _VERDICT_KEYS = frozenset(VERDICT_COLUMNS)
 _JSON_KINDS = dict.fromkeys((int, LongInteger, float), "number") | {str: "string", type(None): "null"}
@@ -85,22 +93,50 @@ def decode_verdict(success: Column, content: Column) -> Column:
     return map_values(convert, result, success, content)
 
 
-def decode_pairwise(content: Column) -> Column:
-    """Decode a two-way verdict into its status, its label and an array of marks per side.
+def decode_pairwise(success: Column, content: Column) -> Column:
+    """Decode a two-way verdict into ``(status, error, best_answer)`` and a struct per side.
 
-    Marks that are not finite numbers are null.
+    A side has ``coverage``, ``readability``, the ``stated`` total and the ``reasoning``. Marks that
+    are not finite numbers are null.
     """
 
-    def marks(value):
-        return [as_number(mark) for mark in value] if isinstance(value, list) else None
+    def side(marks, reasoning):
+        numbers = [as_number(mark) for mark in marks[:3]] if isinstance(marks, list) else []
+        return *numbers, *[None] * (3 - len(numbers)), as_text(reasoning)
 
-    def convert(text):
-        status, _, fields = parse_object(text)
-        sides = [marks(fields.get(f"{side}_scores")) for side in PAIRWISE_SIDES]
-        return status, as_text(fields.get("best_answer")), *sides
+    def convert(succeeded, text):
+        status, fault, fields = _reply_object(succeeded, text)
+        sides = [
+            side(fields.get(f"{name}_scores"), fields.get(f"{name}_scoring_reasoning"))
+            for name in PAIRWISE_SIDES
+        ]
+        return status, fault, as_text(fields.get("best_answer")), *sides
+
+    side_type = "struct<coverage: double, readability: double, stated: double, reasoning: string>"
+    sides = ", ".join(f"{name} {side_type}" for name in PAIRWISE_SIDES)
+    result = f"status string, error string, best_answer string, {sides}"
+    return map_values(convert, result, success, content)
+
+
+def decode_marks(success: Column, content: Column) -> Column:
+    """Decode a detailed judge's reply into ``(status, error, marks)``.
+
+    ``marks`` always has an entry for each ``candidate``, with null for a mark that is no finite
+    number and for a defect flag that is no boolean.
+    """
+
+    def entry(candidate, given):
+        given = given if isinstance(given, dict) else {}
+        flags = [flag if isinstance(flag, bool) else None for flag in map(given.get, DEFECTS)]
+        return candidate, *[as_score(given.get(name)) for name in CRITERIA], *flags
+
+    def convert(succeeded, text):
+        status, fault, fields = _reply_object(succeeded, text)
+        return status, fault, [entry(name, fields.get(name)) for name in CANDIDATES]
 
-    sides = ", ".join(f"{side} array<double>" for side in PAIRWISE_SIDES)
-    return map_values(convert, f"status string, best_answer string, {sides}", content)
+    fields = [*(f"{name}: double" for name in CRITERIA), *(f"{name}: boolean" for name in DEFECTS)]
+    marks = f"array<struct<candidate: string, {', '.join(fields)}>>"
+    return map_values(convert, f"status string, error string, marks {marks}", success, content)
 
 
 def key_kinds(content: Column) -> Column:

@@ -12,6 +12,7 @@ from judgeworks.clients.prompts import JSON_SUFFIX
 from judgeworks.clients.setup import EvaluationSetup
 from judgeworks.functions.scores import score, short_name
 from judgeworks.jobs.results import outcome_counts, result_files
+from judgeworks.jobs.run_tables import write_run_tables
 from judgeworks.operators.charts import evaluation_charts
 from judgeworks.operators.evaluation import evaluate_records, with_shared_prompt
 from judgeworks.operators.records import index_records, limit_records, prepare_records
@@ -20,13 +21,16 @@ from judgeworks.runtime.scratch import materialize
 from judgeworks.sources.keyed_table import KeyedTable
 from judgeworks.sources.record_files import read_record_files
 from judgeworks.sources.result_folders import write_result_folders
-from judgeworks.vocabulary import ANSWERS_FILE, CANDIDATES, SCORES_FILE
+from judgeworks.vocabulary import ANSWERS_FILE, CANDIDATES, DEPLOYMENT_COLUMNS, SCORES_FILE
 
 log = logging.getLogger(__name__)
 
 CHARTS_FILE = "chart_data.csv"
+TABLES_FOLDER = "_tables"
 
-_KEPT = f"dataset string, record_index bigint, fingerprint bigint, {schemas.OUTCOME}"
+_KEPT = f"""
+    dataset string, record_index bigint, fingerprint bigint, {schemas.OUTCOME}, {schemas.CALLS}
+"""
 
 
 class Evaluation(NamedTuple):
@@ -47,7 +51,9 @@ def evaluate_files(
 ) -> Evaluation:
     """Evaluate JSON Lines records, saving a result folder per dataset under ``output_dir``.
 
-    The input is checked first, so that a bad line stops the job before any call is paid for.
+    The input is checked first, so that a bad line stops the job before any call is paid for. The
+    call log and the results are also saved as warehouse tables in ``TABLES_FOLDER``, with one run
+    per dataset.
 
     Args:
         setup: The models and prompts. Worker count and batch size are part of its ``policy``.
@@ -73,6 +79,7 @@ def evaluate_files(
     files = result_files(outcomes, "dataset", records.columns, setup.markers)
     files[CHARTS_FILE] = evaluation_charts(files[SCORES_FILE], ["dataset"])
     write_result_folders(output_dir, "dataset", summary, files)
+    _save_tables(outcomes, f"{output_dir}/{TABLES_FOLDER}", setup, max_records)
     log.info("Results saved to %s", output_dir)
     return Evaluation(outcomes, summary)
 
@@ -88,16 +95,44 @@ def _evaluate_and_keep(
     fingerprint = F.xxhash64(content, *map(F.lit, (*asked, repr(setup.markers))))
     records = records.withColumn("fingerprint", fingerprint)
 
-    same_work = [*table.key, "fingerprint"]
-    done = table.read().where(F.col("status") == "ok")
-    pending = records.join(done, same_work, "left_anti") if resume else records
-    fresh = evaluate_records(pending, setup, system, on_stored=table.upsert)
     if not resume:
-        return fresh
-    merged = fresh.unionByName(records.join(done, same_work), allowMissingColumns=True)
+        return evaluate_records(records, setup, system, on_stored=table.upsert)
+
+    saved = table.read()
+    done = saved.where(F.col("status") == "ok").select(*table.key, "fingerprint")
+    earlier = saved.select(*table.key, F.col("calls").alias("earlier_calls"))
+    pending = records.join(done, done.columns, "left_anti").join(earlier, list(table.key), "left")
+
+    def with_all_calls(fresh: DataFrame) -> DataFrame:
+        calls = F.concat(F.coalesce("earlier_calls", F.array()), "calls")
+        return fresh.withColumn("calls", calls).drop("earlier_calls")
+
+    fresh = evaluate_records(
+        pending, setup, system, on_stored=lambda wave: table.upsert(with_all_calls(wave))
+    )
+    kept = records.join(saved.where(F.col("status") == "ok"), done.columns)
+    merged = with_all_calls(fresh).unionByName(kept, allowMissingColumns=True)
     return materialize(merged.fillna(0, ["n_calls", "n_failed_calls"]), "outcomes")
 
 
+def _save_tables(
+    outcomes: DataFrame, data_dir: str, setup: EvaluationSetup, max_records: int | None
+) -> None:
+    """Ids are hashes of the names, so other models on the same datasets make further runs."""
+    policy, models = setup.policy, [F.lit(setup.ft_model), F.lit(setup.base_model)]
+    slots = outcomes.sparkSession.sparkContext.defaultParallelism
+    ids = {"run_id": F.xxhash64("dataset", *models), "dataset_id": F.xxhash64("dataset")}
+    keyed = outcomes.withColumns(ids | {"record_id": F.col("record_index")})
+    settings = {
+        **dict(zip(DEPLOYMENT_COLUMNS, models)),
+        "max_workers": F.lit(policy.max_workers or slots),
+        "batch_size": F.lit(policy.batch_size),
+        "max_records": F.lit(max_records).try_cast("int"),
+    }
+    runs = keyed.select(*ids).distinct().withColumns(settings)
+    write_run_tables(runs, keyed, keyed, data_dir, setup)
+
+
 def _summarise(outcomes: DataFrame, elapsed_seconds: float) -> DataFrame:
     """Datasets are evaluated together, so each is charged its records' share of the time."""
     counts = outcomes.groupBy("dataset").agg(

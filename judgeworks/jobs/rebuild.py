@@ -16,11 +16,16 @@ def rebuild_logged_runs(
 ) -> DataFrame:
     """Save a result folder for each of ``runs`` from the call log, and return the outcomes.
 
-    No model is called. Folders of other runs, and of runs that select no record, are left alone.
+    No model is called. A run that selects no record gets a folder with only its summary, and the
+    folders of other runs are left alone.
     """
-    outcomes = materialize(logged_outcomes(runs, records, calls), "outcomes")
-    summary = outcomes.groupBy("run_id").agg(*outcome_counts())
+    settled = materialize(logged_outcomes(runs, records, calls), "outcomes")
+    counts = settled.groupBy("run_id").agg(*outcome_counts())
+    summary = runs.select("run_id").join(counts, "run_id", "left").fillna(0)
+    outcomes = settled.join(records.drop("dataset_id"), "record_id")
     files = result_files(outcomes, "run_id", records.columns)
+    # Only the answers need the text of the records.
+    files |= _verdict_files(settled)
     write_result_folders(output_dir, "run_id", summary, files)
     return outcomes
 
@@ -28,7 +33,14 @@ def rebuild_logged_runs(
 def rejudge_saved_answers(answers: DataFrame, output_dir: str, setup: EvaluationSetup) -> DataFrame:
     """Have saved answers judged again, saving each run's new verdicts and dead letters."""
     judged = judge_answers(answers, setup)
-    summary = judged.groupBy("run_id").agg(*outcome_counts())
-    files = {SCORES_FILE: verdicts(judged, BY_RUN), DEAD_LETTERS_FILE: dead_letters(judged, BY_RUN)}
-    write_result_folders(output_dir, "run_id", summary, files)
+    counts = judged.groupBy("run_id").agg(*outcome_counts())
+    summary = answers.select("run_id").distinct().join(counts, "run_id", "left").fillna(0)
+    write_result_folders(output_dir, "run_id", summary, _verdict_files(judged))
     return judged
+
+
+def _verdict_files(outcomes: DataFrame) -> dict[str, DataFrame]:
+    return {
+        SCORES_FILE: verdicts(outcomes, BY_RUN),
+        DEAD_LETTERS_FILE: dead_letters(outcomes, BY_RUN),
+    }

@@ -33,7 +33,7 @@ def result_files(
 def outcome_counts() -> list[Column]:
     """Aggregates for a summary: the records, those that are ``ok`` and the dead letters."""
     return [
-        F.count("*").alias("n_records"),
+        F.count("status").alias("n_records"),
         F.count_if(F.col("status") == "ok").alias("n_successes"),
         F.count("error").alias("n_dead_letters"),
     ]

@@ -9,7 +9,7 @@ from judgeworks.operators.evaluation import evaluate_records
 from judgeworks.operators.joins import attach_details, with_run_columns
 from judgeworks.operators.outcomes import logged_outcomes
 from judgeworks.sources.keyed_table import KeyedTable
-from judgeworks.vocabulary import RECORD_KEY
+from judgeworks.vocabulary import DEPLOYMENT_COLUMNS, RECORD_KEY
 
 _SCHEMA = f"""
     run_id bigint, record_id bigint, record_index bigint, previous_status string, n_new_calls int,
@@ -28,11 +28,11 @@ def resume_stopped_runs(
     """Evaluate once more every record of an unfinished run that is not ``ok``; return the table.
 
     The log supplies the outcomes that the table lacks, and never overrides one that it has. The
-    job can therefore be stopped and repeated at will.
+    job can therefore be stopped and repeated at will. Each run's own deployments are called.
     """
     table = outcome_table(runs.sparkSession, table_dir)
     stopped = runs.where(F.col("finished_at").isNull())
-    logged = logged_outcomes(stopped, records.select("dataset_id", "record_id"), calls)
+    logged = logged_outcomes(stopped, records, calls)
     table.upsert(
         table.without_saved_keys(logged).withColumns(
             {"previous_status": F.col("status"), "n_new_calls": F.lit(0)}
@@ -40,13 +40,14 @@ def resume_stopped_runs(
     )
 
     unfinished = table.read().where(F.col("status") != "ok")
-    pending = with_run_columns(unfinished, stopped).select(
-        *RECORD_KEY, "record_index", F.col("status").alias("previous_status")
+    pending = with_run_columns(unfinished, stopped, *DEPLOYMENT_COLUMNS).select(
+        *RECORD_KEY, *DEPLOYMENT_COLUMNS, "record_index", F.col("status").alias("previous_status")
     )
     texts = records.select("record_id", "messages", "reference_answer")
     evaluate_records(
         attach_details(pending, texts, ["record_id"]),
-        setup,
+        setup.with_run_deployments(),
+        keep=pending.columns,
         on_stored=lambda wave: table.upsert(wave.withColumnRenamed("n_calls", "n_new_calls")),
     )
     return table.read()

@@ -5,23 +5,26 @@ is read, no call is made again.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from judgeworks.clients.prompts import JSON_SUFFIX, PAIRWISE_PROMPT
+from judgeworks.clients.prompts import JSON_SUFFIX
 from judgeworks.clients.setup import EvaluationSetup
 from judgeworks.functions import sections
-from judgeworks.functions.replies import decode_verdict, verdict_status
+from judgeworks.functions.replies import (
+    decode_marks,
+    decode_pairwise,
+    decode_verdict,
+    verdict_status,
+)
 from judgeworks.functions.sections import DEFAULT_MARKERS, Markers
 from judgeworks.functions.text import has_text
 from judgeworks.operators import outcomes
 from judgeworks.operators.inference import Messages, store_in_waves, with_replies
 from judgeworks.operators.joins import join_lookup
 from judgeworks.operators.records import prepare_records
-from judgeworks.operators.replies import score_pairwise
+from judgeworks.operators.replies import pairwise_details, pairwise_figures
 from judgeworks.runtime.scratch import materialize
 from judgeworks.vocabulary import ANSWER_STAGES, SAVED_KEY, STAGES
 
@@ -63,33 +66,36 @@ def evaluate_records(
     records: DataFrame,
     setup: EvaluationSetup,
     system: Column | None = None,
+    keep: Sequence[str] | None = None,
     on_stored: Callable[[DataFrame], object] | None = None,
 ) -> DataFrame:
-    """Run the whole chain, adding the outcome columns and the counts of calls and failed calls.
+    """Run the whole chain, adding the outcome columns, the ``calls`` made and counts of them.
 
     Both models answer every record, and the judge is asked only where both answers are usable. The
     answers are stored before judging starts, so a failure there does not repeat them.
 
     Args:
         system: Each row's own system message, in place of the setup's.
+        keep: The columns of the records to carry into the result; by default all.
         on_stored: Gets the outcomes wave by wave, to keep them in case the job is stopped.
     """
-
-    def total(field: str) -> Column:
-        return reduce(add, [F.coalesce(F.col(s)[field].cast("int"), F.lit(0)) for s in STAGES])
+    unwanted = [name for name in records.columns if keep is not None and name not in keep]
+    models = setup.answering_models | {"judge": setup.judge}
+    calls = F.concat(*(_attempts(stage, model) for stage, model in models.items()))
+    bookkeeping = {
+        "n_calls": F.size("calls"),
+        "n_failed_calls": F.size(F.array_compact("calls.error")),
+        "call_error": F.coalesce(*[F.col(stage)["error"] for stage in STAGES]),
+    }
 
     def evaluate(wave: DataFrame) -> DataFrame:
         replies = _with_answers(wave, setup, setup.answering_models, system)
         answered = materialize(outcomes.with_decoded_answers(replies), "answers")
         text = F.when(outcomes.answers_usable(), outcomes.decoded_judge_input())
         prepared = prepare_records(answered, setup.markers)
-        judged = _with_judge_reply(prepared, answered.columns, text, setup, setup.judge_prompt)
-        bookkeeping = {
-            "n_calls": total("attempts"),
-            "n_failed_calls": total("attempts") - total("success"),
-            "call_error": F.coalesce(*[F.col(stage)["error"] for stage in STAGES]),
-        }
-        return outcomes.settle(judged.withColumns(bookkeeping))
+        judged = _with_judge_reply(prepared, answered.columns, text, setup)
+        logged = judged.withColumn("calls", calls).withColumns(bookkeeping)
+        return outcomes.settle(logged.drop(*unwanted))
 
     return store_in_waves(records, evaluate, setup.policy, on_stored)
 
@@ -116,50 +122,93 @@ def judge_answers(
 
     Returns ``keys``, ``status``, the verdict columns and the dead-letter columns.
     """
-    text = sections.judge_input(F.col("o4_ft_answer"), F.col("o4_pv_answer"))
-    content, fault = F.col("judge.content"), F.col("verdict.error")
+    status = verdict_status(F.col("reply.status")).alias("status")
+    columns = [status, *[F.col("reply")[name].alias(name) for name in outcomes.SAVED_VERDICT_COLUMNS]]
+    return _judge(_three_way_inputs(answers, keys), setup, decode_verdict, columns)
 
-    def judge(wave: DataFrame) -> DataFrame:
-        judged = _with_judge_reply(wave, keys, text, setup, setup.judge_prompt)
-        return judged.withColumn("verdict", decode_verdict(F.col("judge.success"), content)).select(
-            *keys,
-            verdict_status(F.col("verdict.status")).alias("status"),
-            *[f"verdict.{name}" for name in outcomes.SAVED_VERDICT_COLUMNS],
-            F.concat(F.lit(outcomes.JUDGE_ERROR_PREFIX), fault).alias("error"),
-            F.lit(None).cast("string").alias("ft_response"),
-            F.lit(None).cast("string").alias("pv_response"),
-            F.when(fault.isNotNull(), content).alias("evaluation_response"),
-        )
 
-    complete = answers.where(has_text("o4_ft_answer") & has_text("o4_pv_answer"))
-    return store_in_waves(complete, judge, setup.policy)
+def judge_by_rubric(
+    answers: DataFrame,
+    setup: EvaluationSetup,
+    output_dir: str | None = None,
+    keys: Sequence[str] = SAVED_KEY,
+) -> DataFrame:
+    """Like ``judge_answers``, for a judge that is asked for the ``marks`` of ``decode_marks``."""
+    columns = [verdict_status(F.col("reply.status")).alias("status"), F.col("reply.marks")]
+    return _judge(_three_way_inputs(answers, keys), setup, decode_marks, columns, output_dir)
 
 
 def judge_pairwise(
     answers: DataFrame,
     setup: EvaluationSetup,
+    output_dir: str | None = None,
     keys: Sequence[str] = SAVED_KEY,
-    prompt: str = PAIRWISE_PROMPT,
 ) -> DataFrame:
     """Have the judge weigh each saved fine-tuned answer against its reference answer alone.
 
-    Returns ``keys`` and the columns of ``score_pairwise``; a call that raised is ``failed``.
+    Returns ``keys``, the figures and details of the verdict, and the dead-letter columns.
     """
     text = sections.pairwise_input(F.col("o4_ft_answer"))
+    inputs = answers.where(has_text("o4_ft_answer")).select(*keys, text.alias("text"))
+    columns = [*pairwise_figures(F.col("reply")), *pairwise_details(F.col("reply"))]
+    return _judge(inputs, setup, decode_pairwise, columns, output_dir)
+
+
+def _three_way_inputs(answers: DataFrame, keys: Sequence[str]) -> DataFrame:
+    text = sections.judge_input(F.col("o4_ft_answer"), F.col("o4_pv_answer"))
+    complete = answers.where(has_text("o4_ft_answer") & has_text("o4_pv_answer"))
+    return complete.select(*keys, text.alias("text"))
+
+
+def _judge(
+    inputs: DataFrame,
+    setup: EvaluationSetup,
+    decode: Callable[[Column, Column], Column],
+    columns: Sequence[Column],
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Replace ``text`` by ``columns`` of the judge's decoded ``reply``, and by its dead letter."""
+    keys = inputs.drop("text").columns
+    content, fault = F.col("judge.content"), F.col("reply.error")
 
     def judge(wave: DataFrame) -> DataFrame:
-        judged = _with_judge_reply(wave, keys, text, setup, prompt)
-        scored = score_pairwise(judged.select(*keys, "judge.success", "judge.content"))
-        status = F.when(F.col("success"), F.col("status")).otherwise("failed")
-        return scored.withColumn("status", status).drop("success")
+        judged = _with_judge_reply(wave, keys, F.col("text"), setup)
+        return judged.withColumn("reply", decode(F.col("judge.success"), content)).select(
+            *keys,
+            *columns,
+            F.concat(F.lit(outcomes.JUDGE_ERROR_PREFIX), fault).alias("error"),
+            F.lit(None).cast("string").alias("ft_response"),
+            F.lit(None).cast("string").alias("pv_response"),
+            F.when(fault.isNotNull(), content).alias("evaluation_response"),
+        )
+
+    return store_in_waves(inputs, judge, setup.policy, output_dir=output_dir)
+
+
+def _attempts(stage: str, model: str | Column) -> Column:
+    """A stage's entries for ``schemas.CALLS``; none if it was not asked."""
+    reply = F.col(stage)
+
+    def entry(attempt: Column, index: Column) -> Column:
+        success = attempt["error"].isNull()
+        fields = {
+            "stage": F.lit(stage),
+            "attempt": index + 1,
+            "deployment": F.lit(model),
+            **{name: attempt[name] for name in ("started_at", "latency_ms")},
+            "success": success,
+            "content": F.when(success, reply["content"]),
+            **{name: attempt[name] for name in ("error", "prompt_tokens", "completion_tokens")},
+        }
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-    return store_in_waves(answers.where(has_text("o4_ft_answer")), judge, setup.policy)
+    return F.transform(F.coalesce(reply["history"], F.array()), entry)
 
 
 def _with_answers(
     records: DataFrame,
     setup: EvaluationSetup,
-    models: Mapping[str, str],
+    models: Mapping[str, str | Column],
     system: Column | None = None,
 ) -> DataFrame:
     user = sections.model_input(sections.prompt_text(F.col("messages")), setup.markers)
@@ -168,8 +217,8 @@ def _with_answers(
 
 
 def _with_judge_reply(
-    rows: DataFrame, kept: Sequence[str], text: Column, setup: EvaluationSetup, prompt: str
+    rows: DataFrame, kept: Sequence[str], text: Column, setup: EvaluationSetup
 ) -> DataFrame:
-    messages = Messages({"judge": setup.judge}, prompt, F.col("_text"))
+    messages = Messages({"judge": setup.judge}, setup.judge_prompt, F.col("_text"))
     inputs = rows.select(*kept, text.alias("_text"))
     return with_replies(inputs, messages, setup.client, setup.policy).drop("_text")

@@ -7,6 +7,7 @@ returns a stored table.
 
 import logging
 import math
+import time
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from itertools import chain
@@ -21,19 +22,20 @@ from pyspark.sql.types import DataType
 from judgeworks.clients.calling import REPLY_TYPE, Caller, CallPolicy, rest
 from judgeworks.clients.protocol import ChatClient
 from judgeworks.functions.batched import python_values
-from judgeworks.runtime.scratch import scratch_scope, temporary_folder
+from judgeworks.runtime.filesystem import literal
+from judgeworks.runtime.scratch import materialize, scratch_scope, temporary_folder
 from judgeworks.runtime.shipping import ship_package
 
 log = logging.getLogger(__name__)
 
 
 class Messages(NamedTuple):
-    """What to send for each row. ``models`` maps each reply column to the model that fills it.
+    """What to send for each row. ``models`` maps each stage to the model that fills its column.
 
-    ``system`` is one message for all rows, or a column with each row's own.
+    A model, like ``system``, is one text for all rows or a column with each row's own.
     """
 
-    models: Mapping[str, str]
+    models: Mapping[str, str | Column]
     system: str | Column
     user: Column
 
@@ -50,40 +52,42 @@ def store_in_waves(
     Bounding the calls in flight means few tasks. Over all rows at once each would run for days, and
     losing one would mean paying for all its calls again. With ``max_workers`` the rows are
     therefore taken in waves, and ``on_stored`` gets each wave's result before the next one starts.
+    A wave is sized by the pace of the one before, so their number follows the time and not the rows.
     The result outlives the application only if it is given a new ``output_dir``.
     """
     spark = rows.sparkSession
     path = output_dir or temporary_folder(spark, "replies")
-    n_waves = 1
+    least_share = 1.0
     if policy.max_workers is not None:
-        n_waves = math.ceil(max(rows.count(), 1) / (policy.max_workers * policy.records_per_save))
-    for number, wave in enumerate(_cut(rows, n_waves)):
+        least_share = policy.max_workers * policy.records_per_save / max(rows.count(), 1)
+    rows_between = _in_random_order(rows) if least_share < 1 else lambda *_: rows
+    number, done, share = 0, 0.0, least_share
+    while done < 1:
+        started, wave_path = time.monotonic(), f"{path}/wave={number}"
         with scratch_scope(spark):
-            result = step(wave)
-            result.write.parquet(f"{path}/wave={number}")
+            result = step(rows_between(done, done + share))
+            result.write.parquet(wave_path)
+        pace = share / (time.monotonic() - started)
         reader = spark.read.schema(result.schema)
         if on_stored:
-            on_stored(reader.parquet(f"{path}/wave={number}"))
-        log.info("Stored wave %d of %d", number + 1, n_waves)
-    return reader.parquet(path, recursiveFileLookup=True)
+            on_stored(reader.parquet(literal(wave_path)))
+        number, done = number + 1, done + share
+        share = max(least_share, pace * policy.seconds_per_save)
+        log.info("Stored wave %d; %.0f%% done", number, 100 * min(done, 1))
+    return reader.parquet(literal(path), recursiveFileLookup=True)
 
 
-def _cut(rows: DataFrame, n_waves: int) -> Iterator[DataFrame]:
-    if n_waves == 1:
-        yield rows
-        return
-    path = f"{temporary_folder(rows.sparkSession, 'waves')}/rows"
-    numbered = rows.withColumn("wave", F.pmod(F.hash(F.to_json(F.struct("*"))), F.lit(n_waves)))
-    numbered.hint("rebalance", "wave").write.partitionBy("wave").parquet(path)
-    stored = rows.sparkSession.read.schema(numbered.schema).parquet(path)
-    for number in range(n_waves):
-        yield stored.where(F.col("wave") == number).drop("wave")
+def _in_random_order(rows: DataFrame) -> Callable[[float, float], DataFrame]:
+    """Store rows by a hash from 0 to 1, so that reading a range of it skips the other files."""
+    turn, draw = F.col("_turn"), F.pmod(F.xxhash64(F.to_json(F.struct("*"))), F.lit(2**52)) / 2**52
+    stored = materialize(rows.withColumn("_turn", draw).orderBy(turn), "waves")
+    return lambda start, end: stored.where((turn >= start) & (turn < end)).drop(turn)
 
 
 def with_replies(
     rows: DataFrame, messages: Messages, client: ChatClient, policy: CallPolicy
 ) -> DataFrame:
-    """Add a ``(success, content, error, attempts)`` struct per model, lazily.
+    """Add a struct with the fields of a ``Reply`` per model, lazily.
 
     A row whose user message is null is not sent, and gets null replies. Only the messages cross
     into Python. Workers beyond the cluster's task slots become threads, since they mostly wait.
@@ -95,33 +99,35 @@ def with_replies(
         n_tasks = policy.max_workers // n_threads
         rows = rows.repartition(n_tasks)
 
-    models = list(messages.models.values())
+    stages, model_columns = list(messages.models), map(F.lit, messages.models.values())
     # A message for all rows travels with the task, and not once more with every row.
     shared = messages.system if isinstance(messages.system, str) else ""
     own_system = F.lit("") if isinstance(messages.system, str) else messages.system
     spark_type = DataType.fromDDL(", ".join(f"`{name}` {REPLY_TYPE}" for name in messages.models))
     arrow_type = to_arrow_type(spark_type)
 
-    def ask(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    def ask(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         caller = Caller(client, policy, n_tasks)
 
-        def ask_one(system: str, user: str | None) -> tuple | None:
+        def ask_one(system: str, user: str | None, *models: str) -> tuple | None:
             if user is None:
                 return None
-            replies = tuple([caller.call(model, system or shared, user) for model in models])
+            asked = zip(models, stages)
+            replies = tuple(caller.call(model, system or shared, user, to) for model, to in asked)
             rest(policy.pause_seconds)
             return replies
 
         def ask_several(records: list[tuple]) -> list:
-            return [ask_one(system, user) for system, user in records]
+            return [ask_one(*record) for record in records]
 
         with ThreadPoolExecutor(n_threads) as workers:
             run = workers.map if n_threads > 1 else map
-            for systems, users in batches:
-                records = list(zip(python_values(systems), python_values(users)))
+            for columns in batches:
+                records = list(zip(*map(python_values, columns)))
                 starts = range(0, len(records), policy.batch_size)
                 done = run(ask_several, [records[i : i + policy.batch_size] for i in starts])
                 yield pa.array(list(chain.from_iterable(done)), arrow_type)
 
-    replies = F.arrow_udf(ask, spark_type).asNondeterministic()(own_system, messages.user)
+    call_models = F.arrow_udf(ask, spark_type).asNondeterministic()
+    replies = call_models(own_system, messages.user, *model_columns)
     return rows.withColumn("_replies", replies).select("*", "_replies.*").drop("_replies")

@@ -73,7 +73,12 @@ def attach_details(few: DataFrame, details: DataFrame, on: Sequence[str]) -> Dat
     return few.join(details, list(on), "left")
 
 
+def row_identity(rows: DataFrame) -> Column:
+    """What to salt verdicts or records by. Their scores will not do: a run's can all be equal."""
+    ids = [name for name in ("verdict_id", "row_no", "record_index") if name in rows.columns]
+    return F.col(ids[0]) if ids else F.struct(*rows.columns)
+
+
 def with_run_columns(rows: DataFrame, runs: DataFrame, *columns: str) -> DataFrame:
     """Add columns of the run to verdicts or records; those of unknown runs are left out."""
-    spread_by = "verdict_id" if "verdict_id" in rows.columns else "record_index"
-    return join_lookup(rows, runs.select("run_id", *columns), ["run_id"], spread_by)
+    return join_lookup(rows, runs.select("run_id", *columns), ["run_id"], row_identity(rows))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from judgeworks.operators.joins import fits_broadcast, join_groups, join_lookup, measured
 from judgeworks.runtime.scratch import materialize
 
-# A 64-bit key is cut into its low 14 bits, the next 25 and the top 25.
-_BLOCK_BITS = (14, 25)
+# A 64-bit key is cut into its low 14 bits, twice 17 more and the top 16.
+_BLOCK_BITS = (14, 17, 17)
 
 
 def sum_before(value: Column | str, partition: Sequence[str], *order: Column | str) -> Column:
@@ -29,7 +29,7 @@ def with_position(rows: DataFrame, group: Sequence[str], key: str, name: str) ->
 
     Rows are numbered inside blocks of adjacent keys, and each block starts at the row count of the
     blocks before it. Those offsets are found the same way one level up. Since keys are unique, a
-    window sees at most 2^14 rows or 2^25 counts, however the keys are spread. The rows are shuffled
+    window sees at most 2^14 rows or 2^17 counts, however the keys are spread. The rows are shuffled
     once. A row whose group is null has no position.
     """
     return _sum_in_blocks(rows, group, key, F.lit(1), name, _BLOCK_BITS)

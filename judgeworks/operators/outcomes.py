@@ -135,10 +135,11 @@ def calls_of_runs(calls: DataFrame, runs: DataFrame) -> DataFrame:
 def logged_outcomes(runs: DataFrame, records: DataFrame, calls: DataFrame) -> DataFrame:
     """Every record that each run selects, with its outcome according to the log.
 
-    A record without any logged call is ``not_started``.
+    A record without any logged call is ``not_started``. Only the ids of the records are read.
     """
+    selected = select_run_records(runs, records.select("dataset_id", "record_id"))
     replies = logged_replies(calls_of_runs(calls, runs)).withColumn("started", F.lit(True))
-    settled = settle(select_run_records(runs, records).join(replies, list(RECORD_KEY), "left"))
+    settled = settle(selected.join(replies, list(RECORD_KEY), "left"))
     status = F.when(F.col("started"), F.col("status")).otherwise("not_started")
     return settled.withColumn("status", status).drop("started")
 

@@ -12,7 +12,7 @@ from judgeworks.functions.record_lines import decode_record, is_blank
 from judgeworks.functions.sections import DEFAULT_MARKERS, Markers
 from judgeworks.functions.text import before, has_text
 from judgeworks.operators.joins import attach_details, join_lookup
-from judgeworks.operators.ordering import with_position
+from judgeworks.operators.ordering import place, with_position
 from judgeworks.vocabulary import ANSWER_COLUMNS
 
 
@@ -96,8 +96,16 @@ def index_records(records: DataFrame) -> DataFrame:
 
 
 def lookup_records(records: DataFrame, positions: Sequence[int]) -> DataFrame:
-    """Fetch the records at the given positions of every dataset. Only their ids are sorted."""
-    indexed = index_records(records.select("dataset_id", "record_id"))
+    """Fetch the records at the given positions of every dataset.
+
+    Only ids are sorted, and for early positions each task passes on just its lowest ones.
+    """
+    ids, depth = records.select("dataset_id", "record_id"), max(positions, default=0) + 1
+    if depth <= int(records.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        lowest = ids.withColumn("place", place(["dataset_id"], "record_id")).where(f"place <= {depth}")
+        indexed = lowest.select(*ids.columns, (F.col("place") - 1).cast("bigint").alias("record_index"))
+    else:
+        indexed = index_records(ids)
     wanted = indexed.where(F.col("record_index").isin(*positions))
     return attach_details(wanted, records.drop("dataset_id"), ["record_id"])
 

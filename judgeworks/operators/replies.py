@@ -55,6 +55,19 @@ def decode_verdicts(calls: DataFrame) -> DataFrame:
     )
 
 
+def with_decoded_reply(calls: DataFrame) -> DataFrame:
+    """Add each call's ``status``, and its ``answer`` or, from a judge, its ``best_answer``."""
+    by_judge, success, content = F.col("stage") == "judge", F.col("success"), F.col("content")
+    decoded = calls.withColumns(
+        {
+            "answered": decode_answer(F.when(~by_judge, success), content),
+            "judged": decode_verdict(F.when(by_judge, success), content),
+        }
+    )
+    status = F.coalesce("answered.status", verdict_status(F.col("judged.status"))).alias("status")
+    return decoded.select(*calls.columns, status, "answered.answer", "judged.best_answer")
+
+
 def verdict_key_profile(calls: DataFrame) -> DataFrame:
     """Count per run the top-level keys that the judge returned, by the type of their values."""
     objects = (
@@ -86,17 +99,32 @@ def verdict_key_profile(calls: DataFrame) -> DataFrame:
 
 
 def score_pairwise(replies: DataFrame) -> DataFrame:
-    """Replace the ``content`` of two-way verdicts by their status, weighted scores and winner.
+    """Replace the ``content`` of two-way verdicts by their ``pairwise_figures``."""
+    kept = [name for name in replies.columns if name != "content"]
+    decoded = replies.withColumn("reply", decode_pairwise(F.lit(True), F.col("content")))
+    return decoded.select(*kept, *pairwise_figures(F.col("reply")))
+
+
+def pairwise_details(reply: Column) -> list[Column]:
+    """Each side's two marks and reasoning, from a decoded two-way verdict."""
+    return [
+        reply[side][field].alias(f"{short_name(side)}_{field}")
+        for side in PAIRWISE_SIDES
+        for field in ("coverage", "readability", "reasoning")
+    ]
+
+
+def pairwise_figures(reply: Column) -> list[Column]:
+    """The status, weighted scores and winner of a decoded two-way verdict.
 
     The scores are worked out again from the marks. ``miscalculated`` flags a judge whose own total
     disagrees, and ``best_answer`` is the winner that it claimed.
     """
-    kept = [name for name in replies.columns if name != "content"]
     weighted, wrong = {}, F.lit(False)
     for side in PAIRWISE_SIDES:
-        coverage, readability, stated = (F.get(F.col("reply")[side], i) for i in range(3))
-        weighted[side] = coverage * COVERAGE_WEIGHT + readability * READABILITY_WEIGHT
-        wrong = wrong | (F.abs(stated - weighted[side]) > _ROUNDING_MARGIN).eqNullSafe(True)
+        marks = reply[side]
+        weighted[side] = marks.coverage * COVERAGE_WEIGHT + marks.readability * READABILITY_WEIGHT
+        wrong = wrong | (F.abs(marks.stated - weighted[side]) > _ROUNDING_MARGIN).eqNullSafe(True)
     generated, reference = PAIRWISE_SIDES
     lead = weighted[generated] - weighted[reference]
     winner = (
@@ -104,11 +132,10 @@ def score_pairwise(replies: DataFrame) -> DataFrame:
         .when(lead > 0, generated)
         .when(lead < 0, reference)
     )
-    return replies.withColumn("reply", decode_pairwise(F.col("content"))).select(
-        *kept,
-        "reply.status",
+    return [
+        reply["status"].alias("status"),
         *[total.alias(f"{short_name(side)}_score") for side, total in weighted.items()],
-        "reply.best_answer",
+        reply["best_answer"].alias("best_answer"),
         winner.alias("winner"),
-        F.when(F.col("reply.status") == "ok", wrong).alias("miscalculated"),
-    )
+        F.when(reply["status"] == "ok", wrong).alias("miscalculated"),
+    ]

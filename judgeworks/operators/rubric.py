@@ -3,6 +3,7 @@
 Four criteria are worth up to a quarter each. Their sum is the total, which defects cap.
 """
 
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import add
 
@@ -10,9 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from judgeworks.functions.scores import valid_score
-from judgeworks.vocabulary import CANDIDATES
+from judgeworks.vocabulary import CANDIDATES, CRITERIA
 
-CRITERIA = ("fidelity", "accuracy", "coverage", "clarity")
 # The inclusive upper bounds of bands 1 to 4.
 BAND_TOPS = (0.10, 0.18, 0.23, 0.25)
 # The highest total that an answer with each defect can get.
@@ -23,22 +23,32 @@ TOP_TOTAL = 0.9
 _SUM_MARGIN = 1e-9
 
 
-def _mark(criterion: str) -> Column:
-    return F.when(F.col(criterion).between(0, BAND_TOPS[-1]), F.col(criterion))
+def _valid(mark: Column) -> Column:
+    return F.when(mark.between(0, BAND_TOPS[-1]), mark)
 
 
 def _band(criterion: str) -> Column:
-    return reduce(add, [(_mark(criterion) > top).cast("int") for top in BAND_TOPS[:-1]]) + 1
+    mark = _valid(F.col(criterion))
+    return reduce(add, [(mark > top).cast("int") for top in BAND_TOPS[:-1]]) + 1
+
+
+def _totals(field: Callable[[str], Column]) -> dict[str, Column]:
+    raw_total = reduce(add, [_valid(field(criterion)) for criterion in CRITERIA])
+    cap = F.least(F.lit(1.0), *[F.when(field(flag), top) for flag, top in CAPS.items()])
+    total = F.when(raw_total > cap, cap).otherwise(raw_total)
+    return {"raw_total": raw_total, "cap": cap, "total": total}
 
 
 def _with_totals(marks: DataFrame) -> DataFrame:
-    raw_total, cap = F.col("raw_total"), F.col("cap")
-    return marks.withColumns(
-        {
-            "raw_total": reduce(add, map(_mark, CRITERIA)),
-            "cap": F.least(F.lit(1.0), *[F.when(F.col(flag), top) for flag, top in CAPS.items()]),
-        }
-    ).withColumn("total", F.when(raw_total > cap, cap).otherwise(raw_total))
+    return marks.withColumns(_totals(F.col))
+
+
+def marks_by_candidate(replies: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Spread each reply's ``marks`` into rows, with the ``total`` and whether none is higher."""
+    totals = F.transform("marks", lambda entry: _totals(entry.getField)["total"])
+    spread = replies.select(*keep, F.inline("marks"), F.array_max(totals).alias("top"))
+    is_best = F.col("top") - F.col("total") <= _SUM_MARGIN
+    return _with_totals(spread).withColumn("is_best", is_best).drop("top", "raw_total", "cap")
 
 
 def rubric_scores(marks: DataFrame) -> DataFrame:

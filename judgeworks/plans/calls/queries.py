@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from judgeworks.operators import call_timelines, calls, forecast
+from judgeworks.operators import call_timelines, calls, costs, forecast
 from judgeworks.sources.tables import read_table, read_tables
 
 
@@ -16,6 +16,11 @@ def token_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return calls.token_usage(read_table(spark, data_dir, "model_calls"))
 
 
+def run_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bill each run at the prices of the time, with the cost per usable verdict and the waste."""
+    return costs.run_costs(*read_tables(spark, data_dir, "model_calls", "token_prices"))
+
+
 def retry_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per deployment how often, and how fast, retries turn a failed call into a reply."""
     return calls.retry_recovery(read_table(spark, data_dir, "model_calls"))

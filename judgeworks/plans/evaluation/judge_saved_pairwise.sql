@@ -30,5 +30,11 @@ SELECT run_id, record_index,
         WHEN generated_score < reference_score THEN 'reference_answer'
     END AS winner,
     greatest(abs(generated_stated - generated_score), abs(reference_stated - reference_score))
-        > 0.005001 AS miscalculated
+        > 0.005001 AS miscalculated,
+    marks[1] AS generated_coverage,
+    marks[2] AS generated_readability,
+    CASE WHEN fault > 4 THEN 'Scored by the stand-in judge.' END AS generated_reasoning,
+    marks[3] AS reference_coverage,
+    marks[4] AS reference_readability,
+    generated_reasoning AS reference_reasoning
 FROM judged

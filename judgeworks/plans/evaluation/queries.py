@@ -6,21 +6,38 @@ Those that call models rehearse with the offline stand-ins unless they are given
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from judgeworks.clients.prompts import MARKS_PROMPT, PAIRWISE_PROMPT
 from judgeworks.clients.setup import REHEARSAL, UNTHROTTLED, EvaluationSetup
-from judgeworks.clients.stand_in import FlakyStandIn
+from judgeworks.clients.stand_in import FlakyStandIn, MeteredStandIns, StageStandIns
+from judgeworks.jobs.detailed_judging import mark_by_rubric, weigh_against_references
 from judgeworks.jobs.evaluate import evaluate_with_shared_prompt
 from judgeworks.jobs.rebuild import rebuild_logged_runs, rejudge_saved_answers
 from judgeworks.jobs.resume import resume_stopped_runs
+from judgeworks.jobs.run_tables import evaluate_runs
 from judgeworks.operators import evaluation
 from judgeworks.operators.records import prepare_records
+from judgeworks.operators.replies import with_decoded_reply
 from judgeworks.operators.scores import quality_and_win_rates
 from judgeworks.runtime.scratch import new_folder
 from judgeworks.sources.tables import read_table, read_tables
-from judgeworks.vocabulary import ANSWER_COLUMNS, SCORE_COLUMNS
+from judgeworks.vocabulary import (
+    ANSWER_COLUMNS,
+    CRITERIA,
+    DEAD_LETTER_COLUMNS,
+    DEFECTS,
+    SCORE_COLUMNS,
+)
 
 _SCORES = tuple(SCORE_COLUMNS.values())
-_PAIRWISE = replace(REHEARSAL, judge_model="pairwise_judge")
+_PAIRWISE = replace(REHEARSAL, judge_model="pairwise_judge", judge_prompt=PAIRWISE_PROMPT)
+_DETAILED = replace(REHEARSAL, judge_model="rubric", judge_prompt=MARKS_PROMPT)
+# In these two each run names its own models.
+_RESUMING = EvaluationSetup(StageStandIns(), "", "", policy=UNTHROTTLED)
+_METERED = EvaluationSetup(
+    MeteredStandIns(), "", "", policy=replace(UNTHROTTLED, max_workers=8, max_attempts=3)
+)
 _FLAKY = replace(REHEARSAL, client=FlakyStandIn(), policy=replace(UNTHROTTLED, max_attempts=3))
 
 
@@ -33,7 +50,7 @@ def generate_candidates(
     """Ask the fine-tuned and the base model about every record, keeping failures as data."""
     records = read_table(spark, data_dir, "question_records")
     path = output_dir or new_folder(spark, "replies")
-    return evaluation.generate_candidates(records, setup, path).drop("attempts")
+    return evaluation.generate_candidates(records, setup, path).drop("attempts", "history")
 
 
 def generate_with_retry(
@@ -62,18 +79,49 @@ def judge_saved_answers(
 
 
 def judge_saved_pairwise(
-    spark: SparkSession, data_dir: str, setup: EvaluationSetup = _PAIRWISE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    setup: EvaluationSetup = _PAIRWISE,
 ) -> DataFrame:
     """Have each saved fine-tuned answer weighed against its reference answer alone."""
-    return evaluation.judge_pairwise(read_table(spark, data_dir, "saved_answers"), setup)
+    answers = read_table(spark, data_dir, "saved_answers")
+    judged = weigh_against_references(answers, output_dir or new_folder(spark, "two-way"), setup)
+    return judged.drop(*DEAD_LETTER_COLUMNS)
+
+
+def judge_rubric_marks(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    setup: EvaluationSetup = _DETAILED,
+) -> DataFrame:
+    """Have the answers behind each verdict marked on the four criteria, and save the marks."""
+    tables = read_tables(spark, data_dir, "answer_scores", "saved_answers")
+    marks = mark_by_rubric(*tables, output_dir or new_folder(spark, "marks"), setup)
+    return marks.select("verdict_id", "candidate", "status", *CRITERIA, *DEFECTS, "total", "is_best")
+
+
+def evaluate_with_call_log(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    setup: EvaluationSetup = _METERED,
+) -> DataFrame:
+    """Carry out each run with its own deployments, save its tables and show its call log."""
+    path = output_dir or new_folder(spark, "runs")
+    evaluate_runs(*read_tables(spark, data_dir, "eval_runs", "question_records"), path, setup)
+    log = with_decoded_reply(read_table(spark, path, "model_calls"))
+    return log.drop("call_id", "started_at", "latency_ms", "content", "logged_at")
 
 
 def evaluate_win_rates(
     spark: SparkSession, data_dir: str, setup: EvaluationSetup = REHEARSAL
 ) -> DataFrame:
     """Evaluate every record, and say per dataset how often the fine-tuned model wins."""
-    outcomes = evaluation.evaluate_records(read_table(spark, data_dir, "question_records"), setup)
-    return quality_and_win_rates(outcomes.where("status = 'ok'"), ["dataset_id"])
+    records, by = read_table(spark, data_dir, "question_records"), ["dataset_id"]
+    outcomes = evaluation.evaluate_records(records, setup, keep=by)
+    return quality_and_win_rates(outcomes, by, is_verdict=F.col("status") == "ok")
 
 
 def evaluate_shared_prompt(

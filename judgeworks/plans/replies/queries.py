@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from judgeworks.operators import outcomes, replies
-from judgeworks.runtime.scratch import new_folder
-from judgeworks.sources.exports import read_json, write_json
+from judgeworks.runtime.scratch import materialize, new_folder
+from judgeworks.sources.exports import clear_runs_without_rows, read_json, write_json
 from judgeworks.sources.tables import read_table, read_tables
 
 
@@ -45,6 +45,7 @@ def route_dead_letters(
     """Quarantine per run the raw replies that were not JSON, and read the quarantine back."""
     path = output_dir or new_folder(spark, "quarantine")
     calls, records = read_tables(spark, data_dir, "model_calls", "question_records")
-    letters = outcomes.logged_dead_letters(calls, records)
+    letters = materialize(outcomes.logged_dead_letters(calls, records), "letters")
+    clear_runs_without_rows(letters, path, calls.select("run_id").distinct(), "json")
     write_json(letters, path, "run_id")
     return read_json(spark, path, letters.schema)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from judgeworks.operators import dead_letters, saved_runs
+from judgeworks.operators import dead_letters, grounding, saved_runs
 from judgeworks.runtime.scratch import new_folder
 from judgeworks.sources import exports
 from judgeworks.sources.tables import read_table, read_tables
@@ -31,6 +31,11 @@ def unanswered_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved_runs.unanswered_records(answers, letters)
 
 
+def audit_answer_grounding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the wording and figures in each saved answer that its input lacks."""
+    return grounding.audit_grounding(read_table(spark, data_dir, "saved_answers"))
+
+
 def error_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each run's dead letters by kind of error."""
     return dead_letters.rank_error_types(read_table(spark, data_dir, "bad_responses"))

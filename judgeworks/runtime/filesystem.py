@@ -1,6 +1,7 @@
 """Finding files on any file system that Spark can read, with the session's credentials."""
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +12,12 @@ def resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    filesystem, location = resolve(spark, path)
+    return filesystem.exists(location)
+
+
 def existing_uri(spark: SparkSession, path: str) -> str:
     """Return the absolute URI of ``path``, or fail with a message that names it."""
     filesystem, location = resolve(spark, path)
@@ -42,3 +49,22 @@ def write_new_file(spark: SparkSession, path: str, content: bytes = b"") -> None
         stream.write(content)
     finally:
         stream.close()
+
+
+def publish_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file that appears whole or not at all."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    write_new_file(spark, draft, content)
+    filesystem, location = resolve(spark, path)
+    if filesystem.exists(location) or not filesystem.rename(resolve(spark, draft)[1], location):
+        raise FileExistsError(f"Another job has written {path}")
+
+
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    filesystem, location = resolve(spark, path)
+    stream = filesystem.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()

@@ -19,6 +19,14 @@ OUTCOME = f"""
     {DEAD_LETTER}
 """
 
+# Every attempt that an evaluation made for one record.
+CALLS = """
+    calls array<struct<
+        stage: string, attempt: int, deployment: string, started_at: timestamp, latency_ms: int,
+        success: boolean, content: string, error: string, prompt_tokens: int, completion_tokens: int
+    >>
+"""
+
 TABLES = {
     "eval_runs": """
         run_id bigint, dataset_id bigint, ft_deployment string, pv_deployment string,
@@ -45,4 +53,8 @@ TABLES = {
         major_error boolean, key_points_missing boolean, minor_omission boolean
     """,
     "result_files": "folder string, file_name string, body string",
+    "token_prices": """
+        price_id bigint, deployment string, token_kind string, valid_from timestamp,
+        price_per_million double
+    """,
 }

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructField, StructType
 
 from judgeworks.functions.scores import scores_without_nan
-from judgeworks.runtime.filesystem import matching_paths
+from judgeworks.runtime.filesystem import literal, matching_paths
+from judgeworks.runtime.scratch import materialize
 from judgeworks.runtime.session import session_settings
 
 # Quotes are doubled and backslashes mean nothing, as spreadsheets and pandas expect. A fixed line
@@ -61,9 +62,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     Nested cells are restored. CSV cannot tell ``''`` from null, so both read as null, as does a
     column that the files lack. Files that disagree on their header fail the read.
     """
-    if not matching_paths(spark, f"{path}/*=*"):
+    if not matching_paths(spark, f"{literal(path)}/*=*"):
         return spark.createDataFrame([], schema)
-    cells = spark.read.options(**_CSV_READ, enforceSchema=False).csv(path)
+    cells = spark.read.options(**_CSV_READ, enforceSchema=False).csv(literal(path))
 
     def restored(field: StructField) -> Column:
         if field.name not in cells.columns:
@@ -83,7 +84,7 @@ def write_json(rows: DataFrame, path: str, *keys: str) -> None:
 def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read what ``write_json`` wrote, with all of ``schema``, even columns that were all null."""
     reader = spark.read.schema(schema).options(**ANY_STRING_LENGTH)
-    return reader.json(path, mode="FAILFAST").select(*schema.names)
+    return reader.json(literal(path), mode="FAILFAST").select(*schema.names)
 
 
 def write_parquet(rows: DataFrame, path: str, *keys: str) -> None:
@@ -91,6 +92,20 @@ def write_parquet(rows: DataFrame, path: str, *keys: str) -> None:
     _write_folders(rows, path, keys, "parquet")
 
 
+def clear_runs_without_rows(rows: DataFrame, path: str, runs: DataFrame, file_format: str) -> None:
+    """Empty the folders of those ``runs`` that have saved rows but none among the new ``rows``.
+
+    Writing replaces only the folders for which it has rows, and would leave these stale.
+    """
+    spark = rows.sparkSession
+    if not matching_paths(spark, f"{literal(path)}/run_id=*"):
+        return
+    saved = spark.read.load(literal(path), file_format, rows.schema)
+    stale = saved.select("run_id").intersect(runs.select("run_id")).subtract(rows.select("run_id").distinct())
+    for (run_id,) in materialize(stale, "stale-runs").toLocalIterator():
+        rows.drop("run_id").limit(0).write.save(f"{path}/run_id={run_id:d}", file_format, "overwrite")
+
+
 def write_scores(verdicts: DataFrame, path: str, key: str = "run_id") -> None:
     """Save verdicts as CSV, with NaN scores as empty cells."""
     write_csv(verdicts.withColumns(scores_without_nan()), path, key)

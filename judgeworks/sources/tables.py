@@ -1,15 +1,37 @@
 """The evaluation warehouse: a folder that holds each table as ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from judgeworks import schemas
+from judgeworks.runtime.filesystem import literal
+from judgeworks.sources.exports import clear_runs_without_rows, write_parquet
+
+
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies."""
+    return f"{data_dir}/{name}.parquet"
+
+
+def as_table(rows: DataFrame, name: str) -> DataFrame:
+    """Just the columns of one of ``schemas.TABLES``, in its order and types."""
+    return rows.to(StructType.fromDDL(schemas.TABLES[name]))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of ``schemas.TABLES`` with its declared schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    schema = StructType.fromDDL(schemas.TABLES[name])
+    return spark.read.schema(schema).parquet(literal(table_path(data_dir, name))).selectExpr(schema.names)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]
+
+
+def replace_runs(data_dir: str, runs: DataFrame, **tables: DataFrame) -> None:
+    """In each named table, replace the rows of ``runs``, even with none, and keep other runs."""
+    for name, rows in tables.items():
+        table, path = as_table(rows, name), table_path(data_dir, name)
+        clear_runs_without_rows(table, path, runs, "parquet")
+        write_parquet(table, path, "run_id")

@@ -4,63 +4,88 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from judgeworks.operators.calls import total_tokens
+from judgeworks.operators.call_timelines import time_slice
+from judgeworks.operators.calls import MICROS_PER_MINUTE, start_micros, total_tokens
 from judgeworks.sources.keyed_table import KeyedTable
-from judgeworks.streaming.copies import without_copies
 from judgeworks.streaming.runner import UNTIL_CAUGHT_UP, StreamOptions, start
 
-WINDOW = "10 minutes"
+WINDOW_MICROS = 10 * MICROS_PER_MINUTE
 
-_SCHEMA = """
-    deployment string, window_start timestamp, n_calls bigint, n_failed bigint, n_empty bigint,
-    mean_latency_ms double, tokens bigint
-"""
+_KEY = ["window_start", "deployment"]
+_TOTALS = ("n_calls", "n_failed", "n_empty", "n_timed", "latency_ms", "tokens")
 
 
-def health_windows(spark: SparkSession, output_dir: str) -> KeyedTable:
+def health_windows(spark: SparkSession, output_dir: str) -> DataFrame:
     """The saved windows."""
-    return KeyedTable(spark, f"{output_dir}/windows", _SCHEMA, ("deployment", "window_start"))
+    return _figures(_saved_totals(spark, output_dir).read())
 
 
-def call_health(calls: DataFrame, max_lateness: str | None = None) -> DataFrame:
-    """The windows of a batch or a stream of calls, counting each ``call_id`` once.
+def call_health(calls: DataFrame) -> DataFrame:
+    """The windows of a table of calls, counting each ``call_id`` once."""
+    return _figures(_totals(_facts(calls).distinct()))
 
-    ``max_lateness`` bounds the state, as in ``without_copies``.
+
+def start_call_health(
+    calls: DataFrame, output_dir: str, options: StreamOptions = UNTIL_CAUGHT_UP
+) -> StreamingQuery:
+    """Keep ``health_windows`` current, however late or often a call is delivered.
+
+    The state says in which batches each call was first and last seen, and a batch adds the calls
+    that are new to their windows. Unlike ``dropDuplicates``, that aggregate combines copies before
+    the shuffle, so a flood of copies of one entry does not all reach one task.
     """
-    facts = calls.select(
+    facts = _facts(calls)
+    new_calls = (
+        facts.withColumn("batch_time", F.current_timestamp())
+        .groupBy(facts.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+    )
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        table = _saved_totals(batch.sparkSession, output_dir)
+        saved = table.read().select(*_KEY, F.struct(*_TOTALS, "batch_id").alias("saved"))
+        sums = {name: F.col(name) + F.zeroifnull(f"saved.{name}") for name in _TOTALS}
+        # A batch that is run again finds its own id on the windows that already include it.
+        not_added = ~F.col("saved.batch_id").eqNullSafe(batch_id)
+        changed = _totals(batch).join(saved, _KEY, "left").where(not_added)
+        table.upsert(changed.withColumns(sums | {"batch_id": F.lit(batch_id)}))
+
+    writer = new_calls.writeStream.outputMode("update").foreachBatch(add)
+    return start(calls.sparkSession, writer, output_dir, options)
+
+
+def _saved_totals(spark: SparkSession, output_dir: str) -> KeyedTable:
+    numbers = ", ".join(f"{name} bigint" for name in (*_TOTALS, "batch_id"))
+    schema = f"window_start timestamp, deployment string, {numbers}"
+    return KeyedTable(spark, f"{output_dir}/windows", schema, _KEY)
+
+
+def _facts(calls: DataFrame) -> DataFrame:
+    window_start = F.timestamp_micros(time_slice(start_micros(), WINDOW_MICROS))
+    return calls.select(
         "call_id",
         "deployment",
-        "started_at",
+        window_start.alias("window_start"),
         "success",
         "latency_ms",
         F.col("content").isNull().alias("no_content"),
         total_tokens().alias("tokens"),
     )
-    return (
-        without_copies(facts, max_lateness)
-        .groupBy("deployment", F.window("started_at", WINDOW))
-        .agg(
-            F.count("*").alias("n_calls"),
-            F.count_if(~F.col("success")).alias("n_failed"),
-            F.count_if(F.col("success") & F.col("no_content")).alias("n_empty"),
-            F.avg("latency_ms").alias("mean_latency_ms"),
-            F.sum("tokens").alias("tokens"),
-        )
-        .withColumn("window", F.col("window.start"))
-        .withColumnRenamed("window", "window_start")
-    )
 
 
-def start_call_health(
-    calls: DataFrame,
-    output_dir: str,
-    options: StreamOptions = UNTIL_CAUGHT_UP,
-    max_lateness: str | None = None,
-) -> StreamingQuery:
-    """Keep ``health_windows`` current. Each batch saves only the windows that it changed."""
+def _totals(facts: DataFrame) -> DataFrame:
+    return facts.groupBy(_KEY).agg(
+        F.count("*").alias("n_calls"),
+        F.count_if(~F.col("success")).alias("n_failed"),
+        F.count_if(F.col("success") & F.col("no_content")).alias("n_empty"),
+        F.count("latency_ms").alias("n_timed"),
+        F.sum(F.zeroifnull("latency_ms")).alias("latency_ms"),
+        F.sum("tokens").alias("tokens"),
+    )
 
-    def save(changed: DataFrame, _batch_id: int) -> None:
-        health_windows(changed.sparkSession, output_dir).upsert(changed)
 
-    writer = call_health(calls, max_lateness).writeStream.outputMode("update").foreachBatch(save)
-    return start(calls.sparkSession, writer, output_dir, options)
+def _figures(totals: DataFrame) -> DataFrame:
+    latency = F.try_divide("latency_ms", "n_timed").alias("mean_latency_ms")
+    counts = ("n_calls", "n_failed", "n_empty")
+    return totals.select("deployment", "window_start", *counts, latency, "tokens")

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from judgeworks import schemas
 from judgeworks.clients.setup import EvaluationSetup
+from judgeworks.functions.record_lines import decode_record, is_blank
 from judgeworks.operators.evaluation import evaluate_records
 from judgeworks.runtime.scratch import materialize, scratch_scope
 from judgeworks.sources.exports import ANY_STRING_LENGTH
@@ -13,20 +14,21 @@ from judgeworks.sources.keyed_table import KeyedTable
 from judgeworks.streaming.runner import UNTIL_CAUGHT_UP, StreamOptions, file_stream, start
 from judgeworks.vocabulary import DEAD_LETTER_COLUMNS
 
+_IDS = "record_id bigint, dataset_id bigint"
+
 
 def read_record_stream(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
-    """Follow a folder of JSON Lines records. A line that does not parse is kept in ``raw_line``.
+    """Follow a folder of JSON Lines files, giving each line that is not blank as ``raw_line``.
 
     Records must carry a ``record_id``, since positions mean nothing in an input that keeps growing.
     """
-    schema = f"{schemas.TABLES['question_records']}, raw_line string"
-    reader = file_stream(spark, schema, files_per_batch).options(**ANY_STRING_LENGTH)
-    return reader.json(path, columnNameOfCorruptRecord="raw_line", allowSingleQuotes=False)
+    lines = file_stream(spark, "raw_line string", files_per_batch).text(path, lineSep="\n")
+    return lines.where(~is_blank(F.col("raw_line")))
 
 
 def saved_outcomes(spark: SparkSession, output_dir: str) -> KeyedTable:
-    """The outcome of every record evaluated so far."""
-    schema = f"record_id bigint, dataset_id bigint, {schemas.OUTCOME}, call_error string"
+    """The outcome and calls of every record evaluated so far, with the batch that brought it."""
+    schema = f"{_IDS}, {schemas.OUTCOME}, call_error string, {schemas.CALLS}, batch_id bigint"
     return KeyedTable(spark, f"{output_dir}/outcomes", schema, ("record_id",))
 
 
@@ -51,24 +53,29 @@ def evaluate_batch(
 ) -> None:
     """Evaluate the records that have no saved outcome, so that a repeated batch costs nothing.
 
-    Lines that are no keyed records go to ``rejected``. Dead letters are saved before the outcomes:
-    after a stop between the two, the batch is evaluated again and replaces them.
+    Lines are decoded as in a batch load, and those that are no keyed records go to ``rejected``.
+    Outcomes are committed wave by wave, and the batch's dead letters are then taken from them.
     """
     table = saved_outcomes(batch.sparkSession, output_dir)
 
     def save_for_batch(rows: DataFrame, name: str) -> None:
         rows.write.mode("overwrite").json(f"{output_dir}/{name}/batch={batch_id}")
 
-    usable = F.col("record_id").isNotNull() & F.col("raw_line").isNull()
-    # Spark only notices the faults of the fields that it reads, so all of them are stored once.
-    lines = materialize(batch, "lines")
-    if not lines.where(~usable).isEmpty():
-        save_for_batch(lines.where(~usable), "rejected")
-
-    pending = table.without_saved_keys(lines.where(usable).drop("raw_line"))
-    if pending.isEmpty():
-        return
-    outcomes = evaluate_records(pending.dropDuplicates(["record_id"]), setup)
-    letters = outcomes.where(F.col("error").isNotNull())
-    save_for_batch(letters.select("record_id", "dataset_id", *DEAD_LETTER_COLUMNS), "bad_responses")
-    table.upsert(outcomes)
+    ids = F.from_json("record.extra", _IDS, ANY_STRING_LENGTH).alias("ids")
+    decoded = batch.withColumn("record", decode_record(F.col("raw_line"))).select("*", ids)
+    unusable = F.when(F.col("ids.record_id").isNull(), F.col("raw_line"))
+    lines = materialize(decoded.select("ids.*", "record.*", unusable.alias("raw_line")), "lines")
+    rejected = lines.where(F.col("record_id").isNull()).replace("ok", "no_record_id", "status")
+    if not rejected.isEmpty():
+        save_for_batch(rejected.select("status", "raw_line"), "rejected")
+
+    keep = ("record_id", "dataset_id")
+    records = lines.where(F.col("record_id").isNotNull()).select(*keep, "messages", "reference_answer")
+    evaluate_records(
+        materialize(table.without_saved_keys(records).dropDuplicates(["record_id"]), "pending"),
+        setup,
+        keep=keep,
+        on_stored=lambda wave: table.upsert(wave.withColumn("batch_id", F.lit(batch_id))),
+    )
+    letters = table.read_inserted().where((F.col("batch_id") == batch_id) & F.col("error").isNotNull())
+    save_for_batch(letters.select(*keep, *DEAD_LETTER_COLUMNS), "bad_responses")

@@ -1,69 +1,90 @@
-"""Pairing fine-tuned and base replies as they arrive, so that a record can go on to the judge."""
+"""Pairing fine-tuned and base replies as they arrive, so that a record can go on to the judge.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+The stream has no state of its own. Each reply is saved once in a table, where it waits for any
+length of time. A batch reads only the ids and times of the saved replies near its own.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from judgeworks.operators.call_timelines import time_slice
-from judgeworks.operators.calls import MICROS_PER_MINUTE, start_micros
-from judgeworks.runtime.filesystem import matching_paths
-from judgeworks.streaming.copies import without_copies
+from judgeworks.operators.calls import MICROS_PER_MINUTE, distinct_calls, start_micros
+from judgeworks.sources.keyed_table import KeyedTable
 from judgeworks.streaming.runner import UNTIL_CAUGHT_UP, StreamOptions, start
-from judgeworks.vocabulary import RECORD_KEY
+from judgeworks.vocabulary import ANSWER_STAGES, RECORD_KEY
 
-_SCHEMA = """
-    ft_call_id bigint, base_call_id bigint, run_id bigint, record_id bigint,
-    ft_content string, base_content string
+_REPLY = """
+    start bigint, call_id bigint, run_id bigint, record_id bigint, stage string, content string,
+    batch_id bigint
 """
-# Longer slices mean fewer replies near an edge, which are held twice.
-_GAPS_PER_SLICE = 12
+_PAIR = "ft_call_id bigint, base_call_id bigint, run_id bigint, record_id bigint"
 
 
 def saved_pairs(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The pairs of all committed batches; none before the stream's first start."""
-    return spark.read.schema(_SCHEMA).parquet(*matching_paths(spark, f"{output_dir}/pairs"))
+    """The pairs found so far, with the ``ft_content`` and ``base_content`` of their replies."""
+    replies, pairs = _tables(spark, output_dir)
+    paired = pairs.read()
+    for stage in ANSWER_STAGES:
+        texts = replies.read_inserted().where(F.col("stage") == stage).select("call_id", "content")
+        paired = paired.join(texts.toDF(f"{stage}_call_id", f"{stage}_content"), f"{stage}_call_id")
+    return paired.select(*pairs.columns, "ft_content", "base_content")
 
 
-def reply_pairs(
-    calls: DataFrame, max_gap_minutes: int = 10, max_lateness: str | None = None
-) -> DataFrame:
+def start_reply_pairs(
+    calls: DataFrame,
+    output_dir: str,
+    options: StreamOptions = UNTIL_CAUGHT_UP,
+    max_gap_minutes: int = 10,
+) -> StreamingQuery:
     """Pair the replies to one record that started at most ``max_gap_minutes`` apart.
 
-    Works on a batch or a stream. A slice of time is part of the join key, so a record that is asked
-    over and over is spread across tasks, and its replies only meet those near them in time.
-
-    ``max_lateness`` bounds the state, as in ``without_copies``.
+    A pair is saved by the batch that brings its second reply.
     """
     gap = max_gap_minutes * MICROS_PER_MINUTE
-    length = gap * _GAPS_PER_SLICE
 
-    def replies(stage: str, slices: Column) -> DataFrame:
-        answered = (F.col("stage") == stage) & F.col("success") & F.col("content").isNotNull()
-        own = ("call_id", "content", "started_at")
-        return (
-            without_copies(calls.where(answered).select(*RECORD_KEY, *own), max_lateness)
-            .withColumn("slice", slices)
-            .withColumnsRenamed({name: f"{stage}_{name}" for name in own})
-        )
+    def pair(batch: DataFrame, batch_id: int) -> None:
+        replies, pairs = _tables(batch.sparkSession, output_dir)
+        arrived = distinct_calls(batch, start_micros().alias("start"), *RECORD_KEY, "stage", "content")
+        replies.upsert(replies.without_saved_keys(arrived).withColumn("batch_id", F.lit(batch_id)))
+        saved = replies.read_inserted()
+        new = saved.where(F.col("batch_id") == batch_id)
+        reach = new.agg(F.min("start") - gap, F.max("start") + gap).first()
+        pairs.upsert(_new_pairs(new, saved.where(F.col("start").between(*reach)), gap))
+
+    answered = F.col("stage").isin(*ANSWER_STAGES) & F.col("success") & F.col("content").isNotNull()
+    writer = calls.where(answered).writeStream.foreachBatch(pair)
+    return start(calls.sparkSession, writer, output_dir, options)
+
 
-    in_reach = [time_slice(start_micros() + shift, length) for shift in (-gap, gap)]
-    ft = replies("ft", F.explode(F.array_distinct(F.array(*in_reach))))
-    base = replies("base", time_slice(start_micros(), length))
-    ft_start, reach = F.col("ft_started_at"), F.expr(f"INTERVAL {max_gap_minutes:d} MINUTES")
+def _tables(spark: SparkSession, output_dir: str) -> tuple[KeyedTable, KeyedTable]:
     return (
-        ft.join(base, [*RECORD_KEY, "slice"])
-        .where(F.col("base_started_at").between(ft_start - reach, ft_start + reach))
-        .select("ft_call_id", "base_call_id", *RECORD_KEY, "ft_content", "base_content")
+        KeyedTable(spark, f"{output_dir}/replies", _REPLY, ("start", "call_id")),
+        KeyedTable(spark, f"{output_dir}/pairs", _PAIR, ("ft_call_id", "base_call_id")),
     )
 
 
-def start_reply_pairs(
-    calls: DataFrame,
-    output_dir: str,
-    options: StreamOptions = UNTIL_CAUGHT_UP,
-    max_lateness: str | None = None,
-) -> StreamingQuery:
-    """Save each pair exactly once, when its second reply arrives. The first waits in the state."""
-    pairs = reply_pairs(calls, max_lateness=max_lateness)
-    writer = pairs.writeStream.format("parquet").option("path", f"{output_dir}/pairs")
-    return start(calls.sparkSession, writer, output_dir, options)
+def _new_pairs(new: DataFrame, saved: DataFrame, gap: int) -> DataFrame:
+    """A slice of time is part of the join key, so a record that is asked over and over is spread
+    across tasks. Adaptive execution splits a slice that is still too large.
+    """
+    length = max(2 * gap, 1)
+    in_reach = F.array(*(time_slice(F.col("start") + shift, length) for shift in (-gap, gap)))
+    own = new.withColumn("slice", F.explode(F.array_distinct(in_reach)))
+    others = saved.select(
+        *RECORD_KEY,
+        time_slice(F.col("start"), length).alias("slice"),
+        F.struct("call_id", "stage", "start", "batch_id").alias("other"),
+    )
+    is_ft, this, that = F.col("stage") == "ft", F.col("call_id"), F.col("other.call_id")
+    return (
+        own.join(others, [*RECORD_KEY, "slice"])
+        .where(F.col("stage") != F.col("other.stage"))
+        .where(F.abs(F.col("start") - F.col("other.start")) <= gap)
+        .where(is_ft | (F.col("other.batch_id") < F.col("batch_id")))
+        .select(
+            F.when(is_ft, this).otherwise(that).alias("ft_call_id"),
+            F.when(is_ft, that).otherwise(this).alias("base_call_id"),
+            *RECORD_KEY,
+        )
+    )

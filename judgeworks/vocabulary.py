@@ -47,6 +47,13 @@ RESULT_FILES = tuple(FILE_COLUMNS)
 ANSWER_STAGES = ("ft", "base")
 STAGES = (*ANSWER_STAGES, "judge")
 
+# The columns of a run that name its fine-tuned and its base model.
+DEPLOYMENT_COLUMNS = ("ft_deployment", "pv_deployment")
+
+# What a detailed judge marks, and the defects that it flags.
+CRITERIA = ("fidelity", "accuracy", "coverage", "clarity")
+DEFECTS = ("major_error", "key_points_missing", "minor_omission")
+
 # The most tokens that a model may spend on one reply.
 TOKEN_LIMIT = 32678
 

@@ -75,7 +75,16 @@ class _Builder(random.Random):
         }
         for rows in tables.values():
             self.shuffle(rows)
-        return tables
+        return tables | {"token_prices": [self.price(price_id) for price_id in range(40)]}
+
+    def price(self, price_id: int) -> dict:
+        return {
+            "price_id": price_id,
+            "deployment": self.mostly(self.choice(DEPLOYMENTS[1:]), DEPLOYMENTS[0].swapcase()),
+            "token_kind": self.mostly(self.choice(["prompt", "completion"]), "cached", "Prompt"),
+            "valid_from": EPOCH + timedelta(minutes=20 * self.randrange(4)),
+            "price_per_million": self.mostly(self.random(), None, math.nan, math.inf, -1.0, 0.0),
+        }
 
     def mostly(self, usual, *others):
         return usual if self.random() < 0.8 else self.choice(others)

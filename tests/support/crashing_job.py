@@ -25,7 +25,8 @@ def main(folder: Path) -> None:
     builder = SparkSession.builder.master("local[2,3]").config("spark.ui.enabled", "false")
     records = frame(builder.getOrCreate(), "question_records", [record(n) for n in range(60)])
     log = CallLog(folder / "calls")
-    outcomes = evaluate_records(records, log.setup(reply, max_workers=2, records_per_save=10))
+    setup = log.setup(reply, max_workers=2, records_per_save=10, seconds_per_save=0)
+    outcomes = evaluate_records(records, setup)
     report = {
         "ok": sorted(row.record_id for row in outcomes.where("status = 'ok'").collect()),
         "models": [call["model"] for call in log.calls()],

@@ -25,7 +25,9 @@ class Service:
         step = self.script.pop(0)
         if isinstance(step, Exception):
             raise step
-        return io.BytesIO(json.dumps({"choices": [{"message": {"content": step}}]}).encode())
+        usage = {"prompt_tokens": 12, "completion_tokens": "many"}
+        reply = {"choices": [{"message": {"content": step}}], "usage": usage}
+        return io.BytesIO(json.dumps(reply).encode())
 
 
 def refusal(code, **headers):
@@ -50,7 +52,8 @@ def test_request_layout(monkeypatch, header, value):
     client = HostedChatClient(URL, "TEST_MODEL_KEY", header, service)
     reply = Caller(client, CallPolicy(timeout_seconds=7)).call("a/b", "be brief", "why?")
     ((request, timeout),) = service.requests
-    assert reply == (True, "hello", None, 1)
+    assert reply[:4] == (True, "hello", None, 1)
+    assert [attempt[2:] for attempt in reply.history] == [(None, 12, None)]
     assert (request.full_url, timeout) == (URL.format(model="a%2Fb"), 7)
     assert request.get_header(header) == value
     assert json.loads(request.data) == {
@@ -71,13 +74,13 @@ def test_a_missing_key_is_named():
 def test_transient_failures_are_retried_with_backoff(waits):
     slow_down = refusal(429, **{"Retry-After": "30"})
     service = Service(refusal(503), TimeoutError(), slow_down, URLError("reset"), None)
-    assert call(service, max_attempts=9) == (True, None, None, 5)
+    assert call(service, max_attempts=9)[:4] == (True, None, None, 5)
     assert waits == [1, 2, 30, 8]
 
 
 def test_attempts_are_limited_and_refusals_are_final(waits):
-    assert call(Service(refusal(500), refusal(502)), max_attempts=2)[2:] == ("Error 502: no", 2)
-    assert call(Service(refusal(400)), max_attempts=3) == (False, None, "Error 400: no", 1)
+    assert call(Service(refusal(500), refusal(502)), max_attempts=2)[2:4] == ("Error 502: no", 2)
+    assert call(Service(refusal(400)), max_attempts=3)[:4] == (False, None, "Error 400: no", 1)
 
 
 def test_tasks_share_the_request_rate(waits):

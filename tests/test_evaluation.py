@@ -12,6 +12,8 @@ from judgeworks.jobs.evaluate import evaluate_files, evaluate_with_shared_prompt
 from judgeworks.jobs.rebuild import rebuild_logged_runs, rejudge_saved_answers
 from judgeworks.jobs.resume import outcome_table, resume_stopped_runs
 from judgeworks.operators.evaluation import evaluate_records, generate_candidates
+from judgeworks.plans.calls.queries import call_metrics
+from judgeworks.plans.comparisons.queries import deployment_leaderboard
 from judgeworks.sources.keyed_table import KeyedTable
 from judgeworks.sources.record_files import BadRecordError
 from judgeworks.sources.result_folders import load_result_folders
@@ -56,6 +58,9 @@ def test_saved_files_agree_with_the_outcomes_and_cost_no_further_call(spark, tmp
     assert summary["success_pct"] == 100 * len(good) / 60
     assert 0 < summary["seconds_per_record"] * 60 < time.monotonic() - started
     assert len(call_log.calls()) == summary["n_calls"] == sum(row["n_calls"] for row in rows)
+    tables = f"{tmp_path}/out/_tables"
+    assert call_metrics(spark, tables).first().n_calls == summary["n_calls"]
+    assert deployment_leaderboard(spark, tables).first().n_verdicts == len(good)
 
 
 def test_a_bad_line_stops_the_job_before_any_call(spark, tmp_path, call_log):
@@ -77,6 +82,8 @@ def test_resuming_pays_only_for_failed_new_and_changed_records(spark, tmp_path,
     assert sum(call["model"] == "ft" for call in call_log.calls()) == 60 - len(kept)
     afresh = evaluate_records(frame(spark, "question_records", records), REHEARSAL)
     assert_same_rows(resumed.select("messages", "status", "base_answer_score"), rows_of(afresh))
+    n_paid = sum(row.n_calls for row in trial.collect()) + len(call_log.calls())
+    assert call_metrics(spark, f"{out}/_tables").first().n_calls == n_paid
 
 
 def test_a_job_stopped_between_waves_loses_no_paid_outcome(spark, tmp_path, call_log, monkeypatch):
@@ -100,20 +107,26 @@ def test_a_job_stopped_between_waves_loses_no_paid_outcome(spark, tmp_path, call
     "policy",
     [
         {"max_workers": 1, "batch_size": 1000},
-        {"max_workers": 3, "records_per_save": 7},
+        {"max_workers": 3, "records_per_save": 7, "seconds_per_save": 0},
         {"max_workers": 20, "batch_size": 1},
     ],
 )
 def test_workers_bound_the_calls_in_flight_and_change_no_result(spark, call_log, policy):
     records = frame(spark, "question_records", RECORDS)
     result = evaluate_records(records, call_log.setup(seconds=0.02, **policy))
-    assert_same_rows(result, rows_of(evaluate_records(records, REHEARSAL)))
+    assert_same_rows(result.drop("calls"), rows_of(evaluate_records(records, REHEARSAL)))
     calls = call_log.calls()
     peak = max(sum(c["started"] <= at["started"] < c["ended"] for c in calls) for at in calls)
     assert min(policy["max_workers"], 2) <= peak <= policy["max_workers"]
     assert len(calls) == sum(row["n_calls"] for row in rows_of(result))
 
 
+def test_quick_calls_are_saved_in_few_waves(spark, tmp_path, call_log):
+    setup = call_log.setup(max_workers=2, records_per_save=1, seconds_per_save=3600)
+    generate_candidates(frame(spark, "question_records", RECORDS), setup, str(tmp_path))
+    assert (len(list(tmp_path.glob("wave=*"))), len(call_log.calls())) == (2, 120)
+
+
 def test_a_service_that_is_down_fails_no_job(spark, tmp_path, call_log):
     def refuse(request):
         raise ConnectionError("down")
@@ -170,6 +183,9 @@ def test_rebuilding_a_run_leaves_no_stale_file_and_keeps_other_runs(spark, tmp_p
     assert broken == {"run_id=1/file=bad_responses.json", "run_id=2/file=bad_responses.json"}
     mended = rebuild(runs.where("run_id = 1"), logged(1, 0))
     assert mended == {"run_id=1/file=answer_scores.csv", "run_id=2/file=bad_responses.json"}
+    selects_nothing = frame(spark, "eval_runs", [{"run_id": 2, "dataset_id": 1, "max_records": -2}])
+    assert rebuild(selects_nothing, []) == {"run_id=1/file=answer_scores.csv"}
+    assert not list(tmp_path.glob("run_id=2/file=*"))
 
 
 def test_judging_again_makes_one_call_per_complete_row(spark, tmp_path, call_log):
@@ -186,8 +202,9 @@ def test_judging_again_makes_one_call_per_complete_row(spark, tmp_path, call_log
 
 
 def test_a_stopped_run_is_finished_without_asking_twice(spark, tmp_path, call_log):
+    run = {"run_id": 1, "dataset_id": 1, "ft_deployment": "tuned", "pv_deployment": "plain"}
     tables = (
-        frame(spark, "eval_runs", [{"run_id": 1, "dataset_id": 1}]),
+        frame(spark, "eval_runs", [run]),
         frame(spark, "question_records", RECORDS[:3]),
         frame(spark, "model_calls", logged(1, 0) + logged(1, 1, "oops")),
     )
@@ -201,3 +218,5 @@ def test_a_stopped_run_is_finished_without_asking_twice(spark, tmp_path, call_lo
             ("not_started", "ok", "new"),
         ]
         assert len(call_log.calls()) == 6
+    called = {(call["stage"], call["model"]) for call in call_log.calls()}
+    assert called == {("ft", "tuned"), ("base", "plain"), ("judge", "plain")}

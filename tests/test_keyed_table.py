@@ -33,13 +33,20 @@ def test_the_last_write_wins_across_merges(table):
     assert len(table.replaced_folders()) == 12
 
 
+def test_an_upsert_lists_no_folder(table, monkeypatch):
+    monkeypatch.delattr(keyed_table, "matching_paths")
+    for value in range(4):
+        upsert(table, 1, 1, value)
+    assert table.read().collect() == [(1, 3)]
+
+
 def test_a_stop_before_the_commit_changes_nothing(table, monkeypatch):
     def stop(*_):
         raise KeyboardInterrupt
 
     upsert(table, 1, 2, 10)
     with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
-        patched.setattr(keyed_table, "write_new_file", stop)
+        patched.setattr(keyed_table, "publish_file", stop)
         upsert(table, 2, 3, 20)
     assert sorted(table.read().collect()) == [(1, 10), (2, 10)]
     assert table.without_saved_keys(table.spark.range(2, 4)).collect() == [(3,)]

@@ -4,9 +4,11 @@ import inspect
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from judgeworks.operators.calls import retry_recovery
 from judgeworks.operators.judge_checks import length_bias
+from judgeworks.operators.scores import scores_long
 from judgeworks.plans.catalog import named_queries
 from judgeworks.runtime.session import session_settings
 from judgeworks.vocabulary import SAVED_KEY, SCORE_COLUMNS, TEXT_COLUMNS
@@ -14,7 +16,7 @@ from tests.support.warehouse import frame
 
 # Their rows are deployments and themes, which are ranked as a whole.
 RANKED_GLOBALLY = {"deployment_leaderboard", "cluster_judge_reasoning"}
-DECODING = {"validate_record_files", "recover_dead_letters", "forecast_remaining_work"}
+DECODING = {"validate_record_files", "recover_dead_letters", "forecast_remaining_work", "run_costs"}
 NATIVE_SUBJECTS = ("records", "scores", "comparisons", "saved_runs", "calls")
 
 REPORTS = {
@@ -50,7 +52,7 @@ def test_log_reports_do_not_read_the_replies(spark, sample, name):
     assert "content#" not in plan_of(spark, sample, name)
 
 
-@pytest.mark.parametrize("name", ["worst_regressions", "review_sample"])
+@pytest.mark.parametrize("name", ["worst_regressions", "review_sample", "lookup_records"])
 def test_top_rows_are_cut_before_the_shuffle(spark, sample, name):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(spark, sample, name))
 
@@ -86,3 +88,11 @@ def test_the_joins_of_one_huge_record_are_split(spark, no_broadcast):
         for result in (retry_recovery(rows), length_bias(verdicts, answers, runs)):
             result.collect()
             assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_run_with_one_constant_score_is_spread_over_the_partitions(spark, no_broadcast):
+    constant = [f"0.5D AS {name}" for name in SCORE_COLUMNS.values()]
+    verdicts = spark.range(12_000).selectExpr("1L AS run_id", "id AS verdict_id", *constant)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        sizes = dict(scores_long(verdicts).groupBy(F.spark_partition_id()).count().collect())
+    assert len(sizes) == 8 and max(sizes.values()) < 9000

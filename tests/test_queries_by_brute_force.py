@@ -1,6 +1,8 @@
 """The queries that hinge on strict JSON, against row-by-row versions of them."""
 
-from collections import Counter
+import math
+from collections import Counter, defaultdict
+from hashlib import md5
 
 from judgeworks.plans.calls import queries as calls
 from judgeworks.plans.evaluation import queries as evaluation
@@ -8,9 +10,15 @@ from judgeworks.plans.records import queries as records
 from judgeworks.plans.replies import queries as replies
 from judgeworks.plans.saved_runs import queries as saved_runs
 from judgeworks.plans.statements import statement
+from judgeworks.vocabulary import CANDIDATES, STAGES
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, rows_of
 
+JUDGE_INPUT = (
+    "question: {extracted_question}reference_answer: {ckp_answer}base_answer: {base[answer]}"
+    "fine_tuned_answer: {ft[answer]}context: {full_message}"
+)
+
 
 def by_record(warehouse, name):
     return {row["record_id"]: row for row in warehouse.sql(statement(name))}
@@ -52,12 +60,8 @@ def test_record_outcomes(spark, warehouse):
 
 def test_build_judge_inputs(spark, warehouse):
     sections = by_record(warehouse, "prepare_records")
-    layout = (
-        "question: {extracted_question}reference_answer: {ckp_answer}base_answer: {base[answer]}"
-        "fine_tuned_answer: {ft[answer]}context: {full_message}"
-    )
     expected = [
-        outcome | {"judge_input": layout.format_map(outcome | sections[record_id])}
+        outcome | {"judge_input": JUDGE_INPUT.format_map(outcome | sections[record_id])}
         for (_, record_id), outcome in brute_force.outcomes(warehouse.rows("model_calls")).items()
         if record_id in sections
         and all(outcome.get(stage, {}).get("status") == "ok" for stage in ("ft", "base"))
@@ -161,3 +165,71 @@ def test_forecast_remaining_work(spark, warehouse):
         }
         expected.append(run | {"n_selected": len(keys), "n_pending": n_pending} | forecast)
     assert_same_rows(calls.forecast_remaining_work(spark, warehouse.dir), expected)
+
+
+def test_run_costs(spark, warehouse):
+    log = brute_force.distinct(warehouse.rows("model_calls"))
+    good = [outcome for outcome in brute_force.outcomes(log).values() if outcome["status"] == "ok"]
+    useful = {outcome[stage]["call_id"] for outcome in good for stage in STAGES}
+    prices = brute_force.grouped(warehouse.rows("token_prices"), "deployment", "token_kind")
+    money = dict.fromkeys(["total_cost", "judge_cost", "wasted_cost"], 0.0)
+    bills = defaultdict(lambda: money | {"unpriced_tokens": 0})
+    for call, kind in ((call, kind) for call in log for kind in ("prompt", "completion")):
+        in_force = [
+            (p["valid_from"], p["price_id"], p["price_per_million"])
+            for p in prices[call["deployment"], kind]
+            if p["valid_from"] <= call["started_at"] and p["price_per_million"] is not None
+            if 0 <= p["price_per_million"] < math.inf
+        ]
+        bill, used = bills[call["run_id"]], max(call[f"{kind}_tokens"] or 0, 0)
+        cost = used * max(in_force)[2] / 1e6 if in_force else 0
+        bill["unpriced_tokens"] += 0 if in_force else used
+        bill["total_cost"] += cost
+        bill["judge_cost"] += cost * (call["stage"] == "judge")
+        bill["wasted_cost"] += cost * (call["call_id"] not in useful)
+    for run_id, bill in bills.items():
+        n_ok = sum(outcome["run_id"] == run_id for outcome in good)
+        bill.update(run_id=run_id, n_ok=n_ok, cost_per_ok=bill["total_cost"] / n_ok if n_ok else None)
+    assert_same_rows(calls.run_costs(spark, warehouse.dir), list(bills.values()))
+
+
+def stand_in_attempts(user, stage, deployment):
+    def draw(tag):
+        return int(md5(f"{user}:{tag}".encode()).hexdigest()[:8], 16)
+
+    for attempt in (1, 2, 3):
+        throttled, judging = draw(f"{stage}{attempt}") % 10 == 0, stage == "judge"
+        fault = 0 if throttled else draw("judge" if judging else deployment) % 40
+        status = ["failed", "empty", "bad_json", "bad_json", "bad_shape", "ok"][min(fault, 5)]
+        best = max(CANDIDATES, key=lambda name: draw(name) % 101)
+        answer = f"{deployment}:{md5(user.encode()).hexdigest()}"
+        yield {
+            "stage": stage,
+            "attempt": attempt,
+            "deployment": deployment,
+            "success": fault > 0,
+            "error": None if fault else "rate_limit" if throttled else "model unavailable",
+            "prompt_tokens": len(user) if fault else None,
+            "completion_tokens": draw(deployment) % 1000 if fault else None,
+            "status": brute_force.JUDGE_STATUSES[status] if judging else status,
+            "answer": answer if status == "ok" and not judging else None,
+            "best_answer": best if status == "ok" and judging else None,
+        }
+        if not throttled:
+            return
+
+
+def test_evaluate_with_call_log(spark, warehouse):
+    sections = by_record(warehouse, "prepare_records")
+    runs = {run["run_id"]: run for run in warehouse.rows("eval_runs")}
+    expected = []
+    for row in warehouse.sql(statement("limit_records")):
+        run, record = runs[row["run_id"]], sections[row["record_id"]]
+        ft = list(stand_in_attempts(record["full_message"], "ft", run["ft_deployment"]))
+        base = list(stand_in_attempts(record["full_message"], "base", run["pv_deployment"]))
+        made = ft + base
+        if ft[-1]["status"] == base[-1]["status"] == "ok":
+            text = JUDGE_INPUT.format(ft=ft[-1], base=base[-1], **record)
+            made += stand_in_attempts(text, "judge", run["pv_deployment"])
+        expected += [row | attempt for attempt in made]
+    assert_same_rows(evaluation.evaluate_with_call_log(spark, warehouse.dir), expected)

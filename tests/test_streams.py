@@ -4,13 +4,14 @@ The calls, replies and records are made up.
 """
 
 from datetime import timedelta
-from functools import partial
 
 import pyarrow.parquet as pq
+import pytest
 
 from judgeworks.operators.outcomes import record_statuses
 from judgeworks.operators.tallies import means_and_win_rate, tally
-from judgeworks.runtime.session import session_settings
+from judgeworks.sources.keyed_table import KeyedTable
+from judgeworks.sources.record_files import read_record_files
 from judgeworks.sources.tables import read_table
 from judgeworks.streaming import call_health, incremental, progress, reply_pairs, scoreboard
 from judgeworks.streaming.runner import StreamOptions, read_table_stream
@@ -74,22 +75,12 @@ def test_call_health_counts_late_and_repeated_calls_once(spark, tmp_path, awkwar
     inbox = Inbox(spark, tmp_path, "model_calls", call_health.start_call_health)
     inbox.deliver_in_three_batches(awkward.rows("model_calls"))
     at_once = call_health.call_health(read_table(spark, awkward.dir, "model_calls"))
-    windows = call_health.health_windows(spark, inbox.out).read()
+    windows = call_health.health_windows(spark, inbox.out)
     assert_same_rows(windows, rows_of(at_once))
     n_calls = len({row["call_id"] for row in awkward.rows("model_calls")})
     assert sum(row["n_calls"] for row in rows_of(windows)) == n_calls
 
 
-def test_a_limit_on_lateness_ignores_older_calls(spark, tmp_path):
-    start = partial(call_health.start_call_health, max_lateness="1 hour")
-    inbox = Inbox(spark, tmp_path, "model_calls", start)
-    inbox.deliver([call(1, "ft", 600)])
-    inbox.deliver([call(2, "ft", 601)])
-    inbox.deliver([call(3, "ft", 0), call(4, "ft", 590)])
-    windows = call_health.health_windows(spark, inbox.out).read().orderBy("window_start")
-    assert [row.n_calls for row in windows.collect()] == [1, 2]
-
-
 def test_progress_ends_at_the_batch_statuses(spark, tmp_path, awkward):
     inbox = Inbox(spark, tmp_path, "model_calls", progress.start_progress)
     inbox.deliver_in_three_batches(awkward.rows("model_calls"))
@@ -126,20 +117,9 @@ def test_a_reply_waits_across_restarts_for_its_partner(spark, tmp_path):
     assert pairs() == []
     inbox.deliver([call(4, "ft", 125), call(5, "ft", 105), call(6, "ft", 125.01)])
     forget_commit(tmp_path / "out", batch=1)
-    inbox.deliver([call(1, "base", 115), call(4, "ft", 125)])
-    assert pairs() == [(4, 1), (5, 1)]
-
-
-def test_a_limit_on_lateness_frees_the_waiting_replies(spark, tmp_path):
-    start = partial(reply_pairs.start_reply_pairs, max_lateness="1 hour")
-    inbox = Inbox(spark, tmp_path, "model_calls", start)
-    count_rows = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}
-    with session_settings(spark, count_rows):
-        inbox.deliver([call(1, "ft", 30), call(2, "base", 31)])
-        query = inbox.deliver([call(3, "ft", 630), call(4, "base", 631)])
-    assert reply_pairs.saved_pairs(spark, inbox.out).count() == 2
-    held = {state.operatorName: state.numRowsTotal for state in query.lastProgress.stateOperators}
-    assert held == {"symmetricHashJoin": 2, "dedupe": 1}
+    query = inbox.deliver([call(1, "base", 115), call(4, "ft", 125), call(7, "base", 8990)])
+    assert pairs() == [(2, 7), (4, 1), (5, 1)]
+    assert not query.lastProgress.stateOperators
 
 
 def test_the_scoreboard_replaces_verdicts_in_either_order(spark, tmp_path):
@@ -190,3 +170,31 @@ def test_incremental_evaluation_never_pays_twice(spark, tmp_path, call_log):
     letters = spark.read.json(f"{tmp_path}/out/bad_responses").select("record_id", "error")
     assert_same_rows(letters, [row for row in outcomes if row["error"]])
     assert spark.read.json(f"{tmp_path}/out/rejected").count() == 2
+
+
+def test_a_stream_rejects_the_lines_that_a_load_rejects(spark, tmp_path, call_log):
+    lines = ['{"record_id": 1} x', '{"record_id": 2}{"record_id": 3}', "{'record_id': 4}"]
+    lines.append('{"record_id": 5, "reference_answer": {"answer": 7}}')
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.jsonl").write_text("\n\n".join(lines))
+    stream = incremental.read_record_stream(spark, f"{tmp_path}/in")
+    incremental.start_evaluation(stream, f"{tmp_path}/out", call_log.setup()).awaitTermination()
+    rejected = spark.read.json(f"{tmp_path}/out/rejected").select("status", "raw_line")
+    assert_same_rows(rejected, rows_of(read_record_files(spark, f"{tmp_path}/in")))
+    assert not call_log.calls()
+
+
+def test_a_batch_stopped_between_waves_repeats_no_saved_call(spark, tmp_path, call_log, monkeypatch):
+    source = write_records(tmp_path / "a.jsonl", [record(number) for number in range(40)])
+    batch, upsert = spark.read.text(source).toDF("raw_line"), KeyedTable.upsert
+    setup = call_log.setup(max_workers=2, records_per_save=10)
+
+    def upsert_and_stop(table, rows):
+        upsert(table, rows)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(KeyedTable, "upsert", upsert_and_stop)
+        incremental.evaluate_batch(batch, 0, f"{tmp_path}/out", setup)
+    incremental.evaluate_batch(batch, 0, f"{tmp_path}/out", setup)
+    assert sum(made["stage"] == "ft" for made in call_log.calls()) == 40
