@@ -53,11 +53,11 @@ def _pairwise_verdict(message_hash) -> dict:
 
 
 def _rubric_marks(message_hash) -> dict:
-    return {
-        candidate: {name: _draw(message_hash, f"{candidate}.{name}") % 26 / 100 for name in CRITERIA}
-        | {name: _draw(message_hash, f"{candidate}.{name}") % 10 == 0 for name in DEFECTS}
-        for candidate in CANDIDATES
-    }
+    def field(candidate: str, name: str) -> float | bool:
+        drawn = _draw(message_hash, f"{candidate}.{name}")
+        return drawn % 26 / 100 if name in CRITERIA else drawn % 10 == 0
+
+    return {c: {name: field(c, name) for name in (*CRITERIA, *DEFECTS)} for c in CANDIDATES}
 
 
 _JUDGES = {"judge": _verdict, "pairwise_judge": _pairwise_verdict, "rubric": _rubric_marks}

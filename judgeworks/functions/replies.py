@@ -30,7 +30,8 @@ from judgeworks.vocabulary import (
 )
 
 _VERDICT_KEYS = frozenset(VERDICT_COLUMNS)
-_JSON_KINDS = dict.fromkeys((int, LongInteger, float), "number") | {str: "string", type(None): "null"}
+_JSON_KINDS = dict.fromkeys((int, LongInteger, float), "number")
+_JSON_KINDS |= {str: "string", type(None): "null"}
 
 
 def _reply_object(success: bool, content: str | None, needs_answer: bool = False):

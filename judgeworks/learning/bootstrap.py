@@ -27,7 +27,7 @@ def bootstrap_mean_gain(
 
     Drawing n of n gains with replacement is one multinomial draw over their counted values, so the
     verdicts are read once and never copied. The distinct values are dealt into blocks, and each
-    block makes its own part of every draw. Deployments with fewer than ``min_pairs`` get no interval.
+    block makes its own part of every draw. Fewer than ``min_pairs`` gains give no interval.
     """
     gain, by = F.col("gain"), ["ft_deployment"]
     per_run = verdicts.groupBy("run_id", valid_gain().alias("gain")).count().where(gain.isNotNull())
@@ -57,7 +57,8 @@ def bootstrap_mean_gain(
 
     sums = map_values(resample, "array<double>", "counted", "n_before", "n_pairs")
     mean, draw = F.col("total").cast("double") / F.col("n_pairs"), F.col("draw")
-    ordered = F.sort_array(F.collect_list(F.when((draw > 0) & (F.col("n_pairs") >= min_pairs), mean)))
+    resampled = F.when((draw > 0) & (F.col("n_pairs") >= min_pairs), mean)
+    ordered = F.sort_array(F.collect_list(resampled))
     return (
         blocks.agg(F.sort_array(F.collect_list(F.array(gain, "n"))).alias("counted"))
         .join(places, [*by, "block"])
@@ -83,7 +84,8 @@ def _draws_below(limit: int, n: int, resamples: int, seed: int) -> np.ndarray:
     low, high, below, inside = 0, n, np.zeros(resamples, np.int64), np.full(resamples, n)
     while low < limit < high:
         middle = (low + high) // 2
-        left = np.random.default_rng([seed, 0, middle]).binomial(inside, (middle - low) / (high - low))
+        random = np.random.default_rng([seed, 0, middle])
+        left = random.binomial(inside, (middle - low) / (high - low))
         if limit <= middle:
             high, inside = middle, left
         else:

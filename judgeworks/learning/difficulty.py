@@ -88,8 +88,9 @@ def _absorption(questions: DataFrame, names: pa.Array) -> Callable[[np.ndarray],
     Most questions of a dataset were met by the same deployments equally often, so each such line-up
     is one row. They are fetched if they are few, and otherwise each product is a Spark job.
     """
-    line_ups = questions.groupBy(F.col("cells.deployment").alias("names"), F.col("cells.n").alias("n"))
-    line_ups = materialize(line_ups.agg(F.sum("shrinkage").alias("weight")), "line-ups")
+    line_up = [F.col("cells.deployment").alias("names"), F.col("cells.n").alias("n")]
+    weighted = questions.groupBy(line_up).agg(F.sum("shrinkage").alias("weight"))
+    line_ups = materialize(weighted, "line-ups")
     if fits_broadcast(line_ups):
         batches = line_ups.toArrow().to_batches()
         return lambda abilities: sum(_absorbed(batch, names, abilities) for batch in batches)

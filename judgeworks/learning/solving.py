@@ -13,7 +13,7 @@ def conjugate_gradients(
 ) -> np.ndarray:
     """The ``x`` with ``times(x) = target``, for a symmetric, positive definite matrix.
 
-    ``diagonal`` need only be near the matrix's own. It evens out unknowns with much and little data.
+    ``diagonal`` need only be near the matrix's own. It puts the unknowns on one scale.
     """
     solution, residual = np.zeros(len(target)), target.astype(float)
     direction = residual / diagonal

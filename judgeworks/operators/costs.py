@@ -26,10 +26,12 @@ def with_cost(calls: DataFrame, prices: DataFrame) -> DataFrame:
     """
     price = F.col("price_per_million")
     entry = F.struct("valid_from", "price_id", price)
+    by_kind = [F.collect_list(F.when(F.col("token_kind") == kind, entry)) for kind in TOKEN_KINDS]
     histories = (
         prices.where((price >= 0) & (price < math.inf))
         .groupBy("deployment")
-        .agg(*(F.collect_list(F.when(F.col("token_kind") == k, entry)).alias(k) for k in TOKEN_KINDS))
+        .agg(*by_kind)
+        .toDF("deployment", *TOKEN_KINDS)
     )
 
     def in_force(kind: str) -> Column:

@@ -123,7 +123,7 @@ def judge_answers(
     Returns ``keys``, ``status``, the verdict columns and the dead-letter columns.
     """
     status = verdict_status(F.col("reply.status")).alias("status")
-    columns = [status, *[F.col("reply")[name].alias(name) for name in outcomes.SAVED_VERDICT_COLUMNS]]
+    columns = [status, *[F.col(f"reply.{name}") for name in outcomes.SAVED_VERDICT_COLUMNS]]
     return _judge(_three_way_inputs(answers, keys), setup, decode_verdict, columns)
 
 

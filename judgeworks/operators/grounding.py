@@ -11,18 +11,20 @@ from judgeworks.vocabulary import SAVED_KEY, TEXT_COLUMNS
 
 
 def audit_grounding(answers: DataFrame) -> DataFrame:
-    """For each answer, how many of its phrases its ``full_message`` has, and which figures it lacks.
+    """How many of each answer's phrases its ``full_message`` has, and which figures it lacks.
 
     A phrase is three consecutive words, with A to Z in lower case. Figures are compared as text, so
     ``1,250`` does not support ``1250``. Each input is taken apart once for its three answers, and
     nothing is shuffled.
     """
     source, answer = F.coalesce("full_message", F.lit("")), F.col("answer")
-    candidates = stacked({c: F.col(name) for c, name in TEXT_COLUMNS.items()}, "candidate", "answer")
+    texts = {candidate: F.col(name) for candidate, name in TEXT_COLUMNS.items()}
+    candidates = stacked(texts, "candidate", "answer")
     n_supported = F.size(F.array_intersect("source_phrases", "phrases")).cast("bigint")
     unsupported = F.sort_array(F.array_except("figures", "source_figures"))
     return (
-        answers.withColumns({"source_phrases": _phrases(source), "source_figures": _figures(source)})
+        answers.withColumn("source_phrases", _phrases(source))
+        .withColumn("source_figures", _figures(source))
         .select(*SAVED_KEY, "source_phrases", "source_figures", candidates)
         .where(has_text("answer"))
         .withColumn("phrases", F.array_distinct(_phrases(answer)))

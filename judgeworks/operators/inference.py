@@ -52,7 +52,7 @@ def store_in_waves(
     Bounding the calls in flight means few tasks. Over all rows at once each would run for days, and
     losing one would mean paying for all its calls again. With ``max_workers`` the rows are
     therefore taken in waves, and ``on_stored`` gets each wave's result before the next one starts.
-    A wave is sized by the pace of the one before, so their number follows the time and not the rows.
+    A wave is sized by the pace of the one before, so their number follows time, not rows.
     The result outlives the application only if it is given a new ``output_dir``.
     """
     spark = rows.sparkSession

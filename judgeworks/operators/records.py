@@ -102,8 +102,9 @@ def lookup_records(records: DataFrame, positions: Sequence[int]) -> DataFrame:
     """
     ids, depth = records.select("dataset_id", "record_id"), max(positions, default=0) + 1
     if depth <= int(records.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        lowest = ids.withColumn("place", place(["dataset_id"], "record_id")).where(f"place <= {depth}")
-        indexed = lowest.select(*ids.columns, (F.col("place") - 1).cast("bigint").alias("record_index"))
+        placed = ids.withColumn("place", place(["dataset_id"], "record_id"))
+        index = (F.col("place") - 1).cast("bigint").alias("record_index")
+        indexed = placed.where(F.col("place") <= depth).select(*ids.columns, index)
     else:
         indexed = index_records(ids)
     wanted = indexed.where(F.col("record_index").isin(*positions))

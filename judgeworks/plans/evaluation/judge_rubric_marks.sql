@@ -23,7 +23,8 @@ drawn AS (
 marked AS (
     SELECT verdict_id, candidate,
         coalesce([
-            'judge_failed', 'judge_empty', 'verdict_bad_json', 'verdict_bad_json', 'verdict_bad_shape'
+            'judge_failed', 'judge_empty',
+            'verdict_bad_json', 'verdict_bad_json', 'verdict_bad_shape'
         ][fault + 1], 'ok') AS status,
         draws[1] % 26 / 100 AS fidelity,
         draws[2] % 26 / 100 AS accuracy,

@@ -99,7 +99,9 @@ def judge_rubric_marks(
     """Have the answers behind each verdict marked on the four criteria, and save the marks."""
     tables = read_tables(spark, data_dir, "answer_scores", "saved_answers")
     marks = mark_by_rubric(*tables, output_dir or new_folder(spark, "marks"), setup)
-    return marks.select("verdict_id", "candidate", "status", *CRITERIA, *DEFECTS, "total", "is_best")
+    return marks.select(
+        "verdict_id", "candidate", "status", *CRITERIA, *DEFECTS, "total", "is_best"
+    )
 
 
 def evaluate_with_call_log(
@@ -158,7 +160,7 @@ def resume_evaluation(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    setup: EvaluationSetup = REHEARSAL,
+    setup: EvaluationSetup = _RESUMING,
 ) -> DataFrame:
     """Finish the stopped runs, evaluating only the records that have no good outcome."""
     tables = read_tables(spark, data_dir, "eval_runs", "question_records", "model_calls")

@@ -28,7 +28,8 @@ SELECT run_id, record_index, a.candidate,
     n_supported / nullif(n_phrases, 0) AS support,
     len(a.figures) AS n_figures,
     coalesce(
-        array_to_string(list_sort([f FOR f IN a.figures IF NOT list_contains(s.figures, f)]), ' '), ''
+        array_to_string(list_sort([f FOR f IN a.figures IF NOT list_contains(s.figures, f)]), ' '),
+        ''
     ) AS unsupported_figures
 FROM parts AS a JOIN parts AS s USING (run_id, record_index)
 WHERE s.candidate = 'source' AND a.candidate <> 'source'

@@ -101,9 +101,10 @@ def clear_runs_without_rows(rows: DataFrame, path: str, runs: DataFrame, file_fo
     if not matching_paths(spark, f"{literal(path)}/run_id=*"):
         return
     saved = spark.read.load(literal(path), file_format, rows.schema)
-    stale = saved.select("run_id").intersect(runs.select("run_id")).subtract(rows.select("run_id").distinct())
+    old, replaced, new = (table.select("run_id").distinct() for table in (saved, runs, rows))
+    stale, nothing = old.intersect(replaced).subtract(new), rows.drop("run_id").limit(0)
     for (run_id,) in materialize(stale, "stale-runs").toLocalIterator():
-        rows.drop("run_id").limit(0).write.save(f"{path}/run_id={run_id:d}", file_format, "overwrite")
+        nothing.write.save(f"{path}/run_id={run_id:d}", file_format, "overwrite")
 
 
 def write_scores(verdicts: DataFrame, path: str, key: str = "run_id") -> None:

@@ -21,7 +21,9 @@ def as_table(rows: DataFrame, name: str) -> DataFrame:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of ``schemas.TABLES`` with its declared schema."""
     schema = StructType.fromDDL(schemas.TABLES[name])
-    return spark.read.schema(schema).parquet(literal(table_path(data_dir, name))).selectExpr(schema.names)
+    table = spark.read.schema(schema).parquet(literal(table_path(data_dir, name)))
+    # A table with a folder per run would otherwise have that column last.
+    return table.selectExpr(schema.names)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

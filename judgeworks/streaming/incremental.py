@@ -70,12 +70,12 @@ def evaluate_batch(
         save_for_batch(rejected.select("status", "raw_line"), "rejected")
 
     keep = ("record_id", "dataset_id")
-    records = lines.where(F.col("record_id").isNotNull()).select(*keep, "messages", "reference_answer")
+    records = lines.dropna(subset="record_id").select(*keep, "messages", "reference_answer")
     evaluate_records(
         materialize(table.without_saved_keys(records).dropDuplicates(["record_id"]), "pending"),
         setup,
         keep=keep,
         on_stored=lambda wave: table.upsert(wave.withColumn("batch_id", F.lit(batch_id))),
     )
-    letters = table.read_inserted().where((F.col("batch_id") == batch_id) & F.col("error").isNotNull())
+    letters = table.read_inserted().where(F.col("batch_id") == batch_id).dropna(subset="error")
     save_for_batch(letters.select(*keep, *DEAD_LETTER_COLUMNS), "bad_responses")

@@ -45,7 +45,8 @@ def start_reply_pairs(
 
     def pair(batch: DataFrame, batch_id: int) -> None:
         replies, pairs = _tables(batch.sparkSession, output_dir)
-        arrived = distinct_calls(batch, start_micros().alias("start"), *RECORD_KEY, "stage", "content")
+        started = start_micros().alias("start")
+        arrived = distinct_calls(batch, started, *RECORD_KEY, "stage", "content")
         replies.upsert(replies.without_saved_keys(arrived).withColumn("batch_id", F.lit(batch_id)))
         saved = replies.read_inserted()
         new = saved.where(F.col("batch_id") == batch_id)
@@ -65,7 +66,9 @@ def _tables(spark: SparkSession, output_dir: str) -> tuple[KeyedTable, KeyedTabl
 
 
 def _new_pairs(new: DataFrame, saved: DataFrame, gap: int) -> DataFrame:
-    """A slice of time is part of the join key, so a record that is asked over and over is spread
+    """The pairs whose second reply is among the ``new`` ones.
+
+    A slice of time is part of the join key, so a record that is asked over and over is spread
     across tasks. Adaptive execution splits a slice that is still too large.
     """
     length = max(2 * gap, 1)

@@ -1,10 +1,11 @@
 """The Spark session and the warehouses that the tests run on."""
 
 import os
+import re
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from judgeworks.runtime.session import session_settings
 from tests.support.awkward import awkward_tables
@@ -60,9 +61,22 @@ def no_broadcast(spark):
         yield
 
 
+@pytest.fixture
+def scalable_writes(no_broadcast, monkeypatch):
+    """Fails a job that writes any table through a cross join, a broadcast or a row-wise UDF."""
+    make_writer = DataFrameWriter.__init__
+
+    def checked(writer, rows):
+        plan = rows._jdf.queryExecution().sparkPlan().toString()
+        assert not re.search("Broadcast|Cartesian|BatchEvalPython", plan), plan
+        make_writer(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", checked)
+
+
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def warehouse(request):
     """Each warehouse in turn. The awkward one runs with the plans for large data."""
     if request.param == "awkward":
-        request.getfixturevalue("no_broadcast")
+        request.getfixturevalue("scalable_writes")
     return request.getfixturevalue(request.param)

@@ -208,7 +208,7 @@ def test_a_stopped_run_is_finished_without_asking_twice(spark, tmp_path, call_lo
         frame(spark, "question_records", RECORDS[:3]),
         frame(spark, "model_calls", logged(1, 0) + logged(1, 1, "oops")),
     )
-    setup = call_log.setup(lambda _: '{"answer": "new"}')
+    setup = replace(call_log.setup(lambda _: '{"answer": "new"}'), judge_model=None)
     for _ in range(2):
         resume_stopped_runs(*tables, str(tmp_path), setup)
         saved = outcome_table(spark, str(tmp_path)).read().orderBy("record_id")

@@ -48,7 +48,8 @@ def test_six_thousand_deployments_on_the_same_questions(spark):
 
     rated = {row.deployment: row for row in deployment_strengths(*tables).collect()}
     for row in map(rated.get, ability):
-        expected = sum(row.strength / (row.strength + s) for s in [1, *[rated["plain"].strength] * 2])
+        opponents = [1, *[rated["plain"].strength] * 2]
+        expected = sum(row.strength / (row.strength + other) for other in opponents)
         assert row.points + 0.5 == pytest.approx(expected)
 
 

@@ -1,10 +1,11 @@
-"""Properties of the physical plans that decide whether a query scales."""
+"""The columns of each query, and the properties of its plan that decide whether it scales."""
 
 import inspect
 import re
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from judgeworks.operators.calls import retry_recovery
 from judgeworks.operators.judge_checks import length_bias
@@ -12,6 +13,7 @@ from judgeworks.operators.scores import scores_long
 from judgeworks.plans.catalog import named_queries
 from judgeworks.runtime.session import session_settings
 from judgeworks.vocabulary import SAVED_KEY, SCORE_COLUMNS, TEXT_COLUMNS
+from tests.support.columns import COLUMNS
 from tests.support.warehouse import frame
 
 # Their rows are deployments and themes, which are ranked as a whole.
@@ -31,6 +33,12 @@ def plan_of(spark, warehouse, name):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("name", named_queries())
+def test_columns_and_types(spark, empty, name):
+    schema = named_queries()[name](spark, empty.dir).schema
+    assert schema.simpleString() == StructType.fromDDL(COLUMNS[name]).simpleString()
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_nothing_relies_on_a_broadcast_a_cross_join_or_one_task(spark, sample, no_broadcast, name):
     plan = plan_of(spark, sample, name)

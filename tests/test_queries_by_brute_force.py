@@ -189,7 +189,8 @@ def test_run_costs(spark, warehouse):
         bill["wasted_cost"] += cost * (call["call_id"] not in useful)
     for run_id, bill in bills.items():
         n_ok = sum(outcome["run_id"] == run_id for outcome in good)
-        bill.update(run_id=run_id, n_ok=n_ok, cost_per_ok=bill["total_cost"] / n_ok if n_ok else None)
+        cost_per_ok = bill["total_cost"] / n_ok if n_ok else None
+        bill.update(run_id=run_id, n_ok=n_ok, cost_per_ok=cost_per_ok)
     assert_same_rows(calls.run_costs(spark, warehouse.dir), list(bills.values()))
 
 

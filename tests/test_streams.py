@@ -184,7 +184,7 @@ def test_a_stream_rejects_the_lines_that_a_load_rejects(spark, tmp_path, call_lo
     assert not call_log.calls()
 
 
-def test_a_batch_stopped_between_waves_repeats_no_saved_call(spark, tmp_path, call_log, monkeypatch):
+def test_a_batch_stopped_midway_repeats_no_saved_call(spark, tmp_path, call_log, monkeypatch):
     source = write_records(tmp_path / "a.jsonl", [record(number) for number in range(40)])
     batch, upsert = spark.read.text(source).toDF("raw_line"), KeyedTable.upsert
     setup = call_log.setup(max_workers=2, records_per_save=10)
