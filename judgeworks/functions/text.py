@@ -17,6 +17,11 @@ def has_text(column: str) -> Column:
     return F.col(column).isNotNull() & (F.col(column) != "")
 
 
+def display_label(name: Column) -> Column:
+    """A name such as ``fine_tuned_answer`` as a title: ``Fine Tuned Answer``."""
+    return F.initcap(F.translate(name, "_", " "))
+
+
 def before(text: Column, marker: str) -> Column:
     """The text before the first ``marker``, or all of it without one."""
     return F.substring_index(text, marker, 1)

@@ -1,10 +1,13 @@
 """The evaluation warehouse: a folder that holds each table as ``<name>.parquet``."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from judgeworks import schemas
 from judgeworks.runtime.filesystem import literal
+from judgeworks.runtime.tasks import run_together
 from judgeworks.sources.exports import clear_runs_without_rows, write_parquet
 
 
@@ -33,7 +36,10 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def replace_runs(data_dir: str, runs: DataFrame, **tables: DataFrame) -> None:
     """In each named table, replace the rows of ``runs``, even with none, and keep other runs."""
-    for name, rows in tables.items():
+
+    def replace(name: str, rows: DataFrame) -> None:
         table, path = as_table(rows, name), table_path(data_dir, name)
         clear_runs_without_rows(table, path, runs, "parquet")
         write_parquet(table, path, "run_id")
+
+    run_together(runs.sparkSession, (partial(replace, *table) for table in tables.items()))

@@ -182,8 +182,9 @@ def test_the_viewer_takes_a_folder_or_a_root_of_many(spark, tmp_path, root):
     }
     assert figures["mean", "base_answer"] == pytest.approx(0.3)
     assert (figures["win_pct", ""], figures["errors", "Unknown error"]) == (50, 2)
-    charts = spark.read.parquet(f"{tmp_path}/out/chart_data").groupBy("folder", "chart").count()
-    assert sorted(charts.collect()) == [
+    charts = spark.read.parquet(f"{tmp_path}/out/chart_data")
+    assert charts.where("label = 'Fine Tuned Minus Base'").count() == 30
+    assert sorted(charts.groupBy("folder", "chart").count().collect()) == [
         ("two", "histogram", 90),
         ("two", "label_shares", 1),
         ("two", "score_pairs", 1),
