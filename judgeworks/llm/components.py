@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from judgeworks.llm.corpus import KEY, KEY_SCHEMA, store
+from judgeworks.llm.corpus import KEY, KEY_SCHEMA, NarrowTables
 from judgeworks.llm.texts import Batches, map_columns
 
 Node = tuple[int, int]
@@ -18,28 +18,28 @@ _NODE_TYPE = pa.struct([(name, pa.int64()) for name in KEY])
 _LINKS_AT_ONCE = 200_000
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, tables: NarrowTables) -> DataFrame:
     """Turn links ``(node, root)`` between any two nodes into one from each node to its least.
 
-    The least node of a component has no row. Tasks first contract the links that they hold. Then
-    each step points every node at its least neighbour's least neighbour and moves its other links
-    there too, so long chains halve. Every step is stored, and survives a lost executor.
+    The least node of a component has no row. Two steps alternate. Tasks contract the links that
+    they hold; then every node is pointed at its least neighbour's least neighbour and its other
+    links move there too, so long chains halve. Every step is stored, and survives a lost executor.
     """
-    contracted = map_columns(links.hint("rebalance", "root"), _contract, LINK_SCHEMA)
-    links = store(contracted.distinct(), "links")
     node, root, parent = F.col("node"), F.col("root"), F.col("parent")
     is_tree_link, target = root == parent, F.coalesce("root_parent", "root")
     source = F.when(is_tree_link, node).otherwise(parent)
-    while not _are_stars(links):
-        parents = store(links.groupBy("node").agg(F.min("root").alias("parent")), "parents")
-        moved = (
+    while True:
+        by_root = links.hint("rebalance", "root").coalesce(tables.n_tasks)
+        links = tables.store(map_columns(by_root, _contract, LINK_SCHEMA).distinct(), "links")
+        if _are_stars(links):
+            return links
+        parents = tables.store(links.groupBy("node").agg(F.min("root").alias("parent")), "parents")
+        links = (
             links.join(parents, "node")
             .join(parents.toDF("root", "root_parent"), "root", "left")
             .where(source != target)
             .select(F.greatest(source, target).alias("node"), F.least(source, target).alias("root"))
         )
-        links = store(moved.distinct(), "links")
-    return links
 
 
 def nodes_of(column: pa.StructArray) -> Iterator[Node]:

@@ -1,5 +1,8 @@
 """The corpus tables, and the identity, sampling and storage of their rows."""
 
+import math
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ TABLES = {
 KEY = ["id", "variant"]
 KEY_SCHEMA = "id bigint, variant bigint"
 
+_NARROW_ROWS_PER_TASK = 500_000
 _LAST_ID = 2**63 - 1
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -65,3 +69,24 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to shared storage, free the shuffle files behind them and read them back."""
     with session_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
         return materialize(rows, label)
+
+
+@dataclass(frozen=True)
+class NarrowTables:
+    """Stores tables of ids and hashes in as many files as their rows warrant.
+
+    The session's shuffle partitions are sized for texts. With that many files, opening and closing
+    them would take longer than all the work on such a table.
+    """
+
+    n_tasks: int
+
+    @classmethod
+    def for_rows(cls, spark: SparkSession, n_rows: int) -> "NarrowTables":
+        """For tables of up to about ``n_rows``. Every task slot is used."""
+        needed = math.ceil(n_rows / _NARROW_ROWS_PER_TASK)
+        return cls(max(needed, spark.sparkContext.defaultParallelism))
+
+    def store(self, rows: DataFrame, label: str) -> DataFrame:
+        """Like the function ``store``."""
+        return store(rows.coalesce(self.n_tasks), label)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from judgeworks.llm.alignment import Member, spanning_links
 from judgeworks.llm.components import LINK_SCHEMA, connected_components, link_batches, nodes_of
-from judgeworks.llm.corpus import KEY, KEY_SCHEMA, document_key, keyed_rows, store
+from judgeworks.llm.corpus import KEY, KEY_SCHEMA, NarrowTables, document_key, keyed_rows, store
 from judgeworks.llm.order_minhash import OrderMinHash, Shingles
 from judgeworks.llm.texts import (
     Batches,
@@ -57,8 +57,10 @@ def near_duplicate_classes(
         raise ValueError("The threshold must be above 0 and at most 1.")
     keyed = documents.select("doc_id", *document_key(), valid_text())
     sketches = store(_sketches(keyed, search.sketch), "sketches")
-    distinct = sketches.groupBy("variant", "n_shingles", "bands").agg(F.min("id").alias("id"))
-    members = store(_bucket_members(distinct, search), "buckets")
+    tables = NarrowTables.for_rows(documents.sparkSession, sketches.count() * search.sketch.n_bands)
+    copies = sketches.groupBy("variant", "n_shingles", "bands")
+    distinct = tables.store(copies.agg(F.min("id").alias("id")), "distinct-texts")
+    members = _bucket_members(distinct, search, tables)
     texts = store(_texts_of(keyed, members), "candidate-texts")
 
     block = F.pmod(F.xxhash64("bucket", "node"), F.col("n_blocks"))
@@ -71,14 +73,16 @@ def near_duplicate_classes(
         .distinct()
         .withColumn("root", F.col("node"))
     )
-    roots = connected_components(_links(cells, texts, search))
-    split = members.where(F.col("n_blocks") > 1).drop("n_blocks")
-    if not split.isEmpty():
-        remaining = _remaining_cells(_linkable(_with_root(split, roots), texts, search), search)
-        roots = connected_components(roots.unionByName(_links(remaining, texts, search)))
-
+    roots = connected_components(_links(cells, texts, search), tables)
     identity = ["variant", F.col("bands")[0].alias("band")]
     classes = _with_root(distinct.select(*identity, F.struct(*KEY).alias("node")), roots)
+
+    split = members.where(F.col("n_blocks") > 1).drop("n_blocks")
+    if not split.isEmpty():
+        linkable = _linkable(_with_root(split, roots), texts, search, tables)
+        links = _links(_remaining_cells(linkable, search, tables), texts, search)
+        by_old_root = classes.drop("node").withColumnRenamed("root", "node")
+        classes = _with_root(by_old_root, connected_components(links, tables))
     return (
         sketches.select("doc_id", "id", *identity)
         .join(classes, ["variant", "band"])
@@ -118,7 +122,9 @@ def _n_blocks(load: Column, search: NearDuplicateSearch) -> Column:
     return F.ceil(load / search.block_shingles)
 
 
-def _bucket_members(distinct: DataFrame, search: NearDuplicateSearch) -> DataFrame:
+def _bucket_members(
+    distinct: DataFrame, search: NearDuplicateSearch, tables: NarrowTables
+) -> DataFrame:
     """``(bucket, node, n_shingles, n_blocks)`` for the buckets with two texts or more."""
     node = F.struct(*KEY).alias("node")
     members = distinct.select(F.explode("bands").alias("bucket"), *KEY, "n_shingles")
@@ -128,13 +134,13 @@ def _bucket_members(distinct: DataFrame, search: NearDuplicateSearch) -> DataFra
         .where(F.col("size") > 1)
         .select("bucket", _n_blocks(F.col("load"), search).alias("n_blocks"))
     )
-    joined = members.join(store(shared, "bucket-sizes"), "bucket")
-    return joined.select("bucket", node, "n_shingles", "n_blocks")
+    joined = members.join(tables.store(shared, "bucket-sizes"), "bucket")
+    return tables.store(joined.select("bucket", node, "n_shingles", "n_blocks"), "buckets")
 
 
 def _texts_of(keyed: DataFrame, members: DataFrame) -> DataFrame:
     wanted = keyed.join(members.select("node.*").distinct(), KEY, "left_semi")
-    return wanted.select(F.struct(*KEY).alias("node"), "text").distinct()
+    return wanted.drop("doc_id").distinct().select(F.struct(*KEY).alias("node"), "text")
 
 
 def _with_root(nodes: DataFrame, roots: DataFrame) -> DataFrame:
@@ -162,7 +168,9 @@ def _links(cells: DataFrame, texts: DataFrame, search: NearDuplicateSearch) -> D
     return map_columns(in_order, compare, LINK_SCHEMA)
 
 
-def _linkable(members: DataFrame, texts: DataFrame, search: NearDuplicateSearch) -> DataFrame:
+def _linkable(
+    members: DataFrame, texts: DataFrame, search: NearDuplicateSearch, tables: NarrowTables
+) -> DataFrame:
     """Keep the members that share enough shingles with other classes to be similar to one.
 
     This takes linear time, and empties a bucket that only a common passage holds together.
@@ -173,26 +181,30 @@ def _linkable(members: DataFrame, texts: DataFrame, search: NearDuplicateSearch)
         text = owners(shingles.bounds)
         return [block["node"].take(text), block["class"].take(text), shingles.hashes.view(np.int64)]
 
-    members = store(members, "split-buckets")
-    nodes = members.select("node", F.xxhash64("root").alias("class")).distinct().join(texts, "node")
+    members = tables.store(members, "split-buckets")
+    nodes = members.select("node", "n_shingles", F.xxhash64("root").alias("class")).distinct()
     schema = f"node struct<{KEY_SCHEMA}>, class bigint, shingle bigint"
-    shingles = store(map_blocks(nodes, list_shingles, schema), "shingles")
+    per_shingle = NarrowTables.for_rows(nodes.sparkSession, nodes.agg(F.sum("n_shingles")).first()[0])
+    listed = map_blocks(nodes.join(texts, "node"), list_shingles, schema)
+    shingles = per_shingle.store(listed, "shingles")
     crossing = (
         shingles.groupBy("shingle")
         .agg((F.min("class") != F.max("class")).alias("crosses"))
         .where("crosses")
     )
-    shared = shingles.join(store(crossing, "crossing"), "shingle").groupBy("node").count()
-    sharing = store(members.join(shared, "node"), "sharing")
+    shared = shingles.join(per_shingle.store(crossing, "crossing"), "shingle")
+    sharing = tables.store(members.join(shared.groupBy("node").count(), "node"), "sharing")
     shortest = sharing.groupBy("bucket").agg(F.min("n_shingles").alias("shortest"))
     # The best possible partner holds all the shared shingles, and is as short as any can be.
     n_columns = F.col("n_shingles") + F.greatest(F.col("shortest") - F.col("count"), F.lit(0))
     enough = F.col("count") >= search.threshold * n_columns - 1e-6
-    hopeful = sharing.join(store(shortest, "shortest"), "bucket").where(enough)
-    return store(hopeful.select(members.columns), "linkable")
+    hopeful = sharing.join(tables.store(shortest, "shortest"), "bucket").where(enough)
+    return tables.store(hopeful.select(members.columns), "linkable")
 
 
-def _remaining_cells(members: DataFrame, search: NearDuplicateSearch) -> DataFrame:
+def _remaining_cells(
+    members: DataFrame, search: NearDuplicateSearch, tables: NarrowTables
+) -> DataFrame:
     """Cells of two blocks, in which all members of a bucket meet unless both are in its main class.
 
     The members of other classes fill the bucket's first ``n_minor`` blocks.
@@ -215,7 +227,7 @@ def _remaining_cells(members: DataFrame, search: NearDuplicateSearch) -> DataFra
     n_partners = F.when(in_main, n_minor).otherwise(n_minor + n_main)
     cell = F.xxhash64("bucket", F.least(own, "partner"), F.greatest(own, "partner"))
     return (
-        members.join(store(layout, "layout"), "bucket")
+        members.join(tables.store(layout, "layout"), "bucket")
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
         .select(cell.alias("cell"), "node", "root")
     )

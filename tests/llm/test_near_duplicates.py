@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from judgeworks.llm import alignment
 from judgeworks.llm.components import connected_components
+from judgeworks.llm.corpus import NarrowTables
 from judgeworks.llm.near_duplicates import (
     NearDuplicateSearch,
     keep_first_of_class,
@@ -122,6 +123,6 @@ def test_components_of_a_chain_that_spans_tasks(spark):
     pairs = frame(spark, [*zip(ids, ids[1:]), (100, 101), (101, 100)], "a bigint, b bigint")
     ends = [F.struct(F.col(end).alias("id"), F.lit(0).cast("bigint").alias("variant")) for end in "ab"]
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        roots = connected_components(pairs.select(ends).toDF("node", "root"))
+        roots = connected_components(pairs.select(ends).toDF("node", "root"), NarrowTables(8))
     expected = dict.fromkeys(range(1, 60), 0) | {101: 100}
     assert dict(roots.select("node.id", "root.id").collect()) == expected
