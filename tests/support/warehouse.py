@@ -36,7 +36,7 @@ class Warehouse:
 
     def sql(self, statement: str) -> list[dict]:
         with duckdb.connect() as database:
-            for name in schemas.TABLES:
-                database.execute(f"CREATE VIEW {name} AS FROM '{self.dir}/{name}.parquet'")
+            for table in Path(self.dir).glob("*.parquet"):
+                database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
             result = database.sql(statement)
             return [dict(zip(result.columns, row)) for row in result.fetchall()]
