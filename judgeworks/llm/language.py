@@ -16,8 +16,15 @@ from pyspark.sql import functions as F
 
 from judgeworks.llm.context_tree import MAX_ORDER, ContextTree, grams_of
 from judgeworks.llm.corpus import balanced_sample
-from judgeworks.llm.texts import Batches, Texts, blocks, group_sums, map_columns, valid_text
-from judgeworks.runtime.shipping import ship_package
+from judgeworks.llm.texts import (
+    Batches,
+    Texts,
+    blocks,
+    group_sums,
+    map_columns,
+    prepare_workers,
+    valid_text,
+)
 
 UNDETERMINED = "und"
 
@@ -109,7 +116,7 @@ def keep_languages(
 
 
 def _guess(documents: DataFrame, model: LanguageModel) -> Column:
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("lang_pred string, score double, bits_per_byte double")

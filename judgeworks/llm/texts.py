@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from judgeworks.runtime.shipping import ship_package
 
 BLOCK_BYTES = 1 << 20
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -115,17 +116,29 @@ def blocks(batches: Batches, size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch
             yield batch.slice(first, end - first)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the package, and limit Arrow batches to 4 MB unless the session has its own limit.
+
+    Both the JVM and the worker hold a batch of whole texts several times over, outside the heap.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, "4m")
+
+
 def map_columns(
     rows: DataFrame, task: Callable[[Batches], Iterable[Sequence]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a task that yields its results as lists of columns in schema order."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in task(batches):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        # The worker lives on, and its next task may need the memory for NumPy instead.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, fields)
 
