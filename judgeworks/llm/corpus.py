@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from judgeworks.operators.joins import join_lookup
+from judgeworks.runtime.filesystem import literal
 from judgeworks.runtime.scratch import materialize
 from judgeworks.runtime.session import session_settings
 
@@ -25,8 +26,16 @@ _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """Read one of ``TABLES`` from the folder that holds it as ``<name>.parquet``."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read one of ``TABLES`` from the folder that holds it as ``<name>.parquet``.
+
+    Spark cannot split a row group, so a small table in few files is dealt out to the idle cores.
+    """
+    table = spark.read.schema(TABLES[name]).parquet(literal(f"{data_dir}/{name}.parquet"))
+    slots = spark.sparkContext.defaultParallelism
+    megabytes = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() >> 20
+    if slots <= megabytes < 16 * slots and len(table.inputFiles()) < slots:
+        return table.repartition(slots)
+    return table
 
 
 def document_key() -> list[Column]:
