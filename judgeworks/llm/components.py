@@ -30,7 +30,8 @@ def connected_components(links: DataFrame, tables: NarrowTables) -> DataFrame:
     source = F.when(is_tree_link, node).otherwise(parent)
     while True:
         by_root = links.hint("rebalance", "root").coalesce(tables.n_tasks)
-        links = tables.store(map_columns(by_root, _contract, LINK_SCHEMA).distinct(), "links")
+        contracted = map_columns(by_root.sortWithinPartitions(root, node), _contract, LINK_SCHEMA)
+        links = tables.store(contracted.distinct(), "links")
         if _are_stars(links):
             return links
         parents = tables.store(links.groupBy("node").agg(F.min("root").alias("parent")), "parents")

@@ -36,7 +36,7 @@ from judgeworks.llm.texts import (
 
 @dataclass(frozen=True)
 class NearDuplicateSearch:
-    """The least similarity of a link, the sketch, and the texts and shingles of an average block."""
+    """The least similarity of a link, the sketch, and the size of an average block."""
 
     threshold: float = 0.8
     sketch: OrderMinHash = OrderMinHash()
@@ -163,9 +163,9 @@ def _links(cells: DataFrame, texts: DataFrame, search: NearDuplicateSearch) -> D
             for link in spanning_links([member for _, member in cell], search.threshold)
         )
 
-    filled = cells.join(texts, "node").select("cell", "root", "text")
-    in_order = filled.repartition("cell").sortWithinPartitions("cell", "root")
-    return map_columns(in_order, compare, LINK_SCHEMA)
+    # The order decides which links are chosen, so it must be the same when a task is run again.
+    in_order = cells.join(texts, "node").repartition("cell").sortWithinPartitions("cell", "node")
+    return map_columns(in_order.select("cell", "root", "text"), compare, LINK_SCHEMA)
 
 
 def _linkable(
@@ -184,7 +184,8 @@ def _linkable(
     members = tables.store(members, "split-buckets")
     nodes = members.select("node", "n_shingles", F.xxhash64("root").alias("class")).distinct()
     schema = f"node struct<{KEY_SCHEMA}>, class bigint, shingle bigint"
-    per_shingle = NarrowTables.for_rows(nodes.sparkSession, nodes.agg(F.sum("n_shingles")).first()[0])
+    (n_shingles,) = nodes.agg(F.sum("n_shingles")).first()
+    per_shingle = NarrowTables.for_rows(nodes.sparkSession, n_shingles)
     listed = map_blocks(nodes.join(texts, "node"), list_shingles, schema)
     shingles = per_shingle.store(listed, "shingles")
     crossing = (

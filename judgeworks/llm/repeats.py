@@ -9,6 +9,9 @@ A *window* is a string of ``length`` bytes inside one document. The search is ex
    so a passage with any number of copies costs one piece.
 3. Each shard's suffixes are sorted by external induced sorting. Neighbours with a common prefix of
    ``length`` are equal windows, and all but the earliest are repeats.
+
+Where a row goes can depend on its batch, so documents are sorted within their partitions first. A
+task that is run again after a loss then sends every row to the same place.
 """
 
 import math
@@ -31,6 +34,7 @@ from judgeworks.runtime.scratch import application_folder
 _WINDOWS = f"{KEY_SCHEMA}, start int, n_windows int"
 _SEGMENTS = f"{_WINDOWS}, anchor bigint, recurring boolean"
 _SAMPLE_PAGES, _PAGE_BYTES = 2048, 2048
+_REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 _ANCHOR_BLOCK_BYTES = 1 << 17
 
 
@@ -59,6 +63,7 @@ def find_repeats(
     piece = F.substring("text", F.col("start") + 1, F.col("n_windows") + length - 1)
     pieces = (
         texts.join(store(wanted, "shared-segments"), KEY)
+        .sortWithinPartitions(KEY)
         .select(*KEY, "text", F.inline("cuts"))
         .withColumn("piece", piece)
         .drop("text")
@@ -81,7 +86,8 @@ def cut_repeats(documents: DataFrame, repeats: DataFrame) -> DataFrame:
     """
     cut = _with_kept_parts(documents.select("doc_id", "text"), repeats)
     kept = F.array_join("parts", "").cast("binary").alias("kept")
-    return cut.select("row.doc_id", F.length("bytes").cast("bigint").alias("n_bytes"), "spans", kept)
+    n_bytes = F.length("bytes").cast("bigint").alias("n_bytes")
+    return cut.select("row.doc_id", n_bytes, "spans", kept)
 
 
 def remove_repeats(documents: DataFrame, repeats: DataFrame) -> DataFrame:
@@ -92,7 +98,8 @@ def remove_repeats(documents: DataFrame, repeats: DataFrame) -> DataFrame:
     """
 
     def whole_characters(part: Column) -> Column:
-        return F.coalesce(F.try_validate_utf8(part), F.btrim(F.make_valid_utf8(part), F.lit("�")))
+        trimmed = F.btrim(F.make_valid_utf8(part), F.lit(_REPLACEMENT))
+        return F.coalesce(F.try_validate_utf8(part), trimmed)
 
     untouched = F.size("spans") == 0
     rest = F.array_join(F.transform("parts", whole_characters), "")
@@ -147,7 +154,7 @@ def _shared_segments(texts: DataFrame, length: int) -> DataFrame:
     settled = F.col("weight") == 0
     same_anchor = Window.partitionBy("anchor", F.when(settled, F.hash(*ORIGIN)))
     return (
-        map_columns(texts, anchor_batches, f"{_SEGMENTS}, weight tinyint")
+        map_columns(texts.sortWithinPartitions(KEY), anchor_batches, f"{_SEGMENTS}, weight tinyint")
         .withColumn("seen", F.sum("weight").over(same_anchor))
         .where(settled | F.col("recurring") | (F.col("seen") > 1))
     )
@@ -213,10 +220,13 @@ def _search_shards(
 
 def _merged(spans: Column) -> Column:
     """Join the spans that overlap or touch, in an array that ascends in both start and end."""
-    firsts = F.filter(spans, lambda span, i: (i == 0) | (F.get(spans, i - 1)["end"] < span["start"]))
-    lasts = F.filter(
-        spans, lambda span, i: F.coalesce(span["end"] < F.get(spans, i + 1)["start"], F.lit(True))
-    )
+
+    def gap_before(index: Column) -> Column:
+        gap = F.get(spans, index - 1)["end"] < F.get(spans, index)["start"]
+        return F.coalesce(gap, F.lit(True))
+
+    firsts = F.filter(spans, lambda _, index: gap_before(index))
+    lasts = F.filter(spans, lambda _, index: gap_before(index + 1))
     return F.zip_with(
         firsts, lasts, lambda a, b: F.struct(a["start"].alias("start"), b["end"].alias("end"))
     )
