@@ -30,9 +30,9 @@ def find_leaks(
     """Find the items of ``benchmark (item_id, text)`` in ``documents (doc_id, text)``.
 
     An item has leaked if consistent passages cover the share ``min_coverage`` of its tokens, or
-    ``enough_tokens`` of them. Punctuation is ignored, and copies in all upper or all lower case are
-    found. An item shorter than ``window`` must match whole; one below ``min_item_tokens``, null and
-    empty ones included, is too common to be evidence. Equal items go by their lowest id.
+    ``enough_tokens`` of them. Punctuation is ignored, and copies in upper, lower or title case
+    are found. An item shorter than ``window`` must match whole; one below ``min_item_tokens``, null
+    and empty ones included, is too common to be evidence. Equal items go by their lowest id.
 
     Returns one row per document and item: ``KEY``, ``item_id``, ``n_covered``, ``coverage`` and
     ``reparameterised``, which says whether any slot holds another value.
@@ -89,9 +89,10 @@ def drop_leaks(documents: DataFrame, leaks: DataFrame) -> DataFrame:
 
 
 def _item_windows(benchmark: DataFrame, window: int, min_item_tokens: int) -> DataFrame:
-    """The windows of each item as written, and in lower case, where no word counts as a name."""
-    spellings = F.array_distinct(F.array("text", F.lower("text")))
-    item = F.struct("item_id", F.xxhash64("text").alias("version"), F.size("tokens").alias("n_tokens"))
+    """The windows of each item as written, with no word as a name, and with every word as one."""
+    spellings = F.array_distinct(F.array("text", F.lower("text"), F.initcap("text")))
+    version = F.xxhash64("text").alias("version")
+    item = F.struct("item_id", version, F.size("tokens").alias("n_tokens"))
     items = (
         benchmark.groupBy("text")
         .agg(F.min("item_id").alias("item_id"))

@@ -27,6 +27,7 @@ CASES = [
     (f"as they say {ORIGINAL} and so on", 1, False),
     (ORIGINAL.upper().replace(" ", "!!\n"), 1, False),
     (ORIGINAL.lower(), 1, False),
+    (ORIGINAL.title(), 1, False),
     (QUESTION.format("Olu", "1,250.5", "pounds", "nine", "Bea", "Olu", "pounds", "Olu"), 1, True),
     (QUESTION.format("Olu", 30, "pounds", 9, "Bea", "Kim", "hours", "Ravi"), None, None),
     (QUESTION.format("Olu", 30, "g", 9, "Olu", "Olu", "g", "Olu"), None, None),
