@@ -71,11 +71,12 @@ def test_whole_texts_decide_and_foreign_ones_are_rejected(spark):
     assert list(model.trees) == ["aa", "bb"]
     turns_late = prose(rng, 100_000, letters["aa"]) + prose(rng, 150_000, letters["bb"])
     texts = [prose(rng, 50, letters["aa"]).upper(), turns_late, None, "", "12 ?! 🙂", "καλημέρα"]
-    documents = frame(spark, enumerate(texts))
+    documents = frame(spark, enumerate([*texts, prose(rng, 50, letters["bb"])]))
     found = sorted(identify_language(documents, model).collect())
     assert [row.lang_pred for row in found[:5]] == ["aa", "bb", "und", "und", "und"]
-    assert [row.doc_id for row in keep_languages(documents, model).collect()] == [0, 1]
-    assert [row.doc_id for row in keep_languages(documents, model, ["bb"]).collect()] == [1]
+    # Neither model compresses the mixed text or the Greek one.
+    assert [row.doc_id for row in keep_languages(documents, model).collect()] == [0, 6]
+    assert [row.doc_id for row in keep_languages(documents, model, ["bb"]).collect()] == [6]
 
 
 def test_a_rare_language_is_not_crowded_out_of_the_sample(spark):
