@@ -76,7 +76,8 @@ def spanning_links(members: Sequence[Member], threshold: float) -> Iterator[tupl
         for b in np.flatnonzero(possible[a] & (classes != classes[a])):
             if classes[a] == classes[b]:
                 continue
-            if aligns(members[a].shingles.tolist(), members[b].shingles.tolist(), int(needed[a, b])):
+            left, right = members[a].shingles.tolist(), members[b].shingles.tolist()
+            if aligns(left, right, int(needed[a, b])):
                 classes[classes == classes[b]] = classes[a]
                 yield members[a].label, members[b].label
 

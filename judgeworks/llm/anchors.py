@@ -19,7 +19,7 @@ _MAX_WINDOWS = 1024
 class Segments(NamedTuple):
     """For each segment its text, first window, number of windows and anchor.
 
-    ``recurring`` says that the anchor occurs in it twice. Only then can two of its windows be equal.
+    ``recurring`` says that the anchor occurs in it twice. Only then can its windows repeat.
     """
 
     text: np.ndarray

@@ -13,7 +13,7 @@ CATEGORIES = ("public_domain", "permissive", "weak_copyleft", "copyleft", "restr
 
 @dataclass(frozen=True)
 class Rule:
-    """A licence and its sentence identifiers in order. An identifier ending in ``?`` is optional."""
+    """A licence and its sentence identifiers in order. One that ends in ``?`` is optional."""
 
     licence: str
     category: str
@@ -38,7 +38,10 @@ _GRANT = (
     r"|provided|modify it) under|subject to|governed by|spdx license identifier)"
     r" (?:the terms (?:and conditions )?of )?(?:the |an? )?"
 )
-_VERSION = r"(?: license)?(?: as published by the free software foundation)?(?: either)? ?(?:version |v ?)?"
+_VERSION = (
+    r"(?: license)?(?: as published by the free software foundation)?(?: either)?"
+    r" ?(?:version |v ?)?"
+)
 _CC_BY = r"(?:cc by|creative commons attribution)"
 _NC, _ND, _SA = r" (?:nc|non ?commercial)\b", r" (?:nd|no ?deriv\w+)\b", r" (?:sa|share ?alike)\b"
 _GPL = r"(?:gnu )?(?:general public license|gpl)"
@@ -96,7 +99,7 @@ _CLAUSES = {
     "apache_copy": r"you may obtain a copy of the license at",
     "gnu_free_software": r"is free software you can redistribute it",
     "gnu_later_version": r"or at your option any later version",
-    "gnu_no_warranty": r"is distributed in the hope that it will be useful but without any warranty",
+    "gnu_no_warranty": r"distributed in the hope that it will be useful but without any warranty",
     "unlicense_release": r"this is free and unencumbered software released into the public domain",
     "public_domain": r"(?<!not )\b(?:dedicated to|placed in(?:to)?|work is in) the public domain",
     "as_is": r"software is provided (?:by .{1,80} )?as is",

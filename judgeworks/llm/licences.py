@@ -67,7 +67,8 @@ def _identify(sentence: Column, catalog: Catalog) -> Column:
     known = F.sort_array(F.array_compact(F.array(*hits)))["id"]
     unknown = F.array_compact(F.array(F.when(sentence.rlike(_ABOUT_LICENSING), UNKNOWN)))
     # Passing the list through a lambda evaluates it once, although it is used twice.
-    return F.transform(F.array(known), lambda ids: F.when(F.size(ids) > 0, ids).otherwise(unknown))[0]
+    found = F.transform(F.array(known), lambda ids: F.when(F.size(ids) > 0, ids).otherwise(unknown))
+    return found[0]
 
 
 def _apply_rules(identifiers: Column, catalog: Catalog) -> Column:

@@ -27,7 +27,7 @@ class Shingles:
 
     @classmethod
     def of(cls, column: pa.Array, width: int) -> "Shingles":
-        """Every run of ``width`` words, in lower case. A shorter text, even empty, is one shingle."""
+        """Every run of ``width`` words, in lower case. Any shorter text is one shingle."""
         texts = Texts.of(pc.utf8_lower(column))
         words = texts.words()
         numbers, distinct = texts.number(words)

@@ -1,4 +1,4 @@
-"""Texts as templates: windows of tokens in which numbers, names and units are typed placeholders."""
+"""Texts as templates: windows of tokens, with typed placeholders for numbers, names and units."""
 
 from collections.abc import Sequence
 
@@ -30,7 +30,11 @@ _UNITS = [*_COUNTED_UNITS, *(f"{unit}s" for unit in _COUNTED_UNITS), *_OTHER_UNI
 
 # Kana and ideographs are written without spaces, so each one is a token.
 _UNSPACED = r"぀-ヿ㐀-鿿"
-_TOKEN = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]++|[0-9]++(?:[.,][0-9]++){{0,8}}|[{_UNSPACED}\p{{N}}\p{{Sc}}%°]"
+_TOKEN = (
+    rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]++"
+    r"|[0-9]++(?:[.,][0-9]++){0,8}"
+    rf"|[{_UNSPACED}\p{{N}}\p{{Sc}}%°]"
+)
 
 
 def tokens(text: Column) -> Column:

@@ -24,13 +24,17 @@ CASES = [
         ["GPL-3.0-or-later"],
         "copyleft",
     ),
-    ("It is licensed under the GNU Lesser General Public License v2.1.", ["LGPL-2.1"], "weak_copyleft"),
-    ("This is subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"], "weak_copyleft"),
+    ("Licensed under the GNU Lesser General Public License v2.1.", ["LGPL-2.1"], "weak_copyleft"),
+    ("Subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"], "weak_copyleft"),
     ("menu | home\nLICENSED UNDER THE APACHE LICENCE, VERSION 2.0", ["Apache-2.0"], "permissive"),
     ("// SPDX-License-Identifier: MIT", ["MIT"], "permissive"),
     ("Licensed under CC BY 4.0.", ["CC-BY-4.0"], "permissive"),
     ("Licensed under CC BY-NC-SA 4.0. " * 3, ["CC-BY-NC-SA-4.0"], "restricted"),
-    ("Licensed under CC BY-NC 4.0. Released under the MIT License.", ["CC-BY-NC-4.0", "MIT"], "restricted"),
+    (
+        "Licensed under CC BY-NC 4.0. Released under the MIT License.",
+        ["CC-BY-NC-4.0", "MIT"],
+        "restricted",
+    ),
     ("Some prose. " * 100_000 + "Released under the MIT License.", ["MIT"], "permissive"),
     ("This is not licensed under the MIT License.", [], "unknown"),
     ("Use is governed by the Example Corporate Licence.", [], "unknown"),
@@ -43,7 +47,8 @@ CASES = [
 def test_notices(spark):
     found = sorted(scan_licences(frame(spark, enumerate(case[0] for case in CASES))).collect())
     assert [(row.licences, row.category) for row in found] == [case[1:] for case in CASES]
-    assert found[1].sentence_ids[1:] == ["all_rights_reserved", "bsd_permission", "bsd_source", "bsd_binary"]
+    sequence = "copyright all_rights_reserved bsd_permission bsd_source bsd_binary"
+    assert found[1].sentence_ids == sequence.split()
 
 
 def test_rules_name_only_known_sentences():

@@ -1,4 +1,4 @@
-"""Line labelling: the counts against plain Python, Viterbi against all paths, and held-out lines."""
+"""Line labelling: counts against plain Python, Viterbi against all paths, and held-out lines."""
 
 import random
 import re

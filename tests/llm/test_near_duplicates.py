@@ -121,7 +121,7 @@ def test_banded_alignment_matches_the_full_table(monkeypatch):
 def test_components_of_a_chain_that_spans_tasks(spark):
     ids = random.Random(4).sample(range(60), 60)
     pairs = frame(spark, [*zip(ids, ids[1:]), (100, 101), (101, 100)], "a bigint, b bigint")
-    ends = [F.struct(F.col(end).alias("id"), F.lit(0).cast("bigint").alias("variant")) for end in "ab"]
+    ends = [F.expr(f"struct({end} AS id, 0L AS variant)") for end in "ab"]
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         roots = connected_components(pairs.select(ends).toDF("node", "root"), NarrowTables(8))
     expected = dict.fromkeys(range(1, 60), 0) | {101: 100}

@@ -36,7 +36,8 @@ JVM_ONLY = (queries.licence_scan, queries.benchmark_leaks, queries.url_verdicts)
 
 def write_tables(spark, folder, **tables):
     for name, schema in TABLES.items():
-        frame(spark, tables.get(name, []), schema).coalesce(2).write.parquet(f"{folder}/{name}.parquet")
+        table = frame(spark, tables.get(name, []), schema)
+        table.coalesce(2).write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 

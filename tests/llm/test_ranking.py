@@ -24,7 +24,8 @@ def test_held_out_labels_are_predicted_and_never_read(spark, sample, tmp_path):
     flipped = F.when(hidden, 1 - F.col("quality")).otherwise(F.col("quality"))
     labels.withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{sample.dir}/documents.parquet")
-    assert sorted(queries.quality_ranking(spark, str(tmp_path)).collect()) == sorted(scored.collect())
+    rescored = queries.quality_ranking(spark, str(tmp_path))
+    assert sorted(rescored.collect()) == sorted(scored.collect())
 
 
 def test_weights_are_recovered_from_noisy_preferences(spark):
@@ -35,9 +36,10 @@ def test_weights_are_recovered_from_noisy_preferences(spark):
     upset = rng.logistic(size=8000) > truth[games[:, 0]] - truth[games[:, 1]]
     games[upset] = games[upset, ::-1]
     table = frame(spark, enumerate(features.tolist()), "doc_id bigint, features array<double>")
-    pairs = frame(spark, [*games.tolist(), (None, 1), (1, 999)], "winner_id bigint, loser_id bigint")
-    learnt = [row[0] for row in table.orderBy("doc_id").select(fit_strength(table, pairs)).collect()]
-    assert learnt == pytest.approx(truth, abs=0.4)
+    with_strangers = [*games.tolist(), (None, 1), (1, 999)]
+    pairs = frame(spark, with_strangers, "winner_id bigint, loser_id bigint")
+    learnt = table.orderBy("doc_id").select(fit_strength(table, pairs)).collect()
+    assert [row[0] for row in learnt] == pytest.approx(truth, abs=0.4)
 
 
 def test_pairs_are_few_and_always_prefer_the_good_document(spark):

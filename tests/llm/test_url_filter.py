@@ -36,14 +36,15 @@ def test_query_matches_its_statement(spark, sample, tmp_path):
     with duckdb.connect() as database:
         database.execute(f"CREATE VIEW pages AS FROM '{tmp_path}/pages.parquet/*.parquet'")
         expected = database.sql(queries.url_verdicts_sql()).fetchall()
-    assert sorted(map(tuple, queries.url_verdicts(spark, str(tmp_path)).collect())) == sorted(expected)
+    found = queries.url_verdicts(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, found)) == sorted(expected)
 
 
 def test_colliding_prefixes_and_precedence(spark, no_broadcast):
     rng = random.Random(0)
     hosts = [".".join(labels) for n in (1, 2, 3) for labels in product("abc", repeat=n)]
     paths = ["", *("/" + "".join(parts) for n in range(4) for parts in product("x/", repeat=n))]
-    rules = [(rng.choice(hosts), rng.choice(paths), rng.choice(["allow", "block"])) for _ in range(300)]
+    rules = [tuple(map(rng.choice, (hosts, paths, ["allow", "block"]))) for _ in range(300)]
     urls = list(product([*hosts, "z.a.b.c", "z"], paths))
 
     def judge(host, path):
