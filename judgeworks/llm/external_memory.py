@@ -94,7 +94,7 @@ class ExternalQueue:
         """Add rows that are sorted among themselves."""
         n_low = sorted_rows[:, 0].searchsorted(self._head[-1, 0]) if len(self._head) else 0
         if n_low:
-            self._head = sort_rows([self._head, sorted_rows[:n_low]])
+            self._head = _sorted_rows([self._head, sorted_rows[:n_low]])
         if n_low < len(sorted_rows):
             self._arrivals.append(sorted_rows[n_low:])
             self._n_arrivals += len(sorted_rows) - n_low
@@ -117,7 +117,7 @@ class ExternalQueue:
     def _seal_arrivals(self) -> None:
         if not self._arrivals:
             return
-        run, tier = sort_rows(self._arrivals), 0
+        run, tier = _sorted_rows(self._arrivals), 0
         self._arrivals, self._n_arrivals = [], 0
         older = _MERGE_WIDTH - 1
         while self._tiers[-older:] == [tier] * older:
@@ -132,7 +132,7 @@ class ExternalQueue:
             yield rows
 
 
-def sort_rows(parts: list[np.ndarray]) -> np.ndarray:
+def _sorted_rows(parts: list[np.ndarray]) -> np.ndarray:
     """All rows by their first column; ties keep their order."""
     rows = np.concatenate(parts)
     return rows.take(rows[:, 0].argsort(kind="stable"), axis=0)
@@ -154,4 +154,4 @@ def _take_lowest(runs: list[np.ndarray], count: int) -> np.ndarray:
         # Once a row at the limit stays behind, younger rows at the limit must wait for it.
         if end < len(run) and run[end, 0] == limit:
             side = "left"
-    return sort_rows(taken)
+    return _sorted_rows(taken)

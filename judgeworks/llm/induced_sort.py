@@ -6,23 +6,26 @@ and else *rising*; a *valley* is a rising suffix after a falling one. Given the
 upward sweep puts the falling suffixes in order and a downward sweep the rising ones: each suffix
 that leaves the priority queue sends in its left neighbour, with its common prefix length. The order
 of the valleys comes from naming the stretches between them and sorting that shorter text likewise.
+The recursion ends at a text of names that is only a few blocks long.
 
 The text is held as runs of one symbol, and a run enters the queue at once. A tuple is
-``(key, run, common)``. Its key is the *bucket* of the suffix, which stands for its first symbol,
-its type and how often the symbol repeats; a downward sweep negates it. Queues and results are read
-and written in order. The tables of runs are looked up at random, through a memory map if large.
+``(key, run, common, left)``. Its key is the *bucket* of the suffix, which stands for its first
+symbol, its type and how often the symbol repeats. ``left`` is the key of the run to its left, or
+its own key if it starts no run or the text. A downward sweep negates both. Queues and results are
+read and written in order. The table of runs is looked up at random, through a memory map if large.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 
-from judgeworks.llm.external_memory import ExternalQueue, Workspace, sort_rows
+from judgeworks.llm.external_memory import ExternalQueue, Spool, Workspace
 from judgeworks.llm.texts import ranges
 
-_KEY, _RUN, _COMMON = range(3)
+_KEY, _RUN, _COMMON, _LEFT = range(4)
 _UP, _DOWN = 1, -1
 _MIN_BATCH = 256
+_BASE_CASE_BLOCKS = 16
 
 
 def descending_suffixes(
@@ -37,16 +40,25 @@ def descending_suffixes(
         return
     runs = _Runs(text, n_symbols, workspace)
     valleys = workspace.collect(_descending_valleys(text, runs, cap))
-    for rows in _induce(runs, ExternalQueue(workspace, _turned(valleys)), cap, count_symbols=True):
-        keys, run = rows[:, _KEY], rows[:, _RUN]
-        yield runs.starts[run] + np.abs(runs.buckets[run] + keys), rows[:, _COMMON]
+    queue = ExternalQueue(workspace, _turned(valleys))
+    # The end of the text is the least suffix of all, and sends in the last run.
+    last_run = np.array([runs.count - 1])
+    length = runs.lengths(last_run)
+    queue.push(runs.tuples(_UP, ranges(runs.buckets[last_run] - length + 1, length), last_run, 0))
+    upward = _Sweep(runs, queue, _UP, cap)
+    falling = workspace.collect(
+        rows.compress(runs.falls.take(rows[:, _KEY]), axis=0) for rows in upward
+    )
+    for rows in _Sweep(runs, ExternalQueue(workspace, _turned(falling)), _DOWN, cap):
+        repeats = runs.repeats_of.take(-rows[:, _KEY])
+        yield runs.starts[1:].take(rows[:, _RUN]) - repeats, rows[:, _COMMON]
 
 
 class _Runs:
     """A text as runs of one symbol.
 
     ``starts`` and ``buckets`` describe each run's first suffix, and ``valleys`` lists the runs that
-    start with one. ``symbol_of`` and ``repeats_of`` describe each bucket.
+    start with one. ``symbol_of``, ``repeats_of`` and ``falls`` describe each bucket.
     """
 
     def __init__(self, text: np.ndarray, n_symbols: int, workspace: Workspace):
@@ -56,26 +68,30 @@ class _Runs:
         self.count = len(self.starts) - 1
         first_bucket = workspace.zeros(n_symbols + 1, self.dtype)
         for block in workspace.slices(self.count):
-            np.maximum.at(first_bucket[1:], text[self.starts[block]], 2 * self.lengths(block))
+            np.maximum.at(first_bucket[1:], text.take(self.starts[block]), 2 * self.lengths(block))
         for block in workspace.slices(n_symbols):
             first_bucket[1:][block] = first_bucket[block.start] + first_bucket[1:][block].cumsum()
         self._describe_buckets(first_bucket)
         self._assign_buckets(text, first_bucket)
         numbers = (self._numbers(block) for block in workspace.slices(self.count))
-        self.valleys = workspace.collect(run[self.is_valley(run)] for run in numbers)
+        self.valleys = workspace.collect(run[self._is_valley(run)] for run in numbers)
 
     def lengths(self, run: np.ndarray | slice) -> np.ndarray:
         return self.starts[1:][run] - self.starts[run]
 
-    def is_valley(self, run: np.ndarray) -> np.ndarray:
-        before, after = (self.buckets.take(run + side, mode="clip") for side in (-1, 1))
-        return self.buckets[run] < np.minimum(before, after)
-
-    def tuples(self, keys: np.ndarray, run: np.ndarray | int, common: np.ndarray | int) -> np.ndarray:
-        rows = np.empty((len(keys), 3), self.dtype)
+    def tuples(
+        self, sign: int, keys: np.ndarray, run: np.ndarray, common: np.ndarray | int
+    ) -> np.ndarray:
+        rows = np.empty((len(keys), 4), self.dtype)
         rows[:, _KEY], rows[:, _RUN], rows[:, _COMMON] = keys, run, common
+        left = sign * self.buckets.take(run - 1, mode="clip")
+        rows[:, _LEFT] = np.where(sign * self.buckets.take(run) == keys, left, keys)
         return rows
 
+    def _is_valley(self, run: np.ndarray) -> np.ndarray:
+        before, after = (self.buckets.take(run + side, mode="clip") for side in (-1, 1))
+        return self.buckets.take(run) < np.minimum(before, after)
+
     def _numbers(self, block: slice) -> np.ndarray:
         return np.arange(block.start, block.stop, dtype=self.dtype)
 
@@ -86,37 +102,37 @@ class _Runs:
         yield np.array([len(text)])
 
     def _describe_buckets(self, first_bucket: np.ndarray) -> None:
-        """A symbol has falling buckets for 1, 2, 3... repeats and then rising ones for ...3, 2, 1."""
+        """A symbol has falling buckets for 1, 2, 3... repeats, then rising for ...3, 2, 1."""
         n_buckets = int(first_bucket[-1])
         self.symbol_of = self.workspace.zeros(n_buckets, self.dtype)
         self.repeats_of = self.workspace.zeros(n_buckets, self.dtype)
+        self.falls = self.workspace.zeros(n_buckets, bool)
         for block in self.workspace.slices(n_buckets):
             bucket = self._numbers(block)
             symbol = self.symbol_of[block] = first_bucket.searchsorted(bucket, "right") - 1
-            from_below, from_above = bucket - first_bucket[symbol], first_bucket[symbol + 1] - bucket
+            from_below = bucket - first_bucket[symbol]
+            from_above = first_bucket[symbol + 1] - bucket
             self.repeats_of[block] = np.minimum(from_below + 1, from_above)
+            self.falls[block] = from_below < from_above
 
     def _assign_buckets(self, text: np.ndarray, first_bucket: np.ndarray) -> None:
         self.buckets = self.workspace.zeros(self.count, self.dtype)
         for block in self.workspace.slices(self.count):
-            symbol, length = text[self.starts[block]], self.lengths(block)
+            symbol, length = text.take(self.starts[block]), self.lengths(block)
             rising = symbol < text.take(self.starts[1:][block], mode="clip")
-            self.buckets[block] = np.where(
-                rising, first_bucket[1:][symbol] - length, first_bucket[symbol] + length - 1
-            )
+            lowest, beyond = first_bucket.take(symbol), first_bucket[1:].take(symbol)
+            self.buckets[block] = np.where(rising, beyond - length, lowest + length - 1)
 
 
 class _Sweep:
     """Empties a queue in one direction, inducing as it goes. Iterating yields the tuples in order.
 
     Two suffixes in one bucket share their first run and then as much as the two suffixes that sent
-    them in, which is the least ``common`` that left the queue between those. Without
-    ``count_symbols`` lengths do not grow, and ``common`` only says whether two tuples still tie.
+    them in, which is the least ``common`` that left the queue between those.
     """
 
-    def __init__(self, runs: _Runs, queue: ExternalQueue, sign: int, cap: int, count_symbols: bool):
-        self._runs, self._queue, self._sign = runs, queue, sign
-        self._cap, self._gain = cap, int(count_symbols)
+    def __init__(self, runs: _Runs, queue: ExternalQueue, sign: int, cap: int):
+        self._runs, self._queue, self._sign, self._cap = runs, queue, sign, cap
         self._last_key = 0
         # Tuples are counted from 1 as they leave the queue.
         self._n_left = 0
@@ -126,142 +142,159 @@ class _Sweep:
     def __iter__(self) -> Iterator[np.ndarray]:
         wanted = _MIN_BATCH
         while len(waiting := self._queue.peek(wanted)):
-            size, senders = self._settled(waiting)
-            rows = self._queue.pop(size)
-            self._fix_bucket_starts(rows)
-            if len(senders):
-                self._queue.push(self._left_neighbours(rows, senders))
-            turns = np.arange(self._n_left + 1, self._n_left + size + 1, dtype=rows.dtype)
+            rows = self._advance(waiting)
+            turns = np.arange(self._n_left + 1, self._n_left + len(rows) + 1, dtype=rows.dtype)
             np.maximum.at(self._last_with_common, rows[:, _COMMON], turns)
-            self._n_left += size
-            wanted = max(_MIN_BATCH, (3 * wanted) // 4, 2 * size)
+            self._n_left += len(rows)
+            wanted = max(_MIN_BATCH, 7 * wanted // 8, 2 * len(rows))
             yield rows
 
-    def _settled(self, rows: np.ndarray) -> tuple[int, np.ndarray]:
-        """How many rows come before anything that they induce, and which of those induce."""
-        runs, keys, run = self._runs, rows[:, _KEY], rows[:, _RUN]
-        left_keys = self._sign * runs.buckets.take(run - 1, mode="clip")
-        (senders,) = ((left_keys > keys) & (self._sign * runs.buckets.take(run) == keys)).nonzero()
+    def _advance(self, waiting: np.ndarray) -> np.ndarray:
+        """Pop the rows that come before anything that they send in, and push what they send."""
+        runs = self._runs
+        (senders,) = (waiting[:, _LEFT] > waiting[:, _KEY]).nonzero()
         if not len(senders):
-            return len(rows), senders
-        lengths = runs.lengths(run[senders] - 1)
-        size = keys.searchsorted((left_keys[senders] - lengths).min() + 1, "right")
+            return self._pop(len(waiting))
+        left_runs = waiting[:, _RUN].astype(np.intp) - 1
+        lengths = runs.lengths(left_runs[senders]).astype(np.intp)
+        lowest_keys = waiting[:, _LEFT][senders] - lengths + 1
+        size = waiting[:, _KEY].searchsorted(runs.dtype(lowest_keys.min()), "right")
         affordable = lengths.cumsum().searchsorted(runs.workspace.block) + 1
-        if affordable < len(senders):
-            size = min(size, senders[affordable])
-        return int(size), senders[: senders.searchsorted(size)]
+        rows = self._pop(int(min([size, *senders[affordable : affordable + 1]])))
 
-    def _fix_bucket_starts(self, rows: np.ndarray) -> None:
-        """Neighbours from different buckets share no more than the shorter run of their symbol."""
-        keys = np.concatenate([[self._last_key], rows[:, _KEY]])
-        (firsts,) = (keys[1:] != keys[:-1]).nonzero()
-        before, bucket = self._sign * keys[firsts], self._sign * keys[firsts + 1]
-        symbols, repeats = self._runs.symbol_of, self._runs.repeats_of
-        shared = np.minimum(repeats[before], repeats[bucket]) * (symbols[before] == symbols[bucket])
-        rows[firsts, _COMMON] = np.minimum(shared, self._cap * self._gain)
-        if not self._n_left:
-            rows[0, _COMMON] = 0
-        self._last_key = keys[-1]
-
-    def _left_neighbours(self, rows: np.ndarray, senders: np.ndarray) -> np.ndarray:
-        """The sorted tuples of the whole run to the left of each sender."""
-        runs = self._runs
-        run = rows[:, _RUN][senders] - 1
-        lengths = runs.lengths(run)
-        keys = ranges(self._sign * runs.buckets.take(run) - lengths + 1, lengths)
-        bits = len(rows).bit_length()
-        packed = np.sort((keys << bits) + senders.repeat(lengths))
+        sent, bits = slice(senders.searchsorted(len(rows))), len(rows).bit_length()
+        packed = ranges(lowest_keys[sent], lengths[sent]) << bits
+        packed += senders[sent].repeat(lengths[sent])
+        packed.sort()
         keys, senders = packed >> bits, packed & ((1 << bits) - 1)
         buckets = self._sign * keys
         shared = self._least_since_last_sender(rows[:, _COMMON], buckets, senders)
-        common = np.minimum(shared + self._gain * runs.repeats_of.take(buckets), self._cap)
-        return runs.tuples(keys, rows[:, _RUN][senders] - 1, common)
+        common = np.minimum(shared + runs.repeats_of[buckets], self._cap)
+        self._queue.push(runs.tuples(self._sign, keys, left_runs[senders], common))
+        return rows
+
+    def _pop(self, count: int) -> np.ndarray:
+        """Neighbours from different buckets share no more than the shorter run of their symbol."""
+        rows = self._queue.pop(count)
+        buckets = self._sign * np.concatenate([[self._last_key], rows[:, _KEY]])
+        (firsts,) = (buckets[1:] != buckets[:-1]).nonzero()
+        visited = np.concatenate([buckets[firsts], buckets[-1:]])
+        symbols, repeats = self._runs.symbol_of[visited], self._runs.repeats_of[visited]
+        shared = np.minimum(repeats[:-1], repeats[1:]) * (symbols[:-1] == symbols[1:])
+        rows[:, _COMMON][firsts] = np.minimum(shared, self._cap)
+        if not self._n_left:
+            rows[0, _COMMON] = 0
+        self._last_key = int(rows[-1, _KEY])
+        return rows
 
     def _least_since_last_sender(
         self, common: np.ndarray, buckets: np.ndarray, senders: np.ndarray
     ) -> np.ndarray:
         """For each sender, the least ``common`` since the last one that sent to the same bucket."""
-        common = common.astype(np.min_scalar_type(self._cap))
+        common = np.concatenate([common, common[:1]]).astype(np.min_scalar_type(self._cap))
         least = np.empty(len(senders), np.int64)
-        least[1:] = np.minimum.reduceat(np.append(common, common[:1]), senders + 1)[:-1]
-        (lasts,) = np.append(buckets[1:] != buckets[:-1], True).nonzero()
-        firsts, reached = np.append(0, lasts[:-1] + 1), buckets[lasts]
+        least[1:] = np.minimum.reduceat(common, senders + 1)[:-1]
+        (edges,) = np.concatenate([[True], buckets[1:] != buckets[:-1], [True]]).nonzero()
+        firsts, reached = edges[:-1], buckets[edges[:-1]]
         last_at_most = np.maximum.accumulate(self._last_with_common)
         in_earlier_batches = last_at_most.searchsorted(self._last_sender[reached], "right")
-        least[firsts] = np.minimum(in_earlier_batches, np.minimum.accumulate(common)[senders[firsts]])
-        self._last_sender[reached] = senders[lasts] + self._n_left + 1
+        in_this_batch = np.minimum.accumulate(common)[senders[firsts]]
+        least[firsts] = np.minimum(in_earlier_batches, in_this_batch)
+        self._last_sender[reached] = senders[edges[1:] - 1] + (self._n_left + 1)
         return least
 
 
-def _induce(runs: _Runs, valleys: ExternalQueue, cap: int, count_symbols: bool) -> Iterable[np.ndarray]:
-    """From a queue of the valleys, the tuples of all suffixes in descending order."""
-    # The end of the text is the least suffix of all, and sends in the last run.
-    last_run = np.array([runs.count - 1])
-    length = runs.lengths(last_run)
-    valleys.push(runs.tuples(ranges(runs.buckets[last_run] - length + 1, length), last_run, 0))
-    upward = _Sweep(runs, valleys, _UP, cap, count_symbols)
-    falling = runs.workspace.collect(rows[~runs.is_valley(rows[:, _RUN])] for rows in upward)
-    return _Sweep(runs, ExternalQueue(runs.workspace, _turned(falling)), _DOWN, cap, count_symbols)
-
-
 def _turned(rows: np.ndarray) -> np.ndarray:
     """Sorted tuples for a sweep in the other direction. Works in place."""
-    np.negative(rows[:, _KEY], out=rows[:, _KEY])
+    rows[:, _KEY] *= -1
+    rows[:, _LEFT] *= -1
     rows[:-1, _COMMON] = rows[1:, _COMMON]
     return rows[::-1]
 
 
-def _name_stretches(runs: _Runs) -> tuple[np.ndarray, int]:
-    """Rank the stretch from each valley to the next; equal stretches get equal ranks."""
-    workspace = runs.workspace
-    queue = ExternalQueue(workspace, runs.tuples(runs.valleys[:0], 0, 0))
-    for block in workspace.slices(len(runs.valleys)):
-        run = runs.valleys[block]
-        queue.push(sort_rows([runs.tuples(runs.buckets[run], run, 1)]))
-
-    n_greater = workspace.zeros(runs.count, runs.dtype)
-    n_ties, last_tie, n_names = 0, 0, 0
-    for rows in _induce(runs, queue, cap=1, count_symbols=False):
-        ties = n_ties + (rows[:, _COMMON] == 0).cumsum()
-        n_ties, run = ties[-1], rows[:, _RUN]
-        valleys = runs.is_valley(run) & (runs.buckets[run] == -rows[:, _KEY])
-        ties = np.append(last_tie, ties[valleys])
-        new_name = ties[1:] != ties[:-1]
-        n_greater[run[valleys]] = n_names + new_name.cumsum() - 1
-        last_tie, n_names = ties[-1], n_names + int(new_name.sum())
-    blocks = workspace.slices(len(runs.valleys))
-    return workspace.collect(n_names - 1 - n_greater[runs.valleys[b]] for b in blocks), n_names
+def _name_stretches(runs: _Runs) -> np.ndarray:
+    """Name the stretch from each valley to the next by the number of stretches that are less.
+
+    Each pass sorts the stretches that are not used up by their name so far and their next few
+    runs, packed into one key.
+    """
+    workspace, n_valleys = runs.workspace, len(runs.valleys)
+    names, n_used = workspace.zeros(n_valleys, runs.dtype), 0
+    bits = len(runs.symbol_of).bit_length()
+    unfinished = workspace.collect(np.arange(b.start, b.stop) for b in workspace.slices(n_valleys))
+    while len(unfinished):
+        width = (63 - (n_valleys.bit_length() if n_used else 0)) // bits
+        if not width:
+            raise OverflowError("The text is too long for keys of 64 bits.")
+        queue, longer = ExternalQueue(workspace, np.zeros((0, 2), np.int64)), Spool(workspace)
+        for block in workspace.slices(len(unfinished)):
+            valley = unfinished[block]
+            first = runs.valleys[valley].astype(np.intp) + n_used
+            following = runs.valleys.take(valley + 1, mode="clip")
+            last = np.where(valley + 1 < n_valleys, following, runs.count)
+            keys = names[valley].astype(np.int64)
+            for run in first + np.arange(width)[:, None]:
+                inside = (run <= last) & (run < runs.count)
+                keys = (keys << bits) + (runs.buckets.take(run, mode="clip") + 1) * inside
+            queue.push(np.column_stack([keys, valley]).take(keys.argsort(), axis=0))
+            longer.append(valley[first + width <= last])
+        _refine_names(names, queue, width * bits, workspace.block)
+        unfinished, n_used = longer.finish(), n_used + width
+    return names
+
+
+def _refine_names(names: np.ndarray, queue: ExternalQueue, new_bits: int, block: int) -> None:
+    """Add to each name how many ``(key, valley)`` rows of that name have a lower key."""
+    n_seen, last_key, name_starts, key_starts = 0, -1, [0], [0]
+    while len(rows := queue.pop(block)):
+        keys = np.concatenate([[last_key], rows[:, 0]])
+        changed, places = keys[1:] ^ keys[:-1], np.arange(n_seen, n_seen + len(rows))
+        name_starts = np.maximum.accumulate(np.where(changed >> new_bits, places, name_starts[-1]))
+        key_starts = np.maximum.accumulate(np.where(changed, places, key_starts[-1]))
+        names[rows[:, 1]] = (keys[1:] >> new_bits) + key_starts - name_starts
+        n_seen, last_key = n_seen + len(rows), keys[-1]
 
 
 def _descending_valleys(text: np.ndarray, runs: _Runs, cap: int) -> Iterator[np.ndarray]:
-    """The tuples of the valleys in their final order, by recursion on the names of the stretches."""
-    yield runs.tuples(runs.valleys[:0], 0, 0)
+    """The tuples of the valleys in their final order, by recursion on the stretches' names."""
+    yield np.zeros((0, 4), runs.dtype)
     if not len(runs.valleys):
         return
-    names, n_names = _name_stretches(runs)
-    if n_names < len(names):
-        ordered = descending_suffixes(names, n_names, cap, runs.workspace)
+    names = _name_stretches(runs)
+    if len(names) > _BASE_CASE_BLOCKS * runs.workspace.block:
+        ordered = descending_suffixes(names, len(names), cap, runs.workspace)
     else:
-        ordered = _descending_unique(names, runs.workspace)
+        order, shared = _sort_by_doubling(names)
+        ordered = ((order[block], shared[block]) for block in runs.workspace.slices(len(names)))
     previous = len(text)
     for valley, common_names in ordered:
-        run = runs.valleys[valley]
-        here = runs.starts[run]
-        known = runs.starts[runs.valleys[valley + common_names]] - here
+        run = runs.valleys.take(valley).astype(np.intp)
+        here = runs.starts[run].astype(np.intp)
+        known = runs.starts.take(runs.valleys.take(valley + common_names)) - here
         common = _extend(text, here, np.append(previous, here[:-1]), known, cap)
         previous = here[-1]
-        yield runs.tuples(-runs.buckets[run], run, common)
+        yield runs.tuples(_DOWN, -runs.buckets[run], run, common)
 
 
-def _descending_unique(
-    names: np.ndarray, workspace: Workspace
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Where no name occurs twice, the first name alone orders the suffixes."""
-    positions = workspace.zeros(len(names), names.dtype)
-    for block in workspace.slices(len(names)):
-        positions[::-1][names[block]] = np.arange(block.start, block.stop)
-    for block in workspace.slices(len(names)):
-        yield positions[block], np.zeros_like(positions[block])
+def _sort_by_doubling(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The descending suffixes of a short text of names, and their common prefixes.
+
+    Ranks for prefixes of one length give those for twice the length. The last name is unique, so
+    no tie reaches the end of the text.
+    """
+    ranks, tied = [names], np.arange(len(names))
+    while len(tied := tied[np.bincount(ranks[-1][tied])[ranks[-1][tied]] > 1]):
+        known, reach = ranks[-1], 1 << len(ranks) - 1
+        pairs = known[tied].astype(np.int64) * len(names) + known[tied + reach]
+        by_pair = pairs.argsort()
+        tied, pairs, refined = tied[by_pair], pairs[by_pair], known.copy()
+        refined[tied] += pairs.searchsorted(pairs) - known[tied].searchsorted(known[tied])
+        ranks.append(refined)
+    order = ranks.pop().argsort()[::-1]
+    common = np.zeros(len(names), np.int64)
+    for level, known in reversed(list(enumerate(ranks))):
+        common[1:] += (known[order[1:] + common[1:]] == known[order[:-1] + common[1:]]) << level
+    return order, common
 
 
 def _extend(
@@ -273,7 +306,7 @@ def _extend(
     (growing,) = (common < limit).nonzero()
     while len(growing):
         so_far = common[growing]
-        growing = growing[text[left[growing] + so_far] == text[right[growing] + so_far]]
-        common[growing] += 1
-        growing = growing[common[growing] < limit[growing]]
+        equal = text[left[growing] + so_far] == text[right[growing] + so_far]
+        common[growing] = so_far + equal
+        growing = growing.compress(equal & (so_far + 1 < limit[growing]))
     return common

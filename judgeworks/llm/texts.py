@@ -57,7 +57,7 @@ class Texts:
         return Spans(starts, ends, np.searchsorted(starts, self.offsets))
 
     def number(self, spans: Spans) -> tuple[np.ndarray, pa.Array]:
-        """Give equal spans equal numbers. Returns the numbers and the bytes that each stands for."""
+        """Give equal spans equal numbers. Returns these, and the bytes that each stands for."""
         count = len(spans.starts)
         if not count:
             return np.zeros(0, np.int64), pa.array([], pa.large_binary())
@@ -82,8 +82,9 @@ def owners(bounds: np.ndarray) -> np.ndarray:
 
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The integers from each start up to start + size, end to end."""
-    bounds = bounds_of(sizes)
-    return np.repeat(starts - bounds[:-1], sizes) + np.arange(bounds[-1])
+    shifts = (starts + sizes - sizes.cumsum()).repeat(sizes)
+    shifts += np.arange(len(shifts))
+    return shifts
 
 
 def group_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -25,7 +25,7 @@ def folder(tmp_path_factory):
 
 
 @settings(deadline=None, max_examples=120, derandomize=True)
-@given(REPETITIVE | st.binary(), st.sampled_from([1, 5, 300]), st.sampled_from([3, 16, 1000]))
+@given(REPETITIVE | st.binary(), st.sampled_from([1, 5, 300]), st.sampled_from([1, 2, 7, 1000]))
 def test_order_and_common_prefixes(folder, text, cap, block):
     workspace = Workspace(folder, memory_bytes=64, block=block)
     batches = descending_suffixes(np.frombuffer(text, np.uint8), 256, cap, workspace)
