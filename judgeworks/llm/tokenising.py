@@ -6,9 +6,10 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from judgeworks.llm.texts import Texts, bounds_of, ranges
+from judgeworks.llm.texts import Texts, bounds_of
 
 TOKEN_TYPE = np.dtype("<u4")
 
@@ -25,8 +26,11 @@ _WORDWISE_NORMALISERS = (
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
-_MEMO_BYTES = 128 << 20
-_ENTRY_OVERHEAD = 120
+_MEMO = pa.schema({"word": pa.large_binary(), "ids": pa.large_list(pa.uint32())})
+_MEMO_BYTES = 48 << 20
+# New words are encoded in one text, with this rare word after each to tell their ids apart.
+_DIVIDER = b" \x01 "
+_WORDS_PER_CALL = 200
 
 
 class Encoder:
@@ -41,8 +45,8 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._wordwise = _is_wordwise(json.loads(definition))
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
+        self._divider = self._ids(_DIVIDER.decode())
+        self._memo = _MEMO.empty_table()
 
     def encode(self, column: pa.Array) -> list[np.ndarray]:
         """The ids of each text in a column of valid UTF-8 without nulls."""
@@ -51,23 +55,41 @@ class Encoder:
         texts = Texts.of(column)
         words = texts.words()
         numbers, distinct = texts.number(words)
-        known = self._memo.get
-        encoded = [known(word) or self._learn(word) for word in distinct.to_numpy(False)]
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // TOKEN_TYPE.itemsize
-        sizes = lengths[numbers]
-        ids = np.frombuffer(b"".join(encoded), TOKEN_TYPE)[ranges(bounds_of(lengths)[numbers], sizes)]
-        return [ids[start:end] for start, end in pairwise(bounds_of(sizes)[words.bounds])]
+        known = self._recall(distinct)
+        encoded = known["ids"].combine_chunks().take(known["place"].to_numpy().argsort()[numbers])
+        ids, bounds = encoded.values.to_numpy(), encoded.offsets.to_numpy()[words.bounds]
+        return [ids[start:end] for start, end in pairwise(bounds)]
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, TOKEN_TYPE)
-
-    def _learn(self, word: bytes) -> bytes:
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo.clear()
-            self._memo_bytes = 0
-        ids = self._memo[word] = self._ids(word.decode()).tobytes()
-        self._memo_bytes += len(word) + len(ids) + _ENTRY_OVERHEAD
-        return ids
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, TOKEN_TYPE)
+
+    def _recall(self, words: pa.Array) -> pa.Table:
+        """The ``ids`` of distinct words, with the ``place`` of each among them."""
+        if self._memo.nbytes > _MEMO_BYTES:
+            # The common words came first.
+            self._memo = self._memo[: len(self._memo) // 2]
+        places = pc.index_in(self._memo["word"], words)
+        known = self._memo.append_column("place", places).filter(places.is_valid())
+        missing = np.delete(np.arange(len(words), dtype=np.int32), known["place"].to_numpy())
+        new_words = words.take(missing)
+        new = pa.table([new_words, self._encode_words(new_words)], schema=_MEMO)
+        self._memo = pa.concat_tables([self._memo, new])
+        return pa.concat_tables([known, new.append_column("place", [missing])])
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        ids, sizes = [np.zeros(0, TOKEN_TYPE)], [np.zeros(0, np.int64)]
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            some = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False)
+            joined = self._ids(_DIVIDER.join([*some, b""]).decode())
+            ends = np.flatnonzero(joined == self._divider[0]) if len(self._divider) == 1 else ()
+            if len(ends) == len(some):
+                ids.append(np.delete(joined, ends))
+                sizes.append(np.diff(ends, prepend=-1) - 1)
+            else:
+                ids += [self._ids(word.decode()) for word in some]
+                sizes.append([len(word_ids) for word_ids in ids[-len(some) :]])
+        return pa.LargeListArray.from_arrays(bounds_of(np.concatenate(sizes)), np.concatenate(ids))
 
 
 @lru_cache(maxsize=1)
@@ -81,10 +103,11 @@ def _is_wordwise(definition: dict) -> bool:
         step = definition.get(part)
         return step.get(plural, [step]) if step else []
 
+    added_tokens = [token["content"] for token in definition["added_tokens"]]
     splitter, *later = steps("pre_tokenizer", "pretokenizers") or [None]
     return (
         splitter in _WORD_SPLITTERS
         and all(step["type"] == "ByteLevel" for step in later)
         and all(step in _WORDWISE_NORMALISERS for step in steps("normalizer", "normalizers"))
-        and all(added["content"].split() == [added["content"]] for added in definition["added_tokens"])
+        and all(token.split() == [token] for token in added_tokens)
     )

@@ -30,15 +30,18 @@ def plain_ids(texts, name=queries.TOKENIZER_NAME):
 @pytest.mark.parametrize("name", [queries.TOKENIZER_NAME, "byte_bpe_50k.json"])
 def test_remembered_words_give_the_tokenizers_own_ids(name):
     rng = random.Random(0)
-    pieces = [*"aeΣİß12.'\t\n\r\x0b\x1c\x00\x85\xa0\u0301\u2003🙂漢", "  ", " ", "'s", "<|endoftext|>"]
+    pieces = [*"aeΣİß12.'\t\n\r\x0b\x1c\x00\x85\xa0\u0301\u2003🙂漢"]
+    pieces += ["  ", " ", "'s", "<|endoftext|>"]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(30))) for _ in range(1000)]
+    texts.append("a \x01 b\x01")
     encoded = Encoder(Path(vocabulary(name)).read_text(encoding="utf-8")).encode(pa.array(texts))
     assert [ids.tolist() for ids in encoded] == plain_ids(texts, name)
 
 
 def test_every_token_comes_back_from_the_sequences(spark):
     rng = random.Random(1)
-    texts = [None, "", "a " * 2047, "a " * 4096, *(prose(rng, rng.randrange(900)) for _ in range(60))]
+    texts = [None, "", "a " * 2047, "a " * 4096]
+    texts += [prose(rng, rng.randrange(900)) for _ in range(60)]
     pieces = queries.packed_pieces(frame(spark, enumerate(texts)))
     sequences = {row.sequence_id: row for row in assemble_sequences(pieces, pad_id=7).collect()}
     restored, expected = defaultdict(list), [[*ids, 1] for ids in plain_ids(texts)]
@@ -57,7 +60,8 @@ def test_streams_do_not_depend_on_the_order_of_the_rows(spark):
     rows = [(i % 90, prose(rng, rng.randrange(40))) for i in range(100)]
 
     def packed(documents):
-        return sorted(pack_documents(documents, vocabulary(), 1, 64, documents_per_stream=40).collect())
+        streams = pack_documents(documents, vocabulary(), 1, 64, documents_per_stream=40)
+        return sorted(streams.collect())
 
     pieces = packed(frame(spark, rows))
     assert pieces == packed(frame(spark, rows[::-1]).repartition(3))
