@@ -6,7 +6,8 @@ filled consistently: each value of the item always has the same counterpart, and
 stay different. Everything runs in the JVM.
 
 A bit filter of fixed size is broadcast and stops nearly all document windows inside the scan. Only
-the others are joined, so the benchmark may have any size.
+the others are joined, so the benchmark may have any size. If it is too large to broadcast, the join
+is salted, as one leaked window may be in a large share of the documents.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from judgeworks.llm.corpus import KEY, document_key, keyed_rows, store
 from judgeworks.llm.templates import NAME, is_slot, template_windows, tokens
+from judgeworks.operators.joins import join_lookup
 
 # The filter has at most this many rows of 64 bits: enough for some ten million windows.
 _FILTER_ROWS = 1 << 20
@@ -41,7 +43,7 @@ def find_leaks(
     widths = sorted(indexed.agg(F.collect_set(F.size("codes"))).first()[0]) or [window]
     tokenised = documents.select(*document_key(), tokens(F.col("text")).alias("tokens"))
     windows = template_windows(tokenised, KEY, widths).drop("codes")
-    matches = _might_match(windows, indexed).join(indexed, "key")
+    matches = _matches(windows, indexed)
 
     coverage = F.col("n_covered") / F.col("item.n_tokens")
     return (
@@ -63,10 +65,10 @@ def report_leaks(documents: DataFrame, leaks: DataFrame) -> DataFrame:
     """Sum up the result of ``find_leaks`` for every input row, null and repeated ids included.
 
     Returns ``doc_id``, ``contaminated``, ``n_items``, and the ``item_id``, ``coverage`` and
-    ``reparameterised`` of the best covered item, at a tie the lowest id. Those three are null for a
-    clean document; null and empty texts are clean.
+    ``reparameterised`` of the best covered item; at a tie a literal copy wins, then the lowest id.
+    Those three are null for a clean document; null and empty texts are clean.
     """
-    best = F.struct(-F.col("coverage"), "item_id", "coverage", "reparameterised")
+    best = F.struct(-F.col("coverage"), "reparameterised", "item_id", "coverage")
     found = leaks.groupBy(KEY).agg(F.count("*").alias("n_items"), F.min(best).alias("best"))
     return (
         documents.select("doc_id", *document_key())
@@ -109,6 +111,11 @@ def _item_windows(benchmark: DataFrame, window: int, min_item_tokens: int) -> Da
     )
 
 
+def _matches(windows: DataFrame, indexed: DataFrame) -> DataFrame:
+    """Pair the windows of the documents with the equal windows of the benchmark."""
+    return join_lookup(_might_match(windows, indexed), indexed, ["key"], F.struct(*KEY, "start"))
+
+
 def _might_match(windows: DataFrame, indexed: DataFrame) -> DataFrame:
     """Drop windows by a blocked Bloom filter over the benchmark's keys, which misses no match."""
 

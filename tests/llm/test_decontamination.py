@@ -2,9 +2,12 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from judgeworks.llm import queries
 from judgeworks.llm.corpus import read_corpus
-from judgeworks.llm.decontamination import drop_leaks, find_leaks, report_leaks
+from judgeworks.llm.decontamination import _matches, drop_leaks, find_leaks, report_leaks
+from judgeworks.runtime.session import session_settings
 from tests.llm.corpora import frame, prose
 
 QUESTION = (
@@ -51,6 +54,22 @@ def test_literal_and_reparameterised_copies(spark, no_broadcast):
     assert kept == [row.doc_id for row in found if not row.contaminated]
 
 
+def test_a_literal_copy_is_traced_to_its_own_item_of_a_template(spark):
+    sibling = QUESTION.format("Olu", 30, "g", 9, "Bea", "Olu", "g", "Olu")
+    documents = frame(spark, [(1, sibling)])
+    benchmark = frame(spark, [(1, ORIGINAL), (2, sibling)], "item_id bigint, text string")
+    (row,) = report_leaks(documents, find_leaks(documents, benchmark)).collect()
+    assert (row.n_items, row.item_id, row.reparameterised) == (2, 2, False)
+
+
+def test_a_window_in_every_document_is_spread_over_the_tasks(spark, no_broadcast):
+    windows = spark.range(4000).selectExpr("id", "0L AS variant", "0 AS start", "id DIV 4000 AS key")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        matches = _matches(windows, frame(spark, [(0,)], "key bigint"))
+        sizes = [row["count"] for row in matches.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 4000 / 3
+
+
 def test_query_flags_what_a_plain_search_finds(spark, sample):
     items = [row.text.upper() for row in read_corpus(spark, sample.dir, "benchmark").collect()]
     texts = {row.doc_id: row.text.upper() for row in read_corpus(spark, sample.dir).collect()}
