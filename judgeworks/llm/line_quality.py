@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,12 +17,15 @@ from judgeworks.llm.corpus import balanced_sample, store
 from judgeworks.llm.surface import count_lines, surface_features
 from judgeworks.llm.texts import (
     Texts,
+    blocks,
     bounds_of,
     group_sums,
     list_column,
     map_blocks,
     matrix_of,
     owners,
+    prepare_workers,
+    valid_text,
 )
 
 _COUNTS = {
@@ -43,7 +47,8 @@ def spliced_examples(
 
     Lines count as content where quality is 1 and as boilerplate where it is 0. Short runs of lines
     from at most ``max_documents`` documents are shuffled together, so that the model sees changes
-    of label. Returns ``(text, is_content)`` as ``fit_line_model`` takes them.
+    of label. A repeated id gives only its least text, so that the bound holds. Returns
+    ``(text, is_content)`` as ``fit_line_model`` takes them.
     """
     rated = ratings.where(F.col("quality").isin(0, 1))
     drawn = store(balanced_sample(rated, "quality", max_documents), "rated")
@@ -52,7 +57,9 @@ def spliced_examples(
     line = F.struct(run, "number", "line", (F.col("quality") == 1).alias("is_content"))
     return (
         documents.select("doc_id", "text")
-        .join(F.broadcast(drawn), "doc_id")
+        .join(F.broadcast(drawn.distinct()), "doc_id")
+        .groupBy("doc_id", "quality")
+        .agg(F.min("text").alias("text"))
         .select("doc_id", "quality", F.posexplode(F.split("text", "\n")).alias("number", "line"))
         .groupBy(F.pmod(run, F.lit(n_examples)))
         .agg(F.sort_array(F.collect_list(line)).alias("lines"))
@@ -125,6 +132,35 @@ def label_lines(
     )
 
 
+def strip_boilerplate(documents: DataFrame, model: ChainCrf | None) -> DataFrame:
+    """Return every row with all its columns, and the boilerplate lines cut from ``text``.
+
+    These are the lines that ``label_lines`` lists. Lines without a word stay, so null and blank
+    texts are unchanged, as is every text if there is no model. Nothing is shuffled.
+    """
+    if model is None:
+        return documents
+    prepare_workers(documents.sparkSession)
+
+    @F.arrow_udf("string")
+    def content(text: pa.Array) -> pa.Array:
+        parts = blocks([pa.record_batch({"text": text})])
+        return pa.concat_arrays([_content_lines(part["text"], model) for part in parts])
+
+    return documents.withColumn("text", F.when(F.col("text").isNotNull(), content(valid_text())))
+
+
+def _content_lines(column: pa.Array, model: ChainCrf) -> pa.Array:
+    lines = count_lines(Texts.of(column))
+    content = model.decode(surface_features(lines.counts), lines.bounds) == 1
+    all_lines = pc.split_pattern(column, "\n")
+    firsts = all_lines.offsets.to_numpy()
+    stays = np.ones(firsts[-1], bool)
+    stays[firsts[owners(lines.bounds)] + lines.numbers] = content
+    bounds = bounds_of(group_sums(stays, firsts))
+    return pc.binary_join(pa.ListArray.from_arrays(bounds, all_lines.values.filter(stays)), "\n")
+
+
 def _labelled_lines(block: pa.RecordBatch) -> Sequence:
     lines = count_lines(Texts.of(block["text"]))
     example = owners(lines.bounds)

@@ -11,7 +11,12 @@ import pytest
 from judgeworks.llm import queries
 from judgeworks.llm.chain_crf import ChainCrf, fit_chain_crf
 from judgeworks.llm.corpus import read_corpus
-from judgeworks.llm.line_quality import fit_line_model, label_lines, spliced_examples
+from judgeworks.llm.line_quality import (
+    fit_line_model,
+    label_lines,
+    spliced_examples,
+    strip_boilerplate,
+)
 from tests.llm.corpora import ODD_ROWS, frame, junk, prose
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -63,6 +68,33 @@ def test_lines_of_unseen_mixed_documents(spark):
     assert (menu.boilerplate_lines, menu.kept, menu.base_failed) == ([1, 2, 3, 4, 5], False, False)
 
 
+def test_stripping_cuts_exactly_the_labelled_lines(spark):
+    rng = random.Random(2)
+    mixed = [rng.choices([True, False], k=8) for _ in range(20)]
+    texts = [
+        "\n".join((prose if good else junk)(rng, 30).replace("\n", " ") for good in layout)
+        for layout in mixed
+    ]
+    examples = frame(spark, zip(texts, mixed), "text string, is_content array<boolean>")
+    model = fit_line_model(examples)
+    texts += [f"\n{texts[0]}\r\n\n \n{texts[1]}\n", *(text for _, text in ODD_ROWS)]
+    documents = frame(spark, enumerate(texts)).selectExpr("*", "-doc_id AS content")
+    cut = dict(label_lines(documents, model).select("doc_id", "boilerplate_lines").collect())
+
+    def rest(i, text):
+        return "\n".join(line for n, line in enumerate(text.split("\n")) if n not in cut[i])
+
+    expected = [(i, text and rest(i, text), -i) for i, text in enumerate(texts)]
+    assert sum(map(len, cut.values())) > 50
+    assert sorted(map(tuple, strip_boilerplate(documents, model).collect())) == expected
+
+
+def test_a_repeated_id_is_one_example_document(spark):
+    documents = frame(spark, [(1, "first\nsecond"), (1, "other"), (1, None)] * 500)
+    ratings = frame(spark, [(1, 1)] * 3, "doc_id bigint, quality int")
+    assert spliced_examples(documents, ratings).collect() == [("first\nsecond", [True, True])]
+
+
 def test_viterbi_finds_the_best_path():
     rng = np.random.default_rng(0)
     model = ChainCrf(rng.normal(size=3), 0.2, 2 * rng.normal(size=(2, 2)))
