@@ -5,20 +5,16 @@ that match at the same distance from each other form a *passage*. A passage coun
 filled consistently: each value of the item always has the same counterpart, and different names
 stay different. Everything runs in the JVM.
 
-A bit filter of fixed size is broadcast and stops nearly all document windows inside the scan. Only
-the others are joined, so the benchmark may have any size. If it is too large to broadcast, the join
-is salted, as one leaked window may be in a large share of the documents.
+The join is a sparse one: nearly all document windows stop inside the scan, the benchmark may have
+any size, and a leaked window may be in a large share of the documents.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from judgeworks.llm.corpus import KEY, document_key, keyed_rows, store
+from judgeworks.llm.sparse_join import join_sparse
 from judgeworks.llm.templates import NAME, is_slot, template_windows, tokens
-from judgeworks.operators.joins import join_lookup
-
-# The filter has at most this many rows of 64 bits: enough for some ten million windows.
-_FILTER_ROWS = 1 << 20
 
 
 def find_leaks(
@@ -43,7 +39,7 @@ def find_leaks(
     widths = sorted(indexed.agg(F.collect_set(F.size("codes"))).first()[0]) or [window]
     tokenised = documents.select(*document_key(), tokens(F.col("text")).alias("tokens"))
     windows = template_windows(tokenised, KEY, widths).drop("codes")
-    matches = _matches(windows, indexed)
+    matches = join_sparse(windows, indexed, "key", F.struct(*KEY, "start"))
 
     coverage = F.col("n_covered") / F.col("item.n_tokens")
     return (
@@ -111,24 +107,6 @@ def _item_windows(benchmark: DataFrame, window: int, min_item_tokens: int) -> Da
     )
 
 
-def _matches(windows: DataFrame, indexed: DataFrame) -> DataFrame:
-    """Pair the windows of the documents with the equal windows of the benchmark."""
-    return join_lookup(_might_match(windows, indexed), indexed, ["key"], F.struct(*KEY, "start"))
-
-
-def _might_match(windows: DataFrame, indexed: DataFrame) -> DataFrame:
-    """Drop windows by a blocked Bloom filter over the benchmark's keys, which misses no match."""
-
-    def bit(shift: int) -> Column:
-        place = F.shiftright("key", shift).bitwiseAND(63).cast("int")
-        return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
-
-    row, mask = F.col("key").bitwiseAND(_FILTER_ROWS - 1), bit(32).bitwiseOR(bit(38))
-    bits = indexed.groupBy(row.alias("filter_row")).agg(F.bit_or(mask).alias("filter_bits"))
-    passes = (row == F.col("filter_row")) & (F.col("filter_bits").bitwiseAND(mask) == mask)
-    return windows.join(F.broadcast(bits), passes).select(windows.columns)
-
-
 def _consistent_passages(matches: DataFrame) -> DataFrame:
     """Group matching windows into passages, none of which is longer than its item."""
     aligned = F.arrays_zip(

@@ -30,16 +30,18 @@ _UNITS = [*_COUNTED_UNITS, *(f"{unit}s" for unit in _COUNTED_UNITS), *_OTHER_UNI
 
 # Kana and ideographs are written without spaces, so each one is a token.
 _UNSPACED = r"぀-ヿ㐀-鿿"
+# Unicode classes are slow to test, so plain words and the marks after a token are matched without.
 _TOKEN = (
-    rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]++"
+    r"([a-z]++(?= )"
+    rf"|[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]++"
     r"|[0-9]++(?:[.,][0-9]++){0,8}"
-    rf"|[{_UNSPACED}\p{{N}}\p{{Sc}}%°]"
+    rf"|[{_UNSPACED}\p{{N}}\p{{Sc}}%°])[ ,.]*+"
 )
 
 
 def tokens(text: Column) -> Column:
     """The words, numbers and unit signs of a text, without its punctuation."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_TOKEN), 0)
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_TOKEN), 1)
 
 
 def is_slot(code: Column) -> Column:
@@ -69,13 +71,15 @@ def template_windows(rows: DataFrame, keep: Sequence[str], widths: Sequence[int]
         return F.when(2 * n_slots > width, literal).otherwise(F.xxhash64(*inside))
 
     width = F.col("width")
+    # With a last choice that is never null, a join does not compute the key twice to test for that.
+    keys = [*(F.when(width == size, key(size)) for size in widths[:-1]), key(widths[-1])]
     return (
         starts.withColumn("width", F.explode(F.lit(list(widths))))
         .where(start + width <= F.size(codes))
         .select(
             *keep,
             "start",
-            F.coalesce(*(F.when(width == size, key(size)) for size in widths)).alias("key"),
+            F.coalesce(*keys).alias("key"),
             F.slice(words, start + 1, width).alias("words"),
             F.slice(codes, start + 1, width).alias("codes"),
         )
