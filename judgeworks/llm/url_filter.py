@@ -10,12 +10,15 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from judgeworks.operators.joins import join_lookup
+from judgeworks.llm.sparse_join import join_sparse
+from judgeworks.operators.joins import measured
 
 RULE_SCHEMA = "host string, path string, verdict string"
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+# The hash of the id spreads a URL that many pages have.
+_PAGE = ["id_hash", "host", "path"]
 
 
 def url_host(url: Column) -> Column:
@@ -38,11 +41,36 @@ def filter_urls(
     without a host or a known verdict are ignored, and an empty or null path fits every path.
 
     Returns ``page_id``, ``host``, ``path``, ``rule`` (null if none fits) and ``verdict`` (then
-    ``default``). A URL that is null or lacks ``://`` has an empty host and path. Rows that agree
-    in id, host and path give one row.
+    ``default``). A URL that is null or lacks ``://`` has an empty host and path. Every input row
+    gives one row, whether or not its id is null or repeated.
     """
+    judged = _judged_rows(pages.select("page_id", "url"), rules, default, prefix_bytes)
+    return judged.select("row.page_id", "host", "path", "rule", "verdict")
+
+
+def keep_allowed(
+    pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_bytes: int = 4
+) -> DataFrame:
+    """Keep, with all their columns, the rows that ``filter_urls`` allows."""
+    judged = _judged_rows(pages, rules, default, prefix_bytes)
+    return judged.where(F.col("verdict") == ALLOW).select("row.*")
+
+
+def _judged_rows(pages: DataFrame, rules: DataFrame, default: str, prefix_bytes: int) -> DataFrame:
+    """Each page as a struct ``row``, beside its ``host``, ``path``, ``rule`` and ``verdict``."""
+    if default not in (ALLOW, BLOCK):
+        raise ValueError(f"The default verdict must be {ALLOW} or {BLOCK}.")
     if not 1 <= prefix_bytes <= 7:
         raise ValueError("The hash prefix must have 1 to 7 bytes.")
+    url = F.col("url")
+    rows = pages.select(F.struct("*"), F.xxhash64("page_id"), url_host(url), url_path(url))
+    rows = rows.toDF("row", *_PAGE)
+    best = measured(_best_rules(rows.select(_PAGE), rules, prefix_bytes))
+    return rows.join(best, _PAGE, "left").fillna(default, "verdict")
+
+
+def _best_rules(urls: DataFrame, rules: DataFrame, prefix_bytes: int) -> DataFrame:
+    """The winning ``rule`` and its ``verdict`` for the URLs with a hit; null if none is true."""
     rules = rules.where((F.col("host") != "") & F.col("verdict").isin(ALLOW, BLOCK)).select(
         _fold(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path"), "verdict"
     )
@@ -53,20 +81,17 @@ def filter_urls(
         F.sha2(name, 256).alias("rule_digest"),
         precedence.alias("precedence"),
     )
-    page = ["page_id", "host", "path"]
     probes = (
-        pages.select("page_id", url_host(F.col("url")), url_path(F.col("url")))
-        .toDF(*page)
-        .select(*page, F.explode(_expressions(rules)).alias("expression"))
-        .select(*page, F.sha2("expression", 256).alias("digest"))
+        urls.withColumn("expression", F.explode(_expressions(rules)))
+        .select(*_PAGE, F.sha2("expression", 256).alias("digest"))
         .select("*", _prefix(F.col("digest"), prefix_bytes))
     )
     confirmed = F.when(F.col("digest") == F.col("rule_digest"), F.col("precedence"))
     return (
-        join_lookup(probes, listed, ["prefix"], F.xxhash64(*page), "left")
-        .groupBy(page)
+        join_sparse(probes, measured(listed), "prefix", F.struct(*_PAGE))
+        .groupBy(_PAGE)
         .agg(F.max(confirmed).alias("best"))
-        .select(*page, "best.rule", F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
+        .select(*_PAGE, "best.rule", "best.verdict")
     )
 
 
@@ -100,7 +125,9 @@ def _expressions(rules: DataFrame) -> Column:
 
 
 def _prefix(digest: Column, n_bytes: int) -> Column:
-    return F.conv(F.substring(digest, 1, 2 * n_bytes), 16, 10).cast("bigint").alias("prefix")
+    """Never null, or the join would compute every digest once more just to test for that."""
+    number = F.conv(F.substring(digest, 1, 2 * n_bytes), 16, 10).cast("bigint")
+    return F.coalesce(number, F.lit(0)).alias("prefix")
 
 
 def _fold(host: Column) -> Column:

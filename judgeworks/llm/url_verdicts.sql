@@ -3,7 +3,7 @@ WITH rules(host, path, verdict) AS (
         ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow')
 ),
 urls AS (
-    SELECT page_id,
+    SELECT page_id, row_number() OVER () AS row_no,
         translate(
             regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
             'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
@@ -14,4 +14,4 @@ urls AS (
 SELECT page_id, u.host, u.path, r.host || r.path AS rule, coalesce(r.verdict, 'allow') AS verdict
 FROM urls AS u
 LEFT JOIN rules AS r ON ends_with('.' || u.host, '.' || r.host) AND starts_with(u.path, r.path)
-QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY row_no ORDER BY length(rule) DESC) = 1

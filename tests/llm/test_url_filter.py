@@ -1,12 +1,15 @@
 """The URL filter against its SQL statement, and against trying every rule on every URL."""
 
 import random
+from collections import Counter
 from itertools import product
 
 import duckdb
+import pytest
+from pyspark.sql import functions as F
 
 from judgeworks.llm import queries
-from judgeworks.llm.url_filter import RULE_SCHEMA, filter_urls
+from judgeworks.llm.url_filter import RULE_SCHEMA, filter_urls, keep_allowed
 from tests.llm.corpora import frame
 
 PAGES = "page_id bigint, url string"
@@ -32,7 +35,7 @@ ODD_URLS = [
 def test_query_matches_its_statement(spark, sample, tmp_path):
     pages = spark.read.parquet(f"{sample.dir}/pages.parquet").select("page_id", "url")
     odd = frame(spark, enumerate(ODD_URLS, -100), PAGES)
-    pages.union(odd).write.parquet(f"{tmp_path}/pages.parquet")
+    pages.union(odd).union(odd).write.parquet(f"{tmp_path}/pages.parquet")
     with duckdb.connect() as database:
         database.execute(f"CREATE VIEW pages AS FROM '{tmp_path}/pages.parquet/*.parquet'")
         expected = database.sql(queries.url_verdicts_sql()).fetchall()
@@ -58,4 +61,19 @@ def test_colliding_prefixes_and_precedence(spark, no_broadcast):
     rows = [(i, f"https://{host}{path}") for i, (host, path) in enumerate(urls)]
     listed = frame(spark, [*rules, (None, "/", "block"), ("a", "/", None)], RULE_SCHEMA)
     found = filter_urls(frame(spark, rows * 2, PAGES), listed, default="block", prefix_bytes=1)
-    assert [(row.verdict, row.rule) for row in sorted(found.collect())] == [judge(*u) for u in urls]
+    expected = [judge(*url) for url in urls for _ in range(2)]
+    assert [(row.verdict, row.rule) for row in sorted(found.collect())] == expected
+
+
+def test_allowed_pages_keep_their_columns_and_their_copies(spark):
+    allowed = [(1, "http://a.org/"), (1, "http://a.org/"), (None, "http://b.org/"), (2, None)]
+    blocked = [(1, "http://a.net/"), (None, "http://b.net/x")]
+    clashing = ["host", "path", "rule", "verdict", "row", "id_hash", "a.b"]
+    pages = frame(spark, allowed + blocked, PAGES).withColumns({c: F.lit(c) for c in clashing})
+    rules = frame(spark, [("net", "/", "block")], RULE_SCHEMA)
+    kept = keep_allowed(pages, rules)
+    assert kept.dtypes == pages.dtypes
+    assert Counter(map(tuple, kept.collect())) == Counter((*row, *clashing) for row in allowed)
+    assert keep_allowed(pages, rules.limit(0), default="block").isEmpty()
+    with pytest.raises(ValueError, match="default verdict"):
+        keep_allowed(pages, rules, default="deny")
