@@ -6,13 +6,14 @@ is one projection in the JVM, without a shuffle.
 """
 
 import re
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from judgeworks.llm.licence_catalog import CATEGORIES, COMMON_LICENCES, Catalog, Rule
 
-UNKNOWN = "unknown"
+UNKNOWN, NONE = "unknown", "none"
 
 # A blank line or a closing mark ends a sentence, but not the stop after these abbreviations.
 _SENTENCE_END = r"[.!?](?<!\b(?:v|ver|inc|ltd|co|corp|e\.g|i\.e)\.)\s|\n\s*\n"
@@ -31,24 +32,46 @@ def scan_licences(documents: DataFrame, catalog: Catalog = COMMON_LICENCES) -> D
     Every input row gives one row, whether or not its id is null or repeated. A null or empty text
     has no sentences.
     """
-    text = F.lower(F.coalesce("text", F.lit("")))
-    sentences = F.filter(F.split(text, _SENTENCE_END), lambda part: part.rlike(catalog.keywords))
-    normalised = F.transform(sentences, _normalise)
-    identifiers = F.flatten(F.transform(normalised, lambda part: _identify(part, catalog)))
-    strictest = F.get(F.lit(list(CATEGORIES)), F.array_max("found.strictness"))
-    unlicensed = F.when(F.array_contains("sentence_ids", UNKNOWN), UNKNOWN).otherwise("none")
     return (
-        documents.select("doc_id", identifiers.alias("sentence_ids"))
+        documents.select("doc_id", _sentence_ids(catalog).alias("sentence_ids"))
         .withColumn("found", _apply_rules(F.col("sentence_ids"), catalog))
         .select(
             "doc_id",
             F.array_sort(F.array_distinct("found.licence")).alias("licences"),
-            F.coalesce(strictest, unlicensed).alias("category"),
+            _category(F.col("sentence_ids"), F.col("found")).alias("category"),
             "sentence_ids",
         )
     )
 
 
+def keep_categories(
+    documents: DataFrame, categories: Collection[str], catalog: Catalog = COMMON_LICENCES
+) -> DataFrame:
+    """Keep, with all their columns, the rows that ``scan_licences`` puts in ``categories``."""
+    known = (*CATEGORIES, UNKNOWN, NONE)
+    if not set(categories) <= set(known):
+        raise ValueError(f"Choose categories among {', '.join(known)}.")
+
+    def is_wanted(identifiers: Column) -> Column:
+        return _category(identifiers, _apply_rules(identifiers, catalog)).isin(list(categories))
+
+    # As the argument of a lambda, the identifiers are found once however often they are used.
+    return documents.where(F.exists(F.array(_sentence_ids(catalog)), is_wanted))
+
+
+def _sentence_ids(catalog: Catalog) -> Column:
+    text = F.lower(F.coalesce("text", F.lit("")))
+    sentences = F.filter(F.split(text, _SENTENCE_END), lambda part: part.rlike(catalog.keywords))
+    normalised = F.transform(sentences, _normalise)
+    return F.flatten(F.transform(normalised, lambda part: _identify(part, catalog)))
+
+
+def _category(identifiers: Column, found: Column) -> Column:
+    strictest = F.get(F.lit(list(CATEGORIES)), F.array_max(found["strictness"]))
+    unlicensed = F.when(F.array_contains(identifiers, UNKNOWN), UNKNOWN).otherwise(NONE)
+    return F.coalesce(strictest, unlicensed)
+
+
 def _normalise(sentence: Column) -> Column:
     """Punctuation, comment markers and line breaks become single spaces."""
     words = F.regexp_replace(sentence, r"[^\p{L}\p{N}©]+", " ")

@@ -1,7 +1,10 @@
 """Licence scans of made-up notices."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from judgeworks.llm.licence_catalog import COMMON_LICENCES
-from judgeworks.llm.licences import scan_licences
+from judgeworks.llm.licences import keep_categories, scan_licences
 from tests.llm.corpora import frame
 
 PERMISSION = """/* Copyright (c) 2021, Example Inc. and others. All rights reserved.
@@ -51,6 +54,15 @@ def test_notices(spark):
     assert found[1].sentence_ids == sequence.split()
 
 
+def test_wanted_categories_keep_their_rows_and_columns(spark):
+    documents = frame(spark, enumerate(case[0] for case in CASES)).withColumn("category", F.lit(1))
+    wanted = {"permissive", "none"}
+    expected = [(i, case[0], 1) for i, case in enumerate(CASES) if case[2] in wanted]
+    assert sorted(map(tuple, keep_categories(documents, wanted).collect())) == expected
+    with pytest.raises(ValueError, match="Choose categories"):
+        keep_categories(documents, ["MIT"])
+
+
 def test_rules_name_only_known_sentences():
     named = {name.rstrip("?") for rule in COMMON_LICENCES.rules for name in rule.sentences.split()}
     assert named <= COMMON_LICENCES.sentences.keys()
