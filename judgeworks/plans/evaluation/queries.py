@@ -17,7 +17,6 @@ from judgeworks.jobs.rebuild import rebuild_logged_runs, rejudge_saved_answers
 from judgeworks.jobs.resume import resume_stopped_runs
 from judgeworks.jobs.run_tables import evaluate_runs
 from judgeworks.operators import evaluation
-from judgeworks.operators.records import prepare_records
 from judgeworks.operators.replies import with_decoded_reply
 from judgeworks.operators.scores import quality_and_win_rates
 from judgeworks.runtime.scratch import new_folder
@@ -144,7 +143,7 @@ def evaluate_logged_runs(
     """Rebuild and save every run's results from the call log, without a new call."""
     tables = read_tables(spark, data_dir, "eval_runs", "question_records", "model_calls")
     outcomes = rebuild_logged_runs(*tables, output_dir or new_folder(spark, "results"))
-    return prepare_records(outcomes).select(
+    return outcomes.select(
         "run_id",
         "record_id",
         "record_index",
