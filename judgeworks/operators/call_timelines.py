@@ -19,7 +19,12 @@ from judgeworks.operators.ordering import sum_before
 _RATE_LIMIT_CODE = "429"
 _LOADS = ("in_flight", "per_minute")
 # Slices of 2^20 and 2^38 microseconds: about a second and about three days.
-_SLICE_BITS = (20, 38)
+_SECOND_BITS, _DAYS_BITS = 20, 38
+# A period is about 4.5 minutes, so that most calls are over, and a minute old, before it ends.
+_PERIOD_BITS = 28
+_PERIOD_KEY = ["period", "deployment"]
+# Fewer calls than this are not worth another task.
+_MIN_TASK_CALLS = 25_000
 
 
 def time_slice(micros: Column, length: int) -> Column:
@@ -78,12 +83,46 @@ def peak_call_load(calls: DataFrame) -> DataFrame:
 
     Both are running sums over one timeline: a call enters both at its start, and leaves one at its
     end and the other a minute later. A stretch of time is summed up by its net change and its own
-    peak, so instants can be combined into seconds, seconds into days and days into the whole.
+    peak, so changes can be combined into periods, periods into days and days into the whole.
+
+    One shuffle brings the calls of a period together, and its task drops the repeats and sums it
+    up. A period with too many calls for one task is shared out by the second, once calls with equal
+    times have been counted together. Calling this runs one counting job to find those periods.
     """
-    spans = distinct_calls(
-        calls, "deployment", start_micros().alias("start"), end_micros().alias("end")
+    touched = F.array_distinct(
+        F.array(*[_period(change["at"]) for change in _changes(start_micros(), end_micros())])
+    )
+    placed = calls.select(
+        "call_id", "deployment", "started_at", "latency_ms", F.explode(touched).alias("period")
+    )
+    n_tasks, crowded = _plan_tasks(placed)
+    is_crowded = F.col("period").isin(crowded).eqNullSafe(True)
+    span = (*_PERIOD_KEY, start_micros().alias("start"), end_micros().alias("end"))
+
+    ordinary = placed.where(~is_crowded).repartition(n_tasks, *_PERIOD_KEY)
+    spans = distinct_calls(ordinary, *span, grouped=True)
+    periods = _join_up(_instants(spans, F.lit(1)), _PERIOD_KEY)
+
+    bursts = distinct_calls(placed.where(is_crowded), *span)
+    equal_spans = bursts.groupBy(*_PERIOD_KEY, "start", "end").count()
+    seconds = _join_slices(_instants(equal_spans, F.col("count")), _SECOND_BITS)
+
+    stretches = periods.drop("period").unionByName(seconds.drop("slice"))
+    return _join_up(_join_slices(stretches, _DAYS_BITS), ["deployment"]).select(
+        "deployment",
+        "peak_in_flight",
+        F.when(F.col("peak_in_flight") > 0, F.timestamp_micros("at")).alias("peak_at"),
+        "peak_per_minute",
     )
 
+
+def _period(micros: Column) -> Column:
+    return F.shiftright(micros, _PERIOD_BITS)
+
+
+def _changes(start: Column, end: Column) -> list[Column]:
+    """The three changes that a call makes to the loads."""
+
     def change(at: Column, in_flight: int, per_minute: int) -> Column:
         return F.struct(
             at.alias("at"),
@@ -91,35 +130,50 @@ def peak_call_load(calls: DataFrame) -> DataFrame:
             F.lit(per_minute).alias("per_minute"),
         )
 
-    start = F.col("start")
-    changes = F.array(
-        change(start, 1, 1), change(F.col("end"), -1, 0), change(start + MICROS_PER_MINUTE, 0, -1)
-    )
-    stretches = (
-        spans.select("deployment", F.inline(changes))
-        .groupBy("deployment", "at")
-        .agg(*_net_changes())
+    return [change(start, 1, 1), change(end, -1, 0), change(start + MICROS_PER_MINUTE, 0, -1)]
+
+
+def _plan_tasks(placed: DataFrame) -> tuple[int, list[int]]:
+    """How many tasks to use, and the periods, fewer than that, that exceed one task's share."""
+    # Each call becomes three rows after the shuffle, so a task gets a third of the usual number.
+    max_tasks = 3 * int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = placed.groupingSets([_PERIOD_KEY, []], *_PERIOD_KEY).agg(F.count("*").alias("n"))
+    # The grand total is the largest of the sizes.
+    largest = sizes.orderBy(F.desc("n")).take(max_tasks)
+    total = largest[0].n if largest else 0
+    n_tasks = min(max(total // _MIN_TASK_CALLS + 1, 2), max_tasks)
+    share = max(total / n_tasks, _MIN_TASK_CALLS)
+    crowded = {size.period for size in largest if size.n > share}
+    return n_tasks, sorted(crowded - {None})
+
+
+def _instants(spans: DataFrame, n_calls: Column) -> DataFrame:
+    """Each change as a stretch of its own, from spans listed under every period they change."""
+    changes = F.explode(F.array(*_changes(F.col("start"), F.col("end"))))
+    return (
+        spans.withColumn("change", changes)
+        .where(_period(F.col("change.at")).eqNullSafe(F.col("period")))
+        .withColumns({name: F.col("change")[name] * n_calls for name in _LOADS})
+        .select(*_PERIOD_KEY, "change.at", *_LOADS)
         .withColumns({f"peak_{name}": F.col(name) for name in _LOADS})
     )
-    for bits in _SLICE_BITS:
-        sliced = stretches.withColumn("slice", F.shiftright("at", bits))
-        # Spark sorts fastest when the first key column is the one with the most values.
-        stretches = _join_up(sliced, ["slice", "deployment"])
-    return _join_up(stretches, ["deployment"]).select(
-        "deployment",
-        "peak_in_flight",
-        F.when(F.col("peak_in_flight") > 0, F.timestamp_micros("at")).alias("peak_at"),
-        "peak_per_minute",
-    )
 
 
 def _net_changes() -> list[Column]:
     return [F.sum(name).alias(name) for name in _LOADS]
 
 
+def _join_slices(stretches: DataFrame, bits: int) -> DataFrame:
+    # Spark sorts fastest when the first key column is the one with the most values.
+    sliced = stretches.withColumn("slice", F.shiftright("at", bits))
+    return _join_up(sliced, ["slice", "deployment"])
+
+
 def _join_up(stretches: DataFrame, key: list[str]) -> DataFrame:
     """Combine each key's stretches of time into one, with its net changes, peaks and ``at``."""
-    raised = {f"peak_{n}": F.col(f"peak_{n}") + sum_before(n, key, "at") for n in _LOADS}
+    # Within one instant calls leave before others enter, or the peak would be overstated.
+    order = ("at", "in_flight")
+    raised = {f"peak_{n}": F.col(f"peak_{n}") + sum_before(n, key, *order) for n in _LOADS}
     return (
         stretches.withColumns(raised)
         .groupBy(key)

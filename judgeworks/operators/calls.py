@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from judgeworks.operators.joins import join_groups
+from judgeworks.operators.ordering import place
 from judgeworks.vocabulary import TOKEN_LIMIT
 
 MICROS_PER_SECOND = 1_000_000
@@ -16,9 +17,17 @@ MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 _CHAIN_KEY = ("run_id", "record_id", "stage")
 
 
-def distinct_calls(calls: DataFrame, *columns: Column | str) -> DataFrame:
-    """One row per call, with ``call_id`` and ``columns``. Repeated entries are exact copies."""
-    return calls.select("call_id", *columns).distinct()
+def distinct_calls(calls: DataFrame, *columns: Column | str, grouped: bool = False) -> DataFrame:
+    """One row per call, with ``call_id`` and ``columns``. Repeated entries are exact copies.
+
+    ``grouped`` says that the calls are partitioned by some of ``columns`` already. One sort then
+    finds the same rows, where ``distinct`` would fill two hash tables in the same task.
+    """
+    entries = calls.select("call_id", *columns)
+    if not grouped:
+        return entries.distinct()
+    numbered = entries.withColumn("_copy", place(entries.columns, "call_id"))
+    return numbered.where(F.col("_copy") == 1).drop("_copy")
 
 
 def start_micros() -> Column:
